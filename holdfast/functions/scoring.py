@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 
 from holdfast.config import COMPARISONS, MAX_SCORE, Bands, RiskRule
-from holdfast.functions.sql import case, literal, lookup
+from holdfast.functions.sql import case, literal, literals, lookup
 from holdfast.functions.text import is_word
 from holdfast.schema import CONTRACTS, MONTH_TO_MONTH, ONE_YEAR, SERVICES, TWO_YEAR
 
@@ -24,10 +24,9 @@ def is_known_contract(text: str) -> str:
 
 def matched_contract(text: str) -> str:
     """The contract type that the text names. Anything else counts as the least binding one."""
-    return case(
-        ((is_word(text, name), literal(name)) for name in (ONE_YEAR, TWO_YEAR)),
-        otherwise=literal(MONTH_TO_MONTH),
-    )
+    exact = (f"{text} IN ({literals(CONTRACTS)})", text)
+    loose = ((is_word(text, name), literal(name)) for name in (ONE_YEAR, TWO_YEAR))
+    return case([exact, *loose], otherwise=literal(MONTH_TO_MONTH))
 
 
 def rule_holds(rule: RiskRule) -> str:

@@ -29,6 +29,11 @@ def literals(values: Iterable[Scalar]) -> str:
     return ", ".join(map(literal, values))
 
 
+def array_of(values: Iterable[Scalar], element_type: str) -> str:
+    """A constant array, which has the given element type even when it is empty."""
+    return f"CAST(array({literals(values)}) AS ARRAY<{element_type}>)"
+
+
 def case(branches: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
     """The result of the first ``(condition, result)`` branch whose condition holds."""
     whens = " ".join(f"WHEN {condition} THEN {result}" for condition, result in branches)

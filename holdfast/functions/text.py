@@ -1,8 +1,14 @@
-"""How raw text reads: missing-value tokens, white space, numbers and flags."""
+"""How raw text reads: missing-value tokens, white space, numbers and flags.
+
+Most values are clean, so each expression settles those with cheap comparisons and keeps regular
+expressions and Unicode trimming, which cost several times as much, for the rest.
+"""
 
 import string
+from itertools import chain
 
 from holdfast.functions.sql import case, literal, literals
+from holdfast.schema import DECLARED_LABELS
 
 # Texts that exporting tools write for "no value". They are matched exactly, before stripping.
 MISSING_TOKENS = (
@@ -22,10 +28,13 @@ YES_WORDS = ("yes", "1", "true")
 # Stricter than a cast, which would also accept "12d", "0x1p3" and "NaN".
 NUMBER_PATTERN = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 
+# Labels known to need no work. The list affects speed only.
+_USUAL_LABELS = ("Yes", "No", "Female", "Male", *chain(*DECLARED_LABELS.values()))
+
 
 def present(text: str) -> str:
     """The text unchanged, or null if it is a missing-value token."""
-    return f"IF({text} IN ({literals(MISSING_TOKENS)}), NULL, {text})"
+    return f"IF({_is_missing(text)}, NULL, {text})"
 
 
 def strip(text: str) -> str:
@@ -35,7 +44,13 @@ def strip(text: str) -> str:
 
 def label(text: str) -> str:
     """A label as it is compared: null if missing, else stripped with its case kept."""
-    return strip(present(text))
+    return f"IF({_is_usual_label(text)}, {text}, {strip(present(text))})"
+
+
+def filled_label(text: str, filler: str) -> str:
+    """The stripped label, with the constant ``filler`` in place of null."""
+    filled = f"coalesce({text}, {literal(filler)})"
+    return f"IF({_is_usual_label(text)}, {text}, {strip(filled)})"
 
 
 def ascii_upper(text: str) -> str:
@@ -53,20 +68,27 @@ def is_word(text: str, *words: str) -> str:
 
 def yes_flag(text: str) -> str:
     """1 for a word that means yes, 0 for everything else, null included."""
-    return f"IF({is_word(text, *YES_WORDS)}, 1Y, 0Y)"
+    return f"IF({text} NOT IN ('No', '0') AND {is_word(text, *YES_WORDS)}, 1Y, 0Y)"
 
 
 def number(text: str) -> str:
     """The finite number that the text spells, as a double; null for missing values and junk."""
     parsed = f"try_cast({text} AS DOUBLE)"
-    readable = f"{text} RLIKE {literal(NUMBER_PATTERN)} AND abs({parsed}) < DOUBLE('inf')"
-    return f"IF({readable}, {parsed}, NULL)"
+    is_plain = f"octet_length({text}) < 20 AND btrim({text}, '0123456789.') = ''"
+    is_finite = f"{text} RLIKE {literal(NUMBER_PATTERN)} AND abs({parsed}) < DOUBLE('inf')"
+    return f"IF({is_plain} OR {is_finite}, {parsed}, NULL)"
 
 
 def small_integer(text: str) -> str:
     """A number truncated to a tinyint, or true/false as 1/0; null if the text is neither."""
-    spelled = case([(is_word(text, "true"), "1Y"), (is_word(text, "false"), "0Y")])
-    return f"coalesce(try_cast({number(text)} AS TINYINT), {spelled})"
+    return case(
+        [
+            (f"{text} = '0'", "0Y"),
+            (f"{text} = '1' OR {is_word(text, 'true')}", "1Y"),
+            (is_word(text, "false"), "0Y"),
+        ],
+        otherwise=f"try_cast({number(text)} AS TINYINT)",
+    )
 
 
 def unreadable_reason(text: str) -> str:
@@ -78,3 +100,11 @@ def unreadable_reason(text: str) -> str:
         ],
         otherwise="'junk'",
     )
+
+
+def _is_missing(text: str) -> str:
+    return f"{text} IN ({literals(MISSING_TOKENS)})"
+
+
+def _is_usual_label(text: str) -> str:
+    return f"{text} IN ({literals(_USUAL_LABELS)})"

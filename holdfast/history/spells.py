@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from holdfast.config import DEFAULTS, Settings
-from holdfast.functions.sql import literals, with_sql
+from holdfast.functions.sql import array_of, with_sql
 from holdfast.operators.cleaning import readable, score
 from holdfast.operators.coercion import coerce, null_missing_ids
 from holdfast.operators.dedup import keep_last
@@ -31,8 +31,9 @@ SNAPSHOT_COLUMNS = (
     "churn_risk_score",
 )
 
-# A customer has at most one spell per export, however many records it has.
-CUSTOMER_SPELLS = "PARTITION BY customer_id ORDER BY first_step"
+# A customer has at most one spell per export, however many records it has. The hash only makes
+# the sort faster, as ids share their first characters.
+CUSTOMER_SPELLS = "PARTITION BY xxhash64(customer_id), customer_id ORDER BY first_step"
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,8 @@ class History:
         batches = tuple(batch_ids(records))
         needed = null_missing_ids(records.select(*EXPORT_ORDER, *source_fields(columns, settings)))
         typed = coerce(keep_last(needed, ["customer_id", "batch_id"], ["record_id"]))
-        opened = with_sql(typed, first_step=f"INT(array_position({_array(batches)}, batch_id)) - 1")
+        step = f"INT(array_position({array_of(batches, 'BIGINT')}, batch_id)) - 1"
+        opened = with_sql(typed, first_step=step)
         next_start = f"lead(first_step, 1, {len(batches)}) OVER ({CUSTOMER_SPELLS})"
         closed = with_sql(opened.drop("batch_id"), last_step=f"{next_start} - 1")
         stored = materialize(closed, "spells")
@@ -74,7 +76,7 @@ class History:
 
     def batch_at(self, step: str) -> str:
         """The expression that turns a step into its batch id."""
-        return f"get({_array(self.batches)}, {step})"
+        return f"get({array_of(self.batches, 'BIGINT')}, {step})"
 
     def per_export(self, spans: DataFrame) -> DataFrame:
         """Repeat each spell, or sum of spells, for every ``step`` and ``batch_id`` that it covers."""
@@ -97,7 +99,3 @@ def write_snapshots(snapshots: DataFrame, path: str) -> DataFrame:
     writer.parquet(path, mode="overwrite", partitionBy="batch_id")
     stored = snapshots.sparkSession.read.schema(snapshots.schema).parquet(path)
     return stored.select(*snapshots.columns)
-
-
-def _array(batches: Iterable[int]) -> str:
-    return f"CAST(array({literals(batches)}) AS ARRAY<BIGINT>)"

@@ -12,7 +12,7 @@ from holdfast.config import DEFAULTS, Settings
 from holdfast.operators.cleaning import Cleaning, clean_current, clean_records
 from holdfast.quality.audit import AUDIT_INPUTS, cleaning_audit, run_summary
 from holdfast.quality.deliveries import header_report
-from holdfast.schema import DELIVERY_ORDER, DETAIL_COLUMNS, FIELDS, require_fields
+from holdfast.schema import DETAIL_COLUMNS, FIELDS, require_fields
 from holdfast.sinks.extracts import ExtractFolder
 from holdfast.sources.changes import change_columns, last_changes, without_deletes
 from holdfast.sources.csv_file import CSV_ORDER, read_customer_csv
@@ -49,18 +49,21 @@ def run_csv_extract(
     input_path: str,
     output_dir: str,
     settings: Settings = DEFAULTS,
+    *,
+    strict: bool = True,
     multiline: bool | None = None,
 ) -> RunReport:
     """Publish the extracts of one headed customer CSV, and report what cleaning did.
 
-    The run is strict. Absent columns, an over-long record, or a customer whose last record has an
-    unreadable ``senior_citizen`` stop it before anything is published.
+    Absent columns or an over-long record stop the run before anything is published. So does a
+    customer whose last record has an unreadable ``senior_citizen``, unless ``strict`` is turned
+    off, which sends such customers to ``quarantine/`` instead.
     """
     folder = ExtractFolder(spark, output_dir)
     with scratch_scope(spark):
         source = read_customer_csv(spark, input_path, multiline)
         columns = (*DETAIL_COLUMNS, *AUDIT_INPUTS)
-        clean = partial(clean_records, columns=columns, strict=True, settings=settings)
+        clean = partial(clean_records, columns=columns, strict=strict, settings=settings)
         cleaning, raw_rows = run_together(
             spark, partial(clean, source.records, CSV_ORDER), source.count
         )
@@ -68,7 +71,7 @@ def run_csv_extract(
         summary = run_summary(cleaning, raw_rows, len(source.header))
         _, audit_rows, summary_row = run_together(
             spark,
-            lambda: folder.write(cleaning.features, settings),
+            lambda: publish(cleaning, folder),
             lambda: folder.attach("reports/cleaning_audit", audit).collect(),
             lambda: folder.attach("reports/run_summary", summary).first(),
         )
@@ -94,7 +97,7 @@ def run_folder_extract(
             "quarantine/files": header_report(lines).where("NOT is_valid"),
             "quarantine/lines": delivery.rejected_lines,
         }
-        cleaning = clean_records(delivery.records, DELIVERY_ORDER, settings=settings)
+        cleaning = clean_current(delivery.last_records, settings)
         publish(cleaning, folder, rejected)
     return folder
 

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.functions.numeric import finite
 from holdfast.functions.sql import constant_table, held, with_sql
 from holdfast.operators.cleaning import last_records
-from holdfast.operators.union import merge_customers, null_missing_fields
-from holdfast.schema import DELIVERY_ORDER, EXPORT_ORDER, FIELDS, require_fields
+from holdfast.operators.coercion import null_missing_fields
+from holdfast.operators.union import merge_customers
+from holdfast.schema import EXPORT_ORDER, FIELDS, require_fields
 from holdfast.sources.changes import change_columns, last_changes, split_by_receipt, without_deletes
+from holdfast.sources.deliveries import Delivery
 from holdfast.storage.kept_table import KeptTable
 from holdfast.storage.versioned_table import VersionedTable
 
@@ -37,9 +39,9 @@ class CustomerTable:
         require_fields(records.columns)
         self._merge(null_missing_fields(last_records(records.select(*EXPORT_ORDER, *FIELDS))))
 
-    def merge_delivery(self, delivered: DataFrame) -> None:
+    def merge_delivery(self, delivery: Delivery) -> None:
         """Upsert each customer's last record of a delivery."""
-        self._merge(last_records(delivered, DELIVERY_ORDER))
+        self._merge(delivery.last_records)
 
     def _merge(self, incoming: DataFrame) -> None:
         self._table.replace(merge_customers(self.read(), incoming))

@@ -37,10 +37,10 @@ def impute_charges(cleaning: Cleaning) -> DataFrame:
             predictionCol="predicted_charges",
             regParam=RIDGE_PENALTY,
             solver="normal",
-        ).fit(encoding.apply(examples))
+        ).fit(examples)
         return lambda fold: model.transform(encoding.apply(fold)).drop(VECTOR)
 
-    return cross_fit(table, train).selectExpr(
+    return cross_fit(table, encoding, train).selectExpr(
         "customer_id",
         "observed_charges",
         "predicted_charges",

@@ -1,8 +1,9 @@
 """A learned probability of churn: training, storing, scoring and explaining it."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
+from itertools import islice
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -10,7 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.sql import case, literal, named, with_sql
+from holdfast.functions.sql import array_of, case, literal, named, with_sql
 from holdfast.models.encoding import VECTOR, Encoding
 from holdfast.models.folds import cross_fit, with_folds
 from holdfast.schema import LABELS
@@ -57,7 +58,7 @@ class ChurnModel:
         )
         # A faint prior of one example per outcome keeps the fit defined on any input, even none.
         prior = examples.sparkSession.range(2, numPartitions=1).select(
-            array_to_vector(F.array_repeat(F.lit(0.0), len(encoding.terms()))).alias(VECTOR),
+            array_to_vector(F.array_repeat(F.lit(0.0), encoding.width)).alias(VECTOR),
             *named(label="DOUBLE(id)", weight="0.01D"),
         )
         fitted = (estimator or logistic_regression()).fit(vectors.unionByName(prior))
@@ -89,7 +90,7 @@ class ChurnModel:
 def out_of_fold_probabilities(features: DataFrame) -> DataFrame:
     """Every customer's churn probability from a model that saw no outcome of the same fold."""
     table, encoding = training_table(with_folds(features), extra=["churn_risk_score", "fold"])
-    predicted = cross_fit(table, lambda others: ChurnModel.train(others, encoding).predict)
+    predicted = cross_fit(table, encoding, lambda rest: ChurnModel.train(rest, encoding).predict)
     return predicted.select(
         "customer_id", "churn_flag", "churn_risk_score", "fold", "churn_probability"
     )
@@ -104,14 +105,16 @@ def explain(model: ChurnModel, customers: DataFrame) -> DataFrame:
     (regression,) = model.classifier.stages
     if not isinstance(regression, LogisticRegressionModel):
         raise TypeError("Only a logistic regression splits exactly into its attributes")
-    products: dict[str, list[str]] = {}
-    for term, coefficient in zip(model.encoding.terms(), regression.coefficients.toArray()):
-        products.setdefault(term.attribute, []).append(f"{literal(coefficient)} * {term.sql}")
-    effects = {f"{name}_effect": " + ".join(parts) for name, parts in products.items()}
-    weighed = with_sql(customers, **effects)
-    means = weighed.agg(*named(**{n: f"coalesce(avg({n}_effect), 0D)" for n in products})).first()
-
-    shifts = {name: f"{name}_effect - {literal(means[name])}" for name in products}
+    blocks = model.encoding.blocks()
+    coefficients = iter(regression.coefficients.toArray().tolist())
+    effects = {
+        f"{name}_effect": _dot(block.sql, islice(coefficients, block.width))
+        for name, block in blocks.items()
+    }
+    weighed = materialize(customers.select("customer_id", *blocks, *named(**effects)), "effects")
+    means = weighed.agg(*named(**{n: f"coalesce(avg({n}_effect), 0D)" for n in blocks})).first()
+
+    shifts = {name: f"{name}_effect - {literal(means[name])}" for name in blocks}
     strongest_first = ", ".join(
         f"struct(-abs({shift}) AS weakness, {literal(name)} AS attribute, "
         f"STRING({name}) AS attribute_value, {shift} AS contribution)"
@@ -136,3 +139,8 @@ def explain(model: ChurnModel, customers: DataFrame) -> DataFrame:
         f"{literal(regression.intercept + sum(means))} AS baseline_log_odds",
         "churn_probability",
     )
+
+
+def _dot(values: str, weights: Iterable[float]) -> str:
+    products = f"zip_with({values}, {array_of(weights, 'DOUBLE')}, (_x, _weight) -> _x * _weight)"
+    return f"aggregate({products}, 0D, (_sum, _product) -> _sum + _product)"

@@ -3,7 +3,6 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.actions import cached, run_together
-from holdfast.functions.sql import literal, named
+from holdfast.functions.sql import array_of, named
 from holdfast.operators.quantiles import histogram, quantile, summarize
 
 VECTOR = "features"
@@ -21,11 +20,11 @@ MIN_LABEL_SHARE = 0.005
 KNOT_FRACTIONS = (0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 
 
-class Term(NamedTuple):
-    """One element of the vector: an expression from 0 to 1 over a single attribute."""
+class Block(NamedTuple):
+    """One attribute's part of the vector: an array expression of ``width`` values from 0 to 1."""
 
-    attribute: str
     sql: str
+    width: int
 
 
 @dataclass(frozen=True)
@@ -50,24 +49,35 @@ class Encoding:
             )
         )
 
-    def terms(self) -> list[Term]:
-        """The elements of the vector, in order. None of them is ever null."""
-        terms = [
-            Term(field, f"DOUBLE(STRING({field}) <=> {literal(value)})")
-            for field, values in self.labels.items()
-            for value in values
-        ]
-        for field, knots in self.knots.items():
-            terms.append(Term(field, f"DOUBLE({field} IS NULL)"))
-            for low, high in pairwise(knots):
-                rise = f"(coalesce({field}, {literal(low)}) - {literal(low)}) / {literal(high - low)}"
-                terms.append(Term(field, f"greatest(0D, least(1D, {rise}))"))
-        return terms
+    @property
+    def width(self) -> int:
+        """The length of the vector."""
+        return sum(block.width for block in self.blocks().values())
+
+    def blocks(self) -> dict[str, Block]:
+        """The parts of the vector by attribute, in order. They never hold a null."""
+        indicators = {field: _indicators(field, values) for field, values in self.labels.items()}
+        return indicators | {field: _ramps(field, knots) for field, knots in self.knots.items()}
 
     def apply(self, frame: DataFrame) -> DataFrame:
-        """Add the vector as the column that Spark ML's estimators read by default."""
-        elements = ", ".join(term.sql for term in self.terms())
-        return frame.withColumn(VECTOR, array_to_vector(F.expr(f"array({elements})")))
+        """Add the vector as the column that Spark ML reads by default, unless it is there already."""
+        if VECTOR in frame.columns:
+            return frame
+        parts = ", ".join(block.sql for block in self.blocks().values())
+        return frame.withColumn(VECTOR, array_to_vector(F.expr(f"concat({parts})")))
+
+
+def _indicators(field: str, values: Sequence[str]) -> Block:
+    matches = f"_value -> DOUBLE(STRING({field}) <=> _value)"
+    return Block(f"transform({array_of(values, 'STRING')}, {matches})", len(values))
+
+
+def _ramps(field: str, knots: Sequence[float]) -> Block:
+    """A null indicator, then how far the value has come from each knot towards the next."""
+    lows, highs = array_of(knots[:-1], "DOUBLE"), array_of(knots[1:], "DOUBLE")
+    rise = f"greatest(0D, least(1D, (coalesce({field}, _low) - _low) / (_high - _low)))"
+    ramps = f"zip_with({lows}, {highs}, (_low, _high) -> {rise})"
+    return Block(f"concat(array(DOUBLE({field} IS NULL)), {ramps})", max(len(knots), 1))
 
 
 def common_labels(table: DataFrame, fields: Sequence[str]) -> dict[str, list[str]]:

@@ -5,8 +5,9 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from holdfast.actions import run_together
+from holdfast.actions import cached, run_together
 from holdfast.functions.sql import with_sql
+from holdfast.models.encoding import Encoding
 
 FOLDS = 5
 
@@ -19,10 +20,14 @@ def with_folds(customers: DataFrame, folds: int = FOLDS) -> DataFrame:
 
 
 def cross_fit(
-    table: DataFrame, train: Callable[[DataFrame], Predict], folds: int = FOLDS
+    table: DataFrame, encoding: Encoding, train: Callable[[DataFrame], Predict], folds: int = FOLDS
 ) -> DataFrame:
-    """All rows of a stored table, each fold predicted by ``train`` applied to the other folds."""
-    trainings = (partial(train, table.where(f"fold != {fold}")) for fold in range(folds))
-    predictors = run_together(table.sparkSession, *trainings)
+    """All rows of a stored table, each fold predicted by ``train`` applied to the other folds.
+
+    The rows are encoded once, and the folds are trained side by side on those vectors.
+    """
+    with cached(encoding.apply(table)) as encoded:
+        trainings = (partial(train, encoded.where(f"fold != {fold}")) for fold in range(folds))
+        predictors = run_together(table.sparkSession, *trainings)
     parts = (predict(table.where(f"fold = {fold}")) for fold, predict in enumerate(predictors))
     return reduce(DataFrame.unionByName, parts)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.actions import run_together
-from holdfast.functions.sql import case, lookup, named, with_sql
+from holdfast.functions.sql import array_of, case, lookup, named, with_sql
 from holdfast.models.churn import NUMBER_PREDICTORS
 from holdfast.models.encoding import VECTOR, common_labels, distinct_quantiles
 from holdfast.schema import LABELS
@@ -35,6 +35,13 @@ class _Test(NamedTuple):
     fails: str
 
 
+class _Ladder(NamedTuple):
+    """Ever stricter tests on one column, and the expression that counts how many of them hold."""
+
+    height: str
+    tests: list[_Test]
+
+
 def tree_segments(features: DataFrame) -> DataFrame:
     """Each customer's segment, the SQL rule that defines it, and the segment's churn rate."""
     table = materialize(features.select("customer_id", "churn_flag", *LABELS, *_NUMBERS), "training")
@@ -56,16 +63,14 @@ def tree_segments(features: DataFrame) -> DataFrame:
 def learn_rules(table: DataFrame) -> list[str]:
     """SQL conditions, of ``DEPTH`` tests at most, of which exactly one holds for each customer.
 
-    Each feature counts the steps that a value climbs on a *ladder* of ever stricter tests, so a
-    split of the tree is one of those tests. It is a regression tree because Spark's classifier
-    merges leaves with the same majority, and most customers stay in nearly every segment.
+    Each feature is the height of a ladder, so a split of the tree is one of the ladder's tests. It
+    is a regression tree because Spark's classifier merges leaves with the same majority, and in
+    nearly every segment most customers stay.
     """
     ladders = _ladders(table)
     if not ladders:
         return ["TRUE"]
-    heights = ", ".join(
-        " + ".join(f"IF({test.holds}, 1D, 0D)" for test in ladder) for ladder in ladders
-    )
+    heights = ", ".join(f"DOUBLE({ladder.height})" for ladder in ladders)
     examples = table.withColumn(VECTOR, array_to_vector(F.expr(f"array({heights})")))
     tree = DecisionTreeRegressor(
         labelCol="churn_flag", maxDepth=DEPTH, minWeightFractionPerNode=MIN_SEGMENT_SHARE, seed=0
@@ -75,30 +80,39 @@ def learn_rules(table: DataFrame) -> list[str]:
     return [" AND ".join(path) or "TRUE" for path in _paths(nodes, ladders)]
 
 
-def _ladders(table: DataFrame) -> list[list[_Test]]:
+def _ladders(table: DataFrame) -> list[_Ladder]:
     labels, thresholds, nulls = run_together(
         table.sparkSession,
         lambda: common_labels(table, LABELS),
         lambda: distinct_quantiles(table, _NUMBERS, _THRESHOLD_FRACTIONS),
         table.agg(*named(**{field: f"count_if({field} IS NULL)" for field in _NUMBERS})).first,
     )
-
-    def exceeds(field: str, threshold: float) -> _Test:
-        at_most = f"{field} <= {threshold}"
-        fails = f"({at_most} OR {field} IS NULL)" if nulls[field] else at_most
-        return _Test(f"{field} > {threshold}", fails)
-
-    return [
-        [_Test(f"{field} = '{value}'", f"{field} <> '{value}'")]
+    equalities = [
+        _Ladder(f"{field} = '{value}'", [_Test(f"{field} = '{value}'", f"{field} <> '{value}'")])
         for field, values in labels.items()
         for value in filter(_PLAIN_LABEL.fullmatch, values)
-    ] + [[exceeds(field, t) for t in values] for field, values in thresholds.items() if values]
+    ]
+    return equalities + [
+        _threshold_ladder(field, values, has_nulls=nulls[field] > 0)
+        for field, values in thresholds.items()
+        if values
+    ]
+
+
+def _threshold_ladder(field: str, thresholds: list[float], has_nulls: bool) -> _Ladder:
+    tests = []
+    for threshold in thresholds:
+        at_most = f"{field} <= {threshold}"
+        fails = f"({at_most} OR {field} IS NULL)" if has_nulls else at_most
+        tests.append(_Test(f"{field} > {threshold}", fails))
+    exceeded = f"filter({array_of(thresholds, 'DOUBLE')}, _threshold -> {field} > _threshold)"
+    return _Ladder(f"array_size({exceeded})", tests)
 
 
-def _paths(nodes: Iterator[str], ladders: list[list[_Test]]) -> list[list[str]]:
+def _paths(nodes: Iterator[str], ladders: list[_Ladder]) -> list[list[str]]:
     """The conditions on the way to each leaf of the subtree that a pre-order listing is at."""
     split = _SPLIT.fullmatch(next(nodes))
     if split is None:
         return [[]]
-    test = ladders[int(split[1])][math.floor(float(split[2]))]
+    test = ladders[int(split[1])].tests[math.floor(float(split[2]))]
     return [[side, *rest] for side in (test.fails, test.holds) for rest in _paths(nodes, ladders)]

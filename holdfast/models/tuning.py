@@ -10,9 +10,10 @@ from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassi
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 
-from holdfast.actions import run_together
+from holdfast.actions import cached, run_together
 from holdfast.functions.sql import constant_table
 from holdfast.models.churn import ChurnModel, logistic_regression, training_table
+from holdfast.models.encoding import VECTOR, Encoding
 from holdfast.models.folds import with_folds
 
 TUNING_FOLDS = 3
@@ -60,22 +61,19 @@ def tune(
         with_folds(features, TUNING_FOLDS), extra=["churn_risk_score", "fold"]
     )
 
-    def held_out_auc(candidate: Candidate, fold: int) -> float:
-        others = table.where(f"fold != {fold}")
-        model = ChurnModel.train(others, encoding, candidate.estimator.copy())
-        return _auc(model.predict(table.where(f"fold = {fold}")), "churn_probability")
-
-    per_fold = [
-        run_together(
-            spark,
-            partial(_auc, table.where(f"fold = {fold}"), "churn_risk_score"),
-            *(partial(held_out_auc, candidate, fold) for candidate in candidates),
-        )
-        for fold in range(TUNING_FOLDS)
-    ]
-    rule_aucs, *model_aucs = zip(*per_fold)
-    ranked = sorted(zip(candidates, model_aucs), key=lambda entry: -statistics.fmean(entry[1]))
-    ChurnModel.train(table, encoding, ranked[0][0].estimator).save(spark, model_path)
+    with cached(encoding.apply(table).select(VECTOR, "churn_flag", "fold")) as encoded:
+        per_fold = [
+            run_together(
+                spark,
+                partial(_auc, table.where(f"fold = {fold}"), "churn_risk_score"),
+                *(partial(_held_out_auc, encoded, encoding, c, fold) for c in candidates),
+            )
+            for fold in range(TUNING_FOLDS)
+        ]
+        rule_aucs, *model_aucs = zip(*per_fold)
+        ranked = sorted(zip(candidates, model_aucs), key=lambda entry: -statistics.fmean(entry[1]))
+        best, _ = ranked[0]
+        ChurnModel.train(encoded, encoding, best.estimator).save(spark, model_path)
 
     rows = []
     for rank, (candidate, aucs) in enumerate(ranked, start=1):
@@ -85,6 +83,11 @@ def tune(
     return constant_table(spark, rows, _LEADERBOARD)
 
 
+def _held_out_auc(table: DataFrame, encoding: Encoding, candidate: Candidate, fold: int) -> float:
+    model = ChurnModel.train(table.where(f"fold != {fold}"), encoding, candidate.estimator)
+    return _auc(model.predict(table.where(f"fold = {fold}")), "churn_probability")
+
+
 def _auc(customers: DataFrame, score: str) -> float:
     judged = customers.selectExpr(f"DOUBLE({score}) AS rawPrediction", "churn_flag AS label")
     return BinaryClassificationEvaluator().evaluate(judged)

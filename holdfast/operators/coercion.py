@@ -4,13 +4,15 @@ Each step rewrites those of its fields that the frame has and passes other colum
 job can select the fields it needs first. Fields may be text, or typed as a database has them.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
 from holdfast.functions import text
 from holdfast.functions.numeric import finite
 from holdfast.functions.sql import held, with_sql
-from holdfast.schema import LABELS, NUMERICS
+from holdfast.schema import FIELDS, LABELS, NUMERICS
 
 
 def _is_text(frame: DataFrame, field: str) -> bool:
@@ -22,6 +24,11 @@ def null_missing_ids(records: DataFrame) -> DataFrame:
     return with_sql(records, customer_id=text.present("customer_id"))
 
 
+def null_missing_fields(records: DataFrame) -> DataFrame:
+    """The twenty fields as raw text, with every missing-value token as null."""
+    return with_sql(records, **{field: text.present(field) for field in held(records, FIELDS)})
+
+
 def normalize_flag(records: DataFrame) -> DataFrame:
     """``churn_flag`` as 1 for yes, 1 or true, and 0 for everything else."""
     if "churn_flag" not in records.columns:
@@ -54,28 +61,26 @@ def coerce_senior_citizen(records: DataFrame) -> DataFrame:
     return with_sql(records, senior_citizen=senior_citizen_value(records))
 
 
-def null_missing_labels(records: DataFrame) -> DataFrame:
-    """Labels with missing-value tokens as null. They keep their padding, as modes count it."""
-    labels = {field: text.present(f"STRING({field})") for field in held(records, LABELS)}
-    return with_sql(records, **labels)
-
-
 def coerce(records: DataFrame) -> DataFrame:
-    """All fields but the id typed, ready for fitting and filling."""
-    return (
-        records.transform(normalize_flag)
-        .transform(coerce_numerics)
-        .transform(coerce_senior_citizen)
-        .transform(null_missing_labels)
-    )
+    """All fields but the id typed, ready for filling. Labels keep their padding, as modes count it."""
+    return _coerce(records, read_label=text.present)
 
 
 def typed_values(records: DataFrame) -> DataFrame:
     """All fields but the id typed, with labels stripped. Nothing is filled or dropped."""
-    labels = {field: text.strip(field) for field in held(records, LABELS)}
-    return with_sql(coerce(records), **labels)
+    return _coerce(records, read_label=text.label)
 
 
 def typed_records(records: DataFrame) -> DataFrame:
     """Exported records as typed values, with null for a missing id."""
     return typed_values(null_missing_ids(records))
+
+
+def _coerce(records: DataFrame, read_label: Callable[[str], str]) -> DataFrame:
+    labels = {field: read_label(f"STRING({field})") for field in held(records, LABELS)}
+    return (
+        records.transform(normalize_flag)
+        .transform(coerce_numerics)
+        .transform(coerce_senior_citizen)
+        .transform(with_sql, **labels)
+    )

@@ -166,7 +166,9 @@ def _count_cuts_passed(positions: DataFrame, cuts: list[str]) -> str:
     as_json = literal(f"[{','.join(cuts)}]")
     array_type = literal(ArrayType(positions.schema).json())
     points = f"sort_array(from_json({as_json}, {array_type}, {_JSON_OPTIONS}))"
-    reached = f"try_element_at({points}, _passed + _step) <= struct({', '.join(positions.columns)})"
+    reached = f"try_element_at({points}, _passed + _step) <= _position"
     steps = literals(1 << bit for bit in reversed(range(max(len(cuts).bit_length(), 1))))
     advance = f"(_passed, _step) -> IF({reached}, _passed + _step, _passed)"
-    return f"aggregate(array({steps}), 0, {advance})"
+    search = f"aggregate(array({steps}), 0, {advance})"
+    # The one-element array builds the row's position once rather than at every step.
+    return f"transform(array(struct({', '.join(positions.columns)})), _position -> {search})[0]"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.numeric import clamp
 from holdfast.functions.sql import held, literal, with_sql
-from holdfast.functions.text import strip
+from holdfast.functions.text import filled_label
 from holdfast.operators.statistics import Statistics
 from holdfast.schema import CLAMPED, MEDIAN_FILLED, MODE_FILLED, UNKNOWN_FILLED, UNKNOWN_LABEL
 
@@ -62,7 +62,5 @@ def repair(customers: DataFrame, statistics: Statistics) -> DataFrame:
 
 
 def _fill_labels(customers: DataFrame, fillers: dict[str, str]) -> DataFrame:
-    filled = {
-        field: strip(f"coalesce({field}, {literal(filler)})") for field, filler in fillers.items()
-    }
+    filled = {field: filled_label(field, filler) for field, filler in fillers.items()}
     return with_sql(customers, **filled)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.sql import case, literal, named, with_sql
-from holdfast.functions.text import present
+from holdfast.functions.sql import case, literal, named
+from holdfast.operators.coercion import null_missing_fields
 from holdfast.operators.ordering import Ordering, row_number
 from holdfast.schema import DELIVERY_ORDER, EXPORT_ORDER, FIELDS
 from holdfast.storage.scratch import materialize
@@ -13,11 +13,6 @@ from holdfast.storage.scratch import materialize
 COMBINED_ORDER = ("origin", "origin_id", "origin_row")
 
 
-def null_missing_fields(records: DataFrame) -> DataFrame:
-    """The twenty fields as raw text, with every missing-value token as null."""
-    return with_sql(records, **{field: present(field) for field in FIELDS})
-
-
 def append_deliveries(exported: DataFrame, delivered: DataFrame) -> DataFrame:
     """All exported and then all delivered records, numbered from 0 in ``row_position``."""
 

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.sql import with_sql
 from holdfast.operators import coercion
-from holdfast.operators.cleaning import clean_current, clean_records, last_records, score
+from holdfast.operators.cleaning import clean_current, clean_records, score
 from holdfast.operators.dedup import keep_last_counted
 from holdfast.operators.extracts import detail_projection
 from holdfast.operators.grouped_cleaning import clean_within_groups
 from holdfast.operators.statistics import Statistics, fit_approximate_statistics
 from holdfast.plans.inputs import cleaned, delivered, scored
-from holdfast.schema import DELIVERY_ORDER, EXPORT_ORDER, FIELDS, MEDIAN_FILLED, MODE_FILLED
+from holdfast.schema import EXPORT_ORDER, FIELDS, MEDIAN_FILLED, MODE_FILLED
 from holdfast.sources.tables import subscriber_records
 from holdfast.storage.scratch import materialize, scratch_path
 
@@ -68,5 +68,5 @@ def score_with_saved_statistics(spark: SparkSession, data_dir: str) -> DataFrame
     """The delivered customers, scored with the saved statistics of the landed exports."""
     path = scratch_path(spark, "statistics")
     cleaned(spark, data_dir, (*MEDIAN_FILLED, *MODE_FILLED)).statistics.save(spark, path)
-    arrivals = clean_current(last_records(delivered(spark, data_dir).records, DELIVERY_ORDER))
+    arrivals = clean_current(delivered(spark, data_dir).last_records)
     return detail_projection(score(arrivals.unfilled, Statistics.load(spark, path)))

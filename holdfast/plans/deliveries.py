@@ -47,5 +47,5 @@ def merge_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of the exported customers, upsert the delivery into it, and return it."""
     table = CustomerTable(spark, scratch_path(spark, "customers"))
     table.merge_exports(subscriber_records(spark, data_dir))
-    table.merge_delivery(delivered(spark, data_dir).records)
+    table.merge_delivery(delivered(spark, data_dir))
     return table.read()

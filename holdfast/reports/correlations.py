@@ -32,19 +32,25 @@ def correlations(features: DataFrame, fields: Sequence[str] = CORRELATED) -> Dat
     populations = sorted(set(membership.values()))
     ranked = _with_mean_ranks(numbers, fields, populations)
 
-    points = rows_of(
-        {
-            "pair": str(index),
-            "x": a,
-            "y": b,
-            "x_rank": f"{a}_ranks[{populations.index(membership[a, b])}]",
-            "y_rank": f"{b}_ranks[{populations.index(membership[a, b])}]",
-        }
-        for index, (a, b) in enumerate(pairs)
+    # Each pair is four indexes into two arrays, which keeps the generated code short.
+    def indexes(pair: tuple[str, str]) -> dict[str, str]:
+        a, b = map(fields.index, pair)
+        population = populations.index(membership[pair])
+        places = (pairs.index(pair), a, b, *(i * len(populations) + population for i in (a, b)))
+        return dict(zip(("pair", "a", "b", "a_rank", "b_rank"), map(str, places)))
+
+    packed = ranked.select(
+        *named(
+            numbers=f"array({', '.join(fields)})",
+            ranks=f"concat({', '.join(f'{field}_ranks' for field in fields)})",
+        )
+    )
+    points = packed.selectExpr("*", rows_of(map(indexes, pairs))).select(
+        "pair",
+        *named(x="numbers[a]", y="numbers[b]", x_rank="ranks[a_rank]", y_rank="ranks[b_rank]"),
     )
     measured = (
-        ranked.selectExpr(points)
-        .where("x IS NOT NULL AND y IS NOT NULL")
+        points.where("x IS NOT NULL AND y IS NOT NULL")
         .groupBy("pair")
         .agg(
             *named(
@@ -75,8 +81,8 @@ def _with_mean_ranks(
     """Add ``<field>_ranks``: the value's mean rank within each population, as an array."""
     indexes = range(len(populations))
     cells = rows_of({"field_name": literal(f), "value": six_decimals(f)} for f in fields)
-    ties = {f"ties_{i}": f"count_if({populations[i]})" for i in indexes}
-    counts = numbers.selectExpr("*", cells).where("value IS NOT NULL").groupBy("field_name", "value")
+    ties = {f"ties_{i}": f"count_if(value IS NOT NULL AND {populations[i]})" for i in indexes}
+    counts = numbers.selectExpr("*", cells).groupBy("field_name", "value")
     counts = materialize(counts.agg(*named(**ties)), "histogram")
     sizes = dict(counts.groupBy("field_name").count().collect())
 
@@ -94,7 +100,6 @@ def _with_mean_ranks(
             of_field.selectExpr("value", f"ranks AS {field}_ranks"),
             ["value"],
             spread_by=["customer_id"],
-            how="left",
             lookup_bytes=fixed_width_bytes(sizes.get(field, 0), columns=4 + len(populations)),
         )
     return numbers.drop("value")

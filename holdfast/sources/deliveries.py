@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from holdfast.functions import csv
-from holdfast.functions.sql import case, literals, named, with_sql
-from holdfast.functions.text import present
+from holdfast.functions.sql import case, literals, rows_of, with_sql
+from holdfast.operators.coercion import null_missing_fields
+from holdfast.operators.dedup import keep_last
 from holdfast.operators.joins import lookup_join
 from holdfast.schema import DELIVERY_ORDER, FIELDS
 
@@ -53,10 +54,16 @@ class Delivery:
     @property
     def records(self) -> DataFrame:
         """``file_id``, ``line_no`` and the twenty fields as raw text, null where missing."""
-        fields = {
-            field: present(f"get(fields, positions[{index}])") for index, field in enumerate(FIELDS)
-        }
-        return self.classified.where("reason IS NULL").select(*DELIVERY_ORDER, *named(**fields))
+        picks = {field: f"get(fields, get(positions, {i}))" for i, field in enumerate(FIELDS)}
+        # A one-row generator keeps the two steps in separate generated methods. Fused, they are
+        # too long for the JVM to compile and run three times slower.
+        picked = self.classified.where("reason IS NULL").selectExpr(*DELIVERY_ORDER, rows_of([picks]))
+        return null_missing_fields(picked)
+
+    @property
+    def last_records(self) -> DataFrame:
+        """The twenty fields of each customer's last record, by file and then by line."""
+        return keep_last(self.records, ["customer_id"], DELIVERY_ORDER).select(*FIELDS)
 
     @property
     def rejected_lines(self) -> DataFrame:
