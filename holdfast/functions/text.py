@@ -1,12 +1,13 @@
 """How raw text reads: missing-value tokens, white space, numbers and flags.
 
-Most values are clean, so each expression settles those with cheap comparisons and keeps regular
-expressions and Unicode trimming, which cost several times as much, for the rest.
+Most labels and flags are clean, so they are settled by cheap comparisons. Regular expressions and
+Unicode trimming, which cost several times as much, are kept for the rest.
 """
 
 import string
 from itertools import chain
 
+from holdfast.functions.numeric import finite
 from holdfast.functions.sql import case, literal, literals
 from holdfast.schema import DECLARED_LABELS
 
@@ -73,10 +74,7 @@ def yes_flag(text: str) -> str:
 
 def number(text: str) -> str:
     """The finite number that the text spells, as a double; null for missing values and junk."""
-    parsed = f"try_cast({text} AS DOUBLE)"
-    is_plain = f"octet_length({text}) < 20 AND btrim({text}, '0123456789.') = ''"
-    is_finite = f"{text} RLIKE {literal(NUMBER_PATTERN)} AND abs({parsed}) < DOUBLE('inf')"
-    return f"IF({is_plain} OR {is_finite}, {parsed}, NULL)"
+    return finite(f"try_cast(IF({text} RLIKE {literal(NUMBER_PATTERN)}, {text}, NULL) AS DOUBLE)")
 
 
 def small_integer(text: str) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from holdfast.config import DEFAULTS, Settings
-from holdfast.models.churn import ChurnModel, training_table
+from holdfast.models.churn import ChurnModel, encode_predictors
 from holdfast.operators.extracts import detail_projection
 from holdfast.sinks.extracts import ExtractFolder
 from holdfast.storage.scratch import materialize, scratch_scope
@@ -12,7 +12,8 @@ from holdfast.storage.scratch import materialize, scratch_scope
 def train_churn_model(features: DataFrame, model_path: str) -> None:
     """Train the default model on all customers and save it."""
     with scratch_scope(features.sparkSession):
-        ChurnModel.train(*training_table(features)).save(features.sparkSession, model_path)
+        model = ChurnModel.train(features, encode_predictors(features))
+        model.save(features.sparkSession, model_path)
 
 
 def run_learned_extract(

@@ -9,9 +9,10 @@ from holdfast.config import DEFAULTS, Settings
 from holdfast.functions.sql import constant_table
 from holdfast.jobs.extract import publish
 from holdfast.operators.cleaning import Cleaning, clean_current, last_records
+from holdfast.operators.features import source_fields
 from holdfast.operators.measures import MEASURES
 from holdfast.reports.dashboard import overview
-from holdfast.schema import EXPORT_ORDER, FIELDS, require_fields
+from holdfast.schema import DETAIL_COLUMNS, EXPORT_ORDER, FIELDS, require_fields
 from holdfast.sinks.dictionary import columns_schema
 from holdfast.sinks.extracts import Releases
 from holdfast.sources.tables import batch_ids
@@ -58,7 +59,9 @@ class BatchRefresh:
     def _republish(self, batch: int) -> None:
         draft = self.releases.new_draft()
         with scratch_scope(self._spark):
-            cleaning = clean_current(self.customers.read(), self._settings)
+            fields = source_fields(DETAIL_COLUMNS, self._settings)
+            current = self.customers.read().select("batch_id", *fields)
+            cleaning = clean_current(current, self._settings)
             measures, counts, _ = run_together(
                 self._spark,
                 overview(cleaning.features, self._settings).first,

@@ -1,15 +1,15 @@
 """Predicting a monthly bill from the services that a customer holds."""
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
+from holdfast.actions import cached
 from holdfast.functions.sql import with_sql
-from holdfast.models.encoding import VECTOR, Encoding
-from holdfast.models.folds import Predict, cross_fit, with_folds
+from holdfast.models.encoding import Encoding
+from holdfast.models.folds import fit_without_each_fold, predict_out_of_fold, with_folds
 from holdfast.operators.cleaning import Cleaning
 from holdfast.operators.repairs import repair
 from holdfast.schema import LABELS
-from holdfast.storage.scratch import materialize
 
 CHARGE_PREDICTORS = (*LABELS, "num_products")
 
@@ -25,24 +25,21 @@ def impute_charges(cleaning: Cleaning) -> DataFrame:
         *CHARGE_PREDICTORS,
         "IF(is_observed, monthly_charges, NULL) AS observed_charges",
     )
-    table = materialize(with_folds(customers), "training")
-    encoding = Encoding.fit(table, LABELS, ["num_products"])
-
-    def train(others: DataFrame) -> Predict:
-        examples = others.where("observed_charges IS NOT NULL")
-        if examples.isEmpty():
-            return lambda fold: with_sql(fold, predicted_charges="DOUBLE(NULL)")
-        model = LinearRegression(
-            labelCol="observed_charges",
-            predictionCol="predicted_charges",
-            regParam=RIDGE_PENALTY,
-            solver="normal",
-        ).fit(examples)
-        return lambda fold: model.transform(encoding.apply(fold)).drop(VECTOR)
-
-    return cross_fit(table, encoding, train).selectExpr(
+    return _with_predictions(with_folds(customers)).selectExpr(
         "customer_id",
         "observed_charges",
         "predicted_charges",
         "coalesce(observed_charges, predicted_charges) AS filled_charges",
     )
+
+
+def _with_predictions(customers: DataFrame) -> DataFrame:
+    """Add ``predicted_charges`` by least squares; null if some fold has nothing to learn from."""
+    observed = customers.where("observed_charges IS NOT NULL")
+    if observed.select("fold").distinct().count() < 2:
+        return with_sql(customers, predicted_charges="DOUBLE(NULL)")
+    encoding = Encoding.fit(customers, LABELS, ["num_products"])
+    least_squares = GeneralizedLinearRegression(family="gaussian", regParam=RIDGE_PENALTY)
+    with cached(encoding.examples(observed, "observed_charges", keep=["fold"])) as examples:
+        models = fit_without_each_fold(examples, least_squares.fit)
+    return predict_out_of_fold(encoding.apply(customers), models, "predicted_charges")

@@ -1,19 +1,23 @@
-"""A learned probability of churn: training, storing, scoring and explaining it."""
+"""A learned probability of churn: training, storing, scoring and explaining it.
+
+Every model is a Spark ML regressor of the 0/1 outcome, so its prediction is a probability.
+"""
 
 import json
-from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import islice
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.actions import cached
 from holdfast.functions.sql import array_of, case, literal, named, with_sql
 from holdfast.models.encoding import VECTOR, Encoding
-from holdfast.models.folds import cross_fit, with_folds
+from holdfast.models.folds import fit_without_each_fold, predict_out_of_fold, with_folds
 from holdfast.schema import LABELS
 from holdfast.storage.files import SharedPath
 from holdfast.storage.scratch import materialize
@@ -23,52 +27,56 @@ LABEL_PREDICTORS = (*LABELS, "senior_citizen")
 NUMBER_PREDICTORS = ("tenure_months", "monthly_charges", "num_products", "last_activity_days")
 PREDICTORS = (*LABEL_PREDICTORS, *NUMBER_PREDICTORS)
 
+PRIOR_WEIGHT = 0.01
+
+
+def logistic_regression(penalty: float = 0.002) -> GeneralizedLinearRegression:
+    """The default model: additive in the attributes, and so easy to explain.
 
-def logistic_regression(penalty: float = 0.002) -> LogisticRegression:
-    """The default classifier: additive in the attributes, and so easy to explain."""
-    return LogisticRegression(regParam=penalty, tol=1e-4, weightCol="weight")
+    It is fitted by Newton steps, which read the examples about six times where a gradient method
+    would read them about sixty.
+    """
+    return GeneralizedLinearRegression(
+        family="binomial", regParam=penalty, tol=1e-3, weightCol="weight"
+    )
 
 
-def training_table(features: DataFrame, extra: Sequence[str] = ()) -> tuple[DataFrame, Encoding]:
-    """The id, outcome, predictors and ``extra`` columns as a stored table, and its encoding."""
-    columns = dict.fromkeys(("customer_id", "churn_flag", *PREDICTORS, *extra))
-    table = materialize(features.select(*columns), "training")
-    return table, Encoding.fit(table, LABEL_PREDICTORS, NUMBER_PREDICTORS)
+def encode_predictors(features: DataFrame) -> Encoding:
+    """The encoding of the standard predictors for these customers."""
+    return Encoding.fit(features, LABEL_PREDICTORS, NUMBER_PREDICTORS)
+
+
+def fit_with_prior(estimator: Estimator, encoding: Encoding, examples: DataFrame) -> Model:
+    """Fit the examples together with a faint prior of both outcomes at both ends of every term.
+
+    The prior keeps the fit defined when nobody churned, a term is constant, or there are no rows.
+    """
+    prior = examples.sparkSession.range(4, numPartitions=1).select(
+        array_to_vector(F.expr(f"array_repeat(DOUBLE(id < 2), {encoding.width})")).alias(VECTOR),
+        *named(label="DOUBLE(id % 2)", weight=literal(PRIOR_WEIGHT)),
+    )
+    return estimator.fit(examples.select(*prior.columns).union(prior))
 
 
 @dataclass(frozen=True)
 class ChurnModel:
-    """An encoding of the predictors, and a Spark ML classifier trained on it."""
+    """An encoding of the predictors, and a Spark ML model trained on it."""
 
     encoding: Encoding
-    classifier: PipelineModel
+    model: Model
 
     @classmethod
     def train(
-        cls,
-        examples: DataFrame,
-        encoding: Encoding,
-        estimator: Estimator | None = None,
-        outcome: str = "churn_flag",
-        weight: str = "1",
+        cls, customers: DataFrame, encoding: Encoding, outcome: str = "churn_flag", weight: str = "1"
     ) -> "ChurnModel":
-        """Fit a probabilistic classifier of a 0/1 ``outcome``; by default a logistic regression."""
-        vectors = encoding.apply(examples).select(
-            VECTOR, *named(label=f"DOUBLE({outcome})", weight=f"DOUBLE({weight})")
-        )
-        # A faint prior of one example per outcome keeps the fit defined on any input, even none.
-        prior = examples.sparkSession.range(2, numPartitions=1).select(
-            array_to_vector(F.array_repeat(F.lit(0.0), encoding.width)).alias(VECTOR),
-            *named(label="DOUBLE(id)", weight="0.01D"),
-        )
-        fitted = (estimator or logistic_regression()).fit(vectors.unionByName(prior))
-        return cls(encoding, PipelineModel([fitted]))
+        """Fit the default model to a 0/1 ``outcome``."""
+        with cached(encoding.examples(customers, outcome, weight)) as examples:
+            return cls(encoding, fit_with_prior(logistic_regression(), encoding, examples))
 
     def predict(self, customers: DataFrame) -> DataFrame:
         """Add ``churn_probability``, which is never null, whatever the predictors hold."""
-        classified = self.classifier.transform(self.encoding.apply(customers))
-        probability = vector_to_array(F.col("probability"))[1]
-        return classified.select(*customers.columns, probability.alias("churn_probability"))
+        predicted = self.model.transform(self.encoding.apply(customers))
+        return predicted.drop(VECTOR).withColumnRenamed("prediction", "churn_probability")
 
     def rescore(self, features: DataFrame) -> DataFrame:
         """Replace ``churn_risk_score`` by the probability in whole percent."""
@@ -77,70 +85,66 @@ class ChurnModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in a folder that holds none yet."""
-        self.classifier.save(f"{path}/classifier")
+        PipelineModel([self.model]).save(f"{path}/model")
         SharedPath(spark, f"{path}/encoding.json").write_text(json.dumps(asdict(self.encoding)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ChurnModel":
-        """Read a model written by :meth:`save`."""
+        """Read a model of any kind written by :meth:`save`."""
         encoding = json.loads(SharedPath(spark, f"{path}/encoding.json").read_text())
-        return cls(Encoding(**encoding), PipelineModel.load(f"{path}/classifier"))
+        (model,) = PipelineModel.load(f"{path}/model").stages
+        return cls(Encoding(**encoding), model)
 
 
 def out_of_fold_probabilities(features: DataFrame) -> DataFrame:
     """Every customer's churn probability from a model that saw no outcome of the same fold."""
-    table, encoding = training_table(with_folds(features), extra=["churn_risk_score", "fold"])
-    predicted = cross_fit(table, encoding, lambda rest: ChurnModel.train(rest, encoding).predict)
-    return predicted.select(
+    customers, encoding = with_folds(features), encode_predictors(features)
+    fit = partial(fit_with_prior, logistic_regression(), encoding)
+    with cached(encoding.examples(customers, "churn_flag", keep=["fold"])) as examples:
+        models = fit_without_each_fold(examples, fit)
+    return predict_out_of_fold(encoding.apply(customers), models, "churn_probability").select(
         "customer_id", "churn_flag", "churn_risk_score", "fold", "churn_probability"
     )
 
 
-def explain(model: ChurnModel, customers: DataFrame) -> DataFrame:
+def explain(churn_model: ChurnModel, customers: DataFrame) -> DataFrame:
     """One row per customer and attribute: how far it moves the log-odds from the average customer's.
 
     For an additive model these are the exact Shapley values. With ``baseline_log_odds`` they add
     up to the customer's own log-odds. ``influence_rank`` 1 is the attribute that matters most.
     """
-    (regression,) = model.classifier.stages
-    if not isinstance(regression, LogisticRegressionModel):
+    regression = churn_model.model
+    if not isinstance(regression, GeneralizedLinearRegressionModel):
         raise TypeError("Only a logistic regression splits exactly into its attributes")
-    blocks = model.encoding.blocks()
+    attributes = churn_model.encoding.attributes
+    names = [attribute.field for attribute in attributes]
     coefficients = iter(regression.coefficients.toArray().tolist())
     effects = {
-        f"{name}_effect": _dot(block.sql, islice(coefficients, block.width))
-        for name, block in blocks.items()
+        f"{attribute.field}_effect": attribute.effect(list(islice(coefficients, attribute.width)))
+        for attribute in attributes
     }
-    weighed = materialize(customers.select("customer_id", *blocks, *named(**effects)), "effects")
-    means = weighed.agg(*named(**{n: f"coalesce(avg({n}_effect), 0D)" for n in blocks})).first()
-
-    shifts = {name: f"{name}_effect - {literal(means[name])}" for name in blocks}
-    strongest_first = ", ".join(
-        f"struct(-abs({shift}) AS weakness, {literal(name)} AS attribute, "
-        f"STRING({name}) AS attribute_value, {shift} AS contribution)"
-        for name, shift in shifts.items()
-    )
+    weighed = materialize(customers.select("customer_id", *names, *named(**effects)), "effects")
+    means = weighed.agg(*named(**{n: f"coalesce(avg({n}_effect), 0D)" for n in names})).first()
+
+    # Only the sizes and places of the contributions are sorted; the rest is looked up afterwards.
+    places = range(len(names))
+    by_strength = ", ".join(f"struct(-abs(shifts[{i}]) AS weakness, {i} AS place)" for i in places)
+    shifts = ", ".join(f"{name}_effect - {literal(means[name])}" for name in names)
     log_odds = " + ".join([literal(regression.intercept), *effects])
-    reasons = with_sql(weighed, churn_probability=f"1 / (1 + exp(-({log_odds})))").selectExpr(
+    reasons = weighed.selectExpr(
         "customer_id",
-        "churn_probability",
-        f"posexplode(sort_array(array({strongest_first}))) AS (place, reason)",
-    )
-    direction = case(
-        [("reason.contribution > 0", "'raises'"), ("reason.contribution < 0", "'lowers'")], "'none'"
-    )
+        f"1 / (1 + exp(-({log_odds}))) AS churn_probability",
+        f"array({', '.join(f'STRING({name})' for name in names)}) AS texts",
+        f"array({shifts}) AS shifts",
+    ).selectExpr("*", f"posexplode(sort_array(array({by_strength})).place) AS (stronger, place)")
+    direction = case([("shifts[place] > 0", "'raises'"), ("shifts[place] < 0", "'lowers'")], "'none'")
     return reasons.selectExpr(
         "customer_id",
-        "reason.attribute",
-        "reason.attribute_value",
-        "reason.contribution",
+        f"{array_of(names, 'STRING')}[place] AS attribute",
+        "texts[place] AS attribute_value",
+        "shifts[place] AS contribution",
         f"{direction} AS direction",
-        "place + 1 AS influence_rank",
+        "stronger + 1 AS influence_rank",
         f"{literal(regression.intercept + sum(means))} AS baseline_log_odds",
         "churn_probability",
     )
-
-
-def _dot(values: str, weights: Iterable[float]) -> str:
-    products = f"zip_with({values}, {array_of(weights, 'DOUBLE')}, (_x, _weight) -> _x * _weight)"
-    return f"aggregate({products}, 0D, (_sum, _product) -> _sum + _product)"

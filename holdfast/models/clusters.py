@@ -17,6 +17,11 @@ from holdfast.storage.scratch import materialize
 AXES = ("tenure_months", "monthly_charges", "engagement_score", "churn_risk_score")
 
 RESTARTS = 3
+
+# On few points a run is cheap, and its result depends much more on where it starts.
+FEW_POINTS = 1_000
+RESTARTS_ON_FEW_POINTS = 10
+
 MAX_SETTLING_STEPS = 100
 
 # A centre has settled when it lies this close to the mean of its members, in standard deviations.
@@ -41,10 +46,11 @@ class Clustering:
         unplaced = cls(features.agg(*named(**moments)).first().asDict(), [[0.0] * len(AXES)])
         points = features.select(*named(**unplaced._standardised())).groupBy(*AXES).count()
         points = materialize(points, "points")
-        if points.isEmpty():
+        size, centres = points.count(), unplaced.centres
+        if size == 0:
             return unplaced
-        runs = (partial(_run_k_means, points, clusters, seed) for seed in range(RESTARTS))
-        _, centres = min(run_together(features.sparkSession, *runs))
+        if size > clusters:
+            centres = _best_k_means(points, clusters, are_few=size < FEW_POINTS)
         return replace(unplaced, centres=_settle(points, sorted(centres), clusters))
 
     def assign(self, features: DataFrame) -> DataFrame:
@@ -68,11 +74,20 @@ class Clustering:
         }
 
 
-def _run_k_means(points: DataFrame, clusters: int, seed: int) -> tuple[float, list[list[float]]]:
+def _best_k_means(points: DataFrame, clusters: int, are_few: bool) -> list[list[float]]:
     vectors = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(points)
-    k_means = KMeans(k=clusters, seed=seed, weightCol="count", maxIter=100, tol=SETTLED_DISTANCE)
-    model = k_means.fit(vectors)
-    return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
+
+    def run(seed: int) -> tuple[float, list[list[float]]]:
+        k_means = KMeans(k=clusters, seed=seed, weightCol="count", maxIter=100, tol=SETTLED_DISTANCE)
+        if are_few:
+            # Spark fails if seeding finds fewer centres than clusters. Each step finds another.
+            k_means.setInitSteps(clusters)
+        model = k_means.fit(vectors)
+        return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
+
+    seeds = range(RESTARTS_ON_FEW_POINTS if are_few else RESTARTS)
+    _, centres = min(run_together(points.sparkSession, *(partial(run, seed) for seed in seeds)))
+    return centres
 
 
 def _with_nearest(points: DataFrame, centres: list[list[float]]) -> DataFrame:

@@ -1,99 +1,133 @@
 """Turning customer columns into the numeric vectors that Spark ML trains on."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.actions import cached, run_together
-from holdfast.functions.sql import array_of, named
-from holdfast.operators.quantiles import histogram, quantile, summarize
+from holdfast.actions import run_together
+from holdfast.functions.sql import array_of, literal, named
+from holdfast.operators.quantiles import common_values, measure_columns, quantile
 
 VECTOR = "features"
 
 # Rarer labels get no term of their own, so a field has at most 200 however dirty it is.
-MIN_LABEL_SHARE = 0.005
+MIN_LABEL_SHARE = Fraction(1, 200)
 KNOT_FRACTIONS = (0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 
 
-class Block(NamedTuple):
-    """One attribute's part of the vector: an array expression of ``width`` values from 0 to 1."""
+class Indicators(NamedTuple):
+    """A label as one 0/1 term for each of its common values. Other values give all zeros."""
 
-    sql: str
-    width: int
+    field: str
+    values: list[str]
+
+    @property
+    def width(self) -> int:
+        """The number of terms."""
+        return len(self.values)
+
+    def terms(self) -> str:
+        """The terms as an array: a window on a constant with a single 1, moved into place."""
+        single_one = array_of([0] * self.width + [1] + [0] * self.width, "DOUBLE")
+        return f"slice({single_one}, {self.width + 2} - {self._place()}, {self.width})"
+
+    def effect(self, weights: Sequence[float]) -> str:
+        """The weighted sum of the terms."""
+        return f"get({array_of([0.0, *weights], 'DOUBLE')}, {self._place()})"
+
+    def _place(self) -> str:
+        values = array_of(self.values, "STRING")
+        return f"INT(coalesce(array_position({values}, STRING({self.field})), 0))"
+
+
+class Ramps(NamedTuple):
+    """A number as a null indicator, and how far it has come from each knot towards the next.
+
+    The ramps let a linear model follow a curved effect. They level off beyond the outer knots, so
+    fillers such as 9999 do no harm.
+    """
+
+    field: str
+    knots: list[float]
+
+    @property
+    def width(self) -> int:
+        """The number of terms."""
+        return max(len(self.knots), 1)
+
+    def terms(self) -> str:
+        """The terms as an array.
+
+        The lambda keeps Spark from fusing the whole encoding into one generated method, which
+        would be too long for the JVM to compile.
+        """
+        lows, highs = array_of(self.knots[:-1], "DOUBLE"), array_of(self.knots[1:], "DOUBLE")
+        rise = f"least(1D, greatest(0D, ({self.field} - _low) / (_high - _low)))"
+        ramps = f"zip_with({lows}, {highs}, (_low, _high) -> {rise})"
+        return f"concat(array(DOUBLE({self.field} IS NULL)), {ramps})"
+
+    def effect(self, weights: Sequence[float]) -> str:
+        """The weighted sum of the terms."""
+        products = f"zip_with({self.terms()}, {array_of(weights, 'DOUBLE')}, (_x, _w) -> _x * _w)"
+        return f"aggregate({products}, 0D, (_sum, _product) -> _sum + _product)"
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """An indicator for each common label, and a ramp between each two knots of a number.
+    """The common values of each label and the knots of each number.
 
-    The ramps let a linear model follow a curved effect, and level off beyond the outer knots, so
-    fillers such as 9999 do no harm. Fitting looks at the predictors only, never at an outcome.
+    Fitting looks at the predictors only, never at an outcome. All terms lie between 0 and 1, and
+    none is ever null.
     """
 
     labels: dict[str, list[str]]
     knots: dict[str, list[float]]
 
     @classmethod
-    def fit(cls, table: DataFrame, labels: Sequence[str], numbers: Sequence[str]) -> "Encoding":
-        """Find the common labels and the knots in a stored table."""
+    def fit(cls, customers: DataFrame, labels: Sequence[str], numbers: Sequence[str]) -> "Encoding":
+        """Find the common values and the knots. Each column is read once."""
         return cls(
             *run_together(
-                table.sparkSession,
-                lambda: common_labels(table, labels),
-                lambda: distinct_quantiles(table, numbers, KNOT_FRACTIONS),
+                customers.sparkSession,
+                lambda: common_values(customers, labels, MIN_LABEL_SHARE),
+                lambda: distinct_quantiles(customers, numbers, KNOT_FRACTIONS),
             )
         )
 
+    @property
+    def attributes(self) -> list[Indicators | Ramps]:
+        """The parts of the vector, in order."""
+        indicators = [Indicators(field, values) for field, values in self.labels.items()]
+        return indicators + [Ramps(field, knots) for field, knots in self.knots.items()]
+
     @property
     def width(self) -> int:
         """The length of the vector."""
-        return sum(block.width for block in self.blocks().values())
-
-    def blocks(self) -> dict[str, Block]:
-        """The parts of the vector by attribute, in order. They never hold a null."""
-        indicators = {field: _indicators(field, values) for field, values in self.labels.items()}
-        return indicators | {field: _ramps(field, knots) for field, knots in self.knots.items()}
-
-    def apply(self, frame: DataFrame) -> DataFrame:
-        """Add the vector as the column that Spark ML reads by default, unless it is there already."""
-        if VECTOR in frame.columns:
-            return frame
-        parts = ", ".join(block.sql for block in self.blocks().values())
-        return frame.withColumn(VECTOR, array_to_vector(F.expr(f"concat({parts})")))
-
-
-def _indicators(field: str, values: Sequence[str]) -> Block:
-    matches = f"_value -> DOUBLE(STRING({field}) <=> _value)"
-    return Block(f"transform({array_of(values, 'STRING')}, {matches})", len(values))
-
-
-def _ramps(field: str, knots: Sequence[float]) -> Block:
-    """A null indicator, then how far the value has come from each knot towards the next."""
-    lows, highs = array_of(knots[:-1], "DOUBLE"), array_of(knots[1:], "DOUBLE")
-    rise = f"greatest(0D, least(1D, (coalesce({field}, _low) - _low) / (_high - _low)))"
-    ramps = f"zip_with({lows}, {highs}, (_low, _high) -> {rise})"
-    return Block(f"concat(array(DOUBLE({field} IS NULL)), {ramps})", max(len(knots), 1))
+        return sum(attribute.width for attribute in self.attributes)
 
+    def apply(self, customers: DataFrame) -> DataFrame:
+        """Add the vector, as the column that Spark ML reads by default."""
+        terms = ", ".join(attribute.terms() for attribute in self.attributes)
+        return customers.withColumn(VECTOR, array_to_vector(F.expr(f"concat({terms})")))
 
-def common_labels(table: DataFrame, fields: Sequence[str]) -> dict[str, list[str]]:
-    """Each field's values, as sorted text, that at least ``MIN_LABEL_SHARE`` of the rows hold."""
-    texts = table.select(*named(**{field: f"STRING({field})" for field in fields}))
-    is_common = f"value IS NOT NULL AND weight >= {math.ceil(MIN_LABEL_SHARE * table.count())}"
-    rows = histogram(texts, fields).where(is_common).collect()
-    return {field: sorted(r.value for r in rows if r.field_name == field) for field in fields}
+    def examples(
+        self, customers: DataFrame, outcome: str, weight: str = "1", keep: Sequence[str] = ()
+    ) -> DataFrame:
+        """Training rows: the vector, ``label``, ``weight`` and the columns to ``keep``."""
+        target = named(label=f"DOUBLE({outcome})", weight=f"DOUBLE({weight})")
+        return self.apply(customers).select(VECTOR, *target, *keep)
 
 
 def distinct_quantiles(
-    table: DataFrame, fields: Sequence[str], fractions: Sequence[float]
+    customers: DataFrame, fields: Sequence[str], fractions: Sequence[float]
 ) -> dict[str, list[float]]:
     """Each numeric field's different quantiles, to two decimals, in rising order."""
-    numbers = table.select(*named(**{field: f"DOUBLE({field})" for field in fields}))
+    numbers = customers.select(*named(**{field: f"DOUBLE({field})" for field in fields}))
     points = ", ".join(f"round({quantile(fraction)}, 2)" for fraction in fractions)
-    with cached(histogram(numbers, fields)) as counts:
-        found = dict(summarize(counts, points=f"array({points})").collect())
-    return {field: sorted(set(found.get(field, ())) - {None}) for field in fields}
+    found = measure_columns(numbers, fields, points=f"array({points})")
+    return {field: sorted(set(found[field].points or ()) - {None}) for field in fields}

@@ -1,33 +1,34 @@
 """Cross-fitting: predicting each customer with a model that was trained on the others."""
 
-from collections.abc import Callable
-from functools import partial, reduce
+from collections.abc import Callable, Sequence
+from functools import partial
 
+from pyspark.ml import Model
 from pyspark.sql import DataFrame
 
-from holdfast.actions import cached, run_together
-from holdfast.functions.sql import with_sql
-from holdfast.models.encoding import Encoding
+from holdfast.actions import run_together
+from holdfast.functions.sql import case, named, with_sql
 
 FOLDS = 5
 
-Predict = Callable[[DataFrame], DataFrame]
-
 
 def with_folds(customers: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Add ``fold``. It depends only on the id, so a customer keeps it from run to run."""
     return with_sql(customers, fold=f"INT(pmod(xxhash64(customer_id), {folds}))")
 
 
-def cross_fit(
-    table: DataFrame, encoding: Encoding, train: Callable[[DataFrame], Predict], folds: int = FOLDS
-) -> DataFrame:
-    """All rows of a stored table, each fold predicted by ``train`` applied to the other folds.
+def fit_without_each_fold(
+    examples: DataFrame, fit: Callable[[DataFrame], Model], folds: int = FOLDS
+) -> list[Model]:
+    """For each fold, a model fitted on the examples of the other folds. They train side by side."""
+    fits = (partial(fit, examples.where(f"fold != {fold}")) for fold in range(folds))
+    return run_together(examples.sparkSession, *fits)
+
 
-    The rows are encoded once, and the folds are trained side by side on those vectors.
-    """
-    with cached(encoding.apply(table)) as encoded:
-        trainings = (partial(train, encoded.where(f"fold != {fold}")) for fold in range(folds))
-        predictors = run_together(table.sparkSession, *trainings)
-    parts = (predict(table.where(f"fold = {fold}")) for fold, predict in enumerate(predictors))
-    return reduce(DataFrame.unionByName, parts)
+def predict_out_of_fold(encoded: DataFrame, models: Sequence[Model], name: str) -> DataFrame:
+    """Add the column ``name``, from the model that never saw the row's fold, in a single pass."""
+    predicted = encoded
+    for fold, model in enumerate(models):
+        predicted = model.transform(predicted).withColumnRenamed("prediction", f"_without_{fold}")
+    own_model = case((f"fold = {fold}", f"_without_{fold}") for fold in range(len(models)))
+    return predicted.select(*encoded.columns, *named(**{name: own_model}))

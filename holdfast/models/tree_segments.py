@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from holdfast.actions import run_together
 from holdfast.functions.sql import array_of, case, lookup, named, with_sql
 from holdfast.models.churn import NUMBER_PREDICTORS
-from holdfast.models.encoding import VECTOR, common_labels, distinct_quantiles
+from holdfast.models.encoding import MIN_LABEL_SHARE, VECTOR, distinct_quantiles
+from holdfast.operators.quantiles import common_values
 from holdfast.schema import LABELS
 from holdfast.storage.scratch import materialize
 
@@ -83,7 +84,7 @@ def learn_rules(table: DataFrame) -> list[str]:
 def _ladders(table: DataFrame) -> list[_Ladder]:
     labels, thresholds, nulls = run_together(
         table.sparkSession,
-        lambda: common_labels(table, LABELS),
+        lambda: common_values(table, LABELS, MIN_LABEL_SHARE),
         lambda: distinct_quantiles(table, _NUMBERS, _THRESHOLD_FRACTIONS),
         table.agg(*named(**{field: f"count_if({field} IS NULL)" for field in _NUMBERS})).first,
     )

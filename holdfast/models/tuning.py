@@ -1,23 +1,24 @@
 """Choosing a kind of churn model and its settings by cross-validation."""
 
-import statistics
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame, Row
 
 from holdfast.actions import cached, run_together
-from holdfast.functions.sql import constant_table
-from holdfast.models.churn import ChurnModel, logistic_regression, training_table
-from holdfast.models.encoding import VECTOR, Encoding
-from holdfast.models.folds import with_folds
+from holdfast.config import MAX_SCORE
+from holdfast.functions.sql import constant_table, literal, named, rows_of, with_sql
+from holdfast.models.churn import ChurnModel, encode_predictors, fit_with_prior, logistic_regression
+from holdfast.models.folds import fit_without_each_fold, predict_out_of_fold, with_folds
 
 TUNING_FOLDS = 3
 
+# Probabilities are judged in this many steps, which bounds the rows that an AUC has to sort.
+AUC_STEPS = 10_000
+
 _LEADERBOARD = (
     "model_kind STRING, settings STRING, mean_auc DOUBLE, auc_spread DOUBLE, "
     "gain_over_rules DOUBLE, model_rank INT, is_kept BOOLEAN"
@@ -25,7 +26,7 @@ _LEADERBOARD = (
 
 
 class Candidate(NamedTuple):
-    """A classifier to try, and how to list it."""
+    """A regressor of the 0/1 outcome to try, and how to list it."""
 
     kind: str
     settings: str
@@ -40,10 +41,10 @@ def default_candidates() -> list[Candidate]:
         for penalty in (0.002, 0.05)
     ]
     single_trees = [
-        Candidate("decision_tree", f"depth={depth}", DecisionTreeClassifier(maxDepth=depth, **trees))
+        Candidate("decision_tree", f"depth={depth}", DecisionTreeRegressor(maxDepth=depth, **trees))
         for depth in (5, 8)
     ]
-    forest = RandomForestClassifier(numTrees=20, maxDepth=7, **trees)
+    forest = RandomForestRegressor(numTrees=20, maxDepth=7, featureSubsetStrategy="sqrt", **trees)
     return [*regressions, *single_trees, Candidate("random_forest", "trees=20, depth=7", forest)]
 
 
@@ -56,38 +57,38 @@ def tune(
     with the kept model through ``ChurnModel.load(spark, model_path)``.
     """
     spark = features.sparkSession
-    candidates = candidates or default_candidates()
-    table, encoding = training_table(
-        with_folds(features, TUNING_FOLDS), extra=["churn_risk_score", "fold"]
-    )
-
-    with cached(encoding.apply(table).select(VECTOR, "churn_flag", "fold")) as encoded:
-        per_fold = [
-            run_together(
-                spark,
-                partial(_auc, table.where(f"fold = {fold}"), "churn_risk_score"),
-                *(partial(_held_out_auc, encoded, encoding, c, fold) for c in candidates),
-            )
-            for fold in range(TUNING_FOLDS)
-        ]
-        rule_aucs, *model_aucs = zip(*per_fold)
-        ranked = sorted(zip(candidates, model_aucs), key=lambda entry: -statistics.fmean(entry[1]))
-        best, _ = ranked[0]
-        ChurnModel.train(encoded, encoding, best.estimator).save(spark, model_path)
+    entries = {f"model_{i}": entry for i, entry in enumerate(candidates or default_candidates())}
+    encoding = encode_predictors(features)
+    fits = {name: partial(fit_with_prior, c.estimator, encoding) for name, c in entries.items()}
+    customers = with_sql(with_folds(features, TUNING_FOLDS), rules=f"churn_risk_score / {MAX_SCORE}")
+
+    with cached(encoding.examples(customers, "churn_flag", keep=["fold", "rules"])) as examples:
+        trials = (partial(fit_without_each_fold, examples, f, TUNING_FOLDS) for f in fits.values())
+        held_out = examples
+        for name, models in zip(fits, run_together(spark, *trials)):
+            held_out = predict_out_of_fold(held_out, models, name)
+        aucs = _auc_over_folds(held_out, ["rules", *entries])
+        ranking = sorted(entries, key=lambda name: -aucs[name].mean)
+        ChurnModel(encoding, fits[ranking[0]](examples)).save(spark, model_path)
 
     rows = []
-    for rank, (candidate, aucs) in enumerate(ranked, start=1):
-        mean, spread = statistics.fmean(aucs), statistics.pstdev(aucs)
-        gain = mean - statistics.fmean(rule_aucs)
-        rows.append((candidate.kind, candidate.settings, mean, spread, gain, rank, rank == 1))
+    for rank, name in enumerate(ranking, start=1):
+        candidate, auc = entries[name], aucs[name]
+        gain = auc.mean - aucs["rules"].mean
+        rows.append((candidate.kind, candidate.settings, auc.mean, auc.spread, gain, rank, rank == 1))
     return constant_table(spark, rows, _LEADERBOARD)
 
 
-def _held_out_auc(table: DataFrame, encoding: Encoding, candidate: Candidate, fold: int) -> float:
-    model = ChurnModel.train(table.where(f"fold != {fold}"), encoding, candidate.estimator)
-    return _auc(model.predict(table.where(f"fold = {fold}")), "churn_probability")
-
-
-def _auc(customers: DataFrame, score: str) -> float:
-    judged = customers.selectExpr(f"DOUBLE({score}) AS rawPrediction", "churn_flag AS label")
-    return BinaryClassificationEvaluator().evaluate(judged)
+def _auc_over_folds(held_out: DataFrame, scores: Sequence[str]) -> dict[str, Row]:
+    """The mean and spread of each score column's AUC. A fold with one outcome counts as chance."""
+    cells = rows_of({"score": literal(s), "step": f"rint({s} * {AUC_STEPS})"} for s in scores)
+    steps = (
+        held_out.selectExpr("fold", "label", cells)
+        .groupBy("score", "fold", "step")
+        .agg(*named(churned="sum(label)", remaining="sum(1 - label)"))
+    )
+    beaten = "sum(remaining) OVER (PARTITION BY score, fold ORDER BY step) - remaining / 2"
+    auc = "coalesce(try_divide(sum(churned * beaten), sum(churned) * sum(remaining)), 0.5D)"
+    folds = with_sql(steps, beaten=beaten).groupBy("score", "fold").agg(*named(auc=auc))
+    found = folds.groupBy("score").agg(*named(mean="avg(auc)", spread="stddev_pop(auc)")).collect()
+    return dict.fromkeys(scores, Row(mean=0.5, spread=0.0)) | {row.score: row for row in found}

@@ -106,18 +106,17 @@ class Ordering:
         self._keys = list(keys)
         self._order = ", ".join(order)
         self._key_hash = f"xxhash64({', '.join(keys)})" if keys else "0"
-        positions = frame.select(*keys, *order)
-        self._cuts = self._sample_cuts(positions, frame.count() if rows is None else rows)
-        self._slice = _count_cuts_passed(positions, [cut.position for cut in self._cuts])
-        # Only a group that holds a cut can span slices. All others skip the search.
+        self._positions = frame.select(*keys, *order)
+        self._cuts = self._sample_cuts(frame.count() if rows is None else rows)
+        # Only a group that holds a cut can span slices.
         cut_groups = literals(sorted({cut.key_hash for cut in self._cuts}))
-        self._is_cut = f"{self._key_hash} IN ({cut_groups})" if self._cuts else literal(not keys)
+        self._is_cut = f"{self._key_hash} IN ({cut_groups})"
 
     def scan(self, frame: DataFrame, /, **scans: Scan) -> DataFrame:
         """Add one column per keyword to the planned frame, or to any frame derived from it."""
         slice_keys = [*self._keys, "_slice"]
         window = f"PARTITION BY {', '.join(slice_keys)} ORDER BY {self._order}"
-        rows = with_sql(frame, _slice=f"IF({self._is_cut}, {self._slice}, 0)")
+        rows = self._with_slices(frame) if self._cuts else with_sql(frame, _slice="0")
         local = with_sql(
             rows, **{name: scan.within_slice.format(window=window) for name, scan in scans.items()}
         )
@@ -145,30 +144,38 @@ class Ordering:
         )
         return slices.selectExpr(*self._keys, "_slice", f"struct({carried}) AS _carried")
 
-    def _sample_cuts(self, positions: DataFrame, rows: int) -> list[Row]:
+    def _sample_cuts(self, rows: int) -> list[Row]:
         """Evenly spaced sort positions as JSON, from a sample whose size the constants bound."""
         slices = min(math.ceil(rows / SLICE_ROWS), MAX_SLICES)
         if slices < 2:
             return []
+        cut = named(position=f"to_json(struct(*), {_JSON_OPTIONS})", key_hash=self._key_hash)
         sample = (
-            positions.sample(min(1.0, slices * SAMPLES_PER_SLICE / rows), seed=0)
+            self._positions.sample(min(1.0, slices * SAMPLES_PER_SLICE / rows), seed=0)
             .repartition(1)
-            .sortWithinPartitions(*positions.columns)
-            .select(*named(position=f"to_json(struct(*), {_JSON_OPTIONS})", key_hash=self._key_hash))
+            .sortWithinPartitions(*self._positions.columns)
+            .select(*cut)
             .collect()
         )
         stride = max(1, math.ceil(len(sample) / slices))
         return sample[stride::stride]
 
-
-def _count_cuts_passed(positions: DataFrame, cuts: list[str]) -> str:
-    """How many cuts lie at or before the row, by binary search in a constant array."""
-    as_json = literal(f"[{','.join(cuts)}]")
-    array_type = literal(ArrayType(positions.schema).json())
-    points = f"sort_array(from_json({as_json}, {array_type}, {_JSON_OPTIONS}))"
-    reached = f"try_element_at({points}, _passed + _step) <= _position"
-    steps = literals(1 << bit for bit in reversed(range(max(len(cuts).bit_length(), 1))))
-    advance = f"(_passed, _step) -> IF({reached}, _passed + _step, _passed)"
-    search = f"aggregate(array({steps}), 0, {advance})"
-    # The one-element array builds the row's position once rather than at every step.
-    return f"transform(array(struct({', '.join(positions.columns)})), _position -> {search})[0]"
+    def _with_slices(self, frame: DataFrame) -> DataFrame:
+        """Add ``_slice``: the number of cuts at or before the row, or 0 in a group without cuts.
+
+        It is a binary search in a constant array. Each step is a projection of its own, which
+        Spark compiles; a lambda that looped over the steps would be interpreted.
+        """
+        as_json = literal(f"[{','.join(cut.position for cut in self._cuts)}]")
+        array_type = literal(ArrayType(self._positions.schema).json())
+        rows = with_sql(
+            frame,
+            _cuts=f"sort_array(from_json({as_json}, {array_type}, {_JSON_OPTIONS}))",
+            _position=f"IF({self._is_cut}, struct({', '.join(self._positions.columns)}), NULL)",
+            _slice="0",
+        )
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            ahead = f"_slice + {1 << bit}"
+            is_passed = f"try_element_at(_cuts, {ahead}) <= _position"
+            rows = with_sql(rows, _slice=f"IF({is_passed}, {ahead}, _slice)")
+        return rows.drop("_cuts", "_position")

@@ -1,16 +1,20 @@
-"""Exact quantiles of columns of any size and cardinality.
+"""Value counts and exact quantiles of columns of any size and cardinality.
 
 Spark's ``percentile`` merges every distinct value in one task's memory. Here values are first
 counted into a histogram, which is small for months and cents, and the histogram is accumulated
 with a sliced scan, which spreads out even if every value is different.
 """
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from holdfast.functions.sql import literal, named, rows_of, with_sql
+from holdfast.operators import ordering
 from holdfast.operators.ordering import Ordering, group_total, running_sum
+from holdfast.storage.scratch import materialize
 
 
 def histogram(frame: DataFrame, fields: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -20,13 +24,42 @@ def histogram(frame: DataFrame, fields: Sequence[str], keys: Sequence[str] = ())
     return long_form.groupBy(*keys, "field_name", "value").agg(*named(weight="count(*)"))
 
 
-def summarize(counts: DataFrame, keys: Sequence[str] = (), /, **measures: str) -> DataFrame:
+def common_values(
+    frame: DataFrame, fields: Sequence[str], min_share: Fraction
+) -> dict[str, list[str]]:
+    """Each field's values, as sorted text, that at least ``min_share`` of the rows hold.
+
+    A field has at most ``1 / min_share`` of them, however many rare values it has.
+    """
+    texts = frame.select(*named(**{field: f"STRING({field})" for field in fields}))
+    is_common = f"value IS NOT NULL AND weight >= {math.ceil(min_share * frame.count())}"
+    rows = histogram(texts, fields).where(is_common).collect()
+    return {field: sorted(r.value for r in rows if r.field_name == field) for field in fields}
+
+
+def measure_columns(frame: DataFrame, fields: Sequence[str], /, **measures: str) -> dict[str, Row]:
+    """For each numeric field, measures made of :func:`quantile`; all null without any rows.
+
+    The histogram usually fits one slice, so a first query assumes that it does. If that turns out
+    to be wrong, its result is discarded and the whole histogram is stored and sliced.
+    """
+    counts, one_slice = histogram(frame, fields), ordering.SLICE_ROWS
+    found = summarize(counts.limit(one_slice), (), one_slice, seen="count(*)", **measures).collect()
+    if sum(row.seen for row in found) == one_slice:
+        found = summarize(materialize(counts, "histogram"), **measures).collect()
+    nulls = Row(**dict.fromkeys(measures))
+    return dict.fromkeys(fields, nulls) | {row.field_name: row for row in found}
+
+
+def summarize(
+    counts: DataFrame, keys: Sequence[str] = (), rows: int | None = None, /, **measures: str
+) -> DataFrame:
     """One row per key and field of a stored histogram, with measures made of :func:`quantile`."""
     groups = [*keys, "field_name"]
     split = with_sql(
         counts, _numbers="IF(value IS NULL, 0, weight)", _nulls="IF(value IS NULL, weight, 0)"
     )
-    accumulated = Ordering(counts, groups, ["value"]).scan(
+    accumulated = Ordering(counts, groups, ["value"], rows).scan(
         split,
         _through=running_sum("_numbers"),
         _all_numbers=group_total("_numbers"),

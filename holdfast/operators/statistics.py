@@ -5,10 +5,10 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.actions import cached, run_together
+from holdfast.actions import run_together
 from holdfast.config import DEFAULTS, Settings
 from holdfast.functions.sql import held, literal, literals, named
-from holdfast.operators.quantiles import histogram, quantile, summarize
+from holdfast.operators.quantiles import histogram, measure_columns, quantile
 from holdfast.schema import CLAMPED, MEDIAN_FILLED, MODE_FILLED, UNKNOWN_LABEL
 from holdfast.storage.files import SharedPath
 
@@ -80,11 +80,10 @@ def _exact_quantiles(customers: DataFrame, settings: Settings) -> tuple[Medians,
     fields = held(customers, MEDIAN_FILLED)
     if not fields:
         return {}, {}
-    with cached(histogram(customers, fields)) as counts:
-        rows = summarize(counts, **median_and_bounds(settings)).collect()
-    medians = dict.fromkeys(fields) | {row.field_name: row.median for row in rows}
-    found = {row.field_name: (row.lower, row.upper) for row in rows}
-    return medians, {field: found.get(field, (None, None)) for field in held(customers, CLAMPED)}
+    found = measure_columns(customers, fields, **median_and_bounds(settings))
+    medians = {field: found[field].median for field in fields}
+    bounds = {field: (found[field].lower, found[field].upper) for field in held(customers, CLAMPED)}
+    return medians, bounds
 
 
 def _sketched_quantiles(customers: DataFrame, settings: Settings) -> tuple[Medians, Bounds]:

@@ -1,7 +1,8 @@
 """Ready-made queries over a folder of landed tables.
 
-Each takes ``(spark, data_dir)`` and returns a DataFrame. What a query has to store along the way
-goes to the shared scratch folder; use :mod:`holdfast.jobs` to publish to a place of your choice.
+Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that also store something, such as
+extracts, a quarantine or a model, take the keyword ``output_dir``. Without it they use the shared
+scratch folder, which is emptied when the application ends.
 
 Beside each module, a ``*_sql`` module states the same results in plain DuckDB SQL. It is written
 independently of the Spark code, and the tests compare the two.

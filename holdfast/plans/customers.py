@@ -11,10 +11,10 @@ from holdfast.operators.dedup import keep_last_counted
 from holdfast.operators.extracts import detail_projection
 from holdfast.operators.grouped_cleaning import clean_within_groups
 from holdfast.operators.statistics import Statistics, fit_approximate_statistics
-from holdfast.plans.inputs import cleaned, delivered, scored
+from holdfast.plans.inputs import cleaned, delivered, output_path, scored
 from holdfast.schema import EXPORT_ORDER, FIELDS, MEDIAN_FILLED, MODE_FILLED
+from holdfast.sinks.formats import replace_table
 from holdfast.sources.tables import subscriber_records
-from holdfast.storage.scratch import materialize, scratch_path
 
 logger = logging.getLogger(__name__)
 
@@ -32,13 +32,15 @@ def typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return coercion.typed_records(records)
 
 
-def clean_customers(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+def clean_customers(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """One typed, filled and clamped row per customer.
 
     Customers with an unreadable ``senior_citizen`` go to a quarantine, or fail a strict run.
     """
     cleaning = clean_records(subscriber_records(spark, data_dir), strict=strict)
-    materialize(cleaning.set_aside, "quarantine")
+    replace_table(cleaning.set_aside, output_path(spark, output_dir, "set-aside-customers"))
     return cleaning.customers
 
 
@@ -47,10 +49,12 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored(spark, data_dir)
 
 
-def approx_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_customer_features(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """As :func:`customer_features`, with sketched medians and bounds, which are logged and saved."""
     cleaning = clean_records(subscriber_records(spark, data_dir), fit=fit_approximate_statistics)
-    path = scratch_path(spark, "statistics")
+    path = output_path(spark, output_dir, "statistics.json")
     cleaning.statistics.save(spark, path)
     logger.info("Cleaning with %s, saved in %s", cleaning.statistics, path)
     return cleaning.features
@@ -64,9 +68,11 @@ def clean_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.select("customer_id", "internet_service", *numbers)
 
 
-def score_with_saved_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_with_saved_statistics(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """The delivered customers, scored with the saved statistics of the landed exports."""
-    path = scratch_path(spark, "statistics")
+    path = output_path(spark, output_dir, "statistics.json")
     cleaned(spark, data_dir, (*MEDIAN_FILLED, *MODE_FILLED)).statistics.save(spark, path)
     arrivals = clean_current(delivered(spark, data_dir).last_records)
     return detail_projection(score(arrivals.unfilled, Statistics.load(spark, path)))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.jobs.upserts import CustomerTable
 from holdfast.operators.union import append_deliveries
-from holdfast.plans.inputs import delivered
+from holdfast.plans.inputs import delivered, output_path
 from holdfast.quality import deliveries
+from holdfast.sinks.formats import replace_table
 from holdfast.sources.tables import csv_lines, read_table, subscriber_records
-from holdfast.storage.scratch import materialize, scratch_path
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +21,12 @@ def validate_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.header_report(csv_lines(spark, data_dir), files)
 
 
-def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_quarantine(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Write the lines that cannot be loaded to a quarantine table, and return it."""
-    return materialize(delivered(spark, data_dir).rejected_lines, "quarantine")
+    rejected = delivered(spark, data_dir).rejected_lines
+    return replace_table(rejected, output_path(spark, output_dir, "rejected-lines"))
 
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +46,11 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return append_deliveries(exported, delivered(spark, data_dir).records)
 
 
-def merge_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_delivered_files(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Keep a table of the exported customers, upsert the delivery into it, and return it."""
-    table = CustomerTable(spark, scratch_path(spark, "customers"))
+    table = CustomerTable(spark, output_path(spark, output_dir, "customers"))
     table.merge_exports(subscriber_records(spark, data_dir))
     table.merge_delivery(delivered(spark, data_dir))
     return table.read()

@@ -38,7 +38,7 @@ SELECT * EXCLUDE (all_lines),
     CASE WHEN declared_rows IS NULL THEN 'undeclared' WHEN data_lines < declared_rows THEN 'short'
         WHEN data_lines > declared_rows THEN 'excess' ELSE 'complete' END AS count_status,
     (SELECT min(file_id) FROM contents other WHERE other.file_id < this.file_id
-        AND other.all_lines = this.all_lines AND other.data_lines > 0) AS duplicate_of
+        AND other.all_lines = this.all_lines AND this.data_lines > 0) AS duplicate_of
 FROM contents this"""
 
 CAST_STRICT = f"""WITH {DELIVERY}

@@ -5,17 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.jobs.extract import run_change_feed_extract
 from holdfast.jobs.refresh import BatchRefresh
 from holdfast.operators import extracts
-from holdfast.plans.inputs import scored
+from holdfast.plans.inputs import output_path, scored
 from holdfast.schema import DETAIL_COLUMNS, SEGMENT_KEYS
 from holdfast.sinks import dictionary
 from holdfast.sinks.extracts import ExtractFolder
 from holdfast.sinks.formats import write_files
 from holdfast.sources.tables import account_changes, subscriber_records
-from holdfast.storage.scratch import scratch_path
 
 
-def _new_folder(spark: SparkSession) -> ExtractFolder:
-    return ExtractFolder(spark, scratch_path(spark, "extracts"))
+def _extract_folder(spark: SparkSession, output_dir: str | None) -> ExtractFolder:
+    return ExtractFolder(spark, output_path(spark, output_dir, "extracts"))
 
 
 def segment_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,43 +32,53 @@ def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return dictionary.data_dictionary(scored(spark, data_dir, (*SEGMENT_KEYS, "churn_risk_score")))
 
 
-def export_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_extracts(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Publish both extracts as CSV and Parquet with their dictionary, and return the manifest."""
-    folder = _new_folder(spark)
+    folder = _extract_folder(spark, output_dir)
     folder.write(scored(spark, data_dir, DETAIL_COLUMNS))
     return folder.manifest().drop("churned_customers")
 
 
-def segments_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def segments_csv_sink(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Write only the segments, as CSV, and return them as read back."""
-    folder = _new_folder(spark)
+    folder = _extract_folder(spark, output_dir)
     write_files(segment_extract(spark, data_dir), folder.path("segments", "csv"), "csv")
     return folder.read("segments", "csv")
 
 
-def detail_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def detail_csv_sink(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Write only the drill-down list, as CSV, and return it as read back."""
-    folder = _new_folder(spark)
+    folder = _extract_folder(spark, output_dir)
     write_files(high_risk_detail(spark, data_dir), folder.path("detail", "csv"), "csv")
     return folder.read("detail", "csv")
 
 
-def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def parquet_sink(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write both extracts as Parquet only, and return the manifest."""
-    folder, customers = _new_folder(spark), scored(spark, data_dir, DETAIL_COLUMNS)
+    folder, customers = _extract_folder(spark, output_dir), scored(spark, data_dir, DETAIL_COLUMNS)
     write_files(extracts.segment_extract(customers), folder.path("segments", "parquet"), "parquet")
     write_files(extracts.high_risk_detail(customers), folder.path("detail", "parquet"), "parquet")
     return folder.manifest(["parquet"]).drop("churned_customers")
 
 
-def database_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def database_extract_job(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Publish the extracts of the billing database's accounts, and return the drill-down list."""
-    changes = account_changes(spark, data_dir)
-    return run_change_feed_extract(changes, scratch_path(spark, "extracts")).read("detail")
+    changes, path = account_changes(spark, data_dir), output_path(spark, output_dir, "extracts")
+    return run_change_feed_extract(changes, path).read("detail")
 
 
-def batch_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_refresh_job(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Load the exports one by one, republishing after each, and return the load log."""
-    refresh = BatchRefresh(spark, scratch_path(spark, "refresh"))
+    refresh = BatchRefresh(spark, output_path(spark, output_dir, "refresh"))
     refresh.run(subscriber_records(spark, data_dir))
     return refresh.load_log()

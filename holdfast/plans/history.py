@@ -6,17 +6,21 @@ from holdfast.history import lifetimes, trends
 from holdfast.history.spells import SNAPSHOT_COLUMNS, History, write_snapshots
 from holdfast.history.versions import account_versions
 from holdfast.jobs.upserts import AccountTable
+from holdfast.plans.inputs import output_path
+from holdfast.sinks.formats import replace_table
 from holdfast.sources.tables import account_changes, subscriber_records
-from holdfast.storage.scratch import materialize, scratch_path
 
 
 def _history(spark: SparkSession, data_dir: str, *columns: str) -> History:
     return History.of(subscriber_records(spark, data_dir), columns or SNAPSHOT_COLUMNS)
 
 
-def customer_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_snapshots(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Store every customer's scored state as of each export, and return that table."""
-    return write_snapshots(_history(spark, data_dir).snapshots(), scratch_path(spark, "snapshots"))
+    snapshots = _history(spark, data_dir).snapshots()
+    return write_snapshots(snapshots, output_path(spark, output_dir, "snapshots"))
 
 
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,13 +48,18 @@ def expected_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifetimes.expected_lifetime_value(_history(spark, data_dir))
 
 
-def apply_account_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_account_changes(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Build a copy of the billing database from its change feed, in three loads, and return it."""
-    accounts = AccountTable(spark, scratch_path(spark, "accounts"))
+    accounts = AccountTable(spark, output_path(spark, output_dir, "accounts"))
     accounts.backfill(account_changes(spark, data_dir), loads=3)
     return accounts.read()
 
 
-def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_history(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Store the dated versions of every account, and return that table."""
-    return materialize(account_versions(account_changes(spark, data_dir)), "account-history")
+    versions = account_versions(account_changes(spark, data_dir))
+    return replace_table(versions, output_path(spark, output_dir, "account-history"))

@@ -8,6 +8,7 @@ from holdfast.operators.cleaning import Cleaning, clean_records
 from holdfast.schema import FIELDS
 from holdfast.sources.deliveries import Delivery
 from holdfast.sources.tables import csv_lines, subscriber_records
+from holdfast.storage.scratch import scratch_path
 
 
 def cleaned(spark: SparkSession, data_dir: str, columns: Iterable[str] = FIELDS) -> Cleaning:
@@ -23,3 +24,8 @@ def scored(spark: SparkSession, data_dir: str, columns: Iterable[str] = FIELDS)
 def delivered(spark: SparkSession, data_dir: str) -> Delivery:
     """The files that are delivered but not yet landed."""
     return Delivery.of(csv_lines(spark, data_dir))
+
+
+def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """Where a query stores ``name``: under the caller's folder, or else in scratch."""
+    return f"{output_dir}/{name}" if output_dir else scratch_path(spark, name)

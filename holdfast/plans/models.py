@@ -7,9 +7,8 @@ from holdfast.models import charges, churn, forecast, hazard, rule_weights
 from holdfast.models.clusters import AXES, Clustering
 from holdfast.models.tree_segments import tree_segments
 from holdfast.models.tuning import tune
-from holdfast.plans.inputs import cleaned, scored
+from holdfast.plans.inputs import cleaned, output_path, scored
 from holdfast.sources.tables import subscriber_records
-from holdfast.storage.scratch import scratch_path
 
 _SCORE_AND_OUTCOME = ("churn_risk_score", "churn_flag")
 
@@ -19,23 +18,28 @@ def churn_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.out_of_fold_probabilities(scored(spark, data_dir))
 
 
-def churn_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_model_tuning(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Kinds of churn model and their settings, ranked by cross-validation. The best is saved."""
-    return tune(scored(spark, data_dir), scratch_path(spark, "model"))
+    return tune(scored(spark, data_dir), output_path(spark, output_dir, "model"))
 
 
 def churn_model_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each customer, how far each attribute raised or lowered the learned churn score."""
-    table, encoding = churn.training_table(scored(spark, data_dir))
-    return churn.explain(churn.ChurnModel.train(table, encoding), table)
+    customers = scored(spark, data_dir)
+    model = churn.ChurnModel.train(customers, churn.encode_predictors(customers))
+    return churn.explain(model, customers)
 
 
-def learned_high_risk_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_high_risk_detail(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Train and save a model, publish the extracts with its score, and return the drill-down."""
-    customers, model_path = scored(spark, data_dir), scratch_path(spark, "model")
+    customers, model_path = scored(spark, data_dir), output_path(spark, output_dir, "model")
     train_churn_model(customers, model_path)
-    published = run_learned_extract(customers, model_path, scratch_path(spark, "extracts"))
-    return published.read("detail")
+    extracts = output_path(spark, output_dir, "extracts")
+    return run_learned_extract(customers, model_path, extracts).read("detail")
 
 
 def next_batch_churn_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,11 +69,13 @@ def churn_tree_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree_segments(scored(spark, data_dir))
 
 
-def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_clusters(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Eight data-driven customer groups. Their centres and scaling are saved."""
     customers = scored(spark, data_dir, AXES)
     clustering = Clustering.fit(customers)
-    clustering.save(spark, scratch_path(spark, "clustering"))
+    clustering.save(spark, output_path(spark, output_dir, "clustering"))
     return clustering.assign(customers)
 
 

@@ -40,8 +40,7 @@ def reconcile_deliveries(files: DataFrame, lines: DataFrame) -> DataFrame:
     measured = listed.join(_file_contents(lines), "file_id", "left").fillna({"data_lines": 0})
     measured = materialize(measured, "files")
     originals = (
-        measured.where("data_lines > 0")
-        .groupBy("fingerprint")
+        measured.groupBy("fingerprint")
         .agg(*named(original="min(file_id)", copies="count(*)"))
         .where("copies > 1")
     )
@@ -57,7 +56,10 @@ def reconcile_deliveries(files: DataFrame, lines: DataFrame) -> DataFrame:
     return matched.select(
         *listed.columns,
         "data_lines",
-        *named(count_status=count_status, duplicate_of="nullif(original, file_id)"),
+        *named(
+            count_status=count_status,
+            duplicate_of="IF(data_lines > 0 AND original < file_id, original, NULL)",
+        ),
     )
 
 
@@ -65,8 +67,8 @@ def _file_contents(lines: DataFrame) -> DataFrame:
     """Each file's count of data lines, and a fingerprint of its exact sequence of lines.
 
     The fingerprint is the line count and two independent 64-bit hashes, each combining every line
-    with its position. They can be merged in any order, so no task sees a whole file, and no text
-    is shuffled.
+    with its place in the file. They can be merged in any order, so no task sees a whole file. A
+    line's place is its number, so only the files whose numbers have gaps need to be sorted.
     """
     hashed = lines.select(
         *DELIVERY_ORDER,
@@ -76,10 +78,23 @@ def _file_contents(lines: DataFrame) -> DataFrame:
             second_hash="xxhash64(2, line_text)",
         ),
     )
-    placed = Ordering(lines, ["file_id"], ["line_no"]).scan(hashed, place=row_number())
+    contents = materialize(_fingerprints(with_sql(hashed, place="line_no")), "fingerprints")
+    with_gaps = contents.where("has_gaps").select("file_id")
+    if with_gaps.isEmpty():
+        return contents
+    unsorted = materialize(lookup_join(hashed, with_gaps, ["file_id"], ["line_no"]), "line-hashes")
+    renumbered = Ordering(unsorted, ["file_id"], ["line_no"]).scan(unsorted, place=row_number())
+    return contents.where("NOT has_gaps").unionByName(_fingerprints(renumbered))
+
+
+def _fingerprints(placed: DataFrame) -> DataFrame:
     parts = "count(*), bit_xor(xxhash64(place, first_hash)), bit_xor(xxhash64(place, second_hash))"
     return placed.groupBy("file_id").agg(
-        *named(data_lines="count_if(is_data)", fingerprint=f"concat_ws(':', {parts})")
+        *named(
+            data_lines="count_if(is_data)",
+            fingerprint=f"concat_ws(':', {parts})",
+            has_gaps="min(place) != 1 OR max(place) != count(*)",
+        )
     )
 
 

@@ -6,8 +6,9 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.sql import literal, named, rows_of, with_sql
-from holdfast.operators.joins import lookup_join
+from holdfast.functions.sql import array_of, literal, named, rows_of, with_sql
+from holdfast.operators.joins import fixed_width_bytes, lookup_join
+from holdfast.operators.quantiles import common_values
 from holdfast.schema import LABELS, SEGMENT_KEYS
 from holdfast.storage.scratch import materialize
 
@@ -74,35 +75,42 @@ def churn_patterns(
 ) -> DataFrame:
     """Every combination of attribute values that is common and churns far above average.
 
-    Customers are read once, into counts per profile. Patterns then grow a few attributes at a
-    time, each attribute either fixed or left open. A pattern below ``min_share`` is dropped before
-    it grows, since fixing more values cannot make it commoner.
+    Each attribute's common values are numbered from 1, and 0 leaves the attribute open. Customers
+    are counted per profile of these numbers. Patterns then grow a few attributes at a time. One
+    below ``min_share`` is dropped before it grows, since fixing more values cannot make it commoner.
     """
-    undecided = sorted(attributes)
-    profiles = _count_customers(features, undecided)
-    customers, churned = _overall(profiles)
+    names = sorted(attributes)
+    values = {
+        name: array_of(common, "STRING")
+        for name, common in common_values(features, names, min_share).items()
+    }
+    codes = {name: f"INT(array_position({values[name]}, STRING({name})))" for name in names}
+    cells = _count_customers(with_sql(features, **codes), names)
+    customers, churned = _overall(cells)
     is_common = f"customers >= {math.ceil(customers * min_share)}"
     sums = named(customers="sum(customers)", churned_customers="sum(churned_customers)")
 
-    cells = with_sql(profiles, items="CAST(array() AS ARRAY<STRING>)")
-    while undecided:
-        deciding, undecided = undecided[:ATTRIBUTES_PER_PASS], undecided[ATTRIBUTES_PER_PASS:]
-        for name in deciding:
-            fixed = f"array_append(items, concat('{name}=', STRING({name})))"
-            cells = with_sql(cells, items=f"explode(array(items, {fixed}))")
-        cells = cells.groupBy("items", *undecided).agg(*sums)
+    for start in range(0, len(names), ATTRIBUTES_PER_PASS):
+        end = start + ATTRIBUTES_PER_PASS
+        decided, undecided = names[:end], names[end:]
+        for name in names[start:end]:
+            cells = with_sql(cells, **{name: f"explode(IF({name} > 0, array(0, {name}), array(0)))"})
+        cells = cells.groupBy(*names).agg(*sums)
         if undecided:
             cells = materialize(cells, "pattern-cells")
-            common = cells.groupBy("items").agg(*sums).where(is_common).select("items")
-            cells = lookup_join(cells, common, ["items"], spread_by=undecided)
+            common = cells.groupBy(*decided).agg(*sums).where(is_common).select(*decided)
+            # Each subset of the attributes has at most 1 / min_share common patterns.
+            size = fixed_width_bytes(math.ceil(2 ** len(decided) / min_share), len(decided))
+            cells = lookup_join(cells, common, decided, spread_by=undecided, lookup_bytes=size)
 
     # Cross-multiplied in decimals, so that a pattern right at the limit is judged exactly.
     churns_more = (
         f"CAST(churned_customers AS DECIMAL(19)) * {customers * min_lift.denominator}"
         f" >= CAST(customers AS DECIMAL(19)) * {churned * min_lift.numerator}"
     )
-    found = cells.where(
-        f"array_size(items) > 0 AND churned_customers > 0 AND {is_common} AND {churns_more}"
+    items = ", ".join(f"concat('{name}=', get({values[name]}, {name} - 1))" for name in names)
+    found = with_sql(cells, items=f"array_compact(array({items}))").where(
+        f"churned_customers > 0 AND {is_common} AND {churns_more} AND array_size(items) > 0"
     )
     return found.selectExpr(
         "concat_ws(' & ', items) AS pattern",

@@ -71,15 +71,11 @@ def measures_by_custom_bands(
     cells = rows_of({"field_name": literal(field), "value": field} for field in NUMERICS)
     values = features.selectExpr(*MEASURE_INPUTS, cells)
     ranges = bands.where("NOT isnan(lower_edge) AND NOT isnan(upper_edge)").select(
-        "band_id",
-        "field_name",
-        *named(
-            above="coalesce(lower_edge, DOUBLE('-inf'))", up_to="coalesce(upper_edge, DOUBLE('inf'))"
-        ),
+        "band_id", "field_name", "lower_edge", "upper_edge"
     )
     band_totals = (
-        lookup_join(values, ranges, ["field_name"], spread_by=["customer_id"])
-        .where("value > above AND value <= up_to")
+        lookup_join(values.where("value IS NOT NULL"), ranges, ["field_name"], ["customer_id"])
+        .where("(value > lower_edge) IS NOT FALSE AND (value <= upper_edge) IS NOT FALSE")
         .groupBy("band_id")
         .agg(*totals(settings))
     )

@@ -12,7 +12,7 @@ from holdfast.functions.numeric import exact_sum
 from holdfast.functions.sql import literal, named
 from holdfast.operators.extracts import high_risk_detail, order_segments, risk_order, segment_extract
 from holdfast.sinks.dictionary import DATASET_COLUMNS, dataset_schema, dictionary_markdown
-from holdfast.sinks.formats import FILE_FORMATS, read_files, write_files
+from holdfast.sinks.formats import FILE_FORMATS, read_files, replace_table, write_files
 from holdfast.storage.commits import CommitLog, Entry
 from holdfast.storage.files import SharedPath
 
@@ -79,9 +79,7 @@ class ExtractFolder:
 
     def attach(self, name: str, table: DataFrame) -> DataFrame:
         """Store a report or a quarantine beside the extracts, and return it as read back."""
-        path = self.path(name, "parquet")
-        write_files(table, path, "parquet")
-        return self.spark.read.schema(table.schema).parquet(path)
+        return replace_table(table, self.path(name, "parquet"))
 
     def manifest(self, file_formats: Sequence[str] = FILE_FORMATS) -> DataFrame:
         """One row of control totals per dataset and format, measured on the files themselves."""

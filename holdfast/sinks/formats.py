@@ -21,6 +21,12 @@ def write_files(frame: DataFrame, path: str, file_format: str) -> None:
     frame.write.save(path, format=file_format, mode="overwrite", **options)
 
 
+def replace_table(frame: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table in place of its earlier content, and return it as read back."""
+    write_files(frame, path, "parquet")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def read_files(spark: SparkSession, path: str, file_format: str, schema: str) -> DataFrame:
     """Read what :func:`write_files` wrote."""
     reader = spark.read.schema(schema)

@@ -91,5 +91,7 @@ def _distinct_names(header: list[str]) -> list[str]:
 def _fail_if_longer(width: int) -> str:
     """A filter that keeps every row, but raises on one that Spark would silently truncate."""
     record = f"btrim({_IRREGULAR}, {_LINE_ENDS})"
-    error = f"raise_error(concat('A record has more fields than the header: ', {_IRREGULAR}))"
+    # Spark refuses a scan of the irregular records alone, so this filter also reads the id.
+    message = "'A record of %s has more fields than the header: %s'"
+    error = f"raise_error(format_string({message}, customer_id, {_IRREGULAR}))"
     return f"IF(array_size({csv_fields(record)}) > {width}, {error}, true)"

@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.functions.sql import constant_table
+from holdfast.storage.files import SharedPath
+
 
 class AppendTable:
     """One partition per load, so that a repeated load takes its own place and adds no row."""
@@ -16,5 +19,8 @@ class AppendTable:
         rows.write.parquet(f"{self._location}/load={load}", mode="overwrite")
 
     def read(self) -> DataFrame:
-        """All rows, each with the number of its load in ``load``."""
-        return self._spark.read.schema(f"{self._schema}, load BIGINT").parquet(self._location)
+        """All rows, each with the number of its load in ``load``; none before the first load."""
+        schema = f"{self._schema}, load BIGINT"
+        if not SharedPath(self._spark, self._location).exists():
+            return constant_table(self._spark, [], schema)
+        return self._spark.read.schema(schema).parquet(self._location)

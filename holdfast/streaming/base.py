@@ -1,12 +1,17 @@
 """What all streaming jobs share: watched tables, saved progress and micro-batch handling."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from holdfast.storage.scratch import scratch_scope
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def watch_table(
     spark: SparkSession, folder: str, schema: str, files_per_trigger: int | None = None
@@ -18,6 +23,22 @@ def watch_table(
     return reader.parquet(folder)
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started in the block keep their state in RocksDB, unless the session names a store.
+
+    State without a watermark only grows, and Spark's default store would hold it all in the heap.
+    """
+    is_open = spark.conf.get(STATE_STORE_SETTING, None) is None
+    if is_open:
+        spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+    try:
+        yield
+    finally:
+        if is_open:
+            spark.conf.unset(STATE_STORE_SETTING)
+
+
 class StreamJob(ABC):
     """A streaming job whose progress and output lie under ``root``, a folder on shared storage."""
 
@@ -32,7 +53,8 @@ class StreamJob(ABC):
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer(stream).option("checkpointLocation", f"{self.root}/progress")
-        return writer.trigger(**trigger).start()
+        with _state_on_disk(self.spark):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived since the last run, and return when that is done."""

@@ -16,7 +16,7 @@ from holdfast.operators.ordering import Ordering, previous
 from holdfast.operators.statistics import Statistics
 from holdfast.schema import CHANGE_ORDER, DETAIL_COLUMNS
 from holdfast.sinks.dictionary import columns_schema
-from holdfast.sources.changes import IS_DELETE, change_columns, without_deletes
+from holdfast.sources.changes import IS_DELETE, change_columns, distinct_changes, without_deletes
 from holdfast.storage.append_table import AppendTable
 from holdfast.storage.kept_table import KeptTable
 from holdfast.storage.scratch import materialize
@@ -67,7 +67,7 @@ class RiskAlerts(MicroBatchJob):
 
     A late change takes its place in the account's history, so it can add, correct or withdraw the
     alert of the change after it. The job therefore stores a short trail of every change, and
-    revisits the trails of just those accounts that a micro-batch touches.
+    revisits the trails that a micro-batch touches, from its earliest change of each account on.
     """
 
     _TRAIL_SCHEMA = (
@@ -84,17 +84,11 @@ class RiskAlerts(MicroBatchJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         """Record one micro-batch of changes and revise the alerts that they affect."""
-        entries = self._trail_entries(batch)
-        self._trail.append(entries, number)
-        trail = self._trail.read()
-        touched = trail.where(f"load = {number}").select("customer_id").distinct()
-        changes = (
-            lookup_join(trail, touched, ["customer_id"], spread_by=["change_id"])
-            .groupBy(*entries.columns)
-            .agg(*named(is_new=f"min(load) = {number}"))
+        self._trail.append(distinct_changes(self._trail_entries(batch)), number)
+        changes = with_sql(
+            materialize(self._touched_trails(number), "trails"),
+            state="struct(churn_risk_score, at_risk, is_new)",
         )
-        state = "struct(churn_risk_score, at_risk, is_new)"
-        changes = with_sql(materialize(changes, "trails"), state=state)
         ordering = Ordering(changes, ["customer_id"], CHANGE_ORDER)
         affected = ordering.scan(changes, earlier=previous("state"))
         verdicts = affected.where("at_risk AND (is_new OR earlier.is_new)").selectExpr(
@@ -112,6 +106,22 @@ class RiskAlerts(MicroBatchJob):
         """The alerts that stand."""
         return self._verdicts.read().where("is_alert").drop("is_alert", "revision")
 
+    def _touched_trails(self, number: int) -> DataFrame:
+        """Each account's distinct changes since its earliest in this load, and the one before."""
+        trail = self._trail.read()
+        arrivals = trail.where(f"load = {number}")
+        touched = arrivals.groupBy("customer_id").agg(*named(since="min(changed_at)"))
+        # All older changes share one slot, and the copies of a change share theirs.
+        slotted = with_sql(
+            lookup_join(trail, touched, ["customer_id"], spread_by=["change_id"]),
+            slot="IF(changed_at >= since, change_id, NULL)",
+            was_known=f"load < {number}",
+        )
+        changes = keep_last(slotted, ["customer_id", "slot"], [*CHANGE_ORDER, "was_known"])
+        return changes.selectExpr(
+            "customer_id", *CHANGE_ORDER, "churn_risk_score", "at_risk", "NOT was_known AS is_new"
+        )
+
     def _trail_entries(self, changes: DataFrame) -> DataFrame:
         """Each change scored on its own values, unfilled and unclamped. A delete has no score."""
         fields = source_fields(["churn_flag", "churn_risk_score"], self._settings)

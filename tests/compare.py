@@ -18,6 +18,14 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def by_customer(frame: DataFrame, *columns: str) -> dict:
+    """Each customer's value of one column, or tuple of several. No customer may occur twice."""
+    rows = frame.select("customer_id", *columns).collect()
+    found = {row[0]: row[1] if len(columns) == 1 else row[1:] for row in rows}
+    assert len(found) == len(rows), "a customer occurs twice"
+    return found
+
+
 def assert_same_rows(
     actual: Iterable[Sequence], expected: Iterable[Sequence], ordered: bool = False
 ) -> None:
@@ -31,13 +39,16 @@ def assert_same_rows(
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
+def spark_types(connection: duckdb.DuckDBPyConnection, sql: str) -> list[tuple[str, str]]:
+    """The columns of a DuckDB query, with their types as Spark names them."""
+    columns = connection.sql(f"DESCRIBE FROM ({sql})").fetchall()
+    return [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in columns]
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, ordered: bool = False) -> None:
     """The result must have the names, types and rows that DuckDB gives for ``sql``."""
     with connect(data_dir) as connection:
-        connection.sql(f"CREATE TABLE expected AS {sql}")
-        columns = connection.sql("DESCRIBE expected").fetchall()
-        rows = connection.sql("SELECT * FROM expected").fetchall()
-    types = [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in columns]
+        types, rows = spark_types(connection, sql), connection.sql(sql).fetchall()
     assert result.dtypes == types, f"found {result.dtypes}, expected {types}"
     assert_same_rows(result.collect(), rows, ordered)
 
