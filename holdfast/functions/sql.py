@@ -29,6 +29,11 @@ def literals(values: Iterable[Scalar]) -> str:
     return ", ".join(map(literal, values))
 
 
+def quoted(column: str) -> str:
+    """A reference to a column whose name may hold any character."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def array_of(values: Iterable[Scalar], element_type: str) -> str:
     """A constant array, which has the given element type even when it is empty."""
     return f"CAST(array({literals(values)}) AS ARRAY<{element_type}>)"

@@ -38,7 +38,10 @@ def expected_lifetime_value(history: History) -> DataFrame:
     )
     remaining = history.spells.where(f"churn_flag = 0 AND last_step = {history.final_step}")
     return remaining.join(months.hint("broadcast"), list(STATE)).selectExpr(
-        "customer_id", *STATE, "expected_months", "expected_months * monthly_charges AS expected_clv"
+        "customer_id",
+        *STATE,
+        "expected_months",
+        "expected_months * monthly_charges AS expected_clv",
     )
 
 

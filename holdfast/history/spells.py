@@ -79,7 +79,7 @@ class History:
         return f"get({array_of(self.batches, 'BIGINT')}, {step})"
 
     def per_export(self, spans: DataFrame) -> DataFrame:
-        """Repeat each spell, or sum of spells, for every ``step`` and ``batch_id`` that it covers."""
+        """Repeat each spell, or sum of spells, for every ``step`` and ``batch_id`` it covers."""
         steps = with_sql(spans, step="explode(sequence(first_step, last_step))")
         return with_sql(steps, batch_id=self.batch_at("step"))
 

@@ -82,7 +82,7 @@ def cohort_retention(history: History) -> DataFrame:
 
 
 def risk_backtest(history: History, horizon: int = 3, settings: Settings = DEFAULTS) -> DataFrame:
-    """How often each risk tier's remaining customers churned within the next ``horizon`` exports."""
+    """How often each risk tier's remaining customers churned in the next ``horizon`` exports."""
     tier = case(
         [
             (f"churn_risk_score >= {settings.high_risk_score}", "'high'"),

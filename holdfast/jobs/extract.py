@@ -63,12 +63,10 @@ def run_csv_extract(
     with scratch_scope(spark):
         source = read_customer_csv(spark, input_path, multiline)
         columns = (*DETAIL_COLUMNS, *AUDIT_INPUTS)
-        clean = partial(clean_records, columns=columns, strict=strict, settings=settings)
-        cleaning, raw_rows = run_together(
-            spark, partial(clean, source.records, CSV_ORDER), source.count
+        cleaning = clean_records(
+            source.records, CSV_ORDER, columns=columns, strict=strict, settings=settings
         )
-        audit = cleaning_audit(cleaning, raw_rows)
-        summary = run_summary(cleaning, raw_rows, len(source.header))
+        audit, summary = cleaning_audit(cleaning), run_summary(cleaning, len(source.header))
         _, audit_rows, summary_row = run_together(
             spark,
             lambda: publish(cleaning, folder),

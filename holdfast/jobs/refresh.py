@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.actions import run_together
 from holdfast.config import DEFAULTS, Settings
-from holdfast.functions.sql import constant_table
+from holdfast.functions.sql import constant_table, named
 from holdfast.jobs.extract import publish
-from holdfast.operators.cleaning import Cleaning, clean_current, last_records
+from holdfast.operators.cleaning import clean_current, last_records
 from holdfast.operators.features import source_fields
 from holdfast.operators.measures import MEASURES
 from holdfast.reports.dashboard import overview
@@ -20,6 +20,9 @@ from holdfast.storage.commits import Entry
 from holdfast.storage.kept_table import KeptTable
 from holdfast.storage.scratch import scratch_scope
 
+# When several exports are waiting, the releases of this many are prepared side by side.
+EXPORTS_AT_ONCE = 4
+
 _LOAD_COUNTS = ("batch_id", "inserted", "updated")
 
 
@@ -37,16 +40,17 @@ class BatchRefresh:
         self._settings = settings
 
     def run(self, records: DataFrame) -> list[int]:
-        """Load, oldest first, the exports in ``records`` that are not logged yet; return their ids."""
+        """Load and release, oldest first, the exports that are not logged yet; return their ids."""
         require_fields(records.columns)
-        logged = {notes["batch_id"] for notes in self.releases.all_notes()}
-        pending = [batch for batch in batch_ids(records) if batch not in logged]
-        if pending and self.customers.holds(pending[0] + 1):
-            raise ValueError(f"Export {pending[0]} is older than one that is already loaded")
-        for batch in pending:
-            export = records.where(f"batch_id = {batch}").select(*EXPORT_ORDER, *FIELDS)
-            self.customers.upsert(export, load=batch)
-            self._republish(batch)
+        pending = self._pending(records)
+        for start in range(0, len(pending), EXPORTS_AT_ONCE):
+            batches = pending[start : start + EXPORTS_AT_ONCE]
+            for batch in batches:
+                export = records.where(f"batch_id = {batch}").select(*EXPORT_ORDER, *FIELDS)
+                self.customers.upsert(export, load=batch)
+            drafting = (partial(self._draft, batch) for batch in batches)
+            for draft, figures in run_together(self._spark, *drafting):
+                self._release(draft, figures)
         return pending
 
     def load_log(self) -> DataFrame:
@@ -56,22 +60,33 @@ class BatchRefresh:
         counts = ", ".join(f"{column} BIGINT" for column in _LOAD_COUNTS)
         return constant_table(self._spark, rows, f"{counts}, {columns_schema(MEASURES)}")
 
-    def _republish(self, batch: int) -> None:
+    def _pending(self, records: DataFrame) -> list[int]:
+        """The new exports, and those that a stopped run loaded but did not release."""
+        loaded = set(self.customers.loads())
+        new = set(batch_ids(records)) - loaded
+        if new and self.customers.holds(min(new)):
+            raise ValueError(f"Export {min(new)} is older than one that is already loaded")
+        return sorted((loaded | new) - {notes["batch_id"] for notes in self.releases.all_notes()})
+
+    def _draft(self, batch: int) -> tuple[str, Entry]:
+        """Clean the customers afresh as one export left them; return their draft and figures."""
         draft = self.releases.new_draft()
+        fields = source_fields(DETAIL_COLUMNS, self._settings)
         with scratch_scope(self._spark):
-            fields = source_fields(DETAIL_COLUMNS, self._settings)
-            current = self.customers.read().select("batch_id", *fields)
+            current = self.customers.read(after_load=batch).select("batch_id", *fields)
             cleaning = clean_current(current, self._settings)
-            measures, counts, _ = run_together(
+            # The newest export holds the last record of each customer that it lists.
+            counts = named(kept="count(*)", listed=f"count_if(batch_id = {batch})")
+            sizes, measures, _ = run_together(
                 self._spark,
+                cleaning.parsed.agg(*counts).first,
                 overview(cleaning.features, self._settings).first,
-                partial(self._load_counts, cleaning, batch),
                 partial(publish, cleaning, self.releases.folder(draft)),
             )
-        self.releases.release(draft, counts | measures.asDict())
+        return draft, {"batch_id": batch} | sizes.asDict() | measures.asDict()
 
-    def _load_counts(self, cleaning: Cleaning, batch: int) -> Entry:
-        """The newest export holds the last record of each of its customers, and none is deleted."""
-        kept, listed = cleaning.parsed.selectExpr("count(*)", f"count_if(batch_id = {batch})").first()
-        inserted = kept - self.releases.latest_notes().get("kept", 0)
-        return {"batch_id": batch, "inserted": inserted, "updated": listed - inserted, "kept": kept}
+    def _release(self, draft: str, figures: Entry) -> None:
+        # No customer is ever deleted, so the table has grown by exactly the inserted ones.
+        inserted = figures["kept"] - self.releases.latest_notes().get("kept", 0)
+        changes = {"inserted": inserted, "updated": figures["listed"] - inserted}
+        self.releases.release(draft, figures | changes)

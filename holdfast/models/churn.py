@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.actions import cached
-from holdfast.functions.sql import array_of, case, literal, named, with_sql
+from holdfast.functions.sql import array_of, literal, lookup, named, with_sql
 from holdfast.models.encoding import VECTOR, Encoding
 from holdfast.models.folds import fit_without_each_fold, predict_out_of_fold, with_folds
 from holdfast.schema import LABELS
@@ -67,7 +67,11 @@ class ChurnModel:
 
     @classmethod
     def train(
-        cls, customers: DataFrame, encoding: Encoding, outcome: str = "churn_flag", weight: str = "1"
+        cls,
+        customers: DataFrame,
+        encoding: Encoding,
+        outcome: str = "churn_flag",
+        weight: str = "1",
     ) -> "ChurnModel":
         """Fit the default model to a 0/1 ``outcome``."""
         with cached(encoding.examples(customers, outcome, weight)) as examples:
@@ -108,7 +112,7 @@ def out_of_fold_probabilities(features: DataFrame) -> DataFrame:
 
 
 def explain(churn_model: ChurnModel, customers: DataFrame) -> DataFrame:
-    """One row per customer and attribute: how far it moves the log-odds from the average customer's.
+    """Per customer and attribute, how far it moves the log-odds from the average customer's.
 
     For an additive model these are the exact Shapley values. With ``baseline_log_odds`` they add
     up to the customer's own log-odds. ``influence_rank`` 1 is the attribute that matters most.
@@ -137,7 +141,7 @@ def explain(churn_model: ChurnModel, customers: DataFrame) -> DataFrame:
         f"array({', '.join(f'STRING({name})' for name in names)}) AS texts",
         f"array({shifts}) AS shifts",
     ).selectExpr("*", f"posexplode(sort_array(array({by_strength})).place) AS (stronger, place)")
-    direction = case([("shifts[place] > 0", "'raises'"), ("shifts[place] < 0", "'lowers'")], "'none'")
+    direction = lookup("sign(shifts[place])", {1: "raises", -1: "lowers", 0: "none"})
     return reasons.selectExpr(
         "customer_id",
         f"{array_of(names, 'STRING')}[place] AS attribute",

@@ -78,7 +78,9 @@ def _best_k_means(points: DataFrame, clusters: int, are_few: bool) -> list[list[
     vectors = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(points)
 
     def run(seed: int) -> tuple[float, list[list[float]]]:
-        k_means = KMeans(k=clusters, seed=seed, weightCol="count", maxIter=100, tol=SETTLED_DISTANCE)
+        k_means = KMeans(
+            k=clusters, seed=seed, weightCol="count", maxIter=100, tol=SETTLED_DISTANCE
+        )
         if are_few:
             # Spark fails if seeding finds fewer centres than clusters. Each step finds another.
             k_means.setInitSteps(clusters)
@@ -114,7 +116,8 @@ def _settle(points: DataFrame, centres: list[list[float]], clusters: int) -> lis
         reach="IF(count(*) > 1, max(distance), 0D)",
     )
     for _ in range(MAX_SETTLING_STEPS):
-        groups = sorted(_with_nearest(points, centres).groupBy("cluster_id").agg(*summary).collect())
+        members = _with_nearest(points, centres).groupBy("cluster_id")
+        groups = sorted(members.agg(*summary).collect())
         means = [group.mean for group in groups]
         widest = max(groups, key=lambda group: group.reach)
         if len(groups) < clusters and widest.reach > 0:

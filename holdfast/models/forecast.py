@@ -50,7 +50,8 @@ def forecast_latest_export(records: DataFrame, settings: Settings = DEFAULTS) ->
         return constant_table(records.sparkSession, [], columns)
     forecast = forecast_churn(records.where(f"batch_id < {batches[-1]}"), settings)
     latest = records.where(f"batch_id = {batches[-1]}")
-    reported = normalize_flag(last_records(latest.select(*EXPORT_ORDER, "customer_id", "churn_flag")))
+    flags = latest.select(*EXPORT_ORDER, "customer_id", "churn_flag")
+    reported = normalize_flag(last_records(flags))
     return forecast.join(reported, "customer_id", "left").selectExpr(
         "customer_id", "churn_probability", "coalesce(churn_flag, 0Y) AS churned_next"
     )

@@ -28,7 +28,8 @@ def hazard_ratios(features: DataFrame, factors: Sequence[RiskRule]) -> DataFrame
     Customers are read once, into counts per duration and *profile*, a profile being the set of
     factors that hold. Each Newton step then scans one row per duration at which someone left.
     """
-    profile = " + ".join(f"IF({rule_holds(rule)}, {1 << bit}, 0)" for bit, rule in enumerate(factors))
+    bits = (f"IF({rule_holds(rule)}, {1 << bit}, 0)" for bit, rule in enumerate(factors))
+    profile = " + ".join(bits)
     cells = (
         features.where("tenure_months > 0")
         .groupBy("tenure_months", *named(profile=profile))
@@ -71,7 +72,7 @@ def _risk_sets(cells: DataFrame, profiles: Sequence[int]) -> DataFrame:
 def _sum_over_events(
     risk_sets: DataFrame, design: np.ndarray, beta: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
-    """Sums of each event's log total risk, and of its factors' risk-weighted mean and covariance."""
+    """Sums over events of the log total risk and the factors' risk-weighted mean and covariance."""
     risk = np.exp(design @ beta)
     size = len(beta)
 

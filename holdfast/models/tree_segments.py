@@ -45,7 +45,8 @@ class _Ladder(NamedTuple):
 
 def tree_segments(features: DataFrame) -> DataFrame:
     """Each customer's segment, the SQL rule that defines it, and the segment's churn rate."""
-    table = materialize(features.select("customer_id", "churn_flag", *LABELS, *_NUMBERS), "training")
+    columns = ("customer_id", "churn_flag", *LABELS, *_NUMBERS)
+    table = materialize(features.select(*columns), "training")
     rules = dict(enumerate(learn_rules(table)))
     segment = case(((rule, str(number)) for number, rule in rules.items()))
     placed = with_sql(table, segment_id=segment)

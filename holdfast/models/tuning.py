@@ -60,7 +60,8 @@ def tune(
     entries = {f"model_{i}": entry for i, entry in enumerate(candidates or default_candidates())}
     encoding = encode_predictors(features)
     fits = {name: partial(fit_with_prior, c.estimator, encoding) for name, c in entries.items()}
-    customers = with_sql(with_folds(features, TUNING_FOLDS), rules=f"churn_risk_score / {MAX_SCORE}")
+    customers = with_sql(features, rules=f"churn_risk_score / {MAX_SCORE}")
+    customers = with_folds(customers, TUNING_FOLDS)
 
     with cached(encoding.examples(customers, "churn_flag", keep=["fold", "rules"])) as examples:
         trials = (partial(fit_without_each_fold, examples, f, TUNING_FOLDS) for f in fits.values())
@@ -75,7 +76,8 @@ def tune(
     for rank, name in enumerate(ranking, start=1):
         candidate, auc = entries[name], aucs[name]
         gain = auc.mean - aucs["rules"].mean
-        rows.append((candidate.kind, candidate.settings, auc.mean, auc.spread, gain, rank, rank == 1))
+        description = (candidate.kind, candidate.settings)
+        rows.append((*description, auc.mean, auc.spread, gain, rank, rank == 1))
     return constant_table(spark, rows, _LEADERBOARD)
 
 

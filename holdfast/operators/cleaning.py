@@ -34,6 +34,12 @@ def last_records(records: DataFrame, order: Sequence[str] = EXPORT_ORDER) -> Dat
     return keep_last(null_missing_ids(records), ["customer_id"], order)
 
 
+def counted_last_records(records: DataFrame, order: Sequence[str] = EXPORT_ORDER) -> DataFrame:
+    """As :func:`last_records`, with the customer's number of records in ``record_count``."""
+    singles = with_sql(null_missing_ids(records), record_count="1L")
+    return keep_last(singles, ["customer_id"], order, summed=["record_count"])
+
+
 def parse(records: DataFrame) -> DataFrame:
     """Type the records. Those that must be set aside keep their raw fields in ``raw_record``."""
     as_json = f"to_json(struct({', '.join(held(records, FIELDS))}))"
@@ -46,7 +52,7 @@ def parse(records: DataFrame) -> DataFrame:
 
 def readable(parsed: DataFrame) -> DataFrame:
     """The parsed records that go on to be cleaned."""
-    return parsed.where("senior_citizen IS NOT NULL").drop("raw_record")
+    return parsed.where("senior_citizen IS NOT NULL").drop("raw_record", "record_count")
 
 
 def unreadable(parsed: DataFrame, keys: Sequence[str] = ("customer_id",)) -> DataFrame:
@@ -69,6 +75,12 @@ class Cleaning:
     settings: Settings = DEFAULTS
     fit: Fit = fit_statistics
 
+    @cached_property
+    def raw_rows(self) -> int:
+        """How many records were read, as counted while they were deduplicated."""
+        per_customer = "record_count" if "record_count" in self.parsed.columns else "1L"
+        return self.parsed.selectExpr(f"coalesce(sum({per_customer}), 0)").first()[0]
+
     @cached_property
     def unfilled(self) -> DataFrame:
         """The customers that are kept: typed, but not yet filled, stripped or clamped."""
@@ -126,7 +138,7 @@ def clean_records(
     """
     require_fields(records.columns)
     needed = records.select(*order, *source_fields(columns, settings))
-    cleaning = clean_current(last_records(needed, order).drop(*order), settings, fit)
+    cleaning = clean_current(counted_last_records(needed, order).drop(*order), settings, fit)
     if strict:
         cleaning.require_all_readable()
     return cleaning

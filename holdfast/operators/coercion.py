@@ -62,7 +62,7 @@ def coerce_senior_citizen(records: DataFrame) -> DataFrame:
 
 
 def coerce(records: DataFrame) -> DataFrame:
-    """All fields but the id typed, ready for filling. Labels keep their padding, as modes count it."""
+    """All fields but the id typed, ready for filling. Labels stay padded, as modes count that."""
     return _coerce(records, read_label=text.present)
 
 

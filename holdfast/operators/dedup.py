@@ -1,42 +1,37 @@
-"""Keeping the last row of each key.
-
-Both operators reduce every input partition to one row per key before the shuffle, so a key that
-holds a third of the table costs its reducer one row per partition.
-"""
+"""Keeping the last row of each key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from holdfast.functions.sql import with_sql
-
-
-def keep_last(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The whole last row of each key. Null keys form a group like any other.
 
-    The key's hash leads the sort. Account ids share their first characters, and a hash lets the
-    sorter tell them apart without opening the rows.
-    """
-    key_list = ", ".join(keys)
-    last_first = ", ".join(f"{column} DESC" for column in order)
-    hashed = with_sql(frame, _hash=f"xxhash64({key_list})")
-    numbered = with_sql(
-        hashed, _age=f"row_number() OVER (PARTITION BY _hash, {key_list} ORDER BY {last_first})"
-    )
-    return numbered.where("_age = 1").drop("_hash", "_age")
+from holdfast.functions.sql import named, quoted
 
 
-def keep_last_counted(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], tally: str
+def keep_last(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], summed: Sequence[str] = ()
 ) -> DataFrame:
-    """As :func:`keep_last`, with the column ``tally`` summed over all of the key's rows.
+    """The whole last row of each key, with the ``summed`` columns added up over all its rows.
 
-    Start with a tally of 1 to count rows. Applied to a union of its own results, it gives what it
-    would give on the union of their inputs.
+    Null keys form a group like any other. Applied to a union of its own results, this gives what
+    it would give on the union of their inputs.
+
+    It is an aggregate, so each task reduces its rows to one per key before the shuffle, and a key
+    with a third of the table costs its reducer one row per task. Every column of the frame is
+    shuffled, so select the needed ones first.
     """
-    others = [column for column in frame.columns if column not in (*keys, tally)]
-    last = frame.groupBy(F.xxhash64(*keys), *keys).agg(
-        F.max_by(F.struct(*others), F.struct(*order)).alias("_last"), F.sum(tally).alias(tally)
+    values = [quoted(name) for name in frame.columns if name not in (*keys, *order, *summed)]
+    # Rows are packed beforehand, so that the aggregate copies one block instead of every field.
+    # Account ids share their first characters; the hash lets the sort tell them apart at a glance.
+    packed = frame.selectExpr(
+        *keys,
+        *summed,
+        f"xxhash64({', '.join(keys)}) AS _hash",
+        f"struct({', '.join(order)}) AS _position",
+        f"struct({', '.join(values)}) AS _values",
+    )
+    last = packed.groupBy("_hash", *keys).agg(
+        *named(_position="max(_position)", _values="max_by(_values, _position)"),
+        *named(**{name: f"sum({name})" for name in summed}),
     )
-    return last.select(*keys, "_last.*", tally).select(*frame.columns)
+    flat = last.selectExpr(*keys, "_values.*", "_position.*", *summed)
+    return flat.selectExpr(*map(quoted, frame.columns))

@@ -116,7 +116,7 @@ class Ordering:
         """Add one column per keyword to the planned frame, or to any frame derived from it."""
         slice_keys = [*self._keys, "_slice"]
         window = f"PARTITION BY {', '.join(slice_keys)} ORDER BY {self._order}"
-        rows = self._with_slices(frame) if self._cuts else with_sql(frame, _slice="0")
+        rows = with_sql(frame, _slice=self._slice_of_row())
         local = with_sql(
             rows, **{name: scan.within_slice.format(window=window) for name, scan in scans.items()}
         )
@@ -137,7 +137,8 @@ class Ordering:
         position = f"struct({self._order})"
         summaries = {name: s.slice_summary.format(position=position) for name, s in scans.items()}
         slices = rows.groupBy(*self._keys, "_slice").agg(*named(**summaries))
-        window = (f"PARTITION BY {', '.join(self._keys)} " if self._keys else "") + "ORDER BY _slice"
+        group = f"PARTITION BY {', '.join(self._keys)}" if self._keys else ""
+        window = f"{group} ORDER BY _slice"
         carried = ", ".join(
             f"{scan.across_slices.format(summary=name, window=window)} AS {name}"
             for name, scan in scans.items()
@@ -160,22 +161,21 @@ class Ordering:
         stride = max(1, math.ceil(len(sample) / slices))
         return sample[stride::stride]
 
-    def _with_slices(self, frame: DataFrame) -> DataFrame:
-        """Add ``_slice``: the number of cuts at or before the row, or 0 in a group without cuts.
+    def _slice_of_row(self) -> str:
+        """The number of cuts at or before the row, or 0 in a group without cuts.
 
-        It is a binary search in a constant array. Each step is a projection of its own, which
-        Spark compiles; a lambda that looped over the steps would be interpreted.
+        It is a binary search in a constant array. The steps must stay inside one lambda: as a
+        chain of projections, the optimizer would expand them into an exponentially large plan.
         """
+        if not self._cuts:
+            return "0"
         as_json = literal(f"[{','.join(cut.position for cut in self._cuts)}]")
         array_type = literal(ArrayType(self._positions.schema).json())
-        rows = with_sql(
-            frame,
-            _cuts=f"sort_array(from_json({as_json}, {array_type}, {_JSON_OPTIONS}))",
-            _position=f"IF({self._is_cut}, struct({', '.join(self._positions.columns)}), NULL)",
-            _slice="0",
-        )
-        for bit in reversed(range(len(self._cuts).bit_length())):
-            ahead = f"_slice + {1 << bit}"
-            is_passed = f"try_element_at(_cuts, {ahead}) <= _position"
-            rows = with_sql(rows, _slice=f"IF({is_passed}, {ahead}, _slice)")
-        return rows.drop("_cuts", "_position")
+        cuts = f"sort_array(from_json({as_json}, {array_type}, {_JSON_OPTIONS}))"
+        steps = literals(1 << bit for bit in reversed(range(len(self._cuts).bit_length())))
+        is_passed = f"try_element_at({cuts}, _passed + _step) <= _position"
+        advance = f"(_passed, _step) -> IF({is_passed}, _passed + _step, _passed)"
+        search = f"_position -> aggregate(array({steps}), 0, {advance})"
+        # The one-element array builds the row's position once rather than at every step.
+        position = f"array(struct({', '.join(self._positions.columns)}))"
+        return f"IF({self._is_cut}, transform({position}, {search})[0], 0)"

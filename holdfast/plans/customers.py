@@ -4,15 +4,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.functions.sql import with_sql
 from holdfast.operators import coercion
-from holdfast.operators.cleaning import clean_current, clean_records, score
-from holdfast.operators.dedup import keep_last_counted
+from holdfast.operators.cleaning import clean_current, clean_records, counted_last_records, score
 from holdfast.operators.extracts import detail_projection
 from holdfast.operators.grouped_cleaning import clean_within_groups
 from holdfast.operators.statistics import Statistics, fit_approximate_statistics
 from holdfast.plans.inputs import cleaned, delivered, output_path, scored
-from holdfast.schema import EXPORT_ORDER, FIELDS, MEDIAN_FILLED, MODE_FILLED
+from holdfast.schema import FIELDS, MEDIAN_FILLED, MODE_FILLED
 from holdfast.sinks.formats import replace_table
 from holdfast.sources.tables import subscriber_records
 
@@ -21,9 +19,7 @@ logger = logging.getLogger(__name__)
 
 def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's whole last record, extra columns included, with its number of records."""
-    records = coercion.null_missing_ids(subscriber_records(spark, data_dir))
-    counted = with_sql(records, record_count="1L")
-    return keep_last_counted(counted, ["customer_id"], EXPORT_ORDER, tally="record_count")
+    return counted_last_records(subscriber_records(spark, data_dir))
 
 
 def typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +48,7 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_customer_features(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """As :func:`customer_features`, with sketched medians and bounds, which are logged and saved."""
+    """The scored customers, cleaned with sketched medians and bounds that are logged and saved."""
     cleaning = clean_records(subscriber_records(spark, data_dir), fit=fit_approximate_statistics)
     path = output_path(spark, output_dir, "statistics.json")
     cleaning.statistics.save(spark, path)

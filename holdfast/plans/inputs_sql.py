@@ -48,7 +48,7 @@ def number(text: str) -> str:
     """A finite double, or null."""
     pattern = r"[\t-\r ]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[\t-\r ]*"
     value = f"try_cast({strip(text)} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({text}, '{pattern}') AND isfinite({value}), {value}, NULL)"
 
 
 def flag(text: str) -> str:
@@ -143,7 +143,8 @@ def typed(relation: str, stripped: bool = True) -> str:
 def last_per_customer(relation: str, first: str, second: str) -> str:
     """A query for each customer's last row by two columns."""
     return f"""SELECT * FROM {relation}
-        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY {first} DESC, {second} DESC) = 1"""
+        WINDOW last_first AS (PARTITION BY customer_id ORDER BY {first} DESC, {second} DESC)
+        QUALIFY row_number() OVER last_first = 1"""
 
 
 def fitting(current: str) -> str:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators.cleaning import clean_records, last_records
+from holdfast.operators.cleaning import clean_records
+from holdfast.plans.inputs import cleaned
 from holdfast.quality import audit, identities, profiles, sketches
 from holdfast.schema import SEGMENT_KEYS
 from holdfast.sources.tables import account_changes, read_table, subscriber_records
@@ -10,20 +11,19 @@ from holdfast.sources.tables import account_changes, read_table, subscriber_reco
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning removed, set aside, filled and clamped, with the medians and bounds used."""
-    records = subscriber_records(spark, data_dir)
-    return audit.cleaning_audit(clean_records(records, columns=audit.AUDIT_INPUTS), records.count())
+    return audit.cleaning_audit(cleaned(spark, data_dir, audit.AUDIT_INPUTS))
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: what was read, how many customers remained and how large the extracts are."""
     records = subscriber_records(spark, data_dir)
     cleaning = clean_records(records, columns=(*SEGMENT_KEYS, "churn_risk_score"))
-    return audit.run_summary(cleaning, records.count(), len(records.columns))
+    return audit.run_summary(cleaning, len(records.columns))
 
 
 def repair_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that cleaning filled in or changed, per customer."""
-    return audit.repair_log(last_records(subscriber_records(spark, data_dir)))
+    return audit.repair_log(subscriber_records(spark, data_dir))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def label_domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extreme values in all five numerics, by the interquartile rule."""
-    return profiles.iqr_outliers(last_records(subscriber_records(spark, data_dir)))
+    return profiles.iqr_outliers(subscriber_records(spark, data_dir))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

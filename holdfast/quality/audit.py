@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame
 from holdfast.config import DEFAULTS, Settings
 from holdfast.functions.scoring import is_known_contract
 from holdfast.functions.sql import literal, named, rows_of, with_sql
-from holdfast.operators.cleaning import Cleaning, clean_current
+from holdfast.operators.cleaning import Cleaning, clean_current, last_records
 from holdfast.operators.extracts import extract_sizes
 from holdfast.operators.repairs import fill, winsorize
 from holdfast.schema import (
     CLAMPED,
+    EXPORT_ORDER,
     FIELDS,
     LABELS,
     MEDIAN_FILLED,
@@ -29,7 +30,7 @@ _FILLS = {
 }
 
 
-def cleaning_audit(cleaning: Cleaning, raw_rows: int) -> DataFrame:
+def cleaning_audit(cleaning: Cleaning) -> DataFrame:
     """One row per step, field and metric: what was removed, set aside, filled and clamped."""
     medians, bounds = cleaning.statistics.medians, cleaning.statistics.bounds
 
@@ -37,7 +38,7 @@ def cleaning_audit(cleaning: Cleaning, raw_rows: int) -> DataFrame:
         return f"count_if(senior_citizen IS NOT NULL AND {condition})"
 
     metrics = [
-        ("dedup", "customer_id", "removed", f"{raw_rows} - count(*)"),
+        ("dedup", "customer_id", "removed", f"{cleaning.raw_rows} - count(*)"),
         ("cast", "senior_citizen", "set_aside", "count_if(senior_citizen IS NULL)"),
     ]
     for field in MEDIAN_FILLED:
@@ -63,16 +64,17 @@ def cleaning_audit(cleaning: Cleaning, raw_rows: int) -> DataFrame:
     return cleaning.parsed.selectExpr(rows_of(rows))
 
 
-def run_summary(cleaning: Cleaning, raw_rows: int, raw_columns: int) -> DataFrame:
+def run_summary(cleaning: Cleaning, raw_columns: int) -> DataFrame:
     """One row: the size of the input, the customers kept and the sizes of both extracts."""
     sizes = extract_sizes(cleaning.features, cleaning.settings)
-    return sizes.select(*named(raw_rows=f"{raw_rows}L", raw_columns=str(raw_columns)), "*")
+    return sizes.select(*named(raw_rows=f"{cleaning.raw_rows}L", raw_columns=str(raw_columns)), "*")
 
 
-def repair_log(current: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def repair_log(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per value that cleaning fills in or changes in each customer's last raw record."""
     as_struct = f"struct({', '.join(field for fields in _FILLS.values() for field in fields)})"
-    cleaning = clean_current(with_sql(current.select(*FIELDS), raw=as_struct), settings)
+    current = last_records(records.select(*EXPORT_ORDER, *FIELDS)).select(*FIELDS)
+    cleaning = clean_current(with_sql(current, raw=as_struct), settings)
     filled = fill(with_sql(cleaning.unfilled, typed=as_struct), cleaning.statistics)
     stages = winsorize(with_sql(filled, filled=as_struct), cleaning.statistics)
 
@@ -86,7 +88,8 @@ def repair_log(current: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     candidates.append(
         _repair("contract_type", "contract_default", unrecognised, literal(MONTH_TO_MONTH))
     )
-    return stages.selectExpr("customer_id", f"inline(array_compact(array({', '.join(candidates)})))")
+    applied = f"array_compact(array({', '.join(candidates)}))"
+    return stages.selectExpr("customer_id", f"inline({applied})")
 
 
 def _repair(field: str, kind: str, applies: str, new_value: str) -> str:

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from holdfast.actions import cached
 from holdfast.config import DEFAULTS, Settings
 from holdfast.functions import text
 from holdfast.functions.scoring import band_label
 from holdfast.functions.sql import case, literal, literals, lookup, named, rows_of, with_sql
+from holdfast.operators.cleaning import last_records
 from holdfast.operators.coercion import coerce_numerics, null_missing_ids, typed_values
 from holdfast.operators.quantiles import histogram, quantile, summarize
-from holdfast.schema import DECLARED_LABELS, FIELDS, MODE_FILLED, NUMERICS
+from holdfast.schema import DECLARED_LABELS, EXPORT_ORDER, FIELDS, MODE_FILLED, NUMERICS
 from holdfast.sources.tables import batch_sizes
 from holdfast.storage.scratch import materialize
 
@@ -77,15 +77,17 @@ def undeclared_labels(records: DataFrame) -> DataFrame:
     )
 
 
-def iqr_outliers(current: DataFrame) -> DataFrame:
+def iqr_outliers(records: DataFrame) -> DataFrame:
     """The numerics of each customer's last raw record that lie outside the interquartile fences."""
-    numbers = materialize(coerce_numerics(current.select("customer_id", *NUMERICS)), "numbers")
+    current = last_records(records.select(*EXPORT_ORDER, "customer_id", *NUMERICS))
+    numbers = materialize(coerce_numerics(current.drop(*EXPORT_ORDER)), "numbers")
+    counts = materialize(histogram(numbers, NUMERICS), "histogram")
     reach = f"{literal(FENCE_WIDTH)} * (q3 - q1)"
-    with cached(histogram(numbers, NUMERICS)) as counts:
-        quartiles = summarize(counts, q1=quantile(0.25), q3=quantile(0.75))
-        fences = quartiles.selectExpr(
-            "field_name", f"round(q1 - {reach}, 6)", f"round(q3 + {reach}, 6)"
-        ).collect()
+    fences = (
+        summarize(counts, q1=quantile(0.25), q3=quantile(0.75))
+        .selectExpr("field_name", f"round(q1 - {reach}, 6)", f"round(q3 + {reach}, 6)")
+        .collect()
+    )
     by_field = dict.fromkeys(NUMERICS, (None, None)) | {field: pair for field, *pair in fences}
     cells = rows_of(
         {

@@ -77,7 +77,7 @@ def churn_patterns(
 
     Each attribute's common values are numbered from 1, and 0 leaves the attribute open. Customers
     are counted per profile of these numbers. Patterns then grow a few attributes at a time. One
-    below ``min_share`` is dropped before it grows, since fixing more values cannot make it commoner.
+    below ``min_share`` is dropped before it grows, as fixing more values cannot make it commoner.
     """
     names = sorted(attributes)
     values = {
@@ -94,7 +94,8 @@ def churn_patterns(
         end = start + ATTRIBUTES_PER_PASS
         decided, undecided = names[:end], names[end:]
         for name in names[start:end]:
-            cells = with_sql(cells, **{name: f"explode(IF({name} > 0, array(0, {name}), array(0)))"})
+            open_or_fixed = f"explode(IF({name} > 0, array(0, {name}), array(0)))"
+            cells = with_sql(cells, **{name: open_or_fixed})
         cells = cells.groupBy(*names).agg(*sums)
         if undecided:
             cells = materialize(cells, "pattern-cells")

@@ -72,7 +72,7 @@ def _correlation(x: str, y: str) -> str:
     """Aggregate: the Pearson correlation, null if either side is constant."""
     spread = f"sqrt(var_pop({x})) * sqrt(var_pop({y}))"
     both_vary = f"min({x}) < max({x}) AND min({y}) < max({y})"
-    return f"IF({both_vary}, try_divide(covar_pop({x}, {y}), {spread}), NULL)"
+    return f"IF({both_vary}, nanvl(try_divide(covar_pop({x}, {y}), {spread}), NULL), NULL)"
 
 
 def _with_mean_ranks(

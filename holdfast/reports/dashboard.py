@@ -60,7 +60,8 @@ def segment_cube(features: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     Customers are added up to segments first, so it is segments that are multiplied by 64.
     """
     segments = features.groupBy(*SEGMENT_KEYS).agg(*totals(settings))
-    cube = segments.cube(*SEGMENT_KEYS).agg(*named(rolled_up="INT(grouping_id())"), *merged_totals())
+    rolled_up = named(rolled_up="INT(grouping_id())")
+    cube = segments.cube(*SEGMENT_KEYS).agg(*rolled_up, *merged_totals())
     return finish_measures(cube)
 
 

@@ -30,7 +30,8 @@ def rescore(features: DataFrame, rule_table: DataFrame) -> DataFrame:
         for name, rules in sorted(schemes.items())
     ]
     no_scheme = {"scheme_name": "STRING(NULL)", "scheme_score": "0"}
-    rescored = features.selectExpr("customer_id", "churn_risk_score", rows_of(scores or [no_scheme]))
+    per_scheme = rows_of(scores or [no_scheme])
+    rescored = features.selectExpr("customer_id", "churn_risk_score", per_scheme)
     return rescored.where("scheme_name IS NOT NULL").selectExpr(
         "scheme_name",
         "customer_id",

@@ -10,7 +10,12 @@ from holdfast.actions import run_together
 from holdfast.config import DEFAULTS, Settings
 from holdfast.functions.numeric import exact_sum
 from holdfast.functions.sql import literal, named
-from holdfast.operators.extracts import high_risk_detail, order_segments, risk_order, segment_extract
+from holdfast.operators.extracts import (
+    high_risk_detail,
+    order_segments,
+    risk_order,
+    segment_extract,
+)
 from holdfast.sinks.dictionary import DATASET_COLUMNS, dataset_schema, dictionary_markdown
 from holdfast.sinks.formats import FILE_FORMATS, read_files, replace_table, write_files
 from holdfast.storage.commits import CommitLog, Entry
@@ -64,7 +69,8 @@ class ExtractFolder:
         self, dataset: str, features: DataFrame, settings: Settings = DEFAULTS
     ) -> int:
         """Build one dataset once, write it in both formats and return its row count."""
-        write_files(_BUILDERS[dataset](features, settings), self.path(dataset, "parquet"), "parquet")
+        extract = _BUILDERS[dataset](features, settings)
+        write_files(extract, self.path(dataset, "parquet"), "parquet")
         rows, _ = run_together(
             self.spark,
             self._scan(dataset, "parquet").count,

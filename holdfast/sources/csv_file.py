@@ -1,6 +1,5 @@
 """Reading a headed customer CSV, as one file or as parts with the same header, in input order."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -24,8 +23,6 @@ class CustomerCsv:
     header: list[str]
     # The twenty fields as text, plus the CSV_ORDER columns.
     records: DataFrame
-    # Counts the records without extracting their fields.
-    count: Callable[[], int]
 
 
 def read_customer_csv(spark: SparkSession, path: str, multiline: bool | None = None) -> CustomerCsv:
@@ -58,8 +55,7 @@ def read_customer_csv(spark: SparkSession, path: str, multiline: bool | None = N
         "monotonically_increasing_id() AS split_row",
         *FIELDS,
     )
-    unparsed = _reader(spark, multiline).csv(path, schema, header=True)
-    return CustomerCsv(header, records, unparsed.count)
+    return CustomerCsv(header, records)
 
 
 def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:

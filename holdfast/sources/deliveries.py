@@ -55,9 +55,10 @@ class Delivery:
     def records(self) -> DataFrame:
         """``file_id``, ``line_no`` and the twenty fields as raw text, null where missing."""
         picks = {field: f"get(fields, get(positions, {i}))" for i, field in enumerate(FIELDS)}
+        accepted = self.classified.where("reason IS NULL")
         # A one-row generator keeps the two steps in separate generated methods. Fused, they are
         # too long for the JVM to compile and run three times slower.
-        picked = self.classified.where("reason IS NULL").selectExpr(*DELIVERY_ORDER, rows_of([picks]))
+        picked = accepted.selectExpr(*DELIVERY_ORDER, rows_of([picks]))
         return null_missing_fields(picked)
 
     @property

@@ -33,7 +33,7 @@ def number_lines(text: DataFrame) -> DataFrame:
     Lines are counted within each input split, and a split's first number is the sum of the counts
     before it. The counters are stored first, because a second scan may choose other splits.
     """
-    # Deliveries mix thousands of tiny files with a few huge ones, so the stored table is evened out.
+    # Deliveries mix thousands of tiny files with a few huge ones, so the table is evened out.
     counters = with_sql(text, counter="monotonically_increasing_id()")
     counted = materialize(counters.hint("rebalance", "counter"), "lines")
     splits = counted.groupBy("path", "split_start").agg(

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,9 @@ from holdfast.storage.files import SharedPath
 
 Entry = dict[str, Any]
 
+# Entries never change, so those read lately need not be fetched again.
+_REMEMBERED_ENTRIES = 1_000
+
 
 class CommitLog:
     """Numbered JSON entries under ``root/_commits`` that name the data folders in force.
@@ -23,6 +27,7 @@ class CommitLog:
         self._spark = spark
         self._root = root
         self._known = 0
+        self._read = lru_cache(_REMEMBERED_ENTRIES)(self._read_entry)
 
     def path(self, folder: str) -> str:
         """Where a data folder lies. Entries hold relative names, so the root can be moved."""
@@ -65,7 +70,7 @@ class CommitLog:
             else:
                 step //= 2
 
-    def _read(self, number: int) -> Entry:
+    def _read_entry(self, number: int) -> Entry:
         return json.loads(self._file(number).read_text())
 
     def _file(self, number: int) -> SharedPath:

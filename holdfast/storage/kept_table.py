@@ -51,9 +51,16 @@ class KeptTable:
         last = self.last_load()
         return last is not None and load <= last
 
-    def read(self) -> DataFrame:
-        """The table as of its latest commit."""
-        entry = self._log.require_latest()
+    def loads(self) -> list[int]:
+        """The numbers of all committed loads, oldest first."""
+        return [entry["load"] for entry in self._log.history()]
+
+    def read(self, after_load: int | None = None) -> DataFrame:
+        """The table as of its latest commit, or as it was after one of its :meth:`loads`."""
+        if after_load is None:
+            entry = self._log.require_latest()
+        else:
+            entry = {entry["load"]: entry for entry in self._log.history()}[after_load]
         return self._merged(_parts(entry), StructType.fromJson(entry["schema"]))
 
     def upsert(self, rows: DataFrame, load: int) -> None:

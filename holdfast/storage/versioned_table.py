@@ -7,7 +7,7 @@ from holdfast.storage.commits import CommitLog
 
 
 class VersionedTable:
-    """Each replacement is written to a new folder and then committed. A failed one has no effect."""
+    """Each replacement goes to a new folder and is then committed. A failed one has no effect."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark

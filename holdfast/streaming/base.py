@@ -1,5 +1,6 @@
 """What all streaming jobs share: watched tables, saved progress and micro-batch handling."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +13,8 @@ from holdfast.storage.scratch import scratch_scope
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_starting = threading.Lock()
+
 
 def watch_table(
     spark: SparkSession, folder: str, schema: str, files_per_trigger: int | None = None
@@ -53,7 +56,7 @@ class StreamJob(ABC):
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer(stream).option("checkpointLocation", f"{self.root}/progress")
-        with _state_on_disk(self.spark):
+        with _starting, _state_on_disk(self.spark):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:

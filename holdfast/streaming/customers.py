@@ -8,14 +8,14 @@ from holdfast.config import DEFAULTS, Settings
 from holdfast.jobs.extract import run_accounts_extract
 from holdfast.jobs.upserts import AccountTable
 from holdfast.operators.coercion import null_missing_ids, typed_values
-from holdfast.operators.dedup import keep_last_counted
+from holdfast.operators.dedup import keep_last
 from holdfast.schema import EXPORT_ORDER, FIELDS
 from holdfast.sinks.extracts import Releases
 from holdfast.storage.kept_table import KeptTable
 from holdfast.streaming.base import MicroBatchJob
 
 _last_and_count = partial(
-    keep_last_counted, keys=["customer_id"], order=EXPORT_ORDER, tally="record_count"
+    keep_last, keys=["customer_id"], order=EXPORT_ORDER, summed=["record_count"]
 )
 
 

@@ -21,6 +21,7 @@ from holdfast.storage.append_table import AppendTable
 from holdfast.storage.kept_table import KeptTable
 from holdfast.storage.scratch import materialize
 from holdfast.streaming.base import MicroBatchJob, StreamJob
+from holdfast.streaming.copies import without_copies
 
 
 class ScoredChanges(StreamJob):
@@ -47,14 +48,15 @@ class ScoredChanges(StreamJob):
         return unreadable(self._partition("quarantine"), keys=["change_id", "customer_id"])
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        unseen = without_deletes(change_columns(stream)).dropDuplicates(["change_id"])
+        unseen = without_copies(without_deletes(change_columns(stream)))
         rows = score(parse(unseen), self._statistics, self._settings).selectExpr(
             "change_id",
             *DETAIL_COLUMNS,
             "raw_record",
             "IF(senior_citizen IS NULL, 'quarantine', 'scored') AS outcome",
         )
-        return rows.writeStream.format("parquet").partitionBy("outcome").option("path", self._output)
+        writer = rows.writeStream.format("parquet").partitionBy("outcome")
+        return writer.option("path", self._output)
 
     def _partition(self, outcome: str) -> DataFrame:
         detail = columns_schema(DETAIL_COLUMNS)

@@ -10,6 +10,7 @@ from holdfast.operators.features import normalize_contract
 from holdfast.sources.changes import IS_DELETE
 from holdfast.storage.versioned_table import VersionedTable
 from holdfast.streaming.base import MicroBatchJob
+from holdfast.streaming.copies import without_copies
 
 WINDOW_DAYS = 7
 
@@ -82,8 +83,7 @@ class ChurnWindows(MicroBatchJob):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         columns = ("change_id", "changed_at", "change_type", "churn_flag", "monthly_charges")
         days = (
-            stream.select(*columns)
-            .dropDuplicates(["change_id"])
+            without_copies(stream.select(*columns))
             .groupBy(*named(day="DATE(changed_at)"))
             .agg(*named(**self._DAILY))
         )

@@ -1,10 +1,12 @@
 """Comparing Spark results with DuckDB's and with hand-written rows."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -53,6 +55,18 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, ordered: bool
     assert_same_rows(result.collect(), rows, ordered)
 
 
+def side_by_side(request: pytest.FixtureRequest, check: Callable[[str], None]) -> dict[str, Future]:
+    """Run ``check`` for the ``name`` of every selected test that uses the calling fixture.
+
+    A query on small tables mostly waits for its planning, so several at once finish much sooner.
+    Each test then takes its own outcome with ``result()``.
+    """
+    selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 def _close(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, int | float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)

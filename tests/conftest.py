@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from holdfast.operators import joins, ordering
+from tests.limits import tiny_limits
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
 # Tests run many short queries, for which the JVM's optimising compiler costs more than it gains.
@@ -55,8 +55,6 @@ def empty_tables(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_huge(monkeypatch):
-    """Shrink the size limits, so that a few rows take the sliced and salted paths."""
-    monkeypatch.setattr(ordering, "SLICE_ROWS", 40)
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 25)
+def as_if_huge():
+    with tiny_limits():
+        yield

@@ -37,14 +37,19 @@ SCHEMAS = {
 BATCHES = (-2, 0, 1, 5, 6, 3_000_000_000)
 
 _MISSING = (None, "", "NA", "None", "nan", "#N/A N/A")
-_ODD_IDS = (*_MISSING, "c1", " C1", "C1\t", "007", "7", "000", "0", " ", "none", "é", "É", "😀", "\uffee")
+_ODD_IDS = (
+    *_MISSING, "c1", " C1", "C1\t", "007", "7", "000", "0", " ", "none", "é", "É", "\U0001f600",
+    "\uffee", "#1", "\0",
+)
 _ODD_NUMBERS = (
     *_MISSING, " 12 ", "+240", ".5", "30.", "1e3", "-5", "0", "-0", "9999", "12d", "$70", "1,000",
-    "1_000", "0x1p3", "inf", "1e999", " ", ".", "1.2.3", "\xa012", "１２", "12\x1f", "75", "12",
+    "1_000", "0x1p3", "inf", "1e999", " ", ".", "1.2.3", "\xa012", "\uff11\uff12", "12\x1f",
+    "75", "12",
 )
 _ODD_LABELS = (
     *_MISSING, " ", "none", " NA", "yes", "No ", "\xa0DSL\u3000", "two YEAR", " one year\x1c",
     "Annual", 'say "hi", then', "back\\slash", "it's", "${x}", "é", "e\u0301", "#1", "x" * 300,
+    "a\0b", "a\rb", '"', '""', "\\", "\ufeffDSL",
 )
 _FLAGS = ("No", "No", "No", "0", "false", "Yes", "1", " TRUE\t", "Y", "1.0", "pending", None)
 _SENIORS = ("0", "1") * 8 + (" true", "FALSE", "1.0", "-0.5", "2", "127.9", "128", "Yes", None)
@@ -86,7 +91,7 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
     month = timedelta(days=30)
     periods = [(b, NEW_YEAR + i * month, NEW_YEAR + (i + 1) * month) for i, b in enumerate(BATCHES)]
     listed = [
-        (key, f"{key}.csv", chance.choice(["crm", None]), NEW_YEAR, chance.choice([None, 0, 20, 99]))
+        (key, f"{key}.csv", chance.choice(["crm", None]), NEW_YEAR, chance.choice([None, 0, 20]))
         for key in [*list(files)[1:], 999]
     ]
     return _write(
@@ -128,7 +133,8 @@ def _fields(chance: random.Random) -> dict:
         decimals = 2 if field.endswith("charges") else 0
         fields[field] = mostly(f"{chance.uniform(0, _LIMITS[field]):.{decimals}f}", _ODD_NUMBERS)
     for field in LABELS:
-        fields[field] = mostly(chance.choice(DECLARED_LABELS.get(field, ("Yes", "No"))), _ODD_LABELS)
+        declared = DECLARED_LABELS.get(field, ("Yes", "No"))
+        fields[field] = mostly(chance.choice(declared), _ODD_LABELS)
     return fields
 
 

@@ -50,6 +50,12 @@ def test_a_later_export_wins_over_a_higher_record_id(spark):
     assert by_customer(kept, "record_id", "gender") == {"A": (0, None)}
 
 
+def test_extra_columns_of_any_name_stay_with_their_record(spark):
+    records = records_frame(spark, [record("A", agent_note="old"), record("A", agent_note="new")])
+    (kept,) = last_records(records.withColumnRenamed("agent_note", "crm.`note` 2")).collect()
+    assert kept["crm.`note` 2"] == "new"
+
+
 @pytest.mark.parametrize(
     ("field", "values", "expected"),
     [
@@ -97,7 +103,8 @@ def test_an_unreadable_last_record_is_set_aside_or_fails_a_strict_run(spark):
     ]
     cleaning = clean(spark, records)
     assert by_customer(cleaning.customers, "monthly_charges") == {"corrected": 50}
-    assert by_customer(cleaning.set_aside, "reason") == {"spoiled": "out_of_range", "blank": "missing"}
+    reasons = by_customer(cleaning.set_aside, "reason")
+    assert reasons == {"spoiled": "out_of_range", "blank": "missing"}
     clean(spark, records[:3], strict=True)
     with pytest.raises(UnreadableValueError, match="2 customer"):
         clean(spark, records, strict=True)
@@ -125,13 +132,13 @@ def test_typed_accounts_clean_as_their_text_would(spark):
 
 
 def test_groups_use_their_own_median_or_borrow_the_overall_one(spark):
-    services = {"a": ("DSL", 20), "b": ("DSL", None), "c": ("Fiber Optic", 90), "d": ("Other", None)}
-    records = [record(key, internet_service=s, monthly_charges=c) for key, (s, c) in services.items()]
+    bills = [("a", "DSL", 20), ("b", "DSL", None), ("c", "Fiber Optic", 90), ("d", "Other", None)]
+    records = [record(key, internet_service=s, monthly_charges=c) for key, s, c in bills]
     grouped = clean_within_groups(clean(spark, records), "internet_service")
     assert by_customer(grouped, "monthly_charges") == {"a": 20, "b": 20, "c": 90, "d": 55}
 
 
-def test_sketched_statistics_are_close_in_rank_and_explain_the_result(spark, medium_tables, tmp_path):
+def test_sketched_statistics_are_close_and_explain_the_result(spark, medium_tables, tmp_path):
     def assert_near(statistic, values, fraction):
         ordered, n = np.sort(values), len(values)
         first, last = math.floor((fraction - 0.001) * n), math.ceil((fraction + 0.001) * n) + 1

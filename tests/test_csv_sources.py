@@ -28,7 +28,7 @@ def write(path, *lines):
 def test_columns_bind_by_name_and_short_records_are_padded(spark, tmp_path):
     columns = ["Gender", *reversed(FIELDS), "gender"]
     full = "x," + csv_line("A", columns[1:-1], payment_method='"a, ""b"""') + ",second"
-    path = write(tmp_path / "in.csv", "﻿" + ",".join(columns), full, "x,7")
+    path = write(tmp_path / "in.csv", "\ufeff" + ",".join(columns), full, "x,7")
     found = by_customer(read_customer_csv(spark, path).records, "gender", "payment_method")
     assert found == {"A": ("Female", 'a, "b"'), None: (None, None)}
 
@@ -37,7 +37,7 @@ def test_line_breaks_in_quoted_fields_are_noticed(spark, tmp_path):
     path = write(tmp_path / "in.csv", f"{HEADER},note", csv_line("A") + ',"x\nB,1"', csv_line("C"))
     source = read_customer_csv(spark, path)
     assert set(by_customer(source.records, "gender")) == {"A", "C"}
-    assert source.count() == 2
+    assert source.records.count() == 2
 
 
 @pytest.mark.usefixtures("small_splits")
@@ -51,7 +51,7 @@ def test_the_last_record_wins_across_splits_and_parts(spark, tmp_path):
     assert by_customer(last_records(records, CSV_ORDER), "total_charges") == expected
 
 
-@pytest.mark.parametrize("lines", [[HEADER.replace("gender", " gender")], []], ids=["padded", "empty"])
+@pytest.mark.parametrize("lines", [[HEADER.replace("gender", " gender")], []])
 def test_absent_columns_fail_before_any_record_is_read(spark, tmp_path, lines):
     with pytest.raises(MissingColumnsError, match="gender"):
         read_customer_csv(spark, write(tmp_path / "in.csv", *lines))
@@ -85,7 +85,7 @@ def test_files_that_cannot_be_ordered_are_refused(spark, tmp_path, names, error)
 def test_each_delivered_line_is_a_record_or_has_a_reason(spark):
     good = csv_line("007", gender='"NA"', partner="none")
     files = {
-        1: ["﻿" + HEADER + "\r", good + "\r", "", "\r", '"cut', good + ",", HEADER, "7"],
+        1: ["\ufeff" + HEADER + "\r", good + "\r", "", "\r", '"cut', good + ",", HEADER, "7"],
         2: [HEADER.replace(",", ";"), '"cut'],
     }
     delivery = Delivery.of(lines_frame(spark, files))

@@ -32,16 +32,19 @@ def test_distinct_customers_are_within_five_percent(spark, tables, records):
     for row in rows:
         export = records[records.batch_id == row.batch_id]
         so_far = records[records.batch_id <= row.batch_id]
-        exact = [part.customer_id.nunique() for part in (export, so_far, so_far.query("churn_flag == 1"))]
+        churned = so_far[so_far.churn_flag == 1]
+        exact = [part.customer_id.nunique() for part in (export, so_far, churned)]
         assert row.records == len(export)
         assert list(row[2:]) == pytest.approx(exact, rel=0.05, abs=2)
 
 
 def test_frequent_ids_are_all_found_and_rare_ones_never(spark, tables, records):
     shares = records.customer_id.fillna("").value_counts(normalize=True)
-    found = quality.approx_frequent_ids(spark, tables).fillna("").toPandas().set_index("customer_id")
+    reported = quality.approx_frequent_ids(spark, tables)
+    found = reported.fillna("").toPandas().set_index("customer_id")
     assert found.index.is_unique
-    assert set(shares.index[shares >= 0.002]) <= set(found.index) <= set(shares.index[shares >= 0.001])
+    assert shares.index[shares >= 0.002].isin(found.index).all()
+    assert shares[found.index].min() >= 0.001
     assert np.allclose(found.estimated_share, shares[found.index], atol=0.001)
     assert np.allclose(found.estimated_share, found.estimated_records / len(records))
 

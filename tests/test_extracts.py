@@ -113,7 +113,8 @@ def test_rules_are_strict_at_their_limits_and_nulls_earn_nothing(spark):
     fields = ("tenure_months", "monthly_charges", "last_activity_days", "num_products")
     records = [
         record("at", tech_support="no", **dict(zip(fields, (12, 75, 30, None)))),
-        record("past", tech_support="No", contract_type="?", **dict(zip(fields, (11, 75.01, 31, 1)))),
+        record("past", **dict(zip(fields, (11, 75.01, 31, 1))))
+        | {"tech_support": "No", "contract_type": "Annual"},
     ]
     scored = unrepaired_features(spark, records)
     assert by_customer(scored, "churn_risk_score") == {"at": 0, "past": 100}
@@ -125,12 +126,15 @@ def test_a_customer_without_id_counts_everywhere_but_in_the_total(spark):
 
 
 def test_other_rules_change_the_score_which_stays_in_range(spark):
-    rules = (RiskRule("alone", "partner", "eq", "No", 150), RiskRule("he", "gender", "eq", "Male", -20))
+    rules = (
+        RiskRule("single", "partner", "eq", "No", points=150),
+        RiskRule("parent", "dependents", "eq", "Yes", points=-20),
+    )
     settings = replace(DEFAULTS, risk_rules=rules)
-    records = [record("A"), record("B", partner="Yes", gender="Male")]
+    records = [record("A"), record("B", partner="Yes", dependents="Yes")]
     scored = unrepaired_features(spark, records, settings)
     assert by_customer(scored, "churn_risk_score") == {"A": 100, "B": 0}
-    assert {"partner", "gender"} < set(source_fields(["churn_risk_score"], settings))
+    assert {"partner", "dependents"} < set(source_fields(["churn_risk_score"], settings))
 
 
 def test_senseless_settings_are_refused():

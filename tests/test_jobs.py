@@ -1,4 +1,4 @@
-"""The batch jobs, from their inputs to what a reader finds afterwards. All customers are made up."""
+"""The batch jobs, from their inputs to what a reader finds. All customers are made up."""
 
 import csv
 from pathlib import Path
@@ -55,7 +55,8 @@ def test_the_csv_job_publishes_and_replaces_earlier_output(spark, tmp_path):
 
     assert report.summary == (4, 20, 3, 2, 2)
     audit = {row[:3]: row.metric_value for row in report.audit}
-    assert audit["dedup", "customer_id", "removed"] == audit["derive", "total_charges", "filled"] == 1
+    assert audit["dedup", "customer_id", "removed"] == 1
+    assert audit["derive", "total_charges", "filled"] == 1
     for dataset in ("segments", "detail"):
         read = report.published.read
         assert read(dataset, "csv").collect() == read(dataset, "parquet").collect()
@@ -105,7 +106,8 @@ def test_the_database_job_honours_deletes_and_sets_accounts_aside(spark, tmp_pat
     ]
     folder = run_change_feed_extract(changes_frame(spark, changes * 2), str(tmp_path))
     assert listed(folder) == ["NULL"]
-    assert by_customer(attached(folder, "quarantine/customers"), "reason") == {"unreadable": "missing"}
+    set_aside = attached(folder, "quarantine/customers")
+    assert by_customer(set_aside, "reason") == {"unreadable": "missing"}
 
 
 def test_a_stopped_run_stays_invisible_and_resumes_without_its_input(spark, tmp_path):
@@ -120,7 +122,8 @@ def test_a_stopped_run_stays_invisible_and_resumes_without_its_input(spark, tmp_
     no_input = spark.range(0)
     assert job("second").run(no_input) == ["detail", "release"]
     published = job("reader").releases.current()
-    assert listed(published) == ["B", "C"] and Path(published.location, "data_dictionary.md").exists()
+    assert listed(published) == ["B", "C"]
+    assert Path(published.location, "data_dictionary.md").exists()
     assert job("second").run(no_input) == job("first").run(no_input) == []
     assert job("reader").releases.current() == published
 
@@ -132,6 +135,9 @@ def test_the_refresh_equals_full_runs_even_after_a_crash(spark, tmp_path, monkey
     def run(records):
         return refresh.BatchRefresh(spark, str(tmp_path)).run(records)
 
+    def full_run(records):
+        return overview(clean_records(records).features).first()
+
     exports = records_frame(spark, EXPORTS)
     assert run(exports.where("batch_id = 1")) == [1]
     with monkeypatch.context() as patch, pytest.raises(OSError, match="unreachable"):
@@ -142,7 +148,7 @@ def test_the_refresh_equals_full_runs_even_after_a_crash(spark, tmp_path, monkey
 
     job = refresh.BatchRefresh(spark, str(tmp_path))
     expected = [
-        (batch, *counts, *overview(clean_records(exports.where(f"batch_id <= {batch}")).features).first())
+        (batch, *counts, *full_run(exports.where(f"batch_id <= {batch}")))
         for batch, counts in {1: (3, 0), 4: (1, 2), 9: (0, 1)}.items()
     ]
     assert_same_rows(job.load_log().collect(), expected, ordered=True)
@@ -151,7 +157,7 @@ def test_the_refresh_equals_full_runs_even_after_a_crash(spark, tmp_path, monkey
         run(records_frame(spark, [record("D", 2)]))
 
 
-@pytest.mark.parametrize("arrival", [(0, 1, 2), (2, 1, 0, 1)], ids=["in order", "reversed, repeated"])
+@pytest.mark.parametrize("arrival", [(0, 1, 2), (2, 1, 0, 1)], ids=["in order", "late, repeated"])
 def test_accounts_do_not_depend_on_how_changes_arrive(spark, tmp_path, arrival):
     loads = [
         [change(1, "left", 1, "insert"), change(2, "back", 1), change(9, "tied", 1)],

@@ -86,8 +86,8 @@ def test_tuning_keeps_the_best_model_ready_for_scoring(spark, medium_tables, cus
 
 def test_explanations_add_up_to_the_model_s_probability(odd_customers):
     model = churn.ChurnModel.train(odd_customers, churn.encode_predictors(odd_customers))
-    predicted = by_customer(model.predict(odd_customers).fillna(""), "churn_probability")
-    reasons = churn.explain(model, odd_customers).fillna("", ["customer_id"]).toPandas()
+    predicted = by_customer(model.predict(odd_customers).fillna("no id"), "churn_probability")
+    reasons = churn.explain(model, odd_customers).fillna("no id", ["customer_id"]).toPandas()
     assert set(reasons.customer_id) == set(predicted)
     assert np.allclose(reasons.groupby("attribute").contribution.mean(), 0)
     assert ((reasons.contribution > 0) == (reasons.direction == "raises")).all()
@@ -117,9 +117,12 @@ def test_the_forecast_foresees_the_latest_export(spark, medium_tables):
 def test_the_forecast_knows_nothing_of_the_latest_export(spark, odd_tables):
     records = subscriber_records(spark, odd_tables)
     altered = records.withColumns(
-        {field: F.expr(f"IF(batch_id > 6, '1', {field})") for field in ("churn_flag", *churn.PREDICTORS)}
+        {
+            field: F.expr(f"IF(batch_id > 6, '1', {field})")
+            for field in ("churn_flag", *churn.PREDICTORS)
+        }
     )
-    honest, blind = forecast.forecast_latest_export(records), forecast.forecast_latest_export(altered)
+    honest, blind = map(forecast.forecast_latest_export, (records, altered))
     probabilities = by_customer(honest, "churn_probability")
     assert by_customer(blind, "churn_probability") == pytest.approx(probabilities)
 
@@ -158,7 +161,8 @@ def test_expected_months_equal_a_month_by_month_projection(spark, odd_tables):
     names = snapshots.contract_type + "/" + snapshots.churn_risk_score.astype(str)
     snapshots["state"] = names.where(snapshots.churn_flag == 0)
     states = snapshots.pivot(index="customer_id", columns="batch_id", values="state")
-    moves = pd.DataFrame({"now": states.values[:, :-1].ravel(), "then": states.values[:, 1:].ravel()})
+    now, then = states.values[:, :-1], states.values[:, 1:]
+    moves = pd.DataFrame({"now": now.ravel(), "then": then.ravel()})
     months = pd.Series(1.0, index=snapshots.state.dropna().unique())
     for _ in range(2000):
         ahead = moves.then.map(months).groupby(moves.now).sum() / (moves.now.value_counts() + 1)
@@ -225,7 +229,8 @@ def test_predicted_charges_beat_the_median(spark, medium_tables):
 def test_models_stay_defined_when_nobody_has_left(loyal_customers):
     model = churn.ChurnModel.train(loyal_customers, churn.encode_predictors(loyal_customers))
     assert max(by_customer(model.predict(loyal_customers), "churn_probability").values()) < 0.1
-    assert {row[1:] for row in rule_weights.refit_rule_weights(loyal_customers).collect()} == {(None,) * 3}
+    weights = rule_weights.refit_rule_weights(loyal_customers).collect()
+    assert {row[1:] for row in weights} == {(None, None, None)}
     ratios = hazard.hazard_ratios(loyal_customers, hazard.hazard_factors()).collect()
     assert {row.hazard_ratio for row in ratios} == {1.0}
     assert set(by_customer(tree_segments(loyal_customers), "segment_rule").values()) == {"TRUE"}

@@ -7,6 +7,7 @@ import pytest
 from holdfast.operators import cleaning
 from holdfast.operators.joins import lookup_join
 from holdfast.plans import customers, deliveries, extracts, reports
+from holdfast.schema import EXPORT_ORDER
 
 
 @pytest.fixture
@@ -38,9 +39,9 @@ def test_cleaning_prunes_columns_and_reduces_before_its_one_shuffle(
     monkeypatch.setattr(cleaning, "materialize", recording)
     reports.churn_by_tenure(spark, small_tables)
     (plan,) = plans
-    needed = {"batch_id", "record_id", "customer_id", "senior_citizen", "churn_flag", "tenure_months"}
+    needed = {*EXPORT_ORDER, "customer_id", "senior_citizen", "churn_flag", "tenure_months"}
     assert columns_read(plan) == needed
-    assert operators(plan, "Exchange") == 1 and operators(plan, "WindowGroupLimit") == 2
+    assert operators(plan, "Exchange") == 1 and "partial_max_by" in plan
 
 
 @pytest.mark.parametrize(

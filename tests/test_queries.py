@@ -1,5 +1,7 @@
 """Every ready-made query whose result SQL can state, against DuckDB on the same tables."""
 
+from functools import partial
+
 import pytest
 
 from holdfast.plans import (
@@ -13,7 +15,8 @@ from holdfast.plans import (
     steps_sql,
 )
 from holdfast.plans.catalog import QUERIES
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, side_by_side
+from tests.limits import tiny_limits
 
 SQL_MODULES = (
     customers_sql,
@@ -61,21 +64,36 @@ NEVER_EMPTY = (
 )
 
 
-def check(spark, name, tables):
+def check(spark, tables, name):
     assert_matches_sql(QUERIES[name](spark, tables), SQL[name], tables, ordered=name in ORDERED)
 
 
+@pytest.fixture(scope="module")
+def landed_outcomes(request, spark, small_tables):
+    return side_by_side(request, partial(check, spark, small_tables))
+
+
+@pytest.fixture(scope="module")
+def odd_outcomes(request, spark, odd_tables):
+    with tiny_limits():
+        return side_by_side(request, partial(check, spark, odd_tables))
+
+
+@pytest.fixture(scope="module")
+def empty_outcomes(request, spark, empty_tables):
+    return side_by_side(request, partial(check, spark, empty_tables))
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_on_landed_tables(spark, small_tables, name):
-    check(spark, name, small_tables)
+def test_on_landed_tables(landed_outcomes, name):
+    landed_outcomes[name].result()
 
 
-@pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("name", SQL)
-def test_on_odd_tables_through_the_large_data_paths(spark, odd_tables, name):
-    check(spark, name, odd_tables)
+def test_on_odd_tables_through_the_large_data_paths(odd_outcomes, name):
+    odd_outcomes[name].result()
 
 
 @pytest.mark.parametrize("name", NEVER_EMPTY)
-def test_on_empty_tables(spark, empty_tables, name):
-    check(spark, name, empty_tables)
+def test_on_empty_tables(empty_outcomes, name):
+    empty_outcomes[name].result()

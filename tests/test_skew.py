@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.operators import ordering
-from holdfast.operators.dedup import keep_last_counted
+from holdfast.operators.dedup import keep_last
 from holdfast.operators.joins import lookup_join
 from holdfast.operators.quantiles import common_values, measure_columns, quantile
 from holdfast.storage.scratch import materialize
@@ -46,7 +46,8 @@ def without_coalescing(spark):
 
 
 def largest_share_of_one_key(result):
-    return result.groupBy("key", F.spark_partition_id()).count().agg(F.max("count")).first()[0] / ROWS
+    per_task = result.groupBy("key", F.spark_partition_id()).count()
+    return per_task.agg(F.max("count")).first()[0] / ROWS
 
 
 @pytest.mark.parametrize("keys", [["key"], []], ids=["per key", "whole table"])
@@ -74,6 +75,13 @@ def test_sliced_scans_equal_window_functions(events, keys):
     assert_same_rows(scanned.collect(), plain.collect())
 
 
+def test_the_largest_number_of_slices_can_still_be_planned(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "SLICE_ROWS", 1)
+    numbers = spark.range(2 * ordering.MAX_SLICES)
+    placed = ordering.Ordering(numbers, [], ["id"]).scan(numbers, place=ordering.row_number())
+    assert placed.where("place = id + 1").count() == 2 * ordering.MAX_SLICES
+
+
 @pytest.mark.usefixtures("without_coalescing")
 def test_a_hot_key_is_scanned_by_several_tasks(events):
     scanned = ordering.Ordering(events, ["key"], ["id"]).scan(events, place=ordering.row_number())
@@ -93,7 +101,7 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_hot_keys(spark, events, ho
 
 def test_counted_last_rows_can_be_merged_in_any_grouping(events):
     def reduced(rows):
-        return keep_last_counted(rows, ["key"], ["id"], tally="amount")
+        return keep_last(rows, ["key"], ["id"], summed=["amount"])
 
     in_pieces = reduced(events.where("amount < 30")).union(reduced(events.where("amount >= 30")))
     plain = events.groupBy("key").agg(F.max_by("moment", "id"), F.max("id"), F.sum("amount"))

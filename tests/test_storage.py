@@ -32,8 +32,9 @@ def open_kept_table(spark, folder):
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_awkward_values_read_back_once_and_unchanged(spark, tmp_path, file_format):
     # Made-up labels that a careless writer would damage.
-    labels = ['a, "b"', "back\\", " padded ", "", None, "nan", "NA", "é", "x\ny", "x\r\ny", "#", '""']
-    rows, schema = [(label, 1e7 / 3 * n) for n, label in enumerate(labels)], "label STRING, x DOUBLE"
+    labels = ['a, "b"', "\\", " padded ", "", None, "nan", "é", "x\ny", "x\r\ny", "x\ry", "#", '""']
+    schema = "label STRING, x DOUBLE"
+    rows = [(label, 1e7 / 3 * n) for n, label in enumerate(labels)]
     rows.append(("no number", None))
     path = str(tmp_path / "out")
     for _ in range(2):

@@ -76,7 +76,8 @@ def test_each_file_lands_once(feed):
 
 def test_an_older_record_is_counted_once_but_does_not_win(feed):
     records = feed(LatestCustomers, SUBSCRIBER_RECORDS_SCHEMA)
-    newer, anonymous, older = numbered([record("A", 2, gender=" Male"), record("NA"), record("A", 1)])
+    exports = [record("A", 2, gender=" Male"), record("NA"), record("A", 1)]
+    newer, anonymous, older = numbered(exports)
     assert by_customer(records.send(newer).read(), "record_count") == {"A": 1}
     current = records.send(anonymous, older, crash=True).read()
     assert by_customer(current, "gender", "record_count") == {"A": ("Male", 2), None: ("Female", 1)}
@@ -91,7 +92,8 @@ def test_extracts_are_refitted_and_lose_emptied_segments(feed):
     unpriced = change(2, "B", 0, monthly_charges=None)
     job = changes.send(change(1, "A", 0, contract_type="Two Year"), unpriced)
     assert segments(job) == {"Two Year": 50, "One Year": 50}
-    job = changes.send(change(3, "A", 1, "delete"), change(4, "C", 1, monthly_charges=20), crash=True)
+    cheap = change(4, "C", 1, monthly_charges=20)
+    job = changes.send(change(3, "A", 1, "delete"), cheap, crash=True)
     assert segments(job) == {"One Year": 40}
     assert len(job.releases.all_notes()) == 2
 
@@ -145,7 +147,8 @@ def test_a_newer_change_replaces_an_account_s_contribution(feed):
         change(6, "C", 1),
         crash=True,
     )
-    assert sorted(job.read().collect()) == [("Month-to-Month", 1, 0, 0, 0), ("Two Year", 1, 1, 50, 50)]
+    totals = sorted(job.read().collect())
+    assert totals == [("Month-to-Month", 1, 0, 0, 0), ("Two Year", 1, 1, 50, 50)]
 
 
 def test_a_change_counts_once_in_seven_windows_however_late(feed):
@@ -153,7 +156,8 @@ def test_a_change_counts_once_in_seven_windows_however_late(feed):
     december = change(1, "A", 350, "delete", churn_flag=1)
     changes.send(december)
     late = [change(2, "B", 0, "insert"), change(3, "B", 6.99, churn_flag=1), change(4, "B", 7)]
-    windows = {row[0]: row[1:] for row in changes.send(december, *late, crash=True).read().collect()}
+    job = changes.send(december, *late, crash=True)
+    windows = {row[0]: row[1:] for row in job.read().collect()}
     assert len(windows) == 7 + 14
     assert windows[date(2024, 1, 1)] == (2, 1, 0, 1, 50)
     assert windows[date(2024, 12, 10)] == (1, 0, 1, 0, 0)

@@ -16,21 +16,21 @@ READINGS = {
         " ": " ", "none": "none", " NA": " NA",
     },
     text.label: {
-        "\tYes": "Yes", "\xa0DSL　": "DSL", "a b\x1f": "a b", " ": "", "null": None,
-        "​x": "​x",
+        "\tYes": "Yes", "\xa0DSL\u3000": "DSL", "a b\x1f": "a b", " ": "", "null": None,
+        "\u200bx": "\u200bx",
     },
     text.number: {
         " 12 ": 12, "1e3": 1000, "-5": -5, ".5": 0.5, "30.": 30, "+240": 240, "7\n": 7,
         "12d": None, "$70": None, "1,000": None, "1_000": None, "0x1p3": None, "NaN": None,
         "inf": None, "1e999": None, " ": None, ".": None, "1.2.3": None, "\xa012": None,
-        "１": None, None: None,
+        "\uff11": None, None: None,
     },
     text.yes_flag: {" YES ": 1, "1": 1, "True": 1, "no": 0, "Y": 0, "1.0": 0, "yes!": 0, None: 0},
     text.small_integer: {
         "0": 0, "1.0": 1, "2": 2, "-0.5": 0, "127.9": 127, "-128.9": -128, " TRUE": 1, "false": 0,
         "128": None, "-129": None, "Yes": None, None: None,
     },
-    text.unreadable_reason: {None: "missing", "NA": "missing", "300": "out_of_range", "Yes": "junk"},
+    text.unreadable_reason: {None: "missing", "NA": "missing", "300": "out_of_range", "Y": "junk"},
     matched_contract: {
         " TWO YEAR": "Two Year", "one year": "One Year", "one-year": "Month-to-Month",
         "Unknown": "Month-to-Month", None: "Month-to-Month",
