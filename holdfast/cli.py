@@ -5,6 +5,7 @@ from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from holdfast.config import DEFAULTS, Settings
@@ -144,7 +145,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status: 1 if the input was refused, else 0."""
+    """Run one command and return its exit status: 1 if the input is absent or refused."""
     parser = build_parser()
     options = parser.parse_args(arguments)
     if options.command is None:
@@ -162,6 +163,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (MissingColumnsError, UnreadableValueError) as refusal:
         logger.error("Nothing was published. %s", refusal)
         return 1
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        logger.error("%s", error)
+        return 1
     return 0
 
 

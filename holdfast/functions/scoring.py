@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 
 from holdfast.config import COMPARISONS, MAX_SCORE, Bands, RiskRule
-from holdfast.functions.sql import case, literal, literals, lookup
+from holdfast.functions.sql import case, literal, literals, lookup, total
 from holdfast.functions.text import is_word
 from holdfast.schema import CONTRACTS, MONTH_TO_MONTH, ONE_YEAR, SERVICES, TWO_YEAR
 
@@ -36,8 +36,8 @@ def rule_holds(rule: RiskRule) -> str:
 
 def risk_score(rules: Iterable[RiskRule]) -> str:
     """The points of the rules that hold, kept within 0 to 100."""
-    points = " + ".join(f"IF({rule_holds(rule)}, {rule.points}L, 0L)" for rule in rules)
-    return f"INT(greatest(0, least({MAX_SCORE}, {points or 0})))"
+    points = total([f"IF({rule_holds(rule)}, {rule.points}L, 0L)" for rule in rules])
+    return f"INT(greatest(0, least({MAX_SCORE}, {points})))"
 
 
 def lost_revenue() -> str:

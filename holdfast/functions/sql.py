@@ -2,7 +2,8 @@
 
 import math
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ def literals(values: Iterable[Scalar]) -> str:
 
 
 def quoted(column: str) -> str:
-    """A reference to a column whose name may hold any character."""
+    """A column's name as SQL, whatever characters it holds."""
     return "`" + column.replace("`", "``") + "`"
 
 
@@ -45,9 +46,18 @@ def case(branches: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
     return f"CASE {whens} ELSE {otherwise} END" if whens else otherwise
 
 
-def lookup(key: str, table: Mapping[Scalar, Scalar], otherwise: str = "NULL") -> str:
-    """The value that a small constant table holds for ``key``."""
-    return case(((f"{key} = {literal(k)}", literal(v)) for k, v in table.items()), otherwise)
+def lookup(key: str, table: Mapping[Scalar, Scalar]) -> str:
+    """The value that a small constant table holds for ``key``; null if it holds none."""
+    entries = literals(chain.from_iterable(table.items()))
+    return f"try_element_at(map({entries}), {key})" if table else "NULL"
+
+
+def total(terms: Sequence[str]) -> str:
+    """The sum of the terms, nested by halves, since a long chain would be too deep to parse."""
+    if len(terms) <= 2:
+        return " + ".join(terms) or "0"
+    half = len(terms) // 2
+    return f"({total(terms[:half])}) + ({total(terms[half:])})"
 
 
 def names_where(conditions: Mapping[str, str]) -> str:

@@ -57,7 +57,7 @@ def tree_segments(features: DataFrame) -> DataFrame:
         "segment_id",
         *named(
             segment_rule=lookup("segment_id", rules),
-            segment_churn_rate=lookup("segment_id", rates, otherwise="DOUBLE(NULL)"),
+            segment_churn_rate=f"DOUBLE({lookup('segment_id', rates)})",
         ),
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from holdfast.functions.csv import csv_fields
-from holdfast.functions.sql import literal
+from holdfast.functions.sql import literal, named
 from holdfast.schema import FIELDS, require_fields
 
 # Files in the order of their paths, splits by offset, rows as they were read.
@@ -43,10 +43,12 @@ def read_customer_csv(spark: SparkSession, path: str, multiline: bool | None = N
     names = _distinct_names(header)
     schema = StructType([StructField(name, StringType()) for name in (*names, _IRREGULAR)])
     # Spark compares each part's header with the schema, which renamed columns would not survive.
-    unchecked = names != header and len(spark.read.text(path).inputFiles()) == 1
+    is_renamed = names != header
+    if is_renamed:
+        _require_equal_headers(spark, path)
     # With column pruning, Spark would not notice records of the wrong length.
     checking_reader = _reader(spark, multiline).options(
-        columnPruning=False, enforceSchema=unchecked, columnNameOfCorruptRecord=_IRREGULAR
+        columnPruning=False, enforceSchema=is_renamed, columnNameOfCorruptRecord=_IRREGULAR
     )
     rows = checking_reader.csv(path, schema, header=True).where(_fail_if_longer(len(header)))
     records = rows.selectExpr(
@@ -73,6 +75,18 @@ def _read_header(spark: SparkSession, path: str, multiline: bool) -> list[str]:
     return [name or "" for name in first_row or ()]
 
 
+def _require_equal_headers(spark: SparkSession, path: str) -> None:
+    lines = spark.read.text(path)
+    if len(lines.inputFiles()) == 1:
+        return
+    opening_lines = lines.where("_metadata.file_block_start = 0").selectExpr(
+        "_metadata.file_path AS part", "monotonically_increasing_id() AS place", "value"
+    )
+    headers = opening_lines.groupBy("part").agg(*named(line="min_by(value, place)"))
+    if headers.selectExpr(csv_fields("line")).distinct().count() > 1:
+        raise ValueError(f"The parts of {path} have different headers")
+
+
 def _distinct_names(header: list[str]) -> list[str]:
     """The header, with a placeholder for each extra column that Spark could not tell apart."""
     taken = {"", _IRREGULAR, *FIELDS}

@@ -33,7 +33,7 @@ class Delivery:
 
     @classmethod
     def of(cls, lines: DataFrame) -> "Delivery":
-        """Check the headers of ``(file_id, line_no, line_text)`` rows and judge the other lines."""
+        """Check the headers of ``(file_id, line_no, line_text)`` rows and classify the others."""
         valid = header_names(lines).where(f"array_size(array_except({REQUIRED_NAMES}, names)) = 0")
         positions = f"transform({REQUIRED_NAMES}, name -> INT(array_position(names, name)) - 1)"
         layouts = with_sql(valid, positions=positions)

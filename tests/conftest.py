@@ -40,7 +40,7 @@ def small_tables():
 
 @pytest.fixture(scope="session")
 def medium_tables():
-    """About 6,000 customers, enough to judge a model."""
+    """About 6,000 customers, enough to measure a model's accuracy."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

@@ -32,6 +32,12 @@ def test_extract_refuses_unreadable_customers_unless_told_otherwise(spark, inbox
     assert by_customer(ExtractFolder(spark, output).read("detail"), "churn_risk_score") == {"A": 70}
 
 
+@pytest.mark.usefixtures("spark")
+def test_an_absent_input_is_reported(inbox, output, caplog):
+    assert main(["extract", "--input", str(inbox / "absent.csv"), "--output", output]) == 1
+    assert "absent.csv" in caplog.text
+
+
 def test_refresh_loads_a_table_of_exports(spark, inbox, output):
     exports = arrow_table(numbered([record("A", 3)]), SUBSCRIBER_RECORDS_SCHEMA)
     pq.write_table(exports, inbox / "exports.parquet")

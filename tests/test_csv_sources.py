@@ -57,6 +57,18 @@ def test_absent_columns_fail_before_any_record_is_read(spark, tmp_path, lines):
         read_customer_csv(spark, write(tmp_path / "in.csv", *lines))
 
 
+@pytest.mark.parametrize("extra", ["note", "", "Gender"])
+def test_parts_may_have_extra_columns_but_must_share_their_header(spark, tmp_path, extra):
+    for key in "AB":
+        write(tmp_path / f"{key}.csv", f"{extra},{HEADER}", "x," + csv_line(key))
+    found = by_customer(read_customer_csv(spark, str(tmp_path)).records, "gender")
+    assert found == {"A": "Female", "B": "Female"}
+
+    write(tmp_path / "C.csv", f"{HEADER},{extra}", csv_line("C") + ",x")
+    with pytest.raises(Exception, match="different headers|does not conform"):
+        read_customer_csv(spark, str(tmp_path)).records.collect()
+
+
 def test_an_over_long_record_fails_rather_than_being_cut(spark, tmp_path):
     path = write(tmp_path / "in.csv", HEADER, csv_line("A") + ",")
     with pytest.raises(PySparkException, match="more fields than the header"):

@@ -137,6 +137,12 @@ def test_other_rules_change_the_score_which_stays_in_range(spark):
     assert {"partner", "dependents"} < set(source_fields(["churn_risk_score"], settings))
 
 
+def test_a_score_may_have_a_thousand_rules(spark):
+    rules = tuple(RiskRule(f"over_{n}", "tenure_months", "gt", n, points=1) for n in range(1000))
+    scored = unrepaired_features(spark, [record("A")], replace(DEFAULTS, risk_rules=rules))
+    assert by_customer(scored, "tenure_months", "churn_risk_score") == {"A": (24, 24)}
+
+
 def test_senseless_settings_are_refused():
     with pytest.raises(ValueError, match="rising edges"):
         Bands("tenure_months", edges=(6, 0), labels=("a", "b"))

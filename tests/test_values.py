@@ -7,7 +7,7 @@ import pytest
 
 from holdfast.functions import csv, numeric, text
 from holdfast.functions.scoring import matched_contract
-from holdfast.functions.sql import constant_table
+from holdfast.functions.sql import constant_table, lookup
 from tests.builders import frame
 
 READINGS = {
@@ -62,6 +62,14 @@ def test_any_text_survives_as_a_literal(spark):
     assert [row.value for row in table.collect()] == texts
 
 
+def test_a_lookup_of_any_size_gives_null_for_other_keys(spark):
+    table = {key: f"export {key}" for key in (*range(1000), 2**40)}
+    keys = frame(spark, [(999,), (2**40,), (-1,), (None,)], "key BIGINT").repartition(1)
+    looked_up = keys.selectExpr("key", lookup("key", table), lookup("key", {}))
+    for key, found, in_nothing in looked_up.collect():
+        assert (found, in_nothing) == (table.get(key), None)
+
+
 def test_rounding_scales_in_doubles_and_breaks_ties_to_even(spark):
     values = frame(spark, [(0.125,), (1.015,), (2.665,), (-0.375,)], "x DOUBLE")
     rounded = values.selectExpr(numeric.round_half_even("x", 2)).collect()
