@@ -45,6 +45,12 @@ def fits_broadcast(size_bytes: int) -> bool:
     return size_bytes <= BROADCAST_BYTES
 
 
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Compute one side of a join once, and have it broadcast if its measured size allows."""
+    table = materialize(frame, "lookup")
+    return F.broadcast(table) if fits_broadcast(measure_bytes(table)) else table
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,

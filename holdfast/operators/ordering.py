@@ -97,12 +97,18 @@ class Ordering:
     ``order`` must tell the rows of a group apart. Without keys the whole table is one group.
     Planning counts and samples the key and order columns, and a scan reads the groups that were
     cut a second time, so the frame should be a table or cheap to recompute. Pass ``rows`` if the
-    count is known.
+    count is known, and a smaller ``slice_rows`` if the rows are wide.
     """
 
     def __init__(
-        self, frame: DataFrame, keys: Sequence[str], order: Sequence[str], rows: int | None = None
+        self,
+        frame: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        rows: int | None = None,
+        slice_rows: int | None = None,
     ) -> None:
+        self._slice_rows = min(slice_rows or SLICE_ROWS, SLICE_ROWS)
         self._keys = list(keys)
         self._order = ", ".join(order)
         self._key_hash = f"xxhash64({', '.join(keys)})" if keys else "0"
@@ -147,7 +153,7 @@ class Ordering:
 
     def _sample_cuts(self, rows: int) -> list[Row]:
         """Evenly spaced sort positions as JSON, from a sample whose size the constants bound."""
-        slices = min(math.ceil(rows / SLICE_ROWS), MAX_SLICES)
+        slices = min(math.ceil(rows / self._slice_rows), MAX_SLICES)
         if slices < 2:
             return []
         cut = named(position=f"to_json(struct(*), {_JSON_OPTIONS})", key_hash=self._key_hash)

@@ -18,6 +18,10 @@ class SharedPath:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._system, self._path = _resolve(spark, location)
 
+    def uri(self) -> str:
+        """The location in full, with the scheme of its file system."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         return self._system.exists(self._path)
@@ -32,19 +36,23 @@ class SharedPath:
 
     def write_text(self, text: str) -> None:
         """Write a small UTF-8 file, replacing its earlier content."""
-        self._write(self._path, text)
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small file, replacing its earlier content."""
+        self._write(self._path, content)
 
     def create_atomically(self, text: str) -> None:
         """Make a new file appear complete or not at all. Fails if the file exists."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        self._write(draft, text)
+        self._write(draft, text.encode())
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(f"Another writer has already created {self._path.toString()}")
 
-    def _write(self, path: JavaObject, text: str) -> None:
+    def _write(self, path: JavaObject, content: bytes) -> None:
         stream = self._system.create(path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
