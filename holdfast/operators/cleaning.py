@@ -74,10 +74,13 @@ class Cleaning:
     parsed: DataFrame
     settings: Settings = DEFAULTS
     fit: Fit = fit_statistics
+    records_read: int | None = None
 
     @cached_property
     def raw_rows(self) -> int:
-        """How many records were read, as counted while they were deduplicated."""
+        """How many records were read: as given, or as counted while they were deduplicated."""
+        if self.records_read is not None:
+            return self.records_read
         per_customer = "record_count" if "record_count" in self.parsed.columns else "1L"
         return self.parsed.selectExpr(f"coalesce(sum({per_customer}), 0)").first()[0]
 
@@ -116,10 +119,13 @@ class Cleaning:
 
 
 def clean_current(
-    current: DataFrame, settings: Settings = DEFAULTS, fit: Fit = fit_statistics
+    current: DataFrame,
+    settings: Settings = DEFAULTS,
+    fit: Fit = fit_statistics,
+    records_read: int | None = None,
 ) -> Cleaning:
     """Clean a table that already holds one raw record per customer."""
-    return Cleaning(materialize(parse(current), "customers"), settings, fit)
+    return Cleaning(materialize(parse(current), "customers"), settings, fit, records_read)
 
 
 def clean_records(

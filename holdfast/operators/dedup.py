@@ -8,9 +8,13 @@ from holdfast.functions.sql import named, quoted
 
 
 def keep_last(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], summed: Sequence[str] = ()
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    summed: Sequence[str] = (),
+    least: Sequence[str] = (),
 ) -> DataFrame:
-    """The whole last row of each key, with the ``summed`` columns added up over all its rows.
+    """The whole last row of each key; ``summed`` and ``least`` columns cover all its rows.
 
     Null keys form a group like any other. Applied to a union of its own results, this gives what
     it would give on the union of their inputs.
@@ -19,19 +23,20 @@ def keep_last(
     with a third of the table costs its reducer one row per task. Every column of the frame is
     shuffled, so select the needed ones first.
     """
-    values = [quoted(name) for name in frame.columns if name not in (*keys, *order, *summed)]
+    overall = {name: f"sum({name})" for name in summed} | {name: f"min({name})" for name in least}
+    values = [quoted(name) for name in frame.columns if name not in (*keys, *order, *overall)]
     # Rows are packed beforehand, so that the aggregate copies one block instead of every field.
     # Account ids share their first characters; the hash lets the sort tell them apart at a glance.
     packed = frame.selectExpr(
         *keys,
-        *summed,
+        *overall,
         f"xxhash64({', '.join(keys)}) AS _hash",
         f"struct({', '.join(order)}) AS _position",
         f"struct({', '.join(values)}) AS _values",
     )
     last = packed.groupBy("_hash", *keys).agg(
         *named(_position="max(_position)", _values="max_by(_values, _position)"),
-        *named(**{name: f"sum({name})" for name in summed}),
+        *named(**overall),
     )
-    flat = last.selectExpr(*keys, "_values.*", "_position.*", *summed)
+    flat = last.selectExpr(*keys, "_values.*", "_position.*", *overall)
     return flat.selectExpr(*map(quoted, frame.columns))

@@ -27,7 +27,7 @@ class KeptTable:
 
     An upsert writes only the incoming rows, and a read combines the folders with ``reduce``. That
     function must leave one row per key, whatever the order and grouping in which it meets them.
-    Folders are rewritten as one once the newer ones outgrow the oldest, so the cost of writing
+    A folder is rewritten only once the newer ones have outgrown it, so the cost of writing
     follows the size of the loads rather than that of the table.
 
     Load numbers must rise. A load that the table already holds is skipped, so retries are safe.
@@ -51,30 +51,37 @@ class KeptTable:
         last = self.last_load()
         return last is not None and load <= last
 
-    def loads(self) -> list[int]:
-        """The numbers of all committed loads, oldest first."""
-        return [entry["load"] for entry in self._log.history()]
+    def all_notes(self) -> list[Entry | None]:
+        """What was noted with each load, oldest first."""
+        return [entry["notes"] for entry in self._log.history()]
 
     def read(self, after_load: int | None = None) -> DataFrame:
-        """The table as of its latest commit, or as it was after one of its :meth:`loads`."""
+        """The table as of its latest commit, or as it was after one of its loads."""
         if after_load is None:
             entry = self._log.require_latest()
         else:
             entry = {entry["load"]: entry for entry in self._log.history()}[after_load]
         return self._merged(_parts(entry), StructType.fromJson(entry["schema"]))
 
-    def upsert(self, rows: DataFrame, load: int) -> None:
+    def read_some(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Some keys, without merging the others. ``choose`` keeps all rows of a key or none."""
+        entry = self._log.require_latest()
+        return self._reduce(choose(self._scan(_parts(entry), StructType.fromJson(entry["schema"]))))
+
+    def upsert(self, rows: DataFrame, load: int, notes: Entry | None = None) -> None:
         """Merge rows into the table, which readers see all at once or not at all."""
         if self.holds(load):
             return
         entry = self._log.latest()
         incoming = self._reduce(rows)
-        oldest, *newer = parts = [*(_parts(entry) if entry else ()), self._write(incoming)]
-        if sum(part.rows for part in newer) > oldest.rows:
-            parts = [self._write(self._merged(parts, incoming.schema))]
-        elif len(parts) > MAX_PARTS:
-            parts = [oldest, self._write(self._merged(newer, incoming.schema))]
-        self._log.commit({"load": load, "parts": parts, "schema": incoming.schema.jsonValue()})
+        parts = [*(_parts(entry) if entry else ()), self._write(incoming)]
+        sizes = [part.rows for part in parts]
+        outgrown = [place for place, size in enumerate(sizes) if sum(sizes[place + 1 :]) > size]
+        if 0 in outgrown or len(parts) > MAX_PARTS:
+            first = min(outgrown, default=len(parts) - 2)
+            parts[first:] = [self._write(self._merged(parts[first:], incoming.schema))]
+        schema = incoming.schema.jsonValue()
+        self._log.commit({"load": load, "parts": parts, "schema": schema, "notes": notes})
 
     def _write(self, rows: DataFrame) -> _Part:
         folder = self._log.new_folder()

@@ -17,14 +17,18 @@ class VersionedTable:
         """Whether a first version has been committed."""
         return self._log.latest() is not None
 
+    def load(self) -> int | None:
+        """The number that the latest version was given, if any."""
+        return (self._log.latest() or {}).get("load")
+
     def read(self) -> DataFrame:
         """The latest version."""
         entry = self._log.require_latest()
         schema = StructType.fromJson(entry["schema"])
         return self._spark.read.schema(schema).parquet(self._log.path(entry["folder"]))
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, load: int | None = None) -> None:
         """Make ``rows``, which may derive from the table itself, the next version."""
         folder = self._log.new_folder()
         rows.write.parquet(self._log.path(folder))
-        self._log.commit({"folder": folder, "schema": rows.schema.jsonValue()})
+        self._log.commit({"folder": folder, "schema": rows.schema.jsonValue(), "load": load})

@@ -32,16 +32,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _landed_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def small_tables():
     """About 600 customers."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _landed_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables():
     """About 6,000 customers, enough to measure a model's accuracy."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _landed_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
