@@ -58,12 +58,16 @@ def lookup_join(
     spread_by: Sequence[str],
     how: str = "inner",
     lookup_bytes: int | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Attach to each fact the few lookup rows of its key, however many facts share that key.
 
     The lookup is computed once and measured, unless its size is given. A small one is broadcast.
     Otherwise both sides are shuffled, and the facts of each hot key are spread over many tasks by
     the hash of ``spread_by``, which should tell them apart. Null keys match each other.
+
+    Finding the hot keys computes the facts' keys once more, unless ``key_counts`` already holds
+    each key's ``count``.
     """
     if lookup_bytes is None:
         lookup = materialize(lookup, "lookup")
@@ -72,7 +76,8 @@ def lookup_join(
         return join_null_safe(facts, F.broadcast(lookup), keys, how)
 
     key_hash = f"xxhash64({', '.join(keys)})"
-    hot_keys = F.broadcast(_hot_keys(facts, key_hash))
+    counted = with_sql(facts, count="1L") if key_counts is None else key_counts
+    hot_keys = F.broadcast(_hot_keys(counted.selectExpr(f"{key_hash} AS _hash", "count")))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         sized = with_sql(side, _hash=key_hash).join(hot_keys, "_hash", "left")
@@ -83,12 +88,12 @@ def lookup_join(
     return join_null_safe(spread, copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(facts: DataFrame, key_hash: str) -> DataFrame:
+def _hot_keys(counted: DataFrame) -> DataFrame:
     """How many ways to split each of the largest keys.
 
     A key that is not among them holds at most 1 / MAX_HOT_KEYS of the facts and is joined whole.
     """
-    sizes = facts.selectExpr(f"{key_hash} AS _hash").groupBy("_hash").count()
+    sizes = counted.groupBy("_hash").agg(F.sum("count").alias("count"))
     largest = sizes.where(f"count > {ROWS_PER_SALT}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
     salts = f"least(ceil(count / {ROWS_PER_SALT}), {MAX_SALTS}) AS _salts"
     return materialize(largest.selectExpr("_hash", salts), "hot-keys")

@@ -1,5 +1,6 @@
 """Pearson and Spearman correlations between the numeric columns, with pairwise null handling."""
 
+import math
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -32,47 +33,33 @@ def correlations(features: DataFrame, fields: Sequence[str] = CORRELATED) -> Dat
     populations = sorted(set(membership.values()))
     ranked = _with_mean_ranks(numbers, fields, populations)
 
-    # Each pair is four indexes into two arrays, which keeps the generated code short.
-    def indexes(pair: tuple[str, str]) -> dict[str, str]:
-        a, b = map(fields.index, pair)
+    def terms(pair: tuple[str, str]) -> list[list[str]]:
         population = populations.index(membership[pair])
-        places = (pairs.index(pair), a, b, *(i * len(populations) + population for i in (a, b)))
-        return dict(zip(("pair", "a", "b", "a_rank", "b_rank"), map(str, places)))
+        values = [f"IF({membership[pair]}, {field}, NULL)" for field in pair]
+        ranks = [f"IF({membership[pair]}, {field}_ranks[{population}], NULL)" for field in pair]
+        return [[f"covar_pop({x}, {y})", _spread(x), _spread(y)] for x, y in (values, ranks)]
 
-    packed = ranked.select(
-        *named(
-            numbers=f"array({', '.join(fields)})",
-            ranks=f"concat({', '.join(f'{field}_ranks' for field in fields)})",
-        )
-    )
-    points = packed.selectExpr("*", rows_of(map(indexes, pairs))).select(
-        "pair",
-        *named(x="numbers[a]", y="numbers[b]", x_rank="ranks[a_rank]", y_rank="ranks[b_rank]"),
-    )
-    measured = (
-        points.where("x IS NOT NULL AND y IS NOT NULL")
-        .groupBy("pair")
-        .agg(
-            *named(
-                customers="count(*)",
-                pearson=_correlation("x", "y"),
-                spearman=_correlation("x_rank", "y_rank"),
-            )
-        )
+    # One aggregate holds every moment, and the pairs are read off its single row.
+    needed = {pair: (f"count_if({membership[pair]})", *terms(pair)) for pair in pairs}
+    moments = list(dict.fromkeys(m for size, a, b in needed.values() for m in (size, *a, *b)))
+    found = dict(zip(moments, ranked.selectExpr(*moments).first()))
+    rows = (
+        (*pair, found[size], *(_correlation(*map(found.get, kind)) for kind in kinds))
+        for pair, (size, *kinds) in needed.items()
     )
-    names = constant_table(
-        features.sparkSession,
-        [(index, *pair) for index, pair in enumerate(pairs)],
-        "pair INT, field_a STRING, field_b STRING",
-    )
-    return names.join(measured, "pair", "left").fillna({"customers": 0}).drop("pair")
+    schema = "field_a STRING, field_b STRING, customers BIGINT, pearson DOUBLE, spearman DOUBLE"
+    return constant_table(features.sparkSession, rows, schema)
+
+
+def _spread(x: str) -> str:
+    """Aggregate: the standard deviation, null if the values are constant."""
+    return f"IF(min({x}) < max({x}), stddev_pop({x}), NULL)"
 
 
-def _correlation(x: str, y: str) -> str:
-    """Aggregate: the Pearson correlation, null if either side is constant."""
-    spread = f"sqrt(var_pop({x})) * sqrt(var_pop({y}))"
-    both_vary = f"min({x}) < max({x}) AND min({y}) < max({y})"
-    return f"IF({both_vary}, nanvl(try_divide(covar_pop({x}, {y}), {spread}), NULL), NULL)"
+def _correlation(covariance: float | None, x: float | None, y: float | None) -> float | None:
+    """The covariance over both spreads, or None where that is no number."""
+    ratio = covariance / (x * y) if x and y else math.nan
+    return None if math.isnan(ratio) else ratio
 
 
 def _with_mean_ranks(
@@ -83,14 +70,14 @@ def _with_mean_ranks(
     cells = rows_of({"field_name": literal(f), "value": six_decimals(f)} for f in fields)
     ties = {f"ties_{i}": f"count_if(value IS NOT NULL AND {populations[i]})" for i in indexes}
     counts = numbers.selectExpr("*", cells).groupBy("field_name", "value")
-    counts = materialize(counts.agg(*named(**ties)), "histogram")
+    counts = materialize(counts.agg(*named(**ties, count="count(*)")), "histogram")
     sizes = dict(counts.groupBy("field_name").count().collect())
 
     accumulated = Ordering(counts, ["field_name"], ["value"], sum(sizes.values())).scan(
         counts, **{f"through_{i}": running_sum(f"ties_{i}") for i in indexes}
     )
     mean_ranks = ", ".join(f"through_{i} - (ties_{i} - 1) / 2" for i in indexes)
-    ranks = accumulated.selectExpr("field_name", "value", f"array({mean_ranks}) AS ranks")
+    ranks = accumulated.selectExpr("field_name", "value", "count", f"array({mean_ranks}) AS ranks")
     ranks = materialize(ranks, "ranks")
 
     for field in fields:
@@ -101,5 +88,6 @@ def _with_mean_ranks(
             ["value"],
             spread_by=["customer_id"],
             lookup_bytes=fixed_width_bytes(sizes.get(field, 0), columns=4 + len(populations)),
+            key_counts=of_field,
         )
     return numbers.drop("value")
