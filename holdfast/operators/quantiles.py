@@ -12,7 +12,6 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Row
 
 from holdfast.functions.sql import literal, named, rows_of, with_sql
-from holdfast.operators import ordering
 from holdfast.operators.ordering import Ordering, group_total, running_sum
 from holdfast.storage.scratch import materialize
 
@@ -38,15 +37,8 @@ def common_values(
 
 
 def measure_columns(frame: DataFrame, fields: Sequence[str], /, **measures: str) -> dict[str, Row]:
-    """For each numeric field, measures made of :func:`quantile`; all null without any rows.
-
-    The histogram usually fits one slice, so a first query assumes that it does. If that turns out
-    to be wrong, its result is discarded and the whole histogram is stored and sliced.
-    """
-    counts, one_slice = histogram(frame, fields), ordering.SLICE_ROWS
-    found = summarize(counts.limit(one_slice), (), one_slice, seen="count(*)", **measures).collect()
-    if sum(row.seen for row in found) == one_slice:
-        found = summarize(materialize(counts, "histogram"), **measures).collect()
+    """For each numeric field, measures made of :func:`quantile`; all null without any rows."""
+    found = summarize(materialize(histogram(frame, fields), "histogram"), **measures).collect()
     nulls = Row(**dict.fromkeys(measures))
     return dict.fromkeys(fields, nulls) | {row.field_name: row for row in found}
 
