@@ -9,6 +9,9 @@ from holdfast.operators.measures import measures_by
 from holdfast.operators.ranking import top_n
 from holdfast.schema import DETAIL_COLUMNS, SEGMENT_KEYS
 
+# Highest score first. Ties go by id, null last, so that a cut always keeps the same customers.
+_RISK_ORDER = ("-churn_risk_score", "customer_id IS NULL", "customer_id")
+
 
 def order_segments(segments: DataFrame) -> DataFrame:
     """Sort by the six keys. Labels sort as text, so '7-12 mo' follows '60+ mo'."""
@@ -26,13 +29,13 @@ def high_risk(features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def risk_order() -> list[Column]:
-    """Highest score first. Ties go by id, so that a cut always keeps the same customers."""
-    return [F.desc("churn_risk_score"), F.asc_nulls_last("customer_id")]
+    """The order of the drill-down list."""
+    return [F.expr(expression) for expression in _RISK_ORDER]
 
 
 def riskiest(features: DataFrame, rows: int) -> DataFrame:
     """The ``rows`` highest-scoring customers, in rank order."""
-    return top_n(features, risk_order(), rows)
+    return top_n(features, _RISK_ORDER, rows)
 
 
 def detail_projection(features: DataFrame) -> DataFrame:

@@ -6,20 +6,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import join_amount, split_amount
-from holdfast.functions.sql import named, with_sql
+from holdfast.functions.sql import literals, named, with_sql
 from holdfast.operators.ordering import Ordering, group_total, running_sum
 
-MAX_MERGED_ROWS = 20_000_000
+# With more candidates than this, a top-n list looks for a bound before it merges any.
+MAX_MERGED_ROWS = 200_000
 
+_BOUND_RANK = 32
+_HASH_RANGE = 2**32
 
-def top_n(frame: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
-    """The first ``n`` rows, in order.
 
-    Each task keeps a heap of ``n`` rows and one task merges the heaps. Limiting the number of
-    heaps keeps that merge the same size however many partitions the input has.
+def top_n(frame: DataFrame, order: Sequence[str], n: int) -> DataFrame:
+    """The first ``n`` rows of a stored table, by ascending expressions that tell all rows apart.
+
+    Each task keeps a heap of ``n`` rows and one task merges the heaps. So that this merge does not
+    grow with the number of tasks, a large table is first narrowed to about ``2 * n`` rows.
     """
-    heaps = max(1, MAX_MERGED_ROWS // max(n, 1))
-    return frame.coalesce(heaps).orderBy(*order).limit(n)
+    if n and frame.count() > max(MAX_MERGED_ROWS, 2 * n):
+        frame = _first_rows_at_least(frame, f"struct({', '.join(order)})", n)
+    return frame.orderBy(*map(F.expr, order)).limit(n)
+
+
+def _first_rows_at_least(frame: DataFrame, key: str, n: int) -> DataFrame:
+    """The rows up to a bound that a sample suggests, and that a count proves to hold enough."""
+    keys = frame.selectExpr(f"{key} AS key")
+    key_type = keys.schema["key"].dataType.simpleString()
+    sampled = _HASH_RANGE * _BOUND_RANK // (2 * n)
+    while True:
+        sample = keys.where(f"pmod(xxhash64(key), {_HASH_RANGE}) < {sampled}")
+        firsts = sample.orderBy("key").take(_BOUND_RANK)
+        if len(firsts) < _BOUND_RANK:
+            return frame
+        bounded = frame.where(f"{key} <= CAST(struct({literals(firsts[-1].key)}) AS {key_type})")
+        if bounded.count() >= n:
+            return bounded
+        sampled //= 2
 
 
 def top_n_per_group(

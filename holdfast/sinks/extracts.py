@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from holdfast.actions import run_together
 from holdfast.config import DEFAULTS, Settings
@@ -89,19 +91,25 @@ class ExtractFolder:
 
     def manifest(self, file_formats: Sequence[str] = FILE_FORMATS) -> DataFrame:
         """One row of control totals per dataset and format, measured on the files themselves."""
-        measured = []
-        for dataset in DATASETS:
-            for file_format in file_formats:
-                rows = self._scan(dataset, file_format)
-                description = named(
-                    dataset=literal(dataset),
-                    file_format=literal(file_format),
-                    row_count="count(*)",
-                    column_names=literal(",".join(rows.columns)),
-                    **_CONTROL_TOTALS[dataset],
-                )
-                measured.append(rows.agg(*description))
-        return reduce(DataFrame.unionByName, measured)
+        measuring = (partial(self._measure, *each) for each in product(DATASETS, file_formats))
+        return reduce(DataFrame.unionByName, run_together(self.spark, *measuring))
+
+    def _measure(self, dataset: str, file_format: str) -> DataFrame:
+        """The names come from the footers or headers. A column that they lack counts as null."""
+        stored = read_files(self.spark, self.path(dataset, file_format), file_format)
+        declared = {
+            field.name: f"try_cast({field.name if field.name in stored.columns else 'NULL'} "
+            f"AS {field.dataType.simpleString()})"
+            for field in StructType.fromDDL(dataset_schema(dataset))
+        }
+        description = named(
+            dataset=literal(dataset),
+            file_format=literal(file_format),
+            row_count="count(*)",
+            column_names=literal(",".join(stored.columns)),
+            **_CONTROL_TOTALS[dataset],
+        )
+        return stored.select(*named(**declared)).agg(*description)
 
     def _scan(self, dataset: str, file_format: str) -> DataFrame:
         path = self.path(dataset, file_format)

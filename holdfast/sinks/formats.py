@@ -27,9 +27,11 @@ def replace_table(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def read_files(spark: SparkSession, path: str, file_format: str, schema: str) -> DataFrame:
-    """Read what :func:`write_files` wrote."""
-    reader = spark.read.schema(schema)
+def read_files(
+    spark: SparkSession, path: str, file_format: str, schema: str | None = None
+) -> DataFrame:
+    """Read what :func:`write_files` wrote. Without a schema, the columns are the files' own."""
+    reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
     if file_format == "csv":
         # Spark reads "" as null unless nullValue is something else, here a text that never occurs.
         never = uuid.uuid4().hex

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from holdfast.operators import joins, ordering
+from holdfast.operators import joins, ordering, ranking
 
 
 @contextmanager
@@ -15,4 +15,5 @@ def tiny_limits() -> Iterator[None]:
         patch.setattr(ordering, "SLICE_ROWS", 40)
         patch.setattr(joins, "BROADCAST_BYTES", 0)
         patch.setattr(joins, "ROWS_PER_SALT", 25)
+        patch.setattr(ranking, "MAX_MERGED_ROWS", 0)
         yield

@@ -1,7 +1,9 @@
 """Features and both extracts, on six made-up records worked out by hand."""
 
+import csv
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from holdfast.config import DEFAULTS, Bands, RiskRule
@@ -10,8 +12,12 @@ from holdfast.operators.coercion import typed_values
 from holdfast.operators.extracts import high_risk_detail, riskiest, segment_extract
 from holdfast.operators.features import add_features, source_fields
 from holdfast.reports.dashboard import overview
+from holdfast.reports.worklists import high_risk_list_changes
+from holdfast.schema import SEGMENT_KEYS
 from holdfast.sinks.dictionary import data_dictionary
-from tests.builders import frame, record, records_frame
+from holdfast.sinks.extracts import ExtractFolder
+from holdfast.sinks.formats import FILE_FORMATS, write_files
+from tests.builders import RISKY, frame, record, records_frame
 from tests.compare import assert_same_rows, by_customer
 
 EXAMPLE_FIELDS = (
@@ -95,6 +101,55 @@ def test_a_cut_through_a_tie_goes_by_id_with_null_last(spark):
     assert [row.customer_id for row in riskiest(customers, 3).collect()] == ["B", "A", "C"]
 
 
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("rows", [1, 70, 700])
+def test_a_long_list_of_candidates_is_narrowed_without_changing_the_result(spark, capsys, rows):
+    scores = [(None, 90), *((f"it's {n * 7919 % 5000}", 50 + n % 3 * 20) for n in range(5000))]
+    customers = frame(spark, scores, "customer_id STRING, churn_risk_score INT").repartition(3)
+    listed = riskiest(customers, rows)
+    assert listed.collect() == sorted(scores, key=lambda s: (-s[1], not s[0], s[0]))[:rows]
+    listed.explain(extended=True)
+    plan = capsys.readouterr().out
+    assert "Filter" in plan and "Coalesce" not in plan
+
+
+def test_each_of_two_compared_lists_has_its_own_cut(spark):
+    records = [record(key, 1, **RISKY) for key in ("B", "C", "D", None)] + [record("A", 2, **RISKY)]
+    settings = replace(DEFAULTS, detail_rows=2)
+    changes = high_risk_list_changes(records_frame(spark, records), settings)
+    assert by_customer(changes, "list_change", "previous_rank", "current_rank") == {
+        "A": ("entered", None, 1),
+        "B": ("stayed", 1, 2),
+        "C": ("left", 2, None),
+    }
+
+
+def test_part_files_hold_the_published_order_and_the_manifest_reads_them(spark, features, tmp_path):
+    def stored(dataset, file_format, columns):
+        parts = sorted(tmp_path.glob(f"{dataset}.{file_format}/part-*"))
+        assert len(parts) > 1
+        for part in parts:
+            if file_format == "csv":
+                rows = csv.DictReader(part.read_text().splitlines())
+            else:
+                rows = pq.read_table(part).to_pylist()
+            yield from ([str(row[column]) for column in columns] for row in rows)
+
+    folder = ExtractFolder(spark, str(tmp_path))
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 2)
+    try:
+        folder.write(features.repartition(3))
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    for file_format in FILE_FORMATS:
+        segments = list(stored("segments", file_format, SEGMENT_KEYS))
+        assert len(segments) == 4 and segments == sorted(segments)
+        assert list(stored("detail", file_format, ["customer_id"])) == [["B"], ["A"], ["D"]]
+        write_files(spark.range(7), folder.path("detail", file_format), file_format)
+    wrong = folder.manifest().where("dataset = 'detail'")
+    assert wrong.select("row_count", "column_names", "customers").collect() == [(7, "id", 0)] * 2
+
+
 def test_bands_include_their_upper_edge_and_exclude_zero(spark):
     cases = {
         (0, -5): ("nan", "nan"),
