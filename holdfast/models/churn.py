@@ -3,24 +3,21 @@
 Every model is a Spark ML regressor of the 0/1 outcome, so its prediction is a probability.
 """
 
-import json
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import islice
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.actions import cached
-from holdfast.functions.sql import array_of, literal, lookup, named, with_sql
+from holdfast.functions.sql import literal, named, with_sql
 from holdfast.models.encoding import VECTOR, Encoding
 from holdfast.models.folds import fit_without_each_fold, predict_out_of_fold, with_folds
 from holdfast.schema import LABELS
-from holdfast.storage.files import SharedPath
-from holdfast.storage.scratch import materialize
+from holdfast.storage.commits import CommitLog
 
 # The id is left out, and so is the lost revenue, which gives the outcome away.
 LABEL_PREDICTORS = (*LABELS, "senior_citizen")
@@ -88,16 +85,19 @@ class ChurnModel:
         return with_sql(self.predict(features), churn_risk_score=percent).drop("churn_probability")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model in a folder that holds none yet."""
-        PipelineModel([self.model]).save(f"{path}/model")
-        SharedPath(spark, f"{path}/encoding.json").write_text(json.dumps(asdict(self.encoding)))
+        """Store the model and its encoding together, in place of any that the folder holds."""
+        versions = CommitLog(spark, path)
+        folder = versions.new_folder()
+        PipelineModel([self.model]).save(versions.path(folder))
+        versions.commit({"folder": folder, "encoding": asdict(self.encoding)})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ChurnModel":
-        """Read a model of any kind written by :meth:`save`."""
-        encoding = json.loads(SharedPath(spark, f"{path}/encoding.json").read_text())
-        (model,) = PipelineModel.load(f"{path}/model").stages
-        return cls(Encoding(**encoding), model)
+        """Read the model, of any kind, that :meth:`save` stored last."""
+        versions = CommitLog(spark, path)
+        entry = versions.require_latest()
+        (model,) = PipelineModel.load(versions.path(entry["folder"])).stages
+        return cls(Encoding(**entry["encoding"]), model)
 
 
 def out_of_fold_probabilities(features: DataFrame) -> DataFrame:
@@ -109,46 +109,3 @@ def out_of_fold_probabilities(features: DataFrame) -> DataFrame:
     return predict_out_of_fold(encoding.apply(customers), models, "churn_probability").select(
         "customer_id", "churn_flag", "churn_risk_score", "fold", "churn_probability"
     )
-
-
-def explain(churn_model: ChurnModel, customers: DataFrame) -> DataFrame:
-    """Per customer and attribute, how far it moves the log-odds from the average customer's.
-
-    For an additive model these are the exact Shapley values. With ``baseline_log_odds`` they add
-    up to the customer's own log-odds. ``influence_rank`` 1 is the attribute that matters most.
-    """
-    regression = churn_model.model
-    if not isinstance(regression, GeneralizedLinearRegressionModel):
-        raise TypeError("Only a logistic regression splits exactly into its attributes")
-    attributes = churn_model.encoding.attributes
-    names = [attribute.field for attribute in attributes]
-    coefficients = iter(regression.coefficients.toArray().tolist())
-    effects = {
-        f"{attribute.field}_effect": attribute.effect(list(islice(coefficients, attribute.width)))
-        for attribute in attributes
-    }
-    weighed = materialize(customers.select("customer_id", *names, *named(**effects)), "effects")
-    means = weighed.agg(*named(**{n: f"coalesce(avg({n}_effect), 0D)" for n in names})).first()
-
-    # Only the sizes and places of the contributions are sorted; the rest is looked up afterwards.
-    places = range(len(names))
-    by_strength = ", ".join(f"struct(-abs(shifts[{i}]) AS weakness, {i} AS place)" for i in places)
-    shifts = ", ".join(f"{name}_effect - {literal(means[name])}" for name in names)
-    log_odds = " + ".join([literal(regression.intercept), *effects])
-    reasons = weighed.selectExpr(
-        "customer_id",
-        f"1 / (1 + exp(-({log_odds}))) AS churn_probability",
-        f"array({', '.join(f'STRING({name})' for name in names)}) AS texts",
-        f"array({shifts}) AS shifts",
-    ).selectExpr("*", f"posexplode(sort_array(array({by_strength})).place) AS (stronger, place)")
-    direction = lookup("sign(shifts[place])", {1: "raises", -1: "lowers", 0: "none"})
-    return reasons.selectExpr(
-        "customer_id",
-        f"{array_of(names, 'STRING')}[place] AS attribute",
-        "texts[place] AS attribute_value",
-        "shifts[place] AS contribution",
-        f"{direction} AS direction",
-        "stronger + 1 AS influence_rank",
-        f"{literal(regression.intercept + sum(means))} AS baseline_log_odds",
-        "churn_probability",
-    )

@@ -16,12 +16,7 @@ from holdfast.storage.scratch import materialize
 
 AXES = ("tenure_months", "monthly_charges", "engagement_score", "churn_risk_score")
 
-RESTARTS = 3
-
-# On few points a run is cheap, and its result depends much more on where it starts.
-FEW_POINTS = 1_000
-RESTARTS_ON_FEW_POINTS = 10
-
+RESTARTS = 10
 MAX_SETTLING_STEPS = 100
 
 # A centre has settled when it lies this close to the mean of its members, in standard deviations.
@@ -37,7 +32,7 @@ class Clustering:
 
     @classmethod
     def fit(cls, features: DataFrame, clusters: int = 8) -> "Clustering":
-        """Keep the best of a few k-means runs. Equal customers enter once, with a weight."""
+        """Keep the best of several k-means runs. Equal customers enter once, with a weight."""
         moments = {
             axis: f"array(coalesce(avg({axis}), 0D), IF(min({axis}) < max({axis}), "
             f"stddev_pop({axis}), 0D))"
@@ -50,7 +45,7 @@ class Clustering:
         if size == 0:
             return unplaced
         if size > clusters:
-            centres = _best_k_means(points, clusters, are_few=size < FEW_POINTS)
+            centres = _best_k_means(points, clusters)
         return replace(unplaced, centres=_settle(points, sorted(centres), clusters))
 
     def assign(self, features: DataFrame) -> DataFrame:
@@ -74,21 +69,19 @@ class Clustering:
         }
 
 
-def _best_k_means(points: DataFrame, clusters: int, are_few: bool) -> list[list[float]]:
+def _best_k_means(points: DataFrame, clusters: int) -> list[list[float]]:
     vectors = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(points)
 
     def run(seed: int) -> tuple[float, list[list[float]]]:
         k_means = KMeans(
             k=clusters, seed=seed, weightCol="count", maxIter=100, tol=SETTLED_DISTANCE
         )
-        if are_few:
-            # Spark fails if seeding finds fewer centres than clusters. Each step finds another.
-            k_means.setInitSteps(clusters)
-        model = k_means.fit(vectors)
+        # Spark fails if seeding finds fewer centres than clusters. Each step finds another.
+        model = k_means.setInitSteps(clusters).fit(vectors)
         return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
 
-    seeds = range(RESTARTS_ON_FEW_POINTS if are_few else RESTARTS)
-    _, centres = min(run_together(points.sparkSession, *(partial(run, seed) for seed in seeds)))
+    runs = (partial(run, seed) for seed in range(RESTARTS))
+    _, centres = min(run_together(points.sparkSession, *runs))
     return centres
 
 

@@ -13,12 +13,11 @@ from holdfast.config import MAX_SCORE
 from holdfast.functions.sql import constant_table, literal, named, rows_of, with_sql
 from holdfast.models.churn import ChurnModel, encode_predictors, fit_with_prior, logistic_regression
 from holdfast.models.folds import fit_without_each_fold, predict_out_of_fold, with_folds
+from holdfast.operators.ordering import Ordering, running_sum
+from holdfast.storage.scratch import materialize
 
 TUNING_FOLDS = 3
 
-# Probabilities are judged in this many steps, which bounds the rows that an AUC has to sort.
-AUC_STEPS = 10_000
-
 _LEADERBOARD = (
     "model_kind STRING, settings STRING, mean_auc DOUBLE, auc_spread DOUBLE, "
     "gain_over_rules DOUBLE, model_rank INT, is_kept BOOLEAN"
@@ -68,7 +67,7 @@ def tune(
         held_out = examples
         for name, models in zip(fits, run_together(spark, *trials)):
             held_out = predict_out_of_fold(held_out, models, name)
-        aucs = _auc_over_folds(held_out, ["rules", *entries])
+        aucs = auc_over_folds(held_out, ["rules", *entries])
         ranking = sorted(entries, key=lambda name: -aucs[name].mean)
         ChurnModel(encoding, fits[ranking[0]](examples)).save(spark, model_path)
 
@@ -81,16 +80,20 @@ def tune(
     return constant_table(spark, rows, _LEADERBOARD)
 
 
-def _auc_over_folds(held_out: DataFrame, scores: Sequence[str]) -> dict[str, Row]:
+def auc_over_folds(held_out: DataFrame, scores: Sequence[str]) -> dict[str, Row]:
     """The mean and spread of each score column's AUC. A fold with one outcome counts as chance."""
-    cells = rows_of({"score": literal(s), "step": f"rint({s} * {AUC_STEPS})"} for s in scores)
-    steps = (
+    cells = rows_of({"score": literal(score), "value": score} for score in scores)
+    counts = (
         held_out.selectExpr("fold", "label", cells)
-        .groupBy("score", "fold", "step")
+        .groupBy("score", "fold", "value")
         .agg(*named(churned="sum(label)", remaining="sum(1 - label)"))
     )
-    beaten = "sum(remaining) OVER (PARTITION BY score, fold ORDER BY step) - remaining / 2"
-    auc = "coalesce(try_divide(sum(churned * beaten), sum(churned) * sum(remaining)), 0.5D)"
-    folds = with_sql(steps, beaten=beaten).groupBy("score", "fold").agg(*named(auc=auc))
+    counts = materialize(counts, "predictions")
+    ranked = Ordering(counts, ["score", "fold"], ["value"]).scan(
+        counts, through=running_sum("remaining")
+    )
+    wins = "sum(churned * (through - remaining / 2))"
+    auc = f"coalesce(try_divide({wins}, sum(churned) * sum(remaining)), 0.5D)"
+    folds = ranked.groupBy("score", "fold").agg(*named(auc=auc))
     found = folds.groupBy("score").agg(*named(mean="avg(auc)", spread="stddev_pop(auc)")).collect()
     return dict.fromkeys(scores, Row(mean=0.5, spread=0.0)) | {row.score: row for row in found}

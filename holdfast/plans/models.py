@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.jobs.learned_extract import run_learned_extract, train_churn_model
 from holdfast.models import charges, churn, forecast, hazard, rule_weights
 from holdfast.models.clusters import AXES, Clustering
+from holdfast.models.explanations import explain
 from holdfast.models.tree_segments import tree_segments
 from holdfast.models.tuning import tune
 from holdfast.plans.inputs import cleaned, output_path, scored
@@ -25,11 +26,18 @@ def churn_model_tuning(
     return tune(scored(spark, data_dir), output_path(spark, output_dir, "model"))
 
 
-def churn_model_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each customer, how far each attribute raised or lowered the learned churn score."""
+def churn_model_explanations(
+    spark: SparkSession, data_dir: str, *, model_path: str | None = None
+) -> DataFrame:
+    """For each customer, how far each attribute raised or lowered the learned churn score.
+
+    ``model_path`` names a saved model, such as the one that tuning kept. Without it, the default
+    model is trained.
+    """
     customers = scored(spark, data_dir)
-    model = churn.ChurnModel.train(customers, churn.encode_predictors(customers))
-    return churn.explain(model, customers)
+    if model_path:
+        return explain(churn.ChurnModel.load(spark, model_path), customers)
+    return explain(churn.ChurnModel.train(customers, churn.encode_predictors(customers)), customers)
 
 
 def learned_high_risk_detail(

@@ -5,8 +5,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.models import churn, forecast, hazard, rule_weights
+from holdfast.models import charges, churn, forecast, hazard, rule_weights, tuning
 from holdfast.models.clusters import AXES, Clustering
+from holdfast.models.explanations import explain
 from holdfast.models.tree_segments import tree_segments
 from holdfast.operators.cleaning import clean_records
 from holdfast.plans import history, models
@@ -87,7 +88,7 @@ def test_tuning_keeps_the_best_model_ready_for_scoring(spark, medium_tables, cus
 def test_explanations_add_up_to_the_model_s_probability(odd_customers):
     model = churn.ChurnModel.train(odd_customers, churn.encode_predictors(odd_customers))
     predicted = by_customer(model.predict(odd_customers).fillna("no id"), "churn_probability")
-    reasons = churn.explain(model, odd_customers).fillna("no id", ["customer_id"]).toPandas()
+    reasons = explain(model, odd_customers).fillna("no id", ["customer_id"]).toPandas()
     assert set(reasons.customer_id) == set(predicted)
     assert np.allclose(reasons.groupby("attribute").contribution.mean(), 0)
     assert ((reasons.contribution > 0) == (reasons.direction == "raises")).all()
@@ -98,8 +99,36 @@ def test_explanations_add_up_to_the_model_s_probability(odd_customers):
         assert own.contribution.abs().is_monotonic_decreasing
 
 
-def test_the_learned_list_comes_from_the_saved_model(spark, medium_tables, customers, tmp_path):
-    detail = models.learned_high_risk_detail(spark, medium_tables, output_dir=str(tmp_path))
+def test_the_auc_tells_the_closest_probabilities_apart(spark):
+    held_out = spark.range(10).selectExpr("0 AS fold", "DOUBLE(id > 6) AS label", "id * 1e-9 AS p")
+    assert tuning.auc_over_folds(held_out, ["p"])["p"].mean == 1
+
+
+def test_a_saved_tree_replaces_an_earlier_model_and_is_explained(
+    spark, odd_tables, odd_customers, tmp_path
+):
+    encoding = churn.encode_predictors(odd_customers)
+    examples = encoding.examples(odd_customers, "0.1 + 0.5 * INT(contract_type = 'Two Year')")
+    for candidate in tuning.default_candidates()[1:3]:
+        model = churn.fit_with_prior(candidate.estimator, encoding, examples)
+        churn.ChurnModel(encoding, model).save(spark, str(tmp_path))
+    tree = churn.ChurnModel(encoding, model)
+    predicted = by_customer(tree.predict(odd_customers).fillna("no id"), "churn_probability")
+
+    reasons = models.churn_model_explanations(spark, odd_tables, model_path=str(tmp_path))
+    for key, own in reasons.fillna("no id", ["customer_id"]).toPandas().groupby("customer_id"):
+        log_odds = own.baseline_log_odds.iloc[0] + own.contribution.sum()
+        assert 1 / (1 + np.exp(-log_odds)) == pytest.approx(predicted.pop(key))
+        if log_odds > 0:
+            assert own.attribute[own.influence_rank == 1].item() == "contract_type"
+    assert not predicted
+
+
+def test_the_learned_list_comes_from_the_model_saved_last(
+    spark, small_tables, medium_tables, customers, tmp_path
+):
+    for tables in (small_tables, medium_tables):
+        detail = models.learned_high_risk_detail(spark, tables, output_dir=str(tmp_path))
     listed = detail.toPandas()
     assert len(listed) >= 0.02 * customers.count() and listed.churn_flag.mean() >= 0.5
     assert listed.churn_risk_score.is_monotonic_decreasing
@@ -194,7 +223,10 @@ def test_each_segment_s_rule_selects_exactly_its_customers(odd_customers):
         assert np.allclose(members.segment_churn_rate, members.churn_flag.mean())
 
 
-def test_clusters_have_settled_and_rival_plain_k_means(spark, odd_tables, odd_customers, tmp_path):
+@pytest.mark.parametrize(
+    "fixtures", [("odd_tables", "odd_customers"), ("medium_tables", "customers")]
+)
+def test_clusters_have_settled_and_rival_plain_k_means(spark, request, tmp_path, fixtures):
     def squares(centres):
         return ((points[:, None] - centres) ** 2).sum(axis=2)
 
@@ -204,8 +236,9 @@ def test_clusters_have_settled_and_rival_plain_k_means(spark, odd_tables, odd_cu
             centres = pd.DataFrame(points).groupby(squares(centres).argmin(axis=1)).mean().values
         return squares(centres).min(axis=1).sum()
 
-    result = models.customer_clusters(spark, odd_tables, output_dir=str(tmp_path))
-    table = odd_customers.toPandas().merge(result.toPandas(), on="customer_id")
+    tables, features = map(request.getfixturevalue, fixtures)
+    result = models.customer_clusters(spark, tables, output_dir=str(tmp_path))
+    table = features.toPandas().merge(result.toPandas(), on="customer_id")
     values = table[list(AXES)].to_numpy(float)
     points = (values - values.mean(axis=0)) / values.std(axis=0)
     assert sorted(table.cluster_id.unique()) == list(range(8))
@@ -214,7 +247,7 @@ def test_clusters_have_settled_and_rival_plain_k_means(spark, odd_tables, odd_cu
     assert np.allclose(table.distance, np.sqrt(own), atol=0.01)
     assert (own <= to_centres.min(axis=1)).mean() >= 0.98
     assert own.sum() <= 1.2 * min(map(plain_k_means, range(10)))
-    reloaded = Clustering.load(spark, f"{tmp_path}/clustering").assign(odd_customers)
+    reloaded = Clustering.load(spark, f"{tmp_path}/clustering").assign(features)
     assert by_customer(reloaded, "cluster_id") == by_customer(result, "cluster_id")
 
 
@@ -226,6 +259,16 @@ def test_predicted_charges_beat_the_median(spark, medium_tables):
     assert (predicted - observed).abs().mean() <= 0.4 * (observed.median() - observed).abs().mean()
 
 
+def test_a_customer_s_own_bill_does_not_train_its_predicted_charge(spark):
+    def predicted(own_bill):
+        others = [record(f"C{n}", monthly_charges=20 + n % 5 * 20) for n in range(60)]
+        records = records_frame(spark, [record("own", monthly_charges=own_bill), *others])
+        return by_customer(charges.impute_charges(clean_records(records)), "predicted_charges")
+
+    cheap, dear = predicted(20), predicted(100)
+    assert cheap["own"] == pytest.approx(dear["own"]) and cheap != pytest.approx(dear)
+
+
 def test_models_stay_defined_when_nobody_has_left(loyal_customers):
     model = churn.ChurnModel.train(loyal_customers, churn.encode_predictors(loyal_customers))
     assert max(by_customer(model.predict(loyal_customers), "churn_probability").values()) < 0.1
