@@ -1,4 +1,4 @@
-"""Splitting one line of a delivered CSV file into fields.
+"""Splitting CSV text into fields, and following quoted fields from line to line.
 
 Spark's CSV reader repairs broken quoting silently and needs one layout for all files. Deliveries
 need the opposite: every file has its own header, and a broken line must be reported.
@@ -7,12 +7,14 @@ need the opposite: every file has its own header, and a broken line must be repo
 from holdfast.functions.sql import case, literal
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
-_WELL_QUOTED_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
-_NEXT_FIELD = rf"\G({_FIELD}),"
+_IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{_IN_QUOTES}"|(?!")[^,]*+)'
+# As above, but text may follow the closing quote, as in: "VIP" caller
+_LOOSE_FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))[^,]*+'
+_OPEN_FIELD_LAST = rf'(?:{_LOOSE_FIELD},)*+"{_IN_QUOTES}\z'
 
 CARRIAGE_RETURN = literal("\r")
-_BYTE_ORDER_MARK = literal("\ufeff")
+_BYTE_ORDER_MARK = literal("﻿")
 
 
 def has_content(line: str) -> str:
@@ -20,6 +22,11 @@ def has_content(line: str) -> str:
     return f"{line} NOT IN ('', {CARRIAGE_RETURN})"
 
 
+def has_quote(line: str) -> str:
+    """Whether the line holds a double quote."""
+    return f"""contains({line}, '"')"""
+
+
 def without_line_end(line: str) -> str:
     """The line without the one carriage return that may end it."""
     return f"IF(endswith({line}, {CARRIAGE_RETURN}), left({line}, length({line}) - 1), {line})"
@@ -30,18 +37,43 @@ def without_byte_order_mark(line: str) -> str:
     return f"IF(startswith({line}, {_BYTE_ORDER_MARK}), substr({line}, 2), {line})"
 
 
-def csv_fields(line: str) -> str:
+def csv_fields(line: str, loose: bool = False) -> str:
     """The line's unquoted fields as an array, or null if the line is badly quoted.
 
     A field that opens with a quote doubles its inner quotes and must close right before a comma
-    or the line's end. Other quotes, and backslashes, are ordinary characters.
+    or the line's end. Other quotes, and backslashes, are ordinary characters. With ``loose``, a
+    field may go on after its closing quote, and is then taken as it is written.
     """
-    tokens = f"regexp_extract_all(concat({line}, ','), {literal(_NEXT_FIELD)}, 1)"
+    field = _LOOSE_FIELD if loose else _FIELD
+    next_field, well_quoted = literal(rf"\G({field}),"), rf"{field}(?:,{field})*+\z"
+    is_quoted = """startswith(token, '"')"""
+    if loose:
+        is_quoted += " AND " + _starts_with("token", rf'"{_IN_QUOTES}"\z')
+    tokens = f"regexp_extract_all(concat({line}, ','), {next_field}, 1)"
     inner_text = """replace(substr(token, 2, length(token) - 2), '""', '"')"""
-    unquoted = f"""transform({tokens}, token -> IF(startswith(token, '"'), {inner_text}, token))"""
+    unquoted = f"transform({tokens}, token -> IF({is_quoted}, {inner_text}, token))"
     return case(
         [
-            (f"""NOT contains({line}, '"')""", f"split({line}, ',')"),
-            (f"{line} RLIKE {literal(_WELL_QUOTED_LINE)}", unquoted),
+            (f"NOT {has_quote(line)}", f"split({line}, ',')"),
+            (_starts_with(line, well_quoted), unquoted),
         ]
     )
+
+
+def opens_quote(line: str) -> str:
+    """Whether a line that starts a record ends inside a quoted field."""
+    return f"({has_quote(line)} AND {_starts_with(line, _OPEN_FIELD_LAST)})"
+
+
+def stays_quoted(line: str) -> str:
+    """Whether a line that starts inside a quoted field also ends inside one."""
+    return _starts_with(line, rf'{_IN_QUOTES}(?:\z|"[^,]*+,{_OPEN_FIELD_LAST})')
+
+
+def closes_badly(line: str) -> str:
+    """Whether a line that starts inside a quoted field closes it in the middle of other text."""
+    return _starts_with(line, rf'{_IN_QUOTES}"(?!,|\r?\z)')
+
+
+def _starts_with(text: str, pattern: str) -> str:
+    return f"({text} RLIKE {literal('^' + pattern)})"

@@ -2,46 +2,48 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.actions import run_together
 from holdfast.config import DEFAULTS, Settings
+from holdfast.jobs.reports import RunLog, RunReport, store_report
 from holdfast.operators.cleaning import Cleaning, clean_current, clean_records
-from holdfast.quality.audit import AUDIT_INPUTS, cleaning_audit, run_summary
-from holdfast.quality.deliveries import header_report
-from holdfast.schema import DETAIL_COLUMNS, FIELDS, require_fields
+from holdfast.quality.audit import AUDIT_INPUTS
+from holdfast.quality.deliveries import judge_files
+from holdfast.schema import DELIVERY_ORDER, DETAIL_COLUMNS, FIELDS, require_fields
 from holdfast.sinks.extracts import ExtractFolder
 from holdfast.sources.changes import change_columns, last_changes, without_deletes
 from holdfast.sources.csv_file import CSV_ORDER, read_customer_csv
 from holdfast.sources.deliveries import Delivery
-from holdfast.sources.text_folder import read_folder_lines
+from holdfast.sources.text_folder import read_folder
 from holdfast.storage.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
-
-@dataclass(frozen=True)
-class RunReport:
-    """Where a run published, what its cleaning did, and its one-row summary."""
-
-    published: ExtractFolder
-    audit: list[Row]
-    summary: Row
+# What the extracts and the report of a run are made from.
+PUBLISHED_INPUTS = (*DETAIL_COLUMNS, *AUDIT_INPUTS)
 
 
 def publish(
-    cleaning: Cleaning, folder: ExtractFolder, attachments: Mapping[str, DataFrame] | None = None
-) -> None:
-    """Write both extracts, their dictionary, the set-aside customers and any other tables."""
+    cleaning: Cleaning,
+    folder: ExtractFolder,
+    raw_columns: int = len(FIELDS),
+    attachments: Mapping[str, DataFrame] | None = None,
+) -> RunReport:
+    """Write both extracts, their dictionary and report, the set-aside customers and any others."""
     tables = {"quarantine/customers": cleaning.set_aside, **(attachments or {})}
-    run_together(
+    report, *_ = run_together(
         folder.spark,
-        lambda: folder.write(cleaning.features, cleaning.settings),
+        partial(store_report, cleaning, folder, raw_columns),
+        partial(folder.write, cleaning.features, cleaning.settings),
         *(partial(folder.attach, name, table) for name, table in tables.items()),
     )
+    for step, field, metric, value in report.audit:
+        logger.info("%s %s: %s = %s", step, field, metric, value)
+    logger.info("Wrote %s: %s", folder.location, report.summary.asDict())
+    return report
 
 
 def run_csv_extract(
@@ -52,56 +54,49 @@ def run_csv_extract(
     *,
     strict: bool = True,
     multiline: bool | None = None,
+    log: RunLog | None = None,
 ) -> RunReport:
     """Publish the extracts of one headed customer CSV, and report what cleaning did.
 
-    Absent columns or an over-long record stop the run before anything is published. So does a
-    customer whose last record has an unreadable ``senior_citizen``, unless ``strict`` is turned
-    off, which sends such customers to ``quarantine/`` instead.
+    Absent columns, an over-long record or an unclosed quote stop the run before anything is
+    published. So does a customer whose last record has an unreadable ``senior_citizen``, unless
+    ``strict`` is turned off, which sends such customers to ``quarantine/`` instead.
     """
-    folder = ExtractFolder(spark, output_dir)
     with scratch_scope(spark):
         source = read_customer_csv(spark, input_path, multiline)
-        columns = (*DETAIL_COLUMNS, *AUDIT_INPUTS)
         cleaning = clean_records(
-            source.records, CSV_ORDER, columns=columns, strict=strict, settings=settings
-        )
-        audit, summary = cleaning_audit(cleaning), run_summary(cleaning, len(source.header))
-        _, audit_rows, summary_row = run_together(
-            spark,
-            lambda: publish(cleaning, folder),
-            lambda: folder.attach("reports/cleaning_audit", audit).collect(),
-            lambda: folder.attach("reports/run_summary", summary).first(),
+            source.records, CSV_ORDER, columns=PUBLISHED_INPUTS, strict=strict, settings=settings
         )
-    for step, field, metric, value in audit_rows:
-        logger.info("%s %s: %s = %s", step, field, metric, value)
-    logger.info("Published to %s: %s", output_dir, summary_row.asDict())
-    return RunReport(folder, audit_rows, summary_row)
+        report = publish(cleaning, ExtractFolder(spark, output_dir), len(source.header))
+    return _logged(report, log, "csv")
 
 
 def run_folder_extract(
-    spark: SparkSession, input_dir: str, output_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    settings: Settings = DEFAULTS,
+    log: RunLog | None = None,
 ) -> ExtractFolder:
     """Publish the extracts of a folder of delivered files, each read by its own header.
 
     A file with a higher id counts as later. Bad files, lines and customers go to ``quarantine/``
-    with their reasons instead of stopping the run.
+    with their reasons instead of stopping the run. So do files without an id of their own.
     """
-    folder = ExtractFolder(spark, output_dir)
     with scratch_scope(spark):
-        lines = read_folder_lines(spark, input_dir)
-        delivery = Delivery.of(lines)
+        delivered = read_folder(spark, input_dir)
+        delivery = Delivery.of(delivered.lines)
         rejected = {
-            "quarantine/files": header_report(lines).where("NOT is_valid"),
+            "quarantine/files": judge_files(delivered).where("reason IS NOT NULL"),
             "quarantine/lines": delivery.rejected_lines,
         }
-        cleaning = clean_current(delivery.last_records, settings)
-        publish(cleaning, folder, rejected)
-    return folder
+        cleaning = clean_records(delivery.records, DELIVERY_ORDER, settings=settings)
+        report = publish(cleaning, ExtractFolder(spark, output_dir), attachments=rejected)
+    return _logged(report, log, "folder").published
 
 
 def run_accounts_extract(
-    accounts: DataFrame, output_dir: str, settings: Settings = DEFAULTS
+    accounts: DataFrame, output_dir: str, settings: Settings = DEFAULTS, log: RunLog | None = None
 ) -> ExtractFolder:
     """Publish the extracts of a database table with one typed row per account.
 
@@ -111,13 +106,20 @@ def run_accounts_extract(
     require_fields(accounts.columns)
     folder = ExtractFolder(accounts.sparkSession, output_dir)
     with scratch_scope(folder.spark):
-        publish(clean_current(accounts.select(*FIELDS), settings), folder)
-    return folder
+        cleaning = clean_current(accounts.select(*FIELDS), settings)
+        report = publish(cleaning, folder, len(accounts.columns))
+    return _logged(report, log, "database").published
 
 
 def run_change_feed_extract(
-    changes: DataFrame, output_dir: str, settings: Settings = DEFAULTS
+    changes: DataFrame, output_dir: str, settings: Settings = DEFAULTS, log: RunLog | None = None
 ) -> ExtractFolder:
     """Publish the extracts of the accounts that a change feed leaves in the database."""
     accounts = without_deletes(last_changes(change_columns(changes)))
-    return run_accounts_extract(accounts, output_dir, settings)
+    return run_accounts_extract(accounts, output_dir, settings, log)
+
+
+def _logged(report: RunReport, log: RunLog | None, job_name: str) -> RunReport:
+    if log:
+        log.add(job_name, report.metrics())
+    return report

@@ -6,87 +6,131 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.actions import run_together
 from holdfast.config import DEFAULTS, Settings
-from holdfast.functions.sql import constant_table, named
-from holdfast.jobs.extract import publish
-from holdfast.operators.cleaning import clean_current, last_records
+from holdfast.functions.sql import constant_table, literals, named
+from holdfast.jobs.extract import PUBLISHED_INPUTS, publish
+from holdfast.jobs.reports import RunLog
+from holdfast.operators.cleaning import clean_current
+from holdfast.operators.coercion import null_missing_ids
+from holdfast.operators.dedup import keep_last
 from holdfast.operators.features import source_fields
 from holdfast.operators.measures import MEASURES
 from holdfast.reports.dashboard import overview
-from holdfast.schema import DETAIL_COLUMNS, EXPORT_ORDER, FIELDS, require_fields
+from holdfast.schema import EXPORT_ORDER, FIELDS, require_fields
 from holdfast.sinks.dictionary import columns_schema
 from holdfast.sinks.extracts import Releases
-from holdfast.sources.tables import batch_ids
+from holdfast.sources.tables import batch_sizes
 from holdfast.storage.commits import Entry
 from holdfast.storage.kept_table import KeptTable
-from holdfast.storage.scratch import scratch_scope
+from holdfast.storage.scratch import scratch_path, scratch_scope
 
 # When several exports are waiting, the releases of this many are prepared side by side.
 EXPORTS_AT_ONCE = 4
 
 _LOAD_COUNTS = ("batch_id", "inserted", "updated")
 
+_last_records = partial(keep_last, keys=["customer_id"], order=EXPORT_ORDER, least=["first_batch"])
+
 
 class BatchRefresh:
-    """A kept table of each customer's last raw record, and one release per export loaded into it.
+    """A kept table of each customer's last raw record, and one release per load into it.
 
-    A batch's log entry is committed together with its release. A run that stops anywhere can
-    therefore be repeated: it skips the logged batches and finishes the others.
+    A load's log entry is committed together with its release. A run that stops anywhere can
+    therefore be repeated: it skips what is logged and finishes the rest.
     """
 
-    def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> None:
-        self.customers = KeptTable(spark, f"{root}/customers", "customer_id", last_records)
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        settings: Settings = DEFAULTS,
+        log: RunLog | None = None,
+    ) -> None:
+        self.customers = KeptTable(spark, f"{root}/customers", "customer_id", _last_records)
         self.releases = Releases(spark, f"{root}/published")
         self._spark = spark
         self._settings = settings
+        self._log = log
 
     def run(self, records: DataFrame) -> list[int]:
-        """Load and release, oldest first, the exports that are not logged yet; return their ids."""
+        """Load and release, oldest first, what is new in these whole exports; return the batch ids.
+
+        An export whose number of rows has changed got a late slice. It is upserted again together
+        with the next new export. If there is none, the latest export is released once more.
+        """
         require_fields(records.columns)
-        pending = self._pending(records)
+        self._report(self.releases.latest_notes())
+        self._load(records)
+        released = self.releases.latest_notes().get("load", -1)
+        pending = [notes for notes in self.customers.all_notes() if notes["load"] > released]
         for start in range(0, len(pending), EXPORTS_AT_ONCE):
-            batches = pending[start : start + EXPORTS_AT_ONCE]
-            for batch in batches:
-                export = records.where(f"batch_id = {batch}").select(*EXPORT_ORDER, *FIELDS)
-                self.customers.upsert(export, load=batch)
-            drafting = (partial(self._draft, batch) for batch in batches)
-            for draft, figures in run_together(self._spark, *drafting):
-                self._release(draft, figures)
-        return pending
+            drafting = (partial(self._draft, n) for n in pending[start : start + EXPORTS_AT_ONCE])
+            for draft, notes in run_together(self._spark, *drafting):
+                self.releases.release(draft, notes)
+                self._report(notes)
+        return [notes["batch_id"] for notes in pending]
 
     def load_log(self) -> DataFrame:
         """Per loaded export: the customers it inserted and updated, and the measures after it."""
         columns = (*_LOAD_COUNTS, *MEASURES)
-        rows = [[notes[column] for column in columns] for notes in self.releases.all_notes()]
+        latest = {notes["batch_id"]: notes for notes in self.releases.all_notes()}
+        rows = [[notes[column] for column in columns] for notes in latest.values()]
         counts = ", ".join(f"{column} BIGINT" for column in _LOAD_COUNTS)
         return constant_table(self._spark, rows, f"{counts}, {columns_schema(MEASURES)}")
 
-    def _pending(self, records: DataFrame) -> list[int]:
-        """The new exports, and those that a stopped run loaded but did not release."""
-        loaded = set(self.customers.loads())
-        new = set(batch_ids(records)) - loaded
-        if new and self.customers.holds(min(new)):
-            raise ValueError(f"Export {min(new)} is older than one that is already loaded")
-        return sorted((loaded | new) - {notes["batch_id"] for notes in self.releases.all_notes()})
-
-    def _draft(self, batch: int) -> tuple[str, Entry]:
-        """Clean the customers afresh as one export left them; return their draft and figures."""
-        draft = self.releases.new_draft()
-        fields = source_fields(DETAIL_COLUMNS, self._settings)
+    def _load(self, records: DataFrame) -> None:
+        """Upsert the new and the grown exports. The input is read twice, however many they are."""
+        history = self.customers.all_notes()
+        known = {batch: rows for notes in history for batch, rows in notes["sizes"]}
+        sizes = batch_sizes(records)
+        new = [batch for batch in sizes if batch not in known]
+        grown = [batch for batch in sizes if known.get(batch, sizes[batch]) != sizes[batch]]
+        if new and known and new[0] < max(known):
+            raise ValueError(f"Export {new[0]} is older than one that is already loaded")
+        if not new and not grown:
+            return
+        with scratch_scope(self._spark):
+            exports = self._reduce_exports(records, grown + new)
+            for load, batches in enumerate([grown + new[:1], *zip(new[1:])], start=len(history)):
+                known |= {batch: sizes[batch] for batch in batches}
+                notes = {
+                    "load": load,
+                    "batch_id": max(known),
+                    "sizes": [(batch, sizes[batch]) for batch in batches],
+                    "raw_rows": sum(known.values()),
+                    "raw_columns": len(records.columns),
+                }
+                rows = exports.where(f"batch_id IN ({literals(batches)})")
+                self.customers.upsert(rows.selectExpr("*", "batch_id AS first_batch"), load, notes)
+
+    def _reduce_exports(self, records: DataFrame, batches: list[int]) -> DataFrame:
+        """Each customer's last record within each export, stored so that one can be read alone."""
+        chosen = records.where(f"batch_id IN ({literals(batches)})").select(*EXPORT_ORDER, *FIELDS)
+        reduced = keep_last(null_missing_ids(chosen), ["batch_id", "customer_id"], ["record_id"])
+        path = scratch_path(self._spark, "exports")
+        reduced.write.partitionBy("batch_id").parquet(path)
+        return self._spark.read.schema(reduced.schema).parquet(path).select(*reduced.columns)
+
+    def _draft(self, load: Entry) -> tuple[str, Entry]:
+        """Clean the customers afresh as one load left them; return their draft and its notes."""
+        draft, batch = self.releases.new_draft(), load["batch_id"]
+        fields = source_fields(PUBLISHED_INPUTS, self._settings)
         with scratch_scope(self._spark):
-            current = self.customers.read(after_load=batch).select("batch_id", *fields)
-            cleaning = clean_current(current, self._settings)
+            current = self.customers.read(load["load"]).select("batch_id", "first_batch", *fields)
+            cleaning = clean_current(current, self._settings, records_read=load["raw_rows"])
             # The newest export holds the last record of each customer that it lists.
-            counts = named(kept="count(*)", listed=f"count_if(batch_id = {batch})")
-            sizes, measures, _ = run_together(
+            counts = named(
+                inserted=f"count_if(first_batch = {batch})",
+                updated=f"count_if(first_batch < {batch} AND batch_id = {batch})",
+            )
+            changes, measures, report = run_together(
                 self._spark,
                 cleaning.parsed.agg(*counts).first,
                 overview(cleaning.features, self._settings).first,
-                partial(publish, cleaning, self.releases.folder(draft)),
+                partial(publish, cleaning, self.releases.folder(draft), load["raw_columns"]),
             )
-        return draft, {"batch_id": batch} | sizes.asDict() | measures.asDict()
+        return draft, load | changes.asDict() | measures.asDict() | {"report": report.metrics()}
 
-    def _release(self, draft: str, figures: Entry) -> None:
-        # No customer is ever deleted, so the table has grown by exactly the inserted ones.
-        inserted = figures["kept"] - self.releases.latest_notes().get("kept", 0)
-        changes = {"inserted": inserted, "updated": figures["listed"] - inserted}
-        self.releases.release(draft, figures | changes)
+    def _report(self, release: Entry) -> None:
+        """Log a release. Repeating this is harmless, and makes up for a stop right after one."""
+        if self._log and release:
+            self._log.add("refresh", release["report"], release["batch_id"])

@@ -1,10 +1,13 @@
 """The extract job in saved stages, for runs that are too long to start over."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.actions import run_together
 from holdfast.config import DEFAULTS, Settings
+from holdfast.jobs.reports import store_report
 from holdfast.operators.cleaning import clean_records
 from holdfast.operators.extracts import detail_projection
 from holdfast.schema import EXPORT_ORDER
@@ -55,8 +58,13 @@ class RestartableExtract:
         customers, draft = self._progress.new_folder(), self.releases.new_draft()
         with scratch_scope(self._spark):
             cleaning = clean_records(records, EXPORT_ORDER, settings=self._settings)
-            detail_projection(cleaning.features).write.parquet(self._progress.path(customers))
-            self.releases.folder(draft).attach("quarantine/customers", cleaning.set_aside)
+            scored, folder = detail_projection(cleaning.features), self.releases.folder(draft)
+            run_together(
+                self._spark,
+                partial(scored.write.parquet, self._progress.path(customers)),
+                partial(folder.attach, "quarantine/customers", cleaning.set_aside),
+                partial(store_report, cleaning, folder, len(records.columns)),
+            )
         return {"customers": customers, "draft": draft, "row_counts": {}}
 
     def _write(self, dataset: str, state: Entry) -> Entry:

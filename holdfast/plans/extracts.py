@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.jobs.extract import run_change_feed_extract
+from holdfast.jobs.purge import KeptExports, deleted_accounts
 from holdfast.jobs.refresh import BatchRefresh
 from holdfast.operators import extracts
 from holdfast.plans.inputs import output_path, scored
@@ -11,6 +12,7 @@ from holdfast.sinks import dictionary
 from holdfast.sinks.extracts import ExtractFolder
 from holdfast.sinks.formats import write_files
 from holdfast.sources.tables import account_changes, subscriber_records
+from holdfast.storage.scratch import materialize
 
 
 def _extract_folder(spark: SparkSession, output_dir: str | None) -> ExtractFolder:
@@ -82,3 +84,15 @@ def batch_refresh_job(
     refresh = BatchRefresh(spark, output_path(spark, output_dir, "refresh"))
     refresh.run(subscriber_records(spark, data_dir))
     return refresh.load_log()
+
+
+def purge_deleted_accounts(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Remove deleted accounts from a kept copy of the exports, and count before and after."""
+    exports = KeptExports(spark, output_path(spark, output_dir, "exports"))
+    exports.replace(subscriber_records(spark, data_dir))
+    deleted = materialize(deleted_accounts(account_changes(spark, data_dir)), "deleted")
+    before = materialize(exports.census(deleted).selectExpr("'before' AS moment", "*"), "census")
+    exports.purge(deleted)
+    return before.union(exports.census(deleted).selectExpr("'after' AS moment", "*"))

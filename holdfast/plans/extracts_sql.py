@@ -4,10 +4,12 @@ from holdfast.operators.measures import MEASURES
 from holdfast.plans.inputs_sql import (
     CHANGES,
     DETAIL,
+    EXPORTS,
     FEATURES,
     SEGMENTS,
     exact_sum,
     fitting,
+    last_per_customer,
     scoring,
 )
 from holdfast.schema import DETAIL_COLUMNS, SEGMENT_KEYS
@@ -33,3 +35,29 @@ SELECT dataset, unnest(['csv', 'parquet']) AS file_format, * EXCLUDE (dataset) F
 PARQUET_MANIFEST = f"SELECT * FROM ({EXPORT_MANIFEST}) WHERE file_format = 'parquet'"
 
 DATABASE_DETAIL = f"WITH {CHANGES}, {fitting('accounts')}, {scoring('unfilled')} {DETAIL}"
+
+_IS_DELETED = "coalesce(customer_id IN (FROM deleted), false)"
+
+
+def _census(moment: str, condition: str) -> str:
+    return f"""(WITH {EXPORTS}, {CHANGES},
+    deleted AS (SELECT customer_id FROM last_changes WHERE change_type = 'delete'),
+    kept AS (FROM records WHERE {condition}),
+    chosen AS ({last_per_customer("kept", "batch_id", "record_id")}),
+    {fitting("chosen")}, {scoring("unfilled")}
+    SELECT '{moment}' AS moment, 'records' AS dataset, count(*) AS row_count,
+        count(DISTINCT customer_id) AS customers, count(*) FILTER ({_IS_DELETED}) AS deleted_rows,
+        NULL::DOUBLE AS revenue_at_risk
+    FROM kept
+    UNION ALL
+    SELECT '{moment}', 'segments', count(*), coalesce(sum(total_customers), 0)::BIGINT, NULL,
+        {exact_sum("revenue_at_risk")}
+    FROM ({SEGMENTS})
+    UNION ALL
+    SELECT '{moment}', 'detail', count(*), count(customer_id), count(*) FILTER ({_IS_DELETED}),
+        {exact_sum("monthly_revenue_at_risk")}
+    FROM ({DETAIL}))"""
+
+
+PURGE_DELETED_ACCOUNTS = f"""
+{_census("before", "true")} UNION ALL {_census("after", f"NOT {_IS_DELETED}")}"""

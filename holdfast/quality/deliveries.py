@@ -10,6 +10,7 @@ from holdfast.operators.joins import lookup_join
 from holdfast.operators.ordering import Ordering, row_number
 from holdfast.schema import DELIVERY_ORDER
 from holdfast.sources.deliveries import REQUIRED_NAMES, header_names
+from holdfast.sources.text_folder import NumberedFiles
 from holdfast.storage.scratch import materialize
 
 
@@ -34,6 +35,17 @@ def header_report(lines: DataFrame, files: DataFrame | None = None) -> DataFrame
     )
 
 
+def judge_files(delivered: NumberedFiles) -> DataFrame:
+    """``(path, file_id, reason, missing_columns)``; the reason is null for a file that is read."""
+    headers = header_report(delivered.lines).where("NOT is_valid")
+    return delivered.files.join(headers, "file_id", "left").selectExpr(
+        "path",
+        "file_id",
+        "coalesce(reason, IF(NOT is_valid, 'bad_header', NULL)) AS reason",
+        "IF(reason IS NULL, missing_columns, NULL) AS missing_columns",
+    )
+
+
 def reconcile_deliveries(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Compare each file's data lines with the sender's count, and find the files sent twice."""
     listed = files.select("file_id", "source_system", "declared_rows")

@@ -1,20 +1,35 @@
 """Reading a headed customer CSV, as one file or as parts with the same header, in input order."""
 
+import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from holdfast.functions.csv import csv_fields
+from holdfast.functions.csv import csv_fields, opens_quote
 from holdfast.functions.sql import literal, named
+from holdfast.operators.joins import fixed_width_bytes, lookup_join
 from holdfast.schema import FIELDS, require_fields
+from holdfast.sources.csv_records import CsvExports
+from holdfast.sources.text_folder import CountedLines, scan_text
 
-# Files in the order of their paths, splits by offset, rows as they were read.
-CSV_ORDER = ("source_path", "split_start", "split_row")
+# Parts in the natural order of their names, splits by offset, rows as they were read.
+CSV_ORDER = ("part", "split_start", "split_row")
 
 _IRREGULAR = "_irregular_record"
 _LINE_ENDS = literal("\r\n")
 
+_FAULTS = {
+    "unclosed_quote": "opens a quoted field that is never properly closed",
+    "too_many_fields": "has more fields than the header",
+}
+
+
+class BrokenCsvError(ValueError):
+    """A CSV input cannot be read without losing or misplacing values."""
+
 
 @dataclass(frozen=True)
 class CustomerCsv:
@@ -28,16 +43,36 @@ class CustomerCsv:
 def read_customer_csv(spark: SparkSession, path: str, multiline: bool | None = None) -> CustomerCsv:
     """Open a customer CSV, binding its columns by exact header name.
 
-    Absent required columns fail at once. Extra columns are ignored and of a repeated name the
-    first counts. Short records are padded with nulls. A record with too many fields, or a part
-    with another header, fails the read.
+    Absent required columns fail at once, and so does a quoted field that is never closed. Extra
+    columns are ignored and of a repeated name the first counts. Short records are padded with
+    nulls. A record with too many fields, or a part with another header, fails the read. Numbers in
+    the names of parts compare by value, so ``part-10`` comes after ``part-2``.
 
-    Files whose quoted fields hold line breaks cannot be split between tasks. ``multiline`` says
-    whether these are such files; left at None, it costs an extra scan of the text to find out.
+    Files are always split between tasks, but joining the lines of quoted line breaks takes extra
+    steps. A first scan of the text finds out whether there are any. ``multiline`` saves that scan;
+    False is the caller's promise that every line is one record.
     """
+    text = spark.read.text(path)
     if multiline is None:
-        multiline = _may_span_lines(spark, path)
-    header = _read_header(spark, path, multiline)
+        multiline = not text.where(opens_quote("value")).isEmpty()
+    read = _read_spanning_records if multiline else _read_line_records
+    return read(spark, path, _number_parts(text.inputFiles()))
+
+
+def _number_parts(files: list[str]) -> pa.Table:
+    """``(path, file_id)``, with each path spelled as a scan reports it."""
+
+    def natural(path: str) -> tuple[list, str]:
+        pieces = re.split("([0-9]+)", unquote(path))
+        return [int(piece) if place % 2 else piece for place, piece in enumerate(pieces)], path
+
+    paths = [path.replace(":///", ":/", 1) for path in sorted(files, key=natural)]
+    numbers = pa.array(range(len(paths)), pa.int64())
+    return pa.table({"path": pa.array(paths, pa.string()), "file_id": numbers})
+
+
+def _read_line_records(spark: SparkSession, path: str, parts: pa.Table) -> CustomerCsv:
+    header = [name or "" for name in spark.read.csv(path, escape='"').first() or ()]
     require_fields(header)
 
     names = _distinct_names(header)
@@ -47,32 +82,35 @@ def read_customer_csv(spark: SparkSession, path: str, multiline: bool | None = N
     if is_renamed:
         _require_equal_headers(spark, path)
     # With column pruning, Spark would not notice records of the wrong length.
-    checking_reader = _reader(spark, multiline).options(
-        columnPruning=False, enforceSchema=is_renamed, columnNameOfCorruptRecord=_IRREGULAR
+    checking_reader = spark.read.options(
+        escape='"', columnPruning=False, enforceSchema=is_renamed
     )
-    rows = checking_reader.csv(path, schema, header=True).where(_fail_if_longer(len(header)))
-    records = rows.selectExpr(
-        "_metadata.file_path AS source_path",
+    rows = checking_reader.csv(path, schema, header=True, columnNameOfCorruptRecord=_IRREGULAR)
+    records = rows.where(_fail_if_longer(len(header))).selectExpr(
+        "_metadata.file_path AS path",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS split_row",
         *FIELDS,
     )
-    return CustomerCsv(header, records)
-
-
-def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
-    return spark.read.options(escape='"', multiLine=multiline)
-
-
-def _may_span_lines(spark: SparkSession, path: str) -> bool:
-    """Whether some line opens a quoted field without closing it."""
-    quoted_lines = spark.read.text(path).where("""contains(value, '"')""")
-    return not quoted_lines.where(f"{csv_fields('value')} IS NULL").isEmpty()
-
-
-def _read_header(spark: SparkSession, path: str, multiline: bool) -> list[str]:
-    first_row = _reader(spark, multiline).csv(path).first()
-    return [name or "" for name in first_row or ()]
+    size = parts.nbytes + fixed_width_bytes(len(parts), columns=2)
+    records = lookup_join(records, spark.createDataFrame(parts), ["path"], FIELDS, "left", size)
+    part = "coalesce(file_id, raise_error(concat('The input changed: ', path))) AS part"
+    return CustomerCsv(header, records.selectExpr(part, *CSV_ORDER[1:], *FIELDS))
+
+
+def _read_spanning_records(spark: SparkSession, path: str, parts: pa.Table) -> CustomerCsv:
+    lines = CountedLines(scan_text(spark.read, path)).numbered(spark.createDataFrame(parts))
+    exports = CsvExports.of(lines)
+    fault = exports.refused.where("reason != 'missing_columns'").orderBy("file_id").first()
+    if fault:
+        part = parts["path"][fault.file_id]
+        raise BrokenCsvError(f"Record {fault.record_no:,} of {part} {_FAULTS[fault.reason]}")
+    headers = [row.names for row in exports.headers.select("names").distinct().take(2)]
+    if len(headers) > 1:
+        raise BrokenCsvError(f"The parts of {path} have different headers")
+    require_fields(headers[0] if headers else ())
+    order = ("file_id AS part", "0L AS split_start", "record_no AS split_row")
+    return CustomerCsv(headers[0], exports.records().selectExpr(*order, *FIELDS))
 
 
 def _require_equal_headers(spark: SparkSession, path: str) -> None:
@@ -84,7 +122,7 @@ def _require_equal_headers(spark: SparkSession, path: str) -> None:
     )
     headers = opening_lines.groupBy("part").agg(*named(line="min_by(value, place)"))
     if headers.selectExpr(csv_fields("line")).distinct().count() > 1:
-        raise ValueError(f"The parts of {path} have different headers")
+        raise BrokenCsvError(f"The parts of {path} have different headers")
 
 
 def _distinct_names(header: list[str]) -> list[str]:
@@ -104,4 +142,4 @@ def _fail_if_longer(width: int) -> str:
     # Spark refuses a scan of the irregular records alone, so this filter also reads the id.
     message = "'A record of %s has more fields than the header: %s'"
     error = f"raise_error(format_string({message}, customer_id, {_IRREGULAR}))"
-    return f"IF(array_size({csv_fields(record)}) > {width}, {error}, true)"
+    return f"IF(array_size({csv_fields(record, loose=True)}) > {width}, {error}, true)"

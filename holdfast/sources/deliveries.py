@@ -4,16 +4,18 @@ Only the headers are gathered per file. Data lines stay in the partitions where
 so one huge file is parsed by as many tasks as a thousand small ones.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from holdfast.functions import csv
-from holdfast.functions.sql import case, literals, rows_of, with_sql
-from holdfast.operators.coercion import null_missing_fields
+from holdfast.functions.sql import case, literals, named, rows_of, with_sql
+from holdfast.functions.text import present
 from holdfast.operators.dedup import keep_last
-from holdfast.operators.joins import lookup_join
+from holdfast.operators.joins import fits_broadcast, lookup_join, measure_bytes
 from holdfast.schema import DELIVERY_ORDER, FIELDS
+from holdfast.storage.scratch import materialize
 
 REQUIRED_NAMES = f"array({literals(FIELDS)})"
 
@@ -22,7 +24,49 @@ def header_names(lines: DataFrame) -> DataFrame:
     """``(file_id, names)`` for each file whose first line is neither empty nor badly quoted."""
     content = csv.without_byte_order_mark(csv.without_line_end("line_text"))
     headers = with_sql(lines.where("line_no = 1"), content=content).where("content != ''")
-    return _split(headers, "names").select("file_id", "names").where("names IS NOT NULL")
+    return split_content(headers, "names").select("file_id", "names").where("names IS NOT NULL")
+
+
+def with_layouts(rows: DataFrame, headers: DataFrame, spread_by: str) -> DataFrame:
+    """Add the ``names`` in each row's header and the ``positions`` of the twenty fields in it.
+
+    Both are null if the file lacks a required column. Files are many but their layouts few, so if
+    a layout for every file is too much to broadcast, files get only the id of theirs.
+    """
+    valid = headers.where(f"array_size(array_except({REQUIRED_NAMES}, names)) = 0")
+    positions = f"transform({REQUIRED_NAMES}, name -> INT(array_position(names, name)) - 1)"
+    layouts = materialize(with_sql(valid, positions=positions), "layouts")
+    size = measure_bytes(layouts)
+    if fits_broadcast(size):
+        return lookup_join(rows, layouts, ["file_id"], [spread_by], "left", size)
+
+    distinct = layouts.groupBy("names", "positions").agg(*named(layout_id="min(file_id)"))
+    layout_ids = layouts.join(distinct, "names").select("file_id", "layout_id")
+    rows = lookup_join(rows, layout_ids, ["file_id"], [spread_by], "left")
+    rows = lookup_join(rows, distinct, ["layout_id"], ["file_id", spread_by], "left")
+    return rows.drop("layout_id")
+
+
+def split_content(rows: DataFrame, name: str, loose: bool = False) -> DataFrame:
+    """Replace ``content`` by its fields.
+
+    Exploding a one-element array parses each line once. As a plain column, the parser would be
+    copied into every filter that the optimizer pushes down.
+    """
+    fields = f"explode(array({csv.csv_fields('content', loose)}))"
+    return with_sql(rows, **{name: fields}).drop("content")
+
+
+def pick_fields(
+    parsed: DataFrame, keys: Sequence[str], extras: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The keys, the twenty fields of rows that have their layouts, and any further picks."""
+    picks = {field: f"get(fields, get(positions, {i}))" for i, field in enumerate(FIELDS)}
+    picks |= extras or {}
+    # A one-row generator keeps the two steps in separate generated methods. Fused, they are too
+    # long for the JVM to compile and run three times slower.
+    picked = parsed.selectExpr(*keys, rows_of([picks]))
+    return with_sql(picked, **{name: present(name) for name in picks})
 
 
 @dataclass(frozen=True)
@@ -34,13 +78,10 @@ class Delivery:
     @classmethod
     def of(cls, lines: DataFrame) -> "Delivery":
         """Check the headers of ``(file_id, line_no, line_text)`` rows and classify the others."""
-        valid = header_names(lines).where(f"array_size(array_except({REQUIRED_NAMES}, names)) = 0")
-        positions = f"transform({REQUIRED_NAMES}, name -> INT(array_position(names, name)) - 1)"
-        layouts = with_sql(valid, positions=positions)
-
         data = lines.where(f"line_no > 1 AND {csv.has_content('line_text')}")
-        parsed = _split(with_sql(data, content=csv.without_line_end("line_text")), "fields")
-        laid_out = lookup_join(parsed, layouts, ["file_id"], spread_by=["line_no"], how="left")
+        laid_out = with_layouts(data, header_names(lines), spread_by="line_no")
+        content = csv.without_line_end("line_text")
+        parsed = split_content(with_sql(laid_out, content=content), "fields")
         reason = case(
             [
                 ("names IS NULL", "'bad_header'"),
@@ -49,17 +90,12 @@ class Delivery:
                 ("fields = names", "'repeated_header'"),
             ]
         )
-        return cls(with_sql(laid_out, reason=reason))
+        return cls(with_sql(parsed, reason=reason))
 
     @property
     def records(self) -> DataFrame:
         """``file_id``, ``line_no`` and the twenty fields as raw text, null where missing."""
-        picks = {field: f"get(fields, get(positions, {i}))" for i, field in enumerate(FIELDS)}
-        accepted = self.classified.where("reason IS NULL")
-        # A one-row generator keeps the two steps in separate generated methods. Fused, they are
-        # too long for the JVM to compile and run three times slower.
-        picked = accepted.selectExpr(*DELIVERY_ORDER, rows_of([picks]))
-        return null_missing_fields(picked)
+        return pick_fields(self.classified.where("reason IS NULL"), DELIVERY_ORDER)
 
     @property
     def last_records(self) -> DataFrame:
@@ -71,12 +107,3 @@ class Delivery:
         """The lines that cannot be loaded, unchanged, with the first reason that applies."""
         rejected = self.classified.where("reason IS NOT NULL")
         return rejected.select(*DELIVERY_ORDER, "reason", "line_text")
-
-
-def _split(lines: DataFrame, name: str) -> DataFrame:
-    """Replace ``content`` by its fields.
-
-    Exploding a one-element array parses each line once. As a plain column, the parser would be
-    copied into every filter that the optimizer pushes down.
-    """
-    return with_sql(lines, **{name: f"explode(array({csv.csv_fields('content')}))"}).drop("content")

@@ -1,5 +1,7 @@
 """Turning a folder of delivered files into numbered lines, without reading any file in one task."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -12,46 +14,78 @@ _ID_FOLDER = r"/file_id=(-?\d+)/[^/]*\z"
 _ID_IN_NAME = r"(\d+)[^\d/]*\z"
 
 
-def read_folder_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_id, line_no, line_text)`` for every line of every file below the folder."""
-    return number_lines(_text_with_origin(spark.read, folder))
+class NumberedFiles(NamedTuple):
+    """Delivered files, of which only those with an id of their own have lines."""
+
+    # (path, file_id, reason), where the reason is null, "no_file_id" or "duplicate_file_id".
+    files: DataFrame
+    # (file_id, line_no, line_text)
+    lines: DataFrame
+
+
+class CountedLines:
+    """Freshly scanned lines, stored with what it takes to number them within their files.
+
+    Lines are counted within each input split, and a split's first number is the sum of the counts
+    before it. The counters are stored first, because a second scan may choose other splits.
+    """
+
+    def __init__(self, text: DataFrame) -> None:
+        # Deliveries mix thousands of tiny files with a few huge ones, so the table is evened out.
+        counters = with_sql(text, counter="monotonically_increasing_id()")
+        self._lines = materialize(counters.hint("rebalance", "counter"), "lines")
+        self._splits = self._lines.groupBy("path", "split_start").agg(
+            *named(first_counter="min(counter)", lines="count(*)")
+        )
+
+    def paths(self) -> DataFrame:
+        """The ``path`` of every file that has lines."""
+        return self._lines.select("path").distinct()
+
+    def numbered(self, file_ids: DataFrame) -> DataFrame:
+        """``(file_id, line_no, line_text)``, from 1, for the files in ``(path, file_id)``."""
+        lines_before = "sum(lines) OVER (PARTITION BY path ORDER BY split_start) - lines"
+        shifts = self._splits.join(file_ids, "path").selectExpr(
+            "path", "split_start", "file_id", f"{lines_before} - first_counter + 1 AS shift"
+        )
+        numbered = lookup_join(self._lines, shifts, ["path", "split_start"], spread_by=["counter"])
+        return numbered.selectExpr("file_id", "counter + shift AS line_no", "line_text")
+
+
+def read_folder(spark: SparkSession, folder: str) -> NumberedFiles:
+    """Every file below the folder, with its lines."""
+    return number_files(scan_text(spark.read, folder))
 
 
 def watch_folder_text(
     spark: SparkSession, folder: str, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The lines of arriving files as a stream. Pass each micro-batch to :func:`number_lines`."""
+    """The lines of arriving files as a stream. Pass each micro-batch to :func:`number_files`."""
     reader = spark.readStream
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return _text_with_origin(reader, folder)
+    return scan_text(reader, folder)
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Give freshly scanned lines their file's id and their line number, from 1.
+def number_files(text: DataFrame, used_ids: DataFrame | None = None) -> NumberedFiles:
+    """Give freshly scanned files the ids in their names, and number their lines.
 
-    Lines are counted within each input split, and a split's first number is the sum of the counts
-    before it. The counters are stored first, because a second scan may choose other splits.
+    Of files that share an id, the first by path keeps it, unless ``used_ids`` holds it already.
     """
-    # Deliveries mix thousands of tiny files with a few huge ones, so the table is evened out.
-    counters = with_sql(text, counter="monotonically_increasing_id()")
-    counted = materialize(counters.hint("rebalance", "counter"), "lines")
-    splits = counted.groupBy("path", "split_start").agg(
-        *named(first_counter="min(counter)", lines="count(*)")
-    )
-    identified = with_sql(splits, file_id=_file_id("path"))
-    lines_through = "sum(lines) OVER (PARTITION BY file_id ORDER BY split_start)"
-    shares_id = "path != min(path) OVER (PARTITION BY file_id)"
-    shift = case(
-        [(shares_id, "raise_error(concat('Another file has the same id as ', path))")],
-        otherwise=f"{lines_through} - lines - first_counter + 1",
-    )
-    shifts = identified.selectExpr("path", "split_start", "file_id", f"{shift} AS shift")
-    numbered = lookup_join(counted, shifts, ["path", "split_start"], spread_by=["counter"])
-    return numbered.selectExpr("file_id", "counter + shift AS line_no", "line_text")
+    counted = CountedLines(text)
+    files = with_sql(counted.paths(), file_id=_file_id("path"))
+    claims = files.selectExpr("file_id", "path AS owner")
+    if used_ids is not None:
+        claims = claims.union(used_ids.selectExpr("file_id", "'' AS owner"))
+    owners = claims.groupBy("file_id").agg(*named(owner="min(owner)"))
+    reason = case([("file_id IS NULL", "'no_file_id'"), ("path != owner", "'duplicate_file_id'")])
+    files = files.join(owners, "file_id", "left").select("path", "file_id", *named(reason=reason))
+    files = materialize(files, "files")
+    return NumberedFiles(files, counted.numbered(files.where("reason IS NULL")))
 
 
-def _text_with_origin(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """``(path, split_start, line_text)`` for every line below the folder."""
     return reader.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS split_start",
@@ -64,4 +98,4 @@ def _file_id(path: str) -> str:
         f"try_cast(regexp_extract(url_decode({path}), {literal(pattern)}, 1) AS BIGINT)"
         for pattern in (_ID_FOLDER, _ID_IN_NAME)
     )
-    return f"coalesce({', '.join(numbers)}, raise_error(concat('No file id in ', {path})))"
+    return f"coalesce({', '.join(numbers)})"

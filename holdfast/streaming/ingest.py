@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.actions import run_together
 from holdfast.functions.sql import named
 from holdfast.functions.text import yes_flag
+from holdfast.quality.deliveries import judge_files
 from holdfast.schema import FIELDS
 from holdfast.sources.deliveries import Delivery
-from holdfast.sources.text_folder import number_lines
+from holdfast.sources.text_folder import number_files
 from holdfast.storage.append_table import AppendTable
 from holdfast.streaming.base import MicroBatchJob
 
@@ -22,7 +23,8 @@ class CsvIngest(MicroBatchJob):
     """Appends each arriving file's records to a landed table and its bad lines to a quarantine.
 
     Feed it from :func:`holdfast.sources.text_folder.watch_folder_text`. A file is always part of
-    a single micro-batch, so its header is at hand for all its lines.
+    a single micro-batch, so its header is at hand for all its lines. ``files`` lists every file,
+    with a reason if it has a bad header, no id in its name, or the id of another file.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -31,14 +33,21 @@ class CsvIngest(MicroBatchJob):
         self.quarantine = AppendTable(
             spark, f"{root}/quarantine", _line_schema("reason", "line_text")
         )
+        self.files = AppendTable(
+            spark,
+            f"{root}/files",
+            "path STRING, file_id BIGINT, reason STRING, missing_columns STRING",
+        )
 
     def process(self, batch: DataFrame, number: int) -> None:
         """Validate and land the files of one micro-batch."""
-        delivery = Delivery.of(number_lines(batch))
+        arrived = number_files(batch, used_ids=self.files.read().where(f"load < {number}"))
+        delivery = Delivery.of(arrived.lines)
         run_together(
             self.spark,
             partial(self.landed.append, delivery.records, number),
             partial(self.quarantine.append, delivery.rejected_lines, number),
+            partial(self.files.append, judge_files(arrived), number),
         )
 
     def file_summary(self) -> DataFrame:

@@ -1,14 +1,19 @@
 """Reading customer CSV files. All contents are made up, and some are damaged on purpose."""
 
+import csv
+import io
+import random
+
 import pytest
 from pyspark.errors import PySparkException
 
 from holdfast.operators.cleaning import last_records
 from holdfast.quality.deliveries import header_report
 from holdfast.schema import FIELDS, MissingColumnsError
-from holdfast.sources.csv_file import CSV_ORDER, read_customer_csv
+from holdfast.sources.csv_file import CSV_ORDER, BrokenCsvError, read_customer_csv
+from holdfast.sources.csv_records import CsvExports
 from holdfast.sources.deliveries import Delivery
-from holdfast.sources.text_folder import read_folder_lines
+from holdfast.sources.text_folder import read_folder
 from tests.builders import HEADER, csv_line, lines_frame
 from tests.compare import assert_same_rows, by_customer
 
@@ -40,13 +45,58 @@ def test_line_breaks_in_quoted_fields_are_noticed(spark, tmp_path):
     assert source.records.count() == 2
 
 
+@pytest.mark.parametrize("later_note", ["fine", '"a, b"'], ids=["at the end", "by a later quote"])
+def test_a_quote_that_is_never_properly_closed_is_refused(spark, tmp_path, later_note):
+    notes = ['"two\nlines"', '"cut off', later_note, "fine"]
+    lines = [f"{csv_line(f'C{n}')},{note}" for n, note in enumerate(notes)]
+    with pytest.raises(BrokenCsvError, match="Record 2 of .*in.csv opens a quoted field"):
+        read_customer_csv(spark, write(tmp_path / "in.csv", f"{HEADER},note", *lines))
+
+
+@pytest.mark.usefixtures("small_splits")
+@pytest.mark.parametrize("multiline", [None, True])
+def test_a_stray_quote_is_kept_and_leaves_the_file_split(spark, tmp_path, multiline):
+    genders = {f"C{n}": "Male" for n in range(500)} | {"C7": '"VIP" caller', "C9": '5" tall'}
+    lines = [csv_line(key, gender=gender) for key, gender in genders.items()]
+    path = write(tmp_path / "my é+%41.csv", HEADER, *lines)
+    records = read_customer_csv(spark, path, multiline).records
+    assert by_customer(records, "gender") == genders
+    assert multiline or records.select("split_start").distinct().count() > 5
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_records_that_span_lines_read_as_the_standard_library_reads_them(spark):
+    def text():
+        return "".join(chance.choices([*'"",\na ', "\r\n"], k=chance.randrange(6)))
+
+    chance, files, expected = random.Random(1), {}, []
+    for file_id, line_end in enumerate(["\n", "\r\n"]):
+        rows = [[text(), text(), text()] for _ in range(150)]
+        written = io.StringIO()
+        csv.writer(written, lineterminator=line_end).writerows([FIELDS, [], *rows])
+        files[file_id] = written.getvalue().split("\n")
+        expected += [(file_id, number, row) for number, row in enumerate(rows, start=1)]
+    files[2] = [*files[0], 'A,"cut', "B,1"]
+    files[3] = [HEADER, "A", csv_line("B") + ",", '"cut']
+    files[4], files[5] = ["id;flag", "A;1"], ['"cut', HEADER]
+    exports = CsvExports.of(lines_frame(spark, files))
+    assert_same_rows(exports.parsed.select("file_id", "record_no", "fields").collect(), expected)
+    assert sorted(exports.refused.collect()) == [
+        (2, 151, "unclosed_quote"),
+        (3, 2, "too_many_fields"),
+        (4, 0, "missing_columns"),
+        (5, 0, "unclosed_quote"),
+    ]
+
+
 @pytest.mark.usefixtures("small_splits")
-def test_the_last_record_wins_across_splits_and_parts(spark, tmp_path):
+@pytest.mark.parametrize("multiline", [None, True])
+def test_the_last_record_wins_across_splits_and_parts(spark, tmp_path, multiline):
     lines = [csv_line(f"C{n % 7}", total_charges=n) for n in range(1000)]
-    write(tmp_path / "part-1.csv", HEADER, *lines[997:])
-    write(tmp_path / "part-0.csv", HEADER, *lines[:997])
-    records = read_customer_csv(spark, str(tmp_path)).records
-    assert records.select("split_start").distinct().count() > 5
+    write(tmp_path / "part-10.csv", HEADER, *lines[997:])
+    write(tmp_path / "part-2.csv", HEADER, *lines[:997])
+    records = read_customer_csv(spark, str(tmp_path), multiline).records
+    assert multiline or records.select("split_start").distinct().count() > 5
     expected = {f"C{n % 7}": str(n) for n in range(993, 1000)}
     assert by_customer(last_records(records, CSV_ORDER), "total_charges") == expected
 
@@ -80,18 +130,17 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     files = {2: [f"line {n}" * (n % 5) for n in range(3000)], 10: ["", "a\r", "b\rc"]}
     for key, lines in files.items():
         write(tmp_path / f"crm 2025_{key}.csv", *lines)
-    found = read_folder_lines(spark, str(tmp_path))
+    found = read_folder(spark, str(tmp_path)).lines
     assert_same_rows(found.collect(), lines_frame(spark, files).collect())
 
 
-@pytest.mark.parametrize(
-    ("names", "error"), [(["a_1.csv", "b_1.csv"], "same id"), (["export.csv"], "No file id")]
-)
-def test_files_that_cannot_be_ordered_are_refused(spark, tmp_path, names, error):
-    for name in names:
-        write(tmp_path / name, HEADER)
-    with pytest.raises(Exception, match=error):
-        read_folder_lines(spark, str(tmp_path)).collect()
+def test_files_that_cannot_be_ordered_are_set_aside(spark, tmp_path):
+    for name in ("a_1.csv", "b_01.csv", "notes.txt"):
+        write(tmp_path / name, name)
+    files, lines = read_folder(spark, str(tmp_path))
+    reasons = {row.path.rpartition("/")[2]: row.reason for row in files.collect()}
+    assert reasons == {"a_1.csv": None, "b_01.csv": "duplicate_file_id", "notes.txt": "no_file_id"}
+    assert lines.collect() == [(1, 1, "a_1.csv")]
 
 
 def test_each_delivered_line_is_a_record_or_has_a_reason(spark):

@@ -7,11 +7,16 @@ import pytest
 
 from holdfast.jobs import refresh
 from holdfast.jobs.extract import run_change_feed_extract, run_csv_extract, run_folder_extract
+from holdfast.jobs.landing import land_exports
+from holdfast.jobs.purge import KeptExports, deleted_accounts
+from holdfast.jobs.reports import RunLog
 from holdfast.jobs.restartable import RestartableExtract
 from holdfast.jobs.upserts import AccountTable, CustomerTable
 from holdfast.operators.cleaning import UnreadableValueError, clean_records
+from holdfast.quality.audit import cleaning_audit
 from holdfast.reports.dashboard import overview
 from holdfast.schema import DETAIL_COLUMNS, FIELDS
+from holdfast.sources.csv_file import BrokenCsvError
 from holdfast.sources.deliveries import Delivery
 from tests.builders import (
     HEADER,
@@ -45,6 +50,12 @@ def attached(folder, name):
     return folder.spark.read.parquet(folder.path(name, "parquet"))
 
 
+def reported(folder):
+    audit = attached(folder, "reports/cleaning_audit").select("metric", "metric_value").collect()
+    figures = dict(audit) | attached(folder, "reports/run_summary").first().asDict()
+    return {name: figures[name] for name in ("raw_rows", "removed", "set_aside", "customers")}
+
+
 def test_the_csv_job_publishes_and_replaces_earlier_output(spark, tmp_path):
     source, output = tmp_path / "in.csv", tmp_path / "out"
     source.write_text("\n".join([HEADER, csv_line("gone", **RISKY)]))
@@ -74,6 +85,28 @@ def test_the_csv_job_publishes_nothing_if_a_customer_is_unreadable(spark, tmp_pa
     assert not output.exists()
 
 
+def test_the_csv_job_neither_publishes_nor_logs_after_an_unclosed_quote(spark, tmp_path):
+    source, output, log = tmp_path / "in.csv", tmp_path / "out", RunLog(spark, f"{tmp_path}/log")
+    lines = [csv_line(f"C{n}") + (',"cut off' if n == 10 else ",") for n in range(1000)]
+    source.write_text("\n".join([f"{HEADER},agent_note", *lines]))
+    with pytest.raises(BrokenCsvError, match="Record 11 "):
+        run_csv_extract(spark, str(source), str(output), strict=False, log=log)
+    assert not output.exists() and log.read().isEmpty()
+
+
+def test_landing_takes_each_file_whole_or_not_at_all(spark, tmp_path):
+    (inbox := tmp_path / "in").mkdir()
+    intact = f'note,{HEADER}\n"a,\r\n""b""",{csv_line("A", gender="NA")}\n'
+    for name, text in {"1.csv": intact, "2.csv": intact + '"cut', "notes.txt": intact}.items():
+        (inbox / name).write_bytes(text.encode())
+    landed, refused = land_exports(spark, str(inbox), str(tmp_path / "out"), ["note"])
+    assert by_customer(landed, "batch_id", "gender", "note") == {"A": (1, None, 'a,\r\n"b"')}
+    assert_same_rows(
+        refused.select("batch_id", "record_no", "reason").collect(),
+        [(2, 2, "unclosed_quote"), (None, None, "no_file_id")],
+    )
+
+
 def test_the_folder_job_sets_bad_files_lines_and_customers_aside(spark, tmp_path):
     inbox, backwards = tmp_path / "in", FIELDS[::-1]
     files = {
@@ -84,6 +117,8 @@ def test_the_folder_job_sets_bad_files_lines_and_customers_aside(spark, tmp_path
             csv_line("B", backwards, senior_citizen=300),
         ],
         "export_11.csv": ["id;flag", "A;1"],
+        "notes.txt": ["call the sender"],
+        "resent_9.csv": [HEADER, csv_line("resent", **RISKY)],
     }
     inbox.mkdir()
     for name, lines in files.items():
@@ -92,7 +127,11 @@ def test_the_folder_job_sets_bad_files_lines_and_customers_aside(spark, tmp_path
 
     assert listed(folder) == ["A"]
     assert by_customer(attached(folder, "quarantine/customers"), "reason") == {"B": "out_of_range"}
-    assert [row.file_id for row in attached(folder, "quarantine/files").collect()] == [11]
+    assert_same_rows(
+        attached(folder, "quarantine/files").select("file_id", "reason").collect(),
+        [(11, "bad_header"), (None, "no_file_id"), (9, "duplicate_file_id")],
+    )
+    assert reported(folder) == {"raw_rows": 4, "removed": 2, "set_aside": 1, "customers": 1}
     rejected = attached(folder, "quarantine/lines").drop("line_text").collect()
     assert sorted(rejected) == [(9, 4, "bad_quote"), (11, 2, "bad_header")]
 
@@ -104,8 +143,12 @@ def test_the_database_job_honours_deletes_and_sets_accounts_aside(spark, tmp_pat
         change(3, "NULL", 0, **RISKY),
         change(4, "unreadable", 0, senior_citizen=None, **RISKY),
     ]
-    folder = run_change_feed_extract(changes_frame(spark, changes * 2), str(tmp_path))
+    log = RunLog(spark, f"{tmp_path}/log")
+    for _ in range(2):
+        folder = run_change_feed_extract(changes_frame(spark, changes * 2), str(tmp_path), log=log)
     assert listed(folder) == ["NULL"]
+    assert reported(folder) == {"raw_rows": 2, "removed": 0, "set_aside": 1, "customers": 1}
+    assert log.read().groupBy("job_name", "batch_id").count().collect() == [("database", None, 19)]
     set_aside = attached(folder, "quarantine/customers")
     assert by_customer(set_aside, "reason") == {"unreadable": "missing"}
 
@@ -124,6 +167,7 @@ def test_a_stopped_run_stays_invisible_and_resumes_without_its_input(spark, tmp_
     published = job("reader").releases.current()
     assert listed(published) == ["B", "C"]
     assert Path(published.location, "data_dictionary.md").exists()
+    assert reported(published) == {"raw_rows": 8, "removed": 4, "set_aside": 0, "customers": 4}
     assert job("second").run(no_input) == job("first").run(no_input) == []
     assert job("reader").releases.current() == published
 
@@ -133,12 +177,12 @@ def test_the_refresh_equals_full_runs_even_after_a_crash(spark, tmp_path, monkey
         raise OSError("storage is unreachable")
 
     def run(records):
-        return refresh.BatchRefresh(spark, str(tmp_path)).run(records)
+        return refresh.BatchRefresh(spark, str(tmp_path), log=log).run(records)
 
     def full_run(records):
         return overview(clean_records(records).features).first()
 
-    exports = records_frame(spark, EXPORTS)
+    exports, log = records_frame(spark, EXPORTS), RunLog(spark, f"{tmp_path}/log")
     assert run(exports.where("batch_id = 1")) == [1]
     with monkeypatch.context() as patch, pytest.raises(OSError, match="unreachable"):
         patch.setattr(refresh, "publish", crash)
@@ -156,6 +200,54 @@ def test_the_refresh_equals_full_runs_even_after_a_crash(spark, tmp_path, monkey
     with pytest.raises(ValueError, match="older"):
         run(records_frame(spark, [record("D", 2)]))
 
+    read = log.read().where("metric = 'raw_rows'").select("batch_id", "metric_value")
+    assert read.collect() == [(1, 3), (4, 7), (9, 8)]
+    audit = cleaning_audit(clean_records(exports.where("batch_id <= 4")))
+    logged = log.read().where("batch_id = 4 AND step != 'summary'").select(*audit.columns)
+    assert_same_rows(logged.collect(), audit.collect())
+
+
+def test_the_refresh_takes_late_slices_and_reads_its_input_twice(spark, tmp_path):
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def run(rows):
+        records, rows_read.value = records_frame(spark, rows), 0
+        loaded = job.run(records.mapInArrow(counting, records.schema))
+        assert rows_read.value <= 2 * len(rows)
+        return loaded
+
+    job, rows_read = refresh.BatchRefresh(spark, str(tmp_path)), spark.sparkContext.accumulator(0)
+    rows = [record("A", 1), record("B", 2, monthly_charges=70)]
+    assert run(rows) == [1, 2]
+    rows += [record("late", 1, **RISKY), record("B", 1, monthly_charges=10), record("C", 3)]
+    assert run(rows) == [3]
+    assert job.load_log().collect()[-1][:4] == (3, 1, 0, 4)
+    rows += [record("later", 2, churn_flag="Yes"), record("C", 2)]
+    assert run(rows) == [3]
+    assert run(rows) == []
+
+    full_run = overview(clean_records(records_frame(spark, rows)).features).first()
+    *earlier, last = job.load_log().collect()
+    assert [row[:4] for row in earlier] == [(1, 1, 0, 1), (2, 1, 0, 2)]
+    assert last == (3, 0, 1, *full_run) and listed(job.releases.current()) == ["late"]
+    assert reported(job.releases.current())["raw_rows"] == len(rows)
+
+
+def test_a_purge_removes_every_record_of_deleted_accounts_and_no_other(spark, tmp_path):
+    records = [record(key, batch, **RISKY) for key in ("gone", "back", "NA") for batch in (1, 2)]
+    changes = [change(n, key, 1, "delete") for n, key in enumerate(("gone", "back", "NA"))]
+    deleted = deleted_accounts(changes_frame(spark, [*changes, *changes, change(9, "back", 2)]))
+    exports = KeptExports(spark, str(tmp_path))
+    exports.replace(records_frame(spark, records))
+    expected = exports.records.read().where("customer_id != 'gone'").collect()
+    for _ in range(2):
+        exports.purge(deleted)
+        assert_same_rows(exports.records.read().collect(), expected)
+        assert listed(exports.published) == ["back", None]
+
 
 @pytest.mark.parametrize("arrival", [(0, 1, 2), (2, 1, 0, 1)], ids=["in order", "late, repeated"])
 def test_accounts_do_not_depend_on_how_changes_arrive(spark, tmp_path, arrival):
