@@ -10,19 +10,23 @@ from pyspark.sql import SparkSession
 
 from holdfast.config import DEFAULTS, Settings
 from holdfast.jobs.extract import run_change_feed_extract, run_csv_extract, run_folder_extract
+from holdfast.jobs.landing import land_exports
 from holdfast.jobs.refresh import BatchRefresh
+from holdfast.jobs.reports import RunLog
 from holdfast.jobs.restartable import RestartableExtract
 from holdfast.operators.cleaning import UnreadableValueError
 from holdfast.operators.statistics import Statistics
 from holdfast.plans import catalog
 from holdfast.schema import MissingColumnsError
 from holdfast.sinks.formats import FILE_FORMATS, write_files
+from holdfast.sources.csv_file import BrokenCsvError
 from holdfast.sources.tables import ACCOUNT_CHANGES_SCHEMA, SUBSCRIBER_RECORDS_SCHEMA
 from holdfast.sources.text_folder import watch_folder_text
+from holdfast.streaming.alerts import RiskAlerts
 from holdfast.streaming.base import watch_table
 from holdfast.streaming.customers import LatestCustomers, LiveExtracts
 from holdfast.streaming.ingest import CsvIngest
-from holdfast.streaming.scores import RiskAlerts, ScoredChanges
+from holdfast.streaming.scores import ScoredChanges
 from holdfast.streaming.totals import ChurnWindows, ContractTotals
 
 logger = logging.getLogger(__name__)
@@ -49,17 +53,20 @@ def extract(spark: SparkSession, options: Namespace) -> None:
         _settings(options),
         strict=not options.quarantine,
         multiline=options.multiline,
+        log=_run_log(spark, options),
     )
 
 
 def extract_folder(spark: SparkSession, options: Namespace) -> None:
     """Publish the extracts of a folder of delivered CSV files, setting bad input aside."""
-    run_folder_extract(spark, options.input, options.output, _settings(options))
+    log = _run_log(spark, options)
+    run_folder_extract(spark, options.input, options.output, _settings(options), log)
 
 
 def extract_changes(spark: SparkSession, options: Namespace) -> None:
     """Publish the extracts of the accounts in a Parquet table of database changes."""
-    run_change_feed_extract(spark.read.parquet(options.input), options.output, _settings(options))
+    changes, log = spark.read.parquet(options.input), _run_log(spark, options)
+    run_change_feed_extract(changes, options.output, _settings(options), log)
 
 
 def extract_restartable(spark: SparkSession, options: Namespace) -> None:
@@ -71,10 +78,16 @@ def extract_restartable(spark: SparkSession, options: Namespace) -> None:
 
 def refresh(spark: SparkSession, options: Namespace) -> None:
     """Load the new exports of a Parquet table into the kept customers, republishing after each."""
-    job = BatchRefresh(spark, options.output, _settings(options))
+    job = BatchRefresh(spark, options.output, _settings(options), _run_log(spark, options))
     logger.info("Loaded the exports %s", job.run(spark.read.parquet(options.input)))
 
 
+def land(spark: SparkSession, options: Namespace) -> None:
+    """Land a folder of CSV exports as Parquet, refusing whole files that are cut off or broken."""
+    landed, refused = land_exports(spark, options.input, options.output, options.keep)
+    logger.info("Landed %s records and refused %s files", landed.count(), refused.count())
+
+
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Watch a folder and keep one job's tables current, resuming from its saved progress."""
     kind, limit = STREAM_JOBS[options.job], options.files_per_trigger
@@ -127,10 +140,12 @@ def build_parser() -> ArgumentParser:
         action=BooleanOptionalAction,
         help="whether quoted fields hold line breaks; found out by an extra scan if not given",
     )
-    add(extract_folder)
-    add(extract_changes)
+    for logged in (from_csv, add(extract_folder), add(extract_changes), add(refresh)):
+        logged.add_argument("--run-log", help="a folder that keeps the report of every run")
     add(extract_restartable).add_argument("--run-id", required=True, help="repeat it to resume")
-    add(refresh)
+    add(land, publishes=False).add_argument(
+        "--keep", nargs="*", default=(), metavar="COLUMN", help="extra columns to land"
+    )
 
     watching = add(stream, publishes=False)
     watching.add_argument("job", choices=STREAM_JOBS)
@@ -160,7 +175,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     builder = SparkSession.builder.appName("holdfast").config("spark.ui.enabled", options.spark_ui)
     try:
         options.command(builder.getOrCreate(), options)
-    except (MissingColumnsError, UnreadableValueError) as refusal:
+    except (BrokenCsvError, MissingColumnsError, UnreadableValueError) as refusal:
         logger.error("Nothing was published. %s", refusal)
         return 1
     except AnalysisException as error:
@@ -173,3 +188,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _settings(options: Namespace) -> Settings:
     return replace(DEFAULTS, detail_rows=options.top_n)
+
+
+def _run_log(spark: SparkSession, options: Namespace) -> RunLog | None:
+    return RunLog(spark, options.run_log) if options.run_log else None

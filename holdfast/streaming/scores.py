@@ -1,26 +1,15 @@
-"""Scoring account changes as they arrive, and alerting on those that become high-risk."""
-
-from functools import partial
+"""Scoring account changes as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from holdfast.config import DEFAULTS, Settings
-from holdfast.functions.sql import named, with_sql
 from holdfast.operators.cleaning import parse, score, unreadable
-from holdfast.operators.coercion import typed_values
-from holdfast.operators.dedup import keep_last
-from holdfast.operators.features import add_features, source_fields
-from holdfast.operators.joins import lookup_join
-from holdfast.operators.ordering import Ordering, previous
 from holdfast.operators.statistics import Statistics
-from holdfast.schema import CHANGE_ORDER, DETAIL_COLUMNS
+from holdfast.schema import DETAIL_COLUMNS
 from holdfast.sinks.dictionary import columns_schema
-from holdfast.sources.changes import IS_DELETE, change_columns, distinct_changes, without_deletes
-from holdfast.storage.append_table import AppendTable
-from holdfast.storage.kept_table import KeptTable
-from holdfast.storage.scratch import materialize
-from holdfast.streaming.base import MicroBatchJob, StreamJob
+from holdfast.sources.changes import change_columns, without_deletes
+from holdfast.streaming.base import StreamJob
 from holdfast.streaming.copies import without_copies
 
 
@@ -62,78 +51,3 @@ class ScoredChanges(StreamJob):
         detail = columns_schema(DETAIL_COLUMNS)
         schema = f"change_id BIGINT, {detail}, raw_record STRING, outcome STRING"
         return self.spark.read.schema(schema).parquet(self._output).where(f"outcome = '{outcome}'")
-
-
-class RiskAlerts(MicroBatchJob):
-    """Keeps one alert for each change by which a remaining customer becomes high-risk.
-
-    A late change takes its place in the account's history, so it can add, correct or withdraw the
-    alert of the change after it. The job therefore stores a short trail of every change, and
-    revisits the trails that a micro-batch touches, from its earliest change of each account on.
-    """
-
-    _TRAIL_SCHEMA = (
-        "change_id BIGINT, customer_id STRING, changed_at TIMESTAMP_NTZ, "
-        "churn_risk_score INT, at_risk BOOLEAN"
-    )
-
-    def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> None:
-        super().__init__(spark, root)
-        self._settings = settings
-        self._trail = AppendTable(spark, f"{root}/trail", self._TRAIL_SCHEMA)
-        latest_verdict = partial(keep_last, keys=["change_id"], order=["revision"])
-        self._verdicts = KeptTable(spark, f"{root}/alerts", "change_id", latest_verdict)
-
-    def process(self, batch: DataFrame, number: int) -> None:
-        """Record one micro-batch of changes and revise the alerts that they affect."""
-        self._trail.append(distinct_changes(self._trail_entries(batch)), number)
-        changes = with_sql(
-            materialize(self._touched_trails(number), "trails"),
-            state="struct(churn_risk_score, at_risk, is_new)",
-        )
-        ordering = Ordering(changes, ["customer_id"], CHANGE_ORDER)
-        affected = ordering.scan(changes, earlier=previous("state"))
-        verdicts = affected.where("at_risk AND (is_new OR earlier.is_new)").selectExpr(
-            "change_id",
-            "customer_id",
-            "changed_at",
-            "churn_risk_score",
-            "earlier.churn_risk_score AS previous_score",
-            "earlier.at_risk IS NOT TRUE AS is_alert",
-            f"{number}L AS revision",
-        )
-        self._verdicts.upsert(verdicts, number)
-
-    def read(self) -> DataFrame:
-        """The alerts that stand."""
-        return self._verdicts.read().where("is_alert").drop("is_alert", "revision")
-
-    def _touched_trails(self, number: int) -> DataFrame:
-        """Each account's distinct changes since its earliest in this load, and the one before."""
-        trail = self._trail.read()
-        arrivals = trail.where(f"load = {number}")
-        touched = arrivals.groupBy("customer_id").agg(*named(since="min(changed_at)"))
-        # All older changes share one slot, and the copies of a change share theirs.
-        slotted = with_sql(
-            lookup_join(trail, touched, ["customer_id"], spread_by=["change_id"]),
-            slot="IF(changed_at >= since, change_id, NULL)",
-            was_known=f"load < {number}",
-        )
-        changes = keep_last(slotted, ["customer_id", "slot"], [*CHANGE_ORDER, "was_known"])
-        return changes.selectExpr(
-            "customer_id", *CHANGE_ORDER, "churn_risk_score", "at_risk", "NOT was_known AS is_new"
-        )
-
-    def _trail_entries(self, changes: DataFrame) -> DataFrame:
-        """Each change scored on its own values, unfilled and unclamped. A delete has no score."""
-        fields = source_fields(["churn_flag", "churn_risk_score"], self._settings)
-        scored = add_features(typed_values(change_columns(changes, fields)), self._settings)
-        scored = with_sql(scored, churn_risk_score=f"IF({IS_DELETE}, NULL, churn_risk_score)")
-        at_risk = f"churn_flag = 0 AND churn_risk_score >= {self._settings.high_risk_score}"
-        return scored.selectExpr(
-            "change_id",
-            "customer_id",
-            "changed_at",
-            "churn_risk_score",
-            f"({at_risk}) IS TRUE AS at_risk",
-        )

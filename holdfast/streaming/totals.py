@@ -5,9 +5,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from holdfast.functions.numeric import finite
 from holdfast.functions.sql import named, with_sql
-from holdfast.jobs.upserts import AccountTable
 from holdfast.operators.features import normalize_contract
-from holdfast.sources.changes import IS_DELETE
+from holdfast.operators.joins import broadcast_if_small
+from holdfast.sources.changes import IS_DELETE, change_columns, last_changes, without_deletes
+from holdfast.storage.kept_table import KeptTable
+from holdfast.storage.scratch import materialize
 from holdfast.storage.versioned_table import VersionedTable
 from holdfast.streaming.base import MicroBatchJob
 from holdfast.streaming.copies import without_copies
@@ -18,32 +20,64 @@ WINDOW_DAYS = 7
 class ContractTotals(MicroBatchJob):
     """Keeps customers and revenue per contract type as accounts change, move or are deleted.
 
-    The state is four fields per account. Totals are added up from it afresh, which is a scan of
-    three narrow columns and leaves no rounding residue of values that were later replaced.
+    A micro-batch takes the old contributions of its accounts off the running sums and adds their
+    new ones. Bills are summed as whole numbers, apart for each order of magnitude, so even an
+    extreme one leaves no rounding residue when it is replaced.
     """
 
     _FIELDS = ("customer_id", "churn_flag", "monthly_charges", "contract_type")
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self._accounts = AccountTable(spark, f"{root}/accounts", self._FIELDS)
-        self._totals = VersionedTable(spark, f"{root}/totals")
+        self._accounts = KeptTable(spark, f"{root}/accounts", "customer_id", last_changes)
+        self._sums = VersionedTable(spark, f"{root}/totals")
 
     def process(self, batch: DataFrame, number: int) -> None:
         """Apply one micro-batch of changes and publish the totals."""
-        self._accounts.apply(batch, number)
-        totals = named(
-            total_customers="count(*)",
-            churned_customers="count_if(churn_flag = 1)",
-            total_monthly_revenue="coalesce(sum(monthly_charges), 0D)",
-            revenue_at_risk="coalesce(sum(IF(churn_flag = 1, monthly_charges, NULL)), 0D)",
-        )
-        accounts = normalize_contract(self._accounts.read())
-        self._totals.replace(accounts.groupBy("contract_type").agg(*totals))
+        arrivals = materialize(last_changes(change_columns(batch, self._FIELDS)), "arrivals")
+        # The sums go first: until they are committed, a retry needs the accounts as they were.
+        if self._sums.load() != number:
+            self._sums.replace(self._sums_after(arrivals), number)
+        self._accounts.upsert(arrivals, number)
 
     def read(self) -> DataFrame:
         """One row per contract type that has accounts."""
-        return self._totals.read()
+        amount = "DOUBLE(units) * pow(2, exponent)"
+        totals = named(
+            total_customers="sum(accounts)",
+            churned_customers="sum(IF(churned, accounts, 0))",
+            total_monthly_revenue=f"sum({amount})",
+            revenue_at_risk=f"sum(IF(churned, {amount}, 0D))",
+        )
+        return self._sums.read().groupBy("contract_type").agg(*totals)
+
+    def _sums_after(self, arrivals: DataFrame) -> DataFrame:
+        if self._sums.exists():
+            touched = broadcast_if_small(arrivals.select("customer_id"))
+            before = self._accounts.read_some(lambda old: old.join(touched, "customer_id", "semi"))
+            before = materialize(before, "replaced")
+            after = last_changes(before.unionByName(arrivals))
+            terms = self._sums.read().union(_terms(before, -1)).union(_terms(after, 1))
+        else:
+            terms = _terms(arrivals, 1)
+        sums = named(accounts="sum(accounts)", units="sum(units)")
+        summed = terms.groupBy("contract_type", "churned", "exponent").agg(*sums)
+        return summed.where("accounts > 0")
+
+
+def _terms(changes: DataFrame, sign: int) -> DataFrame:
+    """What each account adds to the sums. Its bill is exactly ``units`` times 2 ** ``exponent``."""
+    accounts = with_sql(
+        normalize_contract(without_deletes(changes)),
+        bill=f"coalesce({finite('monthly_charges')}, 0D)",
+    )
+    return with_sql(accounts, exponent="greatest(floor(log2(abs(bill))) - 54, -1074)").selectExpr(
+        "contract_type",
+        "churn_flag <=> 1 AS churned",
+        "exponent",
+        f"{sign}L AS accounts",
+        f"CAST({sign} * BIGINT(bill / pow(2, exponent)) AS DECIMAL(38, 0)) AS units",
+    )
 
 
 class ChurnWindows(MicroBatchJob):

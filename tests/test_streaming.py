@@ -12,12 +12,23 @@ from holdfast.operators.statistics import Statistics
 from holdfast.schema import CLAMPED, MEDIAN_FILLED, MODE_FILLED
 from holdfast.sources.tables import ACCOUNT_CHANGES_SCHEMA, SUBSCRIBER_RECORDS_SCHEMA
 from holdfast.sources.text_folder import watch_folder_text
+from holdfast.storage.commits import CommitLog
+from holdfast.streaming.alerts import RiskAlerts
 from holdfast.streaming.base import STATE_STORE_SETTING, MicroBatchJob, watch_table
 from holdfast.streaming.customers import LatestCustomers, LiveExtracts
 from holdfast.streaming.ingest import CsvIngest
-from holdfast.streaming.scores import RiskAlerts, ScoredChanges
+from holdfast.streaming.scores import ScoredChanges
 from holdfast.streaming.totals import ChurnWindows, ContractTotals
-from tests.builders import HEADER, RISKY, arrow_table, change, csv_line, numbered, record
+from tests.builders import (
+    HEADER,
+    RISKY,
+    arrow_table,
+    change,
+    changes_frame,
+    csv_line,
+    numbered,
+    record,
+)
 from tests.compare import by_customer
 
 
@@ -67,11 +78,21 @@ def test_each_file_lands_once(feed):
     files = feed(CsvIngest, schema=None)
     lines = [HEADER, csv_line("A", churn_flag="Yes"), csv_line("A"), '"cut', ""]
     (files.inbox / "export_2.csv").write_text("\n".join(lines))
+    (files.inbox / "notes.txt").write_text("call the sender")
+    (files.inbox / "mirror_2.csv").write_text("\n".join(lines))
     files.catch_up(crash=True)
     (files.inbox / "export_1.csv").write_text("id;flag\nA;1\n")
+    (files.inbox / "again_2.csv").write_text("\n".join(lines))
     job = files.catch_up()
     assert sorted(job.file_summary().collect()) == [(1, 0, 1, 0, 0), (2, 2, 1, 1, 1)]
     assert sorted(job.landed.read().select("file_id", "line_no").collect()) == [(2, 2), (2, 3)]
+    assert {row.path.rpartition("/")[2]: row.reason for row in job.files.read().collect()} == {
+        "export_2.csv": None,
+        "export_1.csv": "bad_header",
+        "notes.txt": "no_file_id",
+        "mirror_2.csv": "duplicate_file_id",
+        "again_2.csv": "duplicate_file_id",
+    }
 
 
 def test_an_older_record_is_counted_once_but_does_not_win(feed):
@@ -137,6 +158,45 @@ def test_late_changes_add_correct_and_withdraw_alerts(feed):
     assert alerts(changes.send(*late, on_time[1], crash=True)) == {1: None, 2: None, 3: 5, 13: 10}
 
 
+def test_changes_that_arrive_on_time_do_not_read_the_trail(spark, tmp_path):
+    job = RiskAlerts(spark, str(tmp_path))
+    job.process(changes_frame(spark, [change(n, f"C{n % 5}", n) for n in range(20)]), 0)
+    # The trail is damaged on purpose, so that reading it fails.
+    for part in (tmp_path / "trail").rglob("*.parquet"):
+        part.write_bytes(b"damaged")
+    job.process(changes_frame(spark, [change(30, "C1", 30, **RISKY), change(31, "new", 0)]), 1)
+    assert by_customer(job.read(), "previous_score") == {"C1": 0}
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        job.process(changes_frame(spark, [change(32, "C1", 3)]), 2)
+
+
+@pytest.mark.parametrize(
+    ("make_job", "commits", "expected"),
+    [
+        (RiskAlerts, 3, {"change_id": 3, "previous_score": 0}),
+        (ContractTotals, 2, {"total_customers": 2, "total_monthly_revenue": 50.1}),
+    ],
+)
+def test_a_stop_between_any_two_commits_does_no_harm(
+    spark, tmp_path, monkeypatch, make_job, commits, expected
+):
+    def commit_and_stop(log, entry, commit=CommitLog.commit):
+        commit(log, entry)
+        raise OSError("power cut")
+
+    job = make_job(spark, str(tmp_path))
+    extreme = change(2, "A", 5, monthly_charges=1e300, **RISKY)
+    other = change(5, "B", 0, monthly_charges=0.1, contract_type=None)
+    job.process(changes_frame(spark, [change(1, "A", 1), extreme, other]), 0)
+    batch = changes_frame(spark, [change(3, "A", 3, **RISKY), change(4, "A", 9, **RISKY)])
+    monkeypatch.setattr(CommitLog, "commit", commit_and_stop)
+    for _ in range(commits):
+        with pytest.raises(OSError, match="power cut"):
+            job.process(batch, 1)
+    job.process(batch, 1)
+    assert [row.asDict() for row in job.read().select(*expected).collect()] == [expected]
+
+
 def test_a_newer_change_replaces_an_account_s_contribution(feed):
     changes = feed(ContractTotals)
     job = changes.send(change(1, "A", 1), change(2, "B", 1), change(3, "C", 9, "delete"))
