@@ -56,9 +56,12 @@ _VALIDATED = {
 BASE_KINDS = tuple(_VALIDATED)
 _KINDS = array_of([*BASE_KINDS, LEARNED_KIND], "STRING")
 
-# Letters and digits with single marks between them. An instance is one that is long enough and
-# holds at least two digits.
-_TOKEN = r"[A-Za-z0-9]++(?:[._@/+-][A-Za-z0-9]++)*+"
+# Letters and digits with single marks between them, if there is a digit among them. An instance is
+# such a token that is long enough and holds a second digit.
+_TOKEN = (
+    r"(?<![A-Za-z0-9])(?=(?:[A-Za-z]++[._@/+-]?+)*+[0-9])(?<![A-Za-z0-9][._@/+-])"
+    r"[A-Za-z0-9]++(?:[._@/+-][A-Za-z0-9]++)*+"
+)
 _IS_INSTANCE = "length(_m.value) >= 6 AND _m.value RLIKE '[0-9][^0-9]*+[0-9]'"
 _IS_QUOTED_KEY = "right(_m.before, 1) IN ('\"', \"'\") AND _m.value RLIKE '^[A-Za-z0-9]{32,}+$'"
 
