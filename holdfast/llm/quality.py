@@ -121,7 +121,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     rows = with_sql(rows, distance="DOUBLE(NULL)")
     for cohort in _COHORTS:
-        measured = estimates.with_distance(with_sql(rows, cohort=cohort))
+        unmeasured = with_sql(rows, cohort=f"IF(distance IS NULL, {cohort}, NULL)")
+        measured = estimates.with_distance(unmeasured)
         rows = with_sql(measured, distance="coalesce(distance, sqrt(squared_distance))")
         rows = rows.drop("cohort", "squared_distance")
     limit = literal(chi_squared_quantile(rules.coverage, len(_COORDINATES)) ** 0.5)
@@ -148,11 +149,12 @@ def _repeated_words(words: str) -> str:
         before, after = (key.format(f"get({array}, _j {side} 1)") for side in "-+")
         return f"filter({array}, (_x, _j) -> {key.format('_x')} IN ({before}, {after}))"
 
-    places = f"sequence(0, size({words}) - 3)"
+    places, packed = f"sequence(0, size({words}) - 3)", f"hash({window}) * {2**32} + _i"
     count = let(
         "size(array_distinct(flatten(transform(_repeated, _x -> sequence(_x.i, _x.i + 2)))))",
-        _hashed=f"sort_array(transform({places}, _i -> shiftleft(BIGINT(hash({window})), 32) + _i))",
-        _suspects=f"transform({alike('_hashed', 'shiftright({}, 32)')}, _x -> INT(_x & {2**32 - 1}))",
+        _hashed=f"sort_array(transform({places}, _i -> {packed}))",
+        _alike=alike("_hashed", "shiftright({}, 32)"),
+        _suspects=f"transform(_alike, _x -> INT(pmod(_x, {2**32})))",
         _spelled=f"sort_array(transform(_suspects, _i -> struct(array({window}) AS w, _i AS i)))",
         _repeated=alike("_spelled", "{}.w"),
     )

@@ -49,8 +49,9 @@ class RobustEstimates:
     ``min_rows`` get no estimate.
 
     The steps start both from the classical estimate and from a ball around the medians (Olive and
-    Hawkins 2010), and the start that ends on the smaller determinant wins. ``table`` holds
-    ``cohort``, ``rows``, ``center``, ``precision`` (row by row) and ``log_det``.
+    Hawkins 2010), and the start that ends on the smaller determinant wins. The first steps keep
+    fewer rows, so that the shape is learned before a nearby cluster of outliers can be taken in.
+    ``table`` holds ``cohort``, ``rows``, ``center``, ``precision`` (row by row) and ``log_det``.
     """
 
     def __init__(
@@ -59,7 +60,7 @@ class RobustEstimates:
         floors: Sequence[float],
         support: float = 0.6,
         min_rows: int = 1,
-        max_steps: int = 12,
+        max_steps: int = 10,
     ) -> None:
         if not 0.5 <= support < 1:
             raise ValueError("support must be at least 0.5 and below 1")
@@ -69,9 +70,11 @@ class RobustEstimates:
 
         estimates = materialize(self._starts().where(f"rows >= {min_rows}"), "estimates")
         self._bytes = fixed_width_bytes(estimates.count(), self._size * (self._size + 1) + 12)
-        for step in range(max_steps):
+        for share in (support / 4, support / 2, support):
+            estimates = materialize(self._concentrate(estimates, share), "estimates")
+        for _ in range(max_steps):
             estimates = materialize(self._concentrate(estimates, support), "estimates")
-            if step and estimates.where(f"earlier_log_det - log_det > {_CONVERGED}").isEmpty():
+            if estimates.where(f"earlier_log_det - log_det > {_CONVERGED}").isEmpty():
                 break
         self.table = materialize(self._reweight(estimates), "estimates")
 
