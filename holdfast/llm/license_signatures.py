@@ -37,6 +37,10 @@ def _v(number: str) -> str:
     return f"(?:version |ver |v ?)?{digits}"
 
 
+def _or_later_notice(name: str, number: str) -> str:
+    return f"{name} {_BY_FSF} either version {number} (?:of the license )?{_OR_LATER}"
+
+
 # Wordings that name a licence without applying it.
 _DISCLAIMED = (
     (None, "not", f"not (?:licensed|released|distributed) under (?:the )?(?:{_GPL}|(?:gnu )?gpl)"),
@@ -51,31 +55,31 @@ _DISCLAIMED = (
 # Sentences from the licences' own texts and standard notices.
 _TEXTS = (
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("mit", "substantial", "shall be included in all copies or substantial portions of the software"),
+    ("mit", "substantial", "included in all copies or substantial portions of the software"),
     ("x11", "consortium", "the name of the x consortium shall not be used in advertising"),
     ("isc", "hereby", "with or without fee is hereby granted provided that the above copyright"),
     ("0bsd", "hereby", "with or without fee is hereby granted the software is provided as is"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without"),
-    ("bsd-3-clause", "endorse", "neither the name of (?:[^ ]+ ){1,16}may be used to endorse or promote"),
+    ("bsd-3-clause", "endorse", "neither the name of (?:[^ ]+ ){1,16}may be used to endorse"),
     ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this"),
     ("bsd-3-clause-clear", "patent", "no express or implied licenses to any party s patent rights"),
     ("apache-2.0", "apache", f"licensed under the apache {_LICENSE} {_v('2 0')}"),
     ("apache-2.0", "asf", "licensed to the apache software foundation asf under one or more"),
-    ("apache-1.1", "apache", "the names (?:[^ ]+ ){1,8}apache software foundation must not be used"),
-    ("gpl-2.0-or-later", "general", f"{_GPL} {_BY_FSF} either version 2 (?:of the license )?{_OR_LATER}"),
-    ("gpl-3.0-or-later", "general", f"{_GPL} {_BY_FSF} either version 3 (?:of the license )?{_OR_LATER}"),
+    ("apache-1.1", "apache", "apache software foundation must not be used to endorse"),
+    ("gpl-2.0-or-later", "general", _or_later_notice(_GPL, "2")),
+    ("gpl-3.0-or-later", "general", _or_later_notice(_GPL, "3")),
     ("gpl-2.0", "general", f"{_GPL} (?:version 2 {_BY_FSF}|{_BY_FSF} version 2)"),
     ("gpl-3.0", "general", f"{_GPL} (?:version 3 {_BY_FSF}|{_BY_FSF} version 3)"),
-    ("lgpl-2.0-or-later", "general", f"{_LGPL} {_BY_FSF} either version 2 of the license {_OR_LATER}"),
-    ("lgpl-2.1-or-later", "general", f"{_LGPL} {_BY_FSF} either version 2 1 of the license {_OR_LATER}"),
-    ("lgpl-3.0-or-later", "general", f"{_LGPL} {_BY_FSF} either version 3 of the license {_OR_LATER}"),
-    ("agpl-3.0-or-later", "affero", f"{_AGPL} {_BY_FSF} either version 3 of the license {_OR_LATER}"),
-    ("gfdl", "invariant", "with no invariant sections no front cover texts and no back cover texts"),
+    ("lgpl-2.0-or-later", "general", _or_later_notice(_LGPL, "2")),
+    ("lgpl-2.1-or-later", "general", _or_later_notice(_LGPL, "2 1")),
+    ("lgpl-3.0-or-later", "general", _or_later_notice(_LGPL, "3")),
+    ("agpl-3.0-or-later", "affero", _or_later_notice(_AGPL, "3")),
+    ("gfdl", "invariant", "with no invariant sections (?:with )?no front cover texts"),
     ("mpl-2.0", "mpl", "if a copy of the mpl was not distributed with this file"),
-    ("mpl-1.1", "mozilla", "contents of this file are subject to the mozilla public license version 1 1"),
+    ("mpl-1.1", "mozilla", "this file are subject to the mozilla public license version 1 1"),
     ("epl", "eclipse", "the accompanying program is provided under the terms of this eclipse"),
     ("cddl", "cddl", "include this cddl header in each file"),
-    ("bsl-1.0", "organization", "granted free of charge to any person or organization obtaining a copy"),
+    ("bsl-1.0", "organization", "free of charge to any person or organization obtaining a copy"),
     ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
     ("unlicense", "unencumbered", "free and unencumbered software released into the public domain"),
     ("cc0-1.0", "waived", "has waived all copyright and related or neighbou?ring rights"),

@@ -24,7 +24,7 @@ BASE_PHRASES = (
     Signature("gpl", ("general",), "general public license", 25),
 )
 
-_RULES = "ARRAY<STRUCT<label: STRING, keywords: ARRAY<STRING>, pattern: STRING, priority: INT, rank: INT>>"
+_RULE = "STRUCT<label: STRING, keywords: ARRAY<STRING>, pattern: STRING, priority: INT, rank: INT>"
 _COUNT_WORDS = "(octet_length({0}) - octet_length(replace({0}, ' ')))"
 
 
@@ -73,7 +73,7 @@ def _matches(signatures: Sequence[Signature]) -> str:
         }
         for rank, rule in enumerate(sorted(signatures, key=lambda rule: -rule.priority))
     ]
-    table = f"from_json({literal(json.dumps(rules))}, '{_RULES}')"
+    table = f"from_json({literal(json.dumps(rules))}, 'ARRAY<{_RULE}>')"
     gated = f"filter({table}, _rule -> arrays_overlap(_rule.keywords, _keywords))"
     fields = (
         "_m.start AS start, -_m.end AS longest_first, _rule.rank AS rank, "

@@ -55,8 +55,9 @@ def packed_pieces(
     """Where each piece of each document lies in sequences of 1,024 tokens."""
     encoder = packing_encoder(tokenizer_dir)
     pieces = pack_documents(read_table(spark, data_dir, "documents"), encoder, window=1024)
+    checksum = "crc32(ids) AS ids_crc32"
     return with_wide_ids(pieces, encoder).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
     )
 
 
@@ -97,7 +98,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     validated = f"filter(spans, s -> s.kind != '{LEARNED_KIND}')"
     return find_personal_data(read_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",
-        *(f"BIGINT(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in BASE_KINDS),
+        *(f"BIGINT(size(filter(spans.kind, k -> k = '{k}'))) AS n_{k}" for k in BASE_KINDS),
         f"sha2({listed(validated)}, 256) AS base_sha256",
         f"{listed('spans')} AS spans",
     )

@@ -18,13 +18,15 @@ WITH texts AS (
     JOIN (SELECT DISTINCT least(len(words), 10) AS size FROM worded WHERE is_item) AS sizes
         ON size BETWEEN 1 AND len(words)
     WHERE NOT is_item
+), placed AS (
+    SELECT * EXCLUDE (words), unnest(words) AS word, unnest(range(len(words))) AS first_word
+    FROM (SELECT *, row_number() OVER () AS text_no FROM sized)
 ), windows AS (
-    SELECT doc_id, item_id, is_item, size,
-        unnest(range(len(words) - size + 1)) AS first_word,
-        unnest(list_transform(
-            range(len(words) - size + 1),
-            lambda i: array_to_string(words[i + 1 : i + size], ' '))) AS phrase
-    FROM sized
+    SELECT *, array_to_string((list(word) OVER ahead)[: size], ' ') AS phrase
+    FROM placed
+    WINDOW ahead AS (
+        PARTITION BY text_no ORDER BY first_word ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING)
+    QUALIFY count(*) OVER ahead >= size
 ), hits AS (
     SELECT d.doc_id, i.item_id, unnest(range(d.first_word, d.first_word + d.size)) AS word
     FROM windows AS d JOIN windows AS i USING (phrase)

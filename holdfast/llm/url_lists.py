@@ -8,7 +8,7 @@ changes every day, is neither sent to one task nor multiplied out. Everything ru
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.sql import literal, named, with_sql
+from holdfast.functions.sql import literal, named
 from holdfast.llm.expressions import let
 from holdfast.operators.joins import join_null_safe, lookup_join
 from holdfast.operators.ordering import Ordering, earlier_max, following
@@ -17,7 +17,11 @@ from holdfast.storage.scratch import materialize
 # At the same instant, a later one of these overrides an earlier one.
 ACTIONS = ("remove", "allow", "block")
 
-_URL = r"^\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?(?:[^/?#]*@)?(\[[^\]/]*+\]|[^:/?#\s]*+)[^/?#]*+([^?#\s]*+)"
+# Scheme and user, then the host, the port, and the path.
+_URL = (
+    r"^\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?(?:[^/?#]*@)?"
+    r"(\[[^\]/]*+\]|[^:/?#\s]*+)[^/?#]*+([^?#\s]*+)"
+)
 _ENTRY_KEY = ("list_name", "rule")
 
 
