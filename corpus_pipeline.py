@@ -40,7 +40,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all tokens in sequences of 1,024: a row per piece, with its 32-bit ids and their CRC."""
+    """Place all tokens in sequences of 1,024: a row per piece, with 32-bit ids and their CRC."""
     encoder = packing_encoder()
     pieces = with_wide_ids(pack_documents(docs, encoder, window=1024), encoder)
     return pieces.selectExpr("*", "crc32(ids) AS ids_crc32")
