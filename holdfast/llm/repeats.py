@@ -35,10 +35,9 @@ from holdfast.llm.suffix_sort import SuffixSorter, prefixes
 from holdfast.llm.tasks import Columns, map_batches, map_texts
 from holdfast.storage.scratch import materialize, shuffles_released
 
-# A bucket of more runs is split, so that what a task sorts at once is bounded.
-BUCKET_RUNS = 512
-RUN_WINDOWS = 1024
+# The most text that a task sorts at once. A bucket with more is hot, and is split.
 SORT_BLOCK_BYTES = 2**18
+RUN_WINDOWS = 1024
 
 # Hashing makes many passes over eight bytes for each byte of text, which should fit the cache.
 _HASH_BLOCK_BYTES = 2**16
@@ -66,12 +65,11 @@ def remove_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
         schema = "bucket BIGINT, doc_id BIGINT, start INT, text BINARY"
         return map_texts(texts.join(runs, "doc_id"), partial(_cut_segments, min_length), schema)
 
-    buckets = segments("NOT is_hot").unionByName(_split_buckets(segments("is_hot"), min_length))
     firsts = map_batches(
-        buckets.repartition("bucket").sortWithinPartitions("bucket"),
+        segments("NOT is_hot").repartition("bucket").sortWithinPartitions("bucket"),
         partial(_sort_buckets, min_length),
         "doc_id BIGINT, start INT, length INT",
-    )
+    ).unionByName(_split_buckets(segments("is_hot"), min_length))
     marks = _runs_by_document(shared, "shared").join(
         _runs_by_document(firsts, "firsts"), "doc_id", "left"
     )
@@ -101,10 +99,9 @@ def _shared_runs(texts: DataFrame, min_length: int) -> DataFrame:
         "anchor BIGINT, doc_id BIGINT, start INT, length INT, places INT",
         _HASH_BLOCK_BYTES,
     )
-    anchors = runs.groupBy("anchor").agg(*named(places="sum(places)")).where("places > 1")
-    return runs.drop("places").join(
-        anchors.selectExpr("anchor", f"places > {BUCKET_RUNS} AS is_hot"), "anchor"
-    )
+    sizes = named(places="sum(places)", is_hot=f"sum(length + {min_length}) > {SORT_BLOCK_BYTES}")
+    anchors = runs.groupBy("anchor").agg(*sizes).where("places > 1")
+    return runs.drop("places").join(anchors.drop("places"), "anchor")
 
 
 def _runs_by_document(runs: DataFrame, name: str, *extra: str) -> DataFrame:
@@ -113,7 +110,11 @@ def _runs_by_document(runs: DataFrame, name: str, *extra: str) -> DataFrame:
 
 
 def _split_buckets(segments: DataFrame, min_length: int) -> DataFrame:
-    """Spread the suffixes of hot buckets by their whole window, after merging identical ones."""
+    """The first occurrences in hot buckets, which are split by the suffixes' whole windows.
+
+    Such a part holds only equal windows, so it is in order as it is. Equal segments and equal
+    windows are merged before each shuffle, and no task gets more than one of them from another.
+    """
 
     def earliest(frame: DataFrame) -> DataFrame:
         merged = frame.groupBy("text").agg(*named(place="min(struct(doc_id, start))"))
@@ -126,7 +127,7 @@ def _split_buckets(segments: DataFrame, min_length: int) -> DataFrame:
             "doc_id", "start + shift AS start", f"substring(text, shift + 1, {min_length}) AS text"
         )
     )
-    return earliest(windows).selectExpr("xxhash64(text) AS bucket", "*")
+    return earliest(windows).selectExpr("doc_id", "start", "1 AS length")
 
 
 def _find_runs(min_length: int, block: pa.RecordBatch, texts: Ragged) -> Columns:
