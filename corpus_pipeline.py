@@ -5,6 +5,8 @@ ones included. Null and empty texts fail the quality rules, repeated rows leave
 one, a null id is carried along like any other, and an empty table gives an empty result.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.llm.decontamination import drop_contaminated
@@ -71,3 +73,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
                 stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="the folder of documents and benchmark")
+    parser.add_argument("--output", required=True, help="the folder for each stage's table")
+    options = parser.parse_args()
+    builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", False)
+    run(builder.getOrCreate(), options.input, options.output)
+
+
+if __name__ == "__main__":
+    main()
