@@ -11,9 +11,9 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, Row
 
+from holdfast.actions import cached
 from holdfast.functions.sql import literal, named, rows_of, with_sql
 from holdfast.operators.ordering import Ordering, group_total, running_sum
-from holdfast.storage.scratch import materialize
 
 
 def histogram(frame: DataFrame, fields: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -38,7 +38,8 @@ def common_values(
 
 def measure_columns(frame: DataFrame, fields: Sequence[str], /, **measures: str) -> dict[str, Row]:
     """For each numeric field, measures made of :func:`quantile`; all null without any rows."""
-    found = summarize(materialize(histogram(frame, fields), "histogram"), **measures).collect()
+    with cached(histogram(frame, fields)) as counts:
+        found = summarize(counts, **measures).collect()
     nulls = Row(**dict.fromkeys(measures))
     return dict.fromkeys(fields, nulls) | {row.field_name: row for row in found}
 

@@ -65,12 +65,13 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
 
     A job of several heavy steps then needs the disk of its largest step rather than of all.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) != "true"
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
