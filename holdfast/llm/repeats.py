@@ -32,7 +32,7 @@ from holdfast.llm.ragged import (
     weighted_slices,
 )
 from holdfast.llm.suffix_sort import SuffixSorter, prefixes
-from holdfast.llm.tasks import Columns, map_batches, map_texts
+from holdfast.llm.tasks import Columns, map_batches, map_texts, text_blocks
 from holdfast.storage.scratch import materialize, shuffles_released
 
 # The most text that a task sorts at once. A bucket with more is hot, and is split.
@@ -93,12 +93,8 @@ def _one_text_per_id(docs: DataFrame) -> DataFrame:
 
 def _shared_runs(texts: DataFrame, min_length: int) -> DataFrame:
     """The runs whose anchor stands in more than one place."""
-    runs = map_texts(
-        texts,
-        partial(_find_runs, min_length),
-        "anchor BIGINT, doc_id BIGINT, start INT, length INT, places INT",
-        _HASH_BLOCK_BYTES,
-    )
+    schema = "anchor BIGINT, doc_id BIGINT, start INT, length INT, places INT"
+    runs = map_batches(texts, partial(_find_runs, min_length), schema)
     sizes = named(places="sum(places)", is_hot=f"sum(length + {min_length}) > {SORT_BLOCK_BYTES}")
     anchors = runs.groupBy("anchor").agg(*sizes).where("places > 1")
     return runs.drop("places").join(anchors.drop("places"), "anchor")
@@ -130,7 +126,16 @@ def _split_buckets(segments: DataFrame, min_length: int) -> DataFrame:
     return earliest(windows).selectExpr("doc_id", "start", "1 AS length")
 
 
-def _find_runs(min_length: int, block: pa.RecordBatch, texts: Ragged) -> Columns:
+def _find_runs(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The runs of all texts. A text longer than a block is hashed in overlapping parts."""
+    for block, texts in text_blocks(batches, _HASH_BLOCK_BYTES):
+        for origin in range(0, len(texts.values), _HASH_BLOCK_BYTES):
+            values = texts.values[origin : origin + _HASH_BLOCK_BYTES + min_length - 1]
+            part = Ragged(values, np.clip(texts.offsets - origin, 0, len(values)))
+            yield _cut_runs(part, block["doc_id"], origin, min_length)
+
+
+def _cut_runs(texts: Ragged, doc_ids: pa.Array, origin: int, min_length: int) -> Columns:
     """Cut the windows into runs of one anchor. ``places`` is 2 if the run holds it repeatedly."""
     gram = max(1, min_length // 4)
     hashes = sliding_hash(texts.values, gram)
@@ -153,8 +158,8 @@ def _find_runs(min_length: int, block: pa.RecordBatch, texts: Ragged) -> Columns
     rows = texts.row_of(starts)
     return [
         anchors[starts].view(np.int64),
-        block["doc_id"].take(rows),
-        starts - texts.offsets[rows],
+        doc_ids.take(rows),
+        origin + starts - texts.offsets[rows],
         ends - starts,
         1 + (np.searchsorted(echoes, ends) > np.searchsorted(echoes, starts)),
     ]
