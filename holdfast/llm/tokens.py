@@ -44,6 +44,8 @@ def word_edges(texts: Ragged) -> np.ndarray:
     is_edge = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     is_edge[spaces] = ~_MAY_OPEN_SPACE[data[spaces + 1]]
+    # The last byte of a text leads no word, whatever the next text starts with.
+    is_edge[texts.offsets - 1] = False
     stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
     before = data[stops] | 0x20
     is_edge[stops + 1] = (before >= ord("a")) & (before <= ord("z"))

@@ -9,7 +9,7 @@ from holdfast.llm import queries, queries_sql
 from tests.compare import assert_matches_sql, assert_same_rows, side_by_side
 from tests.limits import tiny_limits
 from tests.llm import brute_force
-from tests.llm.corpus import ITEMS, odd_rows, write_corpus
+from tests.llm.corpus import ITEMS, odd_rows, rows_of, write_corpus
 
 NAMES = (
     "quality_verdicts",
@@ -31,7 +31,7 @@ def check(spark, tables, name):
     rows = result.collect()
     if name == "packed_pieces":
         padding = brute_force.assert_valid_packing(rows, texts)
-        assert padding < 0.05
+        assert padding < 0.05 or {row.sequence_id for row in rows} == {0}
     elif name == "document_languages":
         found = [(row.doc_id, row.held_out, row.lang_pred != "und") for row in rows]
         expected = [
@@ -62,6 +62,12 @@ def odd_corpus(request, spark, tmp_path_factory):
         return side_by_side(request, lambda name: check(spark, tables, name))
 
 
+@pytest.fixture(scope="module")
+def textless_corpus(request, spark, tmp_path_factory):
+    tables = write_corpus(tmp_path_factory.mktemp("textless"), rows_of([None, ""]), ITEMS)
+    return side_by_side(request, lambda name: check(spark, tables, name))
+
+
 @pytest.fixture(scope="module")
 def empty_corpus(request, spark, tmp_path_factory):
     tables = write_corpus(tmp_path_factory.mktemp("empty corpus"), [], [])
@@ -81,3 +87,8 @@ def test_on_odd_rows_through_the_large_data_paths(odd_corpus, name):
 @pytest.mark.parametrize("name", NAMES)
 def test_on_an_empty_corpus(empty_corpus, name):
     empty_corpus[name].result()
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_on_a_corpus_without_any_text(textless_corpus, name):
+    textless_corpus[name].result()

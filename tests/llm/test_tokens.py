@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -37,6 +37,7 @@ def test_encoding_by_words_equals_encoding_whole_texts(name):
 
     @settings(max_examples=300, deadline=None, database=None)
     @given(TEXTS)
+    @example(["ends with a blank line\n\n", "next"])
     def compare(texts):
         whole = [[*tokenizer.encode(text, add_special_tokens=False).ids, 7] for text in texts]
         assert encoded(encoder, texts) == whole
