@@ -55,8 +55,9 @@ def read_customer_csv(spark: SparkSession, path: str, multiline: bool | None = N
     text = spark.read.text(path)
     if multiline is None:
         multiline = not text.where(opens_quote("value")).isEmpty()
-    read = _read_spanning_records if multiline else _read_line_records
-    return read(spark, path, _number_parts(text.inputFiles()))
+    if multiline:
+        return _read_spanning_records(spark, path)
+    return _read_line_records(spark, path, _number_parts(text.inputFiles()))
 
 
 def _number_parts(files: list[str]) -> pa.Table:
@@ -98,9 +99,11 @@ def _read_line_records(spark: SparkSession, path: str, parts: pa.Table) -> Custo
     return CustomerCsv(header, records.selectExpr(part, *CSV_ORDER[1:], *FIELDS))
 
 
-def _read_spanning_records(spark: SparkSession, path: str, parts: pa.Table) -> CustomerCsv:
-    lines = CountedLines(scan_text(spark.read, path)).numbered(spark.createDataFrame(parts))
-    exports = CsvExports.of(lines)
+def _read_spanning_records(spark: SparkSession, path: str) -> CustomerCsv:
+    counted = CountedLines(scan_text(spark.read, path))
+    # These are no more than the listing of the input, which Spark has collected already.
+    parts = _number_parts([row.path for row in counted.paths().collect()])
+    exports = CsvExports.of(counted.numbered(spark.createDataFrame(parts)))
     fault = exports.refused.where("reason != 'missing_columns'").orderBy("file_id").first()
     if fault:
         part = parts["path"][fault.file_id]
@@ -108,6 +111,8 @@ def _read_spanning_records(spark: SparkSession, path: str, parts: pa.Table) -> C
     headers = [row.names for row in exports.headers.select("names").distinct().take(2)]
     if len(headers) > 1:
         raise BrokenCsvError(f"The parts of {path} have different headers")
+    if any("\r" in name for header in headers for name in header):
+        raise BrokenCsvError(f"{path} has quoted line breaks, so its lines must end in LF or CRLF")
     require_fields(headers[0] if headers else ())
     order = ("file_id AS part", "0L AS split_start", "record_no AS split_row")
     return CustomerCsv(headers[0], exports.records().selectExpr(*order, *FIELDS))

@@ -54,14 +54,14 @@ class CountedLines:
 
 def read_folder(spark: SparkSession, folder: str) -> NumberedFiles:
     """Every file below the folder, with its lines."""
-    return number_files(scan_text(spark.read, folder))
+    return number_files(scan_text(spark.read.option("recursiveFileLookup", True), folder))
 
 
 def watch_folder_text(
     spark: SparkSession, folder: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """The lines of arriving files as a stream. Pass each micro-batch to :func:`number_files`."""
-    reader = spark.readStream
+    reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return scan_text(reader, folder)
@@ -85,8 +85,8 @@ def number_files(text: DataFrame, used_ids: DataFrame | None = None) -> Numbered
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """``(path, split_start, line_text)`` for every line below the folder."""
-    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
+    """``(path, split_start, line_text)`` for every line that the reader finds in the folder."""
+    return reader.text(folder, lineSep="\n").selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS split_start",
         "value AS line_text",

@@ -45,6 +45,13 @@ def test_line_breaks_in_quoted_fields_are_noticed(spark, tmp_path):
     assert source.records.count() == 2
 
 
+def test_bare_carriage_returns_end_lines_unless_fields_span_them(spark, tmp_path):
+    text = "\r".join([f"{HEADER},note", csv_line("A"), csv_line("B")])
+    assert read_customer_csv(spark, write(tmp_path / "a.csv", text)).records.count() == 2
+    with pytest.raises(BrokenCsvError, match="LF or CRLF"):
+        read_customer_csv(spark, write(tmp_path / "b.csv", text + ',"x\ry"'))
+
+
 @pytest.mark.parametrize("later_note", ["fine", '"a, b"'], ids=["at the end", "by a later quote"])
 def test_a_quote_that_is_never_properly_closed_is_refused(spark, tmp_path, later_note):
     notes = ['"two\nlines"', '"cut off', later_note, "fine"]
