@@ -4,11 +4,15 @@ Fingerprints that differ in at most d bits agree in all but d of the blocks that
 into. Every choice of that many blocks is a key, fingerprints that share a key are candidates, and
 their Hamming distance decides. Copies collapse into one fingerprint before the search, and what
 leaves a task is a spanning forest of its links rather than all of its pairs.
+
+A crowd of near copies fills its buckets with far more pairs than could be compared. But comparing
+within slices of a bucket already connects nearly all of them, and only the few that are left over
+have to meet the rest of the bucket.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -16,17 +20,20 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from holdfast.functions.sql import array_of, named
+from holdfast.functions.sql import array_of, named, with_sql
 from holdfast.llm.components import connected_components
 from holdfast.llm.documents import ROW_KEY, TEXT, TEXT_HASH, keyed_rows
 from holdfast.llm.ragged import Ragged, Words, offsets_of, ranges, weighted_slices
 from holdfast.llm.tasks import Columns, map_batches, map_texts
-from holdfast.operators.joins import broadcast_if_small, join_null_safe
+from holdfast.operators.joins import broadcast_if_small, join_null_safe, lookup_join
 from holdfast.storage.scratch import materialize
 
 # A bucket is cut into slices of about this many fingerprints, and compared two slices at a time.
 SLICE_FINGERPRINTS = 512
 
+# Each bucket deals its members differently, so the slices of different buckets interlock.
+_SLICE = "pmod(xxhash64(bucket, node), slices)"
+
 _BITS = 64
 _MAX_KEYS = 512
 _WHITE_SPACE = b" \t\n\v\f\r"
@@ -67,7 +74,7 @@ def near_duplicate_groups(
     earliest = "min(struct(doc_id IS NULL AS unnamed, doc_id, text_hash))"
     distinct = materialize(prints.groupBy("fingerprint").agg(*named(first=earliest)), "distinct")
 
-    components = connected_components(spanning_links(distinct, max_distance))
+    components = fingerprint_components(distinct, max_distance)
     linked = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint")
     linked = materialize(linked, "linked")
     leaders = linked.groupBy("component").agg(*named(leader="min(first)"))
@@ -121,30 +128,57 @@ def key_masks(fingerprints: int, max_distance: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def spanning_links(distinct: DataFrame, max_distance: int) -> DataFrame:
-    """Edges ``(a, b)`` that connect a table's distinct fingerprints just as all close pairs do."""
+def fingerprint_components(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """``(node, component)`` for those of a table's distinct fingerprints that have a close one."""
+
+    def connect(tiles: DataFrame, *known: DataFrame) -> DataFrame:
+        links = map_batches(tiles, partial(_verify_tiles, max_distance), "a BIGINT, b BIGINT")
+        return connected_components(reduce(DataFrame.union, known, links))
+
     masks = array_of(key_masks(distinct.count(), max_distance), "BIGINT")
     keyed = distinct.selectExpr("fingerprint", f"explode({masks}) AS mask").selectExpr(
-        "xxhash64(mask, fingerprint & mask) AS bucket", "fingerprint"
+        "xxhash64(mask, fingerprint & mask) AS bucket", "fingerprint AS node"
     )
     crowded = keyed.groupBy("bucket").count().where("count > 1")
     crowded = crowded.selectExpr("bucket", f"ceil(count / {SLICE_FINGERPRINTS}) AS slices")
-    slices = (
-        keyed.join(materialize(crowded, "buckets"), "bucket")
-        .groupBy("bucket", "slices", *named(slice="pmod(xxhash64(fingerprint), slices)"))
-        .agg(*named(members="collect_list(fingerprint)"))
-    )
-    slices = materialize(slices, "slices")
-    split = slices.where("slices > 1")
-    across = (
-        split.where("slice > 0")
-        .selectExpr("bucket", "explode(sequence(0L, slice - 1)) AS slice", "members AS others")
-        .join(split, ["bucket", "slice"])
+    slices = _slices(keyed.join(materialize(crowded, "buckets"), "bucket"), _SLICE, "slices")
+    components = connect(slices.selectExpr("members", "members AS others"))
+
+    split = slices.where("slices > 1").selectExpr("bucket", "slices", "explode(members) AS node")
+    if split.isEmpty():
+        return components
+    components = materialize(components, "components")
+    slices = _slices_with_strays(split, components)
+    if slices.isEmpty():
+        return components
+    stray_slices = "explode(sequence(0L, least(slice, strays - 1))) AS slice"
+    tiles = slices.selectExpr("bucket", stray_slices, "members AS others").join(
+        slices, ["bucket", "slice"]
     )
-    tiles = slices.selectExpr("members", "members AS others").union(
-        across.select("members", "others")
+    return connect(tiles.select("members", "others"), components)
+
+
+def _slices(members: DataFrame, number: str, carried: str) -> DataFrame:
+    """A table with the ``members`` of each bucket's numbered ``slice``."""
+    groups = members.groupBy("bucket", carried, *named(slice=number))
+    return materialize(groups.agg(*named(members="collect_list(node)")), "slices")
+
+
+def _slices_with_strays(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Slice anew the buckets that are not yet in one piece.
+
+    The first ``strays`` slices hold what lies outside the bucket's largest component.
+    """
+    members = members.join(components, "node", "left")
+    members = materialize(with_sql(members, component="coalesce(component, node)"), "members")
+    summary = named(
+        largest="max(struct(count, component)).component",
+        strays=f"ceil((sum(count) - max(count)) / {SLICE_FINGERPRINTS})",
     )
-    return map_batches(tiles, partial(_verify_tiles, max_distance), "a BIGINT, b BIGINT").distinct()
+    buckets = members.groupBy("bucket", "component").count().groupBy("bucket").agg(*summary)
+    number = f"IF(component = largest, strays + {_SLICE}, pmod(xxhash64(node), strays))"
+    members = lookup_join(members, buckets.where("strays > 0"), ["bucket"], spread_by=["node"])
+    return _slices(members, number, "strays")
 
 
 def _fingerprint_block(shingle_words: int, block: pa.RecordBatch, texts: Ragged) -> Columns:

@@ -8,7 +8,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from holdfast.llm import simhash
-from holdfast.llm.components import connected_components
 from tests.builders import frame
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
@@ -47,9 +46,10 @@ def test_split_buckets_lose_no_link_of_dense_groups_or_long_chains(spark, monkey
         prints.append(flip(prints[-1], 4))
     signed = {bits - 2**63 for bits in prints}
 
-    links = simhash.spanning_links(frame(spark, [(s,) for s in signed], "fingerprint BIGINT"), 4)
+    table = frame(spark, [(bits,) for bits in signed], "fingerprint BIGINT")
     expected = brute_force.least_reachable({bits: bits for bits in signed}, 4)
-    assert groups_of(connected_components(links).collect()) == groups_of(expected.items())
+    found = simhash.fingerprint_components(table, 4).collect()
+    assert groups_of(found) == groups_of(expected.items())
 
 
 @pytest.mark.usefixtures("as_if_huge")
