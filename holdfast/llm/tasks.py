@@ -24,6 +24,10 @@ from holdfast.storage.scratch import shared_root
 BLOCK_BYTES = 2**20
 MEMO_BYTES = 48 * 2**20
 
+# The JVM and the Python worker each hold a batch several times over, outside the executor's heap.
+_BATCH_BYTES = 7 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 _shipped: WeakSet[SparkContext] = WeakSet()
@@ -33,14 +37,22 @@ _shipping = threading.Lock()
 def map_batches(
     frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
-    """``mapInArrow`` for a function that yields plain columns, in the order of ``schema``."""
-    _ship_package(frame.sparkSession)
+    """``mapInArrow`` for a function that yields plain columns, in the order of ``schema``.
+
+    If the session sets no size for Arrow batches, it is given one that suits rows of whole texts.
+    """
+    spark = frame.sparkSession
+    _ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker lives on, and would otherwise keep all that its largest task has needed.
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, fields)
 
