@@ -6,7 +6,7 @@ from pathlib import Path
 
 import numpy as np
 
-from holdfast.llm.ragged import Ragged, ranges
+from holdfast.llm.ragged import Ragged, offsets_of, ranges
 
 
 def read_pieces(path: str) -> tuple[bytes, ...]:
@@ -27,8 +27,11 @@ class PieceTrie:
             for byte in piece:
                 node = children.setdefault(node << 8 | byte, len(children) + 1)
             final_nodes.append(node)
-        self.size = len(pieces)
-        self._steps, self._targets = np.array(sorted(children.items())).T.copy()
+        # A step is a node with a byte. Its child is found by the step's rank in a bitmap of all.
+        steps, self._children = np.array(sorted(children.items())).T.copy()
+        self._bitmap = np.zeros(4 * (len(children) + 1), np.uint64)
+        np.bitwise_or.at(self._bitmap, steps >> 6, np.uint64(1) << (steps & 63).astype(np.uint64))
+        self._last_rank_before = offsets_of(np.bitwise_count(self._bitmap)) - 1
         self._piece_at = np.full(len(children) + 1, -1, np.int32)
         self._piece_at[final_nodes] = np.arange(len(pieces))
 
@@ -39,8 +42,9 @@ class PieceTrie:
         nodes, length = np.zeros(len(starts), np.int64), 0
         while len(starts):
             steps = nodes << 8 | words.values[starts + length]
-            found = np.minimum(np.searchsorted(self._steps, steps), len(self._steps) - 1)
-            exists, nodes = self._steps[found] == steps, self._targets[found]
+            through = self._bitmap[steps >> 6] << (~steps & 63).view(np.uint64)
+            exists = through.view(np.int64) < 0
+            nodes = self._children[self._last_rank_before[steps >> 6] + np.bitwise_count(through)]
             pieces = np.where(exists, self._piece_at[nodes], -1)
             yield starts[pieces >= 0], pieces[pieces >= 0]
             length += 1
@@ -57,43 +61,49 @@ class Lattice:
     def __init__(self, trie: PieceTrie, words: Ragged) -> None:
         word_numbers = np.arange(len(words.lengths))
         self._last_nodes = words.offsets[1:] + word_numbers
-        self._nodes = len(words.values) + len(word_numbers)
+        self._first_nodes = words.offsets[:-1] + word_numbers
 
         starts, pieces = zip(*trie.matches(words))
         sizes = np.repeat(np.arange(1, len(starts) + 1), [len(each) for each in starts])
         starts = np.concatenate(starts)
-        self._pieces = np.concatenate(pieces)
-        self._words = np.repeat(word_numbers, words.lengths)[starts]
-        self._tails = starts + self._words
-        self._heads = self._tails + sizes
-        self._depths = ranges(0, words.lengths + 1)
+        # The edges of one size that start at one depth of their words have no node in common.
+        layers = ranges(0, words.lengths)[starts] * len(pieces) + sizes
+        order = np.argsort(layers.astype(np.min_scalar_type(layers.max())), kind="stable")
+        edges = np.unique(offsets_of(np.bincount(layers)))
+        self._layers = list(map(slice, edges, edges[1:]))
+        self._pieces = np.concatenate(pieces)[order]
+        self._words = np.repeat(word_numbers, words.lengths)[starts[order]]
+        self._tails = starts[order] + self._words
+        self._heads = self._tails + sizes[order]
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """Words by languages, given the log-probabilities of pieces by languages."""
-        return self._sweep(log_probabilities, self._tails, self._heads, 1)[self._last_nodes]
+        return self._forward(log_probabilities.take(self._pieces, axis=0))[self._last_nodes]
 
     def expected_counts(self, log_probabilities: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """How often one language is expected to use each piece, in words of these frequencies."""
-        column = log_probabilities[:, None]
-        before = self._sweep(column, self._tails, self._heads, 1)[:, 0]
-        after = self._sweep(column, self._heads, self._tails, -1)[:, 0]
-        through = before[self._tails] + log_probabilities[self._pieces] + after[self._heads]
+        edges = log_probabilities[self._pieces]
+        before = self._forward(edges)
+        after = self._sweep(edges, self._last_nodes, self._heads, self._tails, self._layers[::-1])
+        through = before[self._tails] + edges + after[self._heads]
         shares = np.exp(through - before[self._last_nodes][self._words])
         return np.bincount(self._pieces, shares * weights[self._words], len(log_probabilities))
 
+    def _forward(self, edges: np.ndarray) -> np.ndarray:
+        return self._sweep(edges, self._first_nodes, self._tails, self._heads, self._layers)
+
     def _sweep(
-        self, log_probabilities: np.ndarray, sources: np.ndarray, targets: np.ndarray, step: int
+        self,
+        edges: np.ndarray,
+        origins: np.ndarray,
+        sources: np.ndarray,
+        targets: np.ndarray,
+        layers: Sequence[slice],
     ) -> np.ndarray:
-        """For each node, the log of the summed probability of all paths that lead to it."""
-        levels = step * self._depths[targets]
-        order = np.argsort(levels * self._nodes + targets)
-        totals = np.zeros((self._nodes, log_probabilities.shape[1]))
-        for edges in np.split(order, np.flatnonzero(np.diff(levels[order])) + 1):
-            reached = targets[edges]
-            is_first = np.append(True, reached[1:] != reached[:-1])
-            firsts = np.flatnonzero(is_first)
-            paths = totals.take(sources[edges], 0) + log_probabilities.take(self._pieces[edges], 0)
-            best = np.maximum.reduceat(paths, firsts)
-            relative = np.exp(paths - best.take(np.cumsum(is_first) - 1, 0))
-            totals[reached[firsts]] = best + np.log(np.add.reduceat(relative, firsts))
+        """For each node, the log of the summed probability of all paths to it from an origin."""
+        totals = np.full((self._last_nodes[-1] + 1, *edges.shape[1:]), -np.inf, edges.dtype)
+        totals[origins] = 0
+        for layer in layers:
+            paths = totals.take(sources[layer], axis=0) + edges[layer]
+            totals[targets[layer]] = np.logaddexp(totals.take(targets[layer], axis=0), paths)
         return totals
