@@ -24,6 +24,9 @@ _URL = (
 )
 _ENTRY_KEY = ("list_name", "rule")
 
+# Most rules have a handful of rows, so a hot rule is cut finely to keep the tasks even.
+_SLICE_ROWS = 256
+
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """``(list_name, rule, action, valid_from, valid_to)``, from dated list entries.
@@ -74,15 +77,15 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     depth, reach = "size(split(rule, '/')) - 1", "size(split(split_part(rule, '/', 1), '[.]'))"
     # No rule is longer than these, so longer parts of a URL need no look-up.
     most = intervals.selectExpr(f"coalesce(max({reach}), 1)", f"coalesce(max({depth}), 0)").first()
-    fetches = captures.where("fetched_at IS NOT NULL").select("url", "fetched_at").distinct()
+    fetches = captures.where("fetched_at IS NOT NULL").select("url", "fetched_at", "page_id")
     probes = lookup_join(
         fetches.selectExpr("*", f"explode({_candidate_rules('url', *most)}) AS rule"),
         intervals.select(*_ENTRY_KEY).distinct(),
         ["rule"],
-        ["url", "fetched_at"],
+        spread_by=fetches.columns,
     )
 
-    active = _as_of(materialize(probes, "probes"), intervals)
+    active = _as_of(materialize(probes.drop("page_id").distinct(), "probes"), intervals)
     precedence = f"struct({depth}, {reach}, action, list_name, rule, valid_from)"
     verdicts = active.groupBy("url", "fetched_at").agg(
         *named(n_active="count(*)", deciding=f"max({precedence})")
@@ -104,9 +107,8 @@ def _as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
         *_ENTRY_KEY, "valid_from AS fetched_at", "struct(valid_from, valid_to, action) AS interval"
     ).unionByName(probes, allowMissingColumns=True)
     # An interval has a null URL, so it sorts before the probes of the same instant.
-    merged = Ordering(timeline, _ENTRY_KEY, ["fetched_at", "url"]).scan(
-        timeline, latest=earlier_max("interval")
-    )
+    in_time = Ordering(timeline, _ENTRY_KEY, ["fetched_at", "url"], slice_rows=_SLICE_ROWS)
+    merged = in_time.scan(timeline, latest=earlier_max("interval"))
     return merged.where(
         "url IS NOT NULL AND latest IS NOT NULL AND (fetched_at >= latest.valid_to) IS NOT TRUE"
     ).select("url", "fetched_at", *_ENTRY_KEY, "latest.action", "latest.valid_from")
