@@ -39,7 +39,9 @@ class Ragged(NamedTuple):
     def to_binary(self) -> pa.Array:
         """Each row's bytes."""
         values = np.ascontiguousarray(self.values)
-        offsets = self.offsets.astype(np.int64) * values.itemsize
+        offsets = np.ascontiguousarray(self.offsets, np.int64)
+        if values.itemsize > 1:
+            offsets = offsets * values.itemsize
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
         return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 

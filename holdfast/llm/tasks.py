@@ -22,12 +22,14 @@ from holdfast.storage.files import SharedPath, TemporaryFolder
 from holdfast.storage.scratch import shared_root
 
 BLOCK_BYTES = 2**20
-MEMO_BYTES = 48 * 2**20
+MEMO_BYTES = 36 * 2**20
 
 # The JVM and the Python worker each hold a batch several times over, outside the executor's heap.
 _BATCH_BYTES = 7 * 2**20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+_MEMO_SCHEMA = pa.schema({"word": pa.binary(), "value": pa.binary()})
+
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 _shipped: WeakSet[SparkContext] = WeakSet()
@@ -51,8 +53,8 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
-        # The worker lives on, and would otherwise keep all that its largest task has needed.
-        pa.default_memory_pool().release_unused()
+            # Arrow's allocator would otherwise keep all that the worker has ever needed.
+            pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, fields)
 
@@ -88,29 +90,34 @@ class WordMemo:
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array]) -> None:
         self._compute = compute
-        self._words = pa.array([], pa.large_binary())
-        self._values = compute(self._words)
+        # Words with their values, a part for each look-up, so that growing copies nothing.
+        self._parts: list[pa.RecordBatch] = []
 
     def look_up(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The values of the distinct words, and for each word the place of its value."""
         encoded = words.dictionary_encode()
-        distinct = encoded.dictionary
+        distinct = encoded.dictionary.cast(pa.binary())
+        known = pa.Table.from_batches(self._parts, _MEMO_SCHEMA)
         # The hash table is built on the block's words, which are far fewer than the memo's.
-        matches = pc.index_in(self._words, value_set=distinct)
-        slots = np.full(len(distinct), -1)
-        slots[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        matches = pc.index_in(known["word"], value_set=distinct)
+        found = matches.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), found)
 
-        unknown = np.flatnonzero(slots < 0)
-        slots[unknown] = len(self._words) + np.arange(len(unknown))
         new_words = distinct.take(unknown)
-        self._values = pa.concat_arrays([self._values, self._compute(new_words)])
-        self._words = pa.concat_arrays([self._words, new_words])
-
-        values = self._values.take(slots)
-        while self._words.nbytes + self._values.nbytes > MEMO_BYTES:
-            half = len(self._words) // 2
-            self._words, self._values = self._words[:half], self._values[:half]
-        return values, encoded.indices.to_numpy()
+        new = pa.record_batch([new_words, self._compute(new_words)], schema=_MEMO_SCHEMA)
+        values = pa.concat_arrays([*known["value"].filter(matches.is_valid()).chunks, new["value"]])
+        places = np.empty(len(distinct), np.int32)
+        places[np.concatenate([found, unknown])] = np.arange(len(distinct))
+        self._remember(new)
+        return values, places[encoded.indices.to_numpy()]
+
+    def _remember(self, new: pa.RecordBatch) -> None:
+        if self._parts and self._parts[-1].nbytes < MEMO_BYTES // 64:
+            new = pa.concat_batches([self._parts.pop(), new])
+        self._parts.append(new)
+        through = np.cumsum([part.nbytes for part in self._parts])
+        if through[-1] > MEMO_BYTES:
+            del self._parts[np.searchsorted(through, MEMO_BYTES // 2, side="right") :]
 
 
 def _ship_package(spark: SparkSession) -> None:

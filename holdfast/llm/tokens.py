@@ -1,13 +1,15 @@
 """Token ids from a public ``tokenizers`` file, with each distinct word encoded only once."""
 
+import json
 import os
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property, lru_cache, partial
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -15,7 +17,7 @@ from holdfast.llm.ragged import Ragged, offsets_of, weighted_slices
 from holdfast.llm.tasks import Columns, WordMemo, map_batches
 
 # Large, because every block is compared with the whole memo.
-TOKENIZER_BLOCK_BYTES = 2**23
+TOKENIZER_BLOCK_BYTES = 2**22
 
 _CALL_BYTES = 2**15
 
@@ -60,33 +62,38 @@ class Encoder:
     definition: str = field(repr=False)
     end_id: int
     id_type: str
-    by_word: bool
 
     @classmethod
     def from_file(cls, path: str, end_id: int) -> "Encoder":
         """Load a tokenizer whose documents end with ``end_id``.
 
-        ``id_type`` is the narrower of ``<u2`` and ``<u4`` that holds every id. A tokenizer whose
-        tokens are seen to cross :func:`word_edges` is given whole texts instead of words.
+        ``id_type`` is the narrower of ``<u2`` and ``<u4`` that holds every id.
         """
-        tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        id_type = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4"
+        definition = Path(path).read_text(encoding="utf-8")
+        parts = json.loads(definition)
+        vocabulary = parts["model"]["vocab"]
+        ids = vocabulary.values() if isinstance(vocabulary, dict) else range(len(vocabulary))
+        largest = max(end_id, *ids, *(token["id"] for token in parts["added_tokens"]))
+        return cls(definition, end_id, "<u2" if largest < 2**16 else "<u4")
+
+    @cached_property
+    def by_word(self) -> bool:
+        """False if tokens are seen to cross :func:`word_edges`; texts are then encoded whole."""
         probe = Ragged.of_bytes(pa.array([_PROBE]))
         whole, in_words = (
-            b"".join(_encode_each(tokenizer, id_type, texts.to_binary()).to_pylist())
+            b"".join(_encode_each(self, texts.to_binary()).to_pylist())
             for texts in (probe, Ragged(probe.values, word_edges(probe)))
         )
-        return cls(tokenizer.to_str(), end_id, id_type, whole == in_words)
+        return whole == in_words
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each text, without added special tokens, and then the end id."""
         edges = word_edges(texts) if self.by_word else np.unique(texts.offsets)
         distinct, places = _memo(self).look_up(Ragged(texts.values, edges).to_binary())
-        words = Ragged.of_bytes(distinct.take(places))
-        ids = words.values.view(self.id_type)
-        offsets = words.offsets[np.searchsorted(edges, texts.offsets)] // ids.itemsize
+        by_text = pa.ListArray.from_arrays(edges.searchsorted(texts.offsets), distinct.take(places))
+        joined = Ragged.of_bytes(pc.binary_join(by_text, b""))
+        ids = joined.values.view(self.id_type)
+        offsets = joined.offsets // ids.itemsize
         return Ragged(np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets)))
 
 
@@ -105,14 +112,22 @@ def with_wide_ids(frame: DataFrame, encoder: Encoder) -> DataFrame:
 @lru_cache(maxsize=1)
 def _memo(encoder: Encoder) -> WordMemo:
     """One memo for each Python worker, which outlives its tasks."""
+    return WordMemo(partial(_encode_each, encoder))
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> Tokenizer:
     # Spark already runs one task on each core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(encoder.definition)
-    return WordMemo(lambda words: _encode_each(tokenizer, encoder.id_type, words))
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
 
 
-def _encode_each(tokenizer: Tokenizer, id_type: str, texts: pa.Array) -> pa.Array:
+def _encode_each(encoder: Encoder, texts: pa.Array) -> pa.Array:
     """The ids of each text as bytes. Bytes that are not UTF-8 count as replacement characters."""
+    tokenizer, id_type = _tokenizer(encoder.definition), encoder.id_type
     parts = [pa.array([], pa.large_binary())]
     for rows in weighted_slices(Ragged.of_bytes(texts).lengths, _CALL_BYTES):
         strings = [text.decode(errors="replace") for text in texts[rows].to_numpy(False)]

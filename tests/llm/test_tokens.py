@@ -60,7 +60,7 @@ def test_a_full_memo_forgets_but_stays_right(monkeypatch):
         asked.extend(words.to_pylist())
         return pa.array([word * 2 for word in words.to_pylist()], pa.large_binary())
 
-    monkeypatch.setattr(tasks, "MEMO_BYTES", 300)
+    monkeypatch.setattr(tasks, "MEMO_BYTES", 400)
     asked = []
     memo = tasks.WordMemo(doubled)
     for block in range(8):
