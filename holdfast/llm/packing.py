@@ -1,11 +1,12 @@
 """Packing documents into training sequences of one length, with little padding.
 
 Spark counts the pieces of each length, :mod:`holdfast.llm.packing_plan` turns that histogram into
-slots, and the n-th piece of a length takes that length's n-th slot.
+slots, and the n-th piece of a length takes that length's n-th slot. A slot is a position in the
+row of all sequences, so the sequence and the offset in it follow by division.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.sql import named
 from holdfast.llm.documents import TEXT
-from holdfast.llm.packing_plan import Pack, plan_packs
+from holdfast.llm.packing_plan import Stretch, lay_out, plan_packs
 from holdfast.llm.ragged import Ragged, ranges
 from holdfast.llm.tasks import Columns, map_texts
 from holdfast.llm.tokens import TOKENIZER_BLOCK_BYTES, Encoder
@@ -25,16 +26,25 @@ from holdfast.storage.scratch import materialize
 # Pieces carry their ids, so the pieces of a common length are numbered in short slices.
 _SLICE_PIECES = 256
 
-_SLOT_COLUMNS = ("length", "first_rank", "stop_rank", "first_sequence", "first_offset", "uses")
+_SLOT_COLUMNS = ("length", "first_rank", "stop_rank", "first_position", "stride", "uses")
 
 
 def pack_documents(
-    docs: DataFrame, encoder: Encoder, window: int = 1024, depth: int = 3
+    docs: DataFrame,
+    encoder: Encoder,
+    window: int = 1024,
+    depth: int = 3,
+    max_padding: float = 1.0,
 ) -> DataFrame:
     """Place every token of every document in a sequence of at most ``window`` tokens.
 
-    A document is cut only if it is longer than the window: into whole windows and one rest.
-    ``depth`` is the most pieces in a combination that least squares considers.
+    A document longer than the window is cut into whole windows and one rest. ``depth`` is the most
+    pieces in a combination that least squares considers.
+
+    Some histograms have no tight packing, as when one text of 600 tokens has very many copies.
+    ``max_padding`` is the share of padding that all sequences but the last may hold together. To
+    meet it, the emptiest combinations are laid end to end, at the price of one cut per sequence.
+    By default there is no such bound, and a document that fits the window stays whole.
 
     Returns one row per piece: ``doc_id``, ``start`` (its document's tokens before it), ``length``,
     ``doc_tokens``, ``sequence_id`` (from 0, without gaps), ``offset`` in that sequence, and ``ids``
@@ -44,6 +54,8 @@ def pack_documents(
     """
     if window < 1 or depth < 1:
         raise ValueError("window and depth must be positive")
+    if not 0 <= max_padding <= 1:
+        raise ValueError("max_padding must be between 0 and 1")
     cut = map_texts(
         docs.selectExpr("doc_id", TEXT),
         partial(_cut_pieces, encoder, window),
@@ -53,28 +65,23 @@ def pack_documents(
     pieces = materialize(cut.selectExpr("*", "xxhash64(ids, doc_tokens) AS content"), "pieces")
     # At most one row for each length up to the window.
     histogram = dict(pieces.groupBy("length").count().collect())
+    layout = lay_out(plan_packs(histogram, window, depth), window, max_padding)
     # The slots are a few rows for each length, however many pieces fill them.
-    ranges_of_slots = np.array(list(_slots(plan_packs(histogram, window, depth))), np.int64)
+    ranges_of_slots = np.array(list(_slots(layout)), np.int64)
     slots = docs.sparkSession.createDataFrame(
         pa.table(list(ranges_of_slots.reshape(-1, len(_SLOT_COLUMNS)).T), _SLOT_COLUMNS)
     )
 
     order = ["doc_id", "start", "content"]
     by_length = Ordering(pieces, ["length"], order, sum(histogram.values()), _SLICE_PIECES)
-    return (
+    position = "first_position + nth DIV uses * stride + nth % uses * length"
+    placed = (
         by_length.scan(pieces, rank=row_number())
         .join(F.broadcast(slots), "length")
         .where("rank >= first_rank AND rank < stop_rank")
-        .selectExpr(
-            "doc_id",
-            "start",
-            "length",
-            "doc_tokens",
-            "first_sequence + (rank - first_rank) DIV uses AS sequence_id",
-            "first_offset + (rank - first_rank) % uses * length AS offset",
-            "ids",
-        )
+        .selectExpr("*", "rank - first_rank AS nth", f"{position} AS position")
     )
+    return _cut_at_sequence_ends(placed, window, np.dtype(encoder.id_type).itemsize)
 
 
 def assemble_sequences(
@@ -112,15 +119,34 @@ def _cut_pieces(encoder: Encoder, window: int, block: pa.RecordBatch, texts: Rag
     return [doc_ids, starts, pieces.lengths, ids.lengths[rows], pieces.to_binary()]
 
 
-def _slots(packs: Mapping[Pack, int]) -> Iterator[tuple[int, ...]]:
+def _cut_at_sequence_ends(placed: DataFrame, window: int, id_bytes: int) -> DataFrame:
+    """Give each piece its sequence. One that runs past the end continues in the next."""
+    head = f"least(length, {window} - position % {window})"
+    parts = f"stack(2, 0L, {head}, {head}, length - {head}) AS (skipped, taken)"
+    return (
+        placed.selectExpr("*", parts)
+        .where("taken > 0")
+        .selectExpr(
+            "doc_id",
+            "start + skipped AS start",
+            "taken AS length",
+            "doc_tokens",
+            f"(position + skipped) DIV {window} AS sequence_id",
+            f"(position + skipped) % {window} AS offset",
+            f"substring(ids, INT(skipped * {id_bytes}) + 1, INT(taken * {id_bytes})) AS ids",
+        )
+    )
+
+
+def _slots(layout: Iterable[Stretch]) -> Iterator[tuple[int, ...]]:
     """For each length in each pack, the ranks of the pieces that it takes and where they go."""
     taken: Counter[int] = Counter()
-    sequence = 0
-    for pack, repeats in packs.items():
-        offset = 0
+    origin = 0
+    for pack, repeats, stride in layout:
+        position = origin
         for length, uses in Counter(pack).items():
             first_rank = taken[length] + 1
-            yield length, first_rank, first_rank + uses * repeats, sequence, offset, uses
+            yield length, first_rank, first_rank + uses * repeats, position, stride, uses
             taken[length] += uses * repeats
-            offset += uses * length
-        sequence += repeats
+            position += uses * length
+        origin += repeats * stride

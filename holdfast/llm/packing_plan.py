@@ -5,6 +5,7 @@ The work depends on the window alone, not on the number of pieces.
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 
@@ -16,6 +17,14 @@ _TOLERANCE = 0.05
 Pack = tuple[int, ...]
 
 
+class Stretch(NamedTuple):
+    """All repeats of one pack, each of which starts ``stride`` tokens after the one before."""
+
+    pack: Pack
+    repeats: int
+    stride: int
+
+
 def plan_packs(histogram: Mapping[int, int], window: int, depth: int = 3) -> dict[Pack, int]:
     """How many sequences to make of each combination of lengths. Every piece gets one slot.
 
@@ -36,6 +45,20 @@ def plan_packs(histogram: Mapping[int, int], window: int, depth: int = 3) -> dic
     return dict(sorted((packs + pack_best_fit(left)).items(), reverse=True))
 
 
+def lay_out(packs: Mapping[Pack, int], window: int, max_padding: float) -> list[Stretch]:
+    """The packs from the fullest to the emptiest.
+
+    Each gets sequences of its own as long as the padding so far stays within the share
+    ``max_padding``. The others follow without gaps, across the ends of sequences.
+    """
+    layout, tokens, room = [], 0, 0
+    for pack in sorted(packs, key=sum, reverse=True):
+        tokens, room = tokens + packs[pack] * sum(pack), room + packs[pack] * window
+        is_padded = room - tokens <= max_padding * room
+        layout.append(Stretch(pack, packs[pack], window if is_padded else sum(pack)))
+    return layout
+
+
 def exact_combinations(occurs: np.ndarray, depth: int) -> np.ndarray:
     """All descending combinations of occurring lengths that fill the window, padded with 0."""
 

@@ -18,6 +18,9 @@ from holdfast.llm.tokens import Encoder, vocabulary_path, with_wide_ids
 from holdfast.sources.tables import read_table
 from holdfast.storage.scratch import scratch_path
 
+# The share of the training sequences that may be padding.
+MAX_PADDING = 0.001
+
 _HELD_OUT = "crc32(STRING(doc_id)) % 5 <=> 0"
 
 
@@ -54,7 +57,8 @@ def packed_pieces(
 ) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
     encoder = packing_encoder(tokenizer_dir)
-    pieces = pack_documents(read_table(spark, data_dir, "documents"), encoder, window=1024)
+    docs = read_table(spark, data_dir, "documents")
+    pieces = pack_documents(docs, encoder, window=1024, max_padding=MAX_PADDING)
     checksum = "crc32(ids) AS ids_crc32"
     return with_wide_ids(pieces, encoder).selectExpr(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"

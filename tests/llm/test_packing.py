@@ -4,11 +4,18 @@ from collections import Counter
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from holdfast.llm.packing import assemble_sequences, pack_documents
-from holdfast.llm.packing_plan import exact_combinations, pack_best_fit, plan_packs, solve_repeats
+from holdfast.llm.packing_plan import (
+    exact_combinations,
+    lay_out,
+    pack_best_fit,
+    plan_packs,
+    solve_repeats,
+)
 from holdfast.llm.queries import packing_encoder
 from holdfast.llm.tokens import with_wide_ids
 from tests.llm import brute_force
@@ -64,6 +71,27 @@ def test_a_hot_length_is_packed_validly_whatever_the_partitioning(spark):
     assert sorted(pieces) == sorted(again)
 
 
+@settings(deadline=None, database=None)
+@given(HISTOGRAMS, st.sampled_from([0, 0.001, 0.1, 1]))
+def test_a_layout_pads_within_its_bound_and_only_before_the_first_cut(histogram, max_padding):
+    tokens = position = 0
+    for pack, repeats, stride in lay_out(plan_packs(histogram, 32), 32, max_padding):
+        assert stride == sum(pack) or (stride == 32 and position % 32 == 0)
+        tokens, position = tokens + repeats * sum(pack), position + repeats * stride
+    assert tokens == sum(length * count for length, count in histogram.items())
+    assert position - tokens <= max_padding * position
+
+
+@pytest.mark.parametrize("max_padding", [0, 0.02])
+def test_copies_of_an_awkward_length_are_cut_rather_than_padded(spark, max_padding):
+    texts = [" a b c" * 12] * 900 + [prose(n, n) for n in range(1, 40)] + [None, ""]
+    docs, encoder = documents(spark, texts), packing_encoder()
+    packed = with_wide_ids(pack_documents(docs, encoder, 64, max_padding=max_padding), encoder)
+    pieces = packed.selectExpr("*", "crc32(ids) AS ids_crc32").collect()
+    by_id = dict(enumerate(text or "" for text in texts))
+    assert brute_force.assert_valid_packing(pieces, by_id, 64) < max_padding + 0.002
+
+
 def test_each_row_is_packed_and_sequences_are_padded_unless_a_power_of_two(spark):
     encoder = packing_encoder()
     docs = documents(spark, [" a" * 7, " a" * 7, " a" * 20, None], ids=[1, 1, None, 2])
