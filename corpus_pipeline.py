@@ -13,7 +13,7 @@ from holdfast.llm.decontamination import drop_contaminated
 from holdfast.llm.packing import pack_documents
 from holdfast.llm.personal_data import redact_personal_data
 from holdfast.llm.quality import drop_low_quality
-from holdfast.llm.queries import packing_encoder
+from holdfast.llm.queries import MAX_PADDING, packing_encoder
 from holdfast.llm.simhash import drop_near_duplicates
 from holdfast.llm.tokens import with_wide_ids
 from holdfast.sources.tables import read_table
@@ -44,8 +44,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place all tokens in sequences of 1,024: a row per piece, with 32-bit ids and their CRC."""
     encoder = packing_encoder()
-    pieces = with_wide_ids(pack_documents(docs, encoder, window=1024), encoder)
-    return pieces.selectExpr("*", "crc32(ids) AS ids_crc32")
+    pieces = pack_documents(docs, encoder, window=1024, max_padding=MAX_PADDING)
+    return with_wide_ids(pieces, encoder).selectExpr("*", "crc32(ids) AS ids_crc32")
 
 
 STAGES = [
