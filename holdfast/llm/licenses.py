@@ -2,9 +2,9 @@
 
 A rule's pattern runs only on texts that hold one of its keywords, so most texts cost no more than
 being split into words. Overlapping detections are resolved in two steps. First, one that lies
-inside another is dropped, so "Lesser General Public License" is not also the GPL. Then, of two
-neighbours that overlap in part, the one of lower priority is dropped. Among equal priorities the
-earlier rule wins.
+inside another is dropped, so "Lesser General Public License" is not also the GPL. Then, of any two
+that overlap in part, the one of lower priority is dropped. Among equal priorities the earlier rule
+wins.
 """
 
 import json
@@ -85,14 +85,14 @@ def _matches(signatures: Sequence[Signature]) -> str:
 
 
 def _resolved(matches: str) -> str:
-    """The sorted matches that neither containment nor an overlapping neighbour suppresses."""
-    before, after = "get(_outer, _k - 1)", "get(_outer, _k + 1)"
-    outranked = (
-        f"{before}.end > _d.start AND {before}.rank < _d.rank "
-        f"OR {after}.start < _d.end AND {after}.rank < _d.rank"
-    )
+    """The sorted matches that neither containment nor a better overlapping one suppresses."""
+    # Once none contains another, all starts and all ends differ. Whatever overlaps a match of n
+    # words is then fewer than n places away in the list.
+    words = "(_d.end - _d.start)"
+    nearby = f"slice(_outer, greatest(_k + 1 - {words}, 1), 2 * {words})"
+    outranks = "_e.rank < _d.rank AND _e.start < _d.end AND _d.start < _e.end"
     return let(
-        f"filter(_outer, (_d, _k) -> ({outranked}) IS NOT TRUE)",
+        f"filter(_outer, (_d, _k) -> NOT exists({nearby}, _e -> {outranks}))",
         _all=matches,
         _reach=running("_all.end", "greatest({}, {})"),
         _outer="filter(_all, (_d, _k) -> _d.end > coalesce(get(_reach, _k - 1), 0))",

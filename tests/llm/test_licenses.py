@@ -1,5 +1,6 @@
 """Licence signatures and the suppression among them, on made-up notices."""
 
+import random
 import re
 
 import pytest
@@ -74,6 +75,18 @@ def test_containment_comes_before_priority_and_ties_go_to_the_earlier_rule(spark
     assert row.score == 0.4
 
 
+def test_suppression_equals_a_comparison_of_all_pairs(spark):
+    rng, words = random.Random(0), [f"w{n}" for n in range(400)]
+    places = [(start, start + rng.randint(3, 5)) for start in rng.sample(range(395), 250)]
+    rules = [Signature("any", (words[a],), " ".join(words[a:b]), 50) for a, b in places]
+    outer = [p for p in places if not any(q != p and q[0] <= p[0] < p[1] <= q[1] for q in places)]
+    expected = [
+        (a, b) for rank, (a, b) in enumerate(outer) if all(d <= a or b <= c for c, d in outer[:rank])
+    ]
+    (row,) = scan_licenses(documents(spark, [" ".join(words)]), rules).collect()
+    assert [(found.start, found.end) for found in row.detections] == sorted(expected)
+
+
 def test_every_row_is_scanned_to_its_end_without_a_shuffle(spark, capsys):
     long = "MIT License. " * 20_000 + prose(1, 1_000) + " the Unlicense"
     result = scan_licenses(documents(spark, [long, None, "", "wtfpl", "wtfpl"], [1, 2, None, 3, 3]))
