@@ -17,8 +17,8 @@ from holdfast.llm.queries import MAX_PADDING, packing_encoder
 from holdfast.llm.simhash import drop_near_duplicates
 from holdfast.llm.tokens import with_wide_ids
 from holdfast.sources.tables import read_table
-from holdfast.storage.files import SharedPath
 from holdfast.storage.scratch import scratch_path, scratch_scope
+from holdfast.storage.versioned_table import VersionedTable
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,20 +61,33 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the folder's ``documents``, and return the packed pieces.
 
     Every stage's result is a Parquet table under ``output_dir``, by default a scratch folder. A run
-    into the folder of one that was stopped takes over the stages which that one finished, so give
-    each input a folder of its own.
+    takes over the stages that an earlier one finished there from the same input files, and computes
+    the others into new folders. Nothing is overwritten, so a failed run spoils no result.
     """
     output_dir = output_dir or scratch_path(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    docs, signature = read_table(spark, sf_dir, "documents"), _input_signature(spark, sf_dir)
     for name, stage in STAGES:
-        path = f"{output_dir}/{name}"
-        if not SharedPath(spark, f"{path}/_SUCCESS").exists():
+        table = VersionedTable(spark, f"{output_dir}/{name}")
+        if table.load() != signature:
             with scratch_scope(spark):
-                stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
-        docs = spark.read.parquet(path)
+                table.replace(stage(spark, docs, sf_dir), signature)
+        docs = table.read()
     return docs
 
 
+def read_stage(spark: SparkSession, output_dir: str, name: str = "packing") -> DataFrame:
+    """The latest finished result of one of the ``STAGES``."""
+    return VersionedTable(spark, f"{output_dir}/{name}").read()
+
+
+def _input_signature(spark: SparkSession, sf_dir: str) -> int:
+    """A hash of the names, sizes and times of the input files. Their content is not read."""
+    tables = [f"{sf_dir}/{name}.parquet" for name in ("documents", "benchmark")]
+    files = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
+    hashed = "coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0)"
+    return files.selectExpr(hashed).first()[0]
+
+
 def main() -> None:
     """Run the pipeline from the command line."""
     parser = ArgumentParser(description=__doc__.splitlines()[0])
