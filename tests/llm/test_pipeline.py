@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pytest
+
 import corpus_pipeline
 from tests.llm import brute_force
 from tests.llm.corpus import ITEM, documents, prose, rows_of, write_corpus
@@ -18,7 +20,8 @@ def test_each_stage_acts_on_what_the_one_before_kept_and_a_rerun_resumes(spark,
     tables, output = write_corpus(tmp_path, rows + rows[:2], [(1, ITEM)]), str(tmp_path / "out")
     pieces = corpus_pipeline.run(spark, tables, output).collect()
 
-    stages = [spark.read.parquet(f"{output}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
+    names = [name for name, _ in corpus_pipeline.STAGES[:-1]]
+    stages = [corpus_pipeline.read_stage(spark, output, name) for name in names]
     source = spark.read.parquet(f"{tables}/documents.parquet")
     assert all(stage.dtypes == source.dtypes for stage in stages)
     assert [stage.count() - len(clean) for stage in stages] == [6, 2, 1, 1]
@@ -30,6 +33,31 @@ def test_each_stage_acts_on_what_the_one_before_kept_and_a_rerun_resumes(spark,
     assert sorted(Path(output).rglob("*.parquet")) == files
 
 
+def test_a_failed_run_spoils_nothing_and_changed_input_is_not_taken_for_done(
+    spark, tmp_path, monkeypatch
+):
+    calls = []
+
+    def first(spark, docs, sf_dir):
+        calls.append(sf_dir)
+        return docs
+
+    def run(condition):
+        stages = [("first", first), ("last", lambda spark, docs, _: docs.where(condition))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, str(tmp_path), output).count()
+
+    output = str(tmp_path / "out")
+    write_corpus(tmp_path, rows_of(["a"]), [(1, ITEM)])
+    assert run("true") == 1
+
+    write_corpus(tmp_path, rows_of(["a", "b"]), [(1, ITEM)])
+    with pytest.raises(Exception, match="made-up failure"):
+        run("assert_true(doc_id = 0, 'made-up failure') IS NULL")
+    assert corpus_pipeline.read_stage(spark, output, "last").count() == 1
+    assert run("true") == 2 and len(calls) == 2
+
+
 def test_every_stage_takes_an_empty_table_with_extra_columns(spark, tmp_path):
     tables, docs = write_corpus(tmp_path, [], [(1, ITEM)]), documents(spark, [])
     *filtered, packed = (stage(spark, docs, tables) for _, stage in corpus_pipeline.STAGES)
