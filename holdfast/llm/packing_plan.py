@@ -5,6 +5,7 @@ The work depends on the window alone, not on the number of pieces.
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,8 @@ MAX_COMBINATIONS = 2_000_000
 
 # Repeat counts are rounded to whole sequences, so a finer fit than this would be wasted.
 _TOLERANCE = 0.05
+# A matrix is updated a few rows at a time, which keeps the temporary arrays in the CPU's cache.
+_ROWS_AT_ONCE = 16
 
 Pack = tuple[int, ...]
 
@@ -70,12 +73,11 @@ def exact_combinations(occurs: np.ndarray, depth: int) -> np.ndarray:
                 if occurs[length]:
                     yield from ((length, *rest) for rest in fill(room - length, slots - 1, length))
 
-    window, found = len(occurs) - 1, []
-    for combination in fill(window, depth, window):
-        found.append(combination)
-        if len(found) > MAX_COMBINATIONS:
-            raise ValueError(f"A window of {window} has too many combinations at depth {depth}")
-    return np.array(found, np.intp).reshape(-1, depth)
+    window = len(occurs) - 1
+    found = np.fromiter(islice(fill(window, depth, window), MAX_COMBINATIONS + 1), (int, (depth,)))
+    if len(found) > MAX_COMBINATIONS:
+        raise ValueError(f"A window of {window} has too many combinations at depth {depth}")
+    return found
 
 
 def solve_repeats(combinations: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -150,8 +152,9 @@ class _ActiveSet:
         norm = np.copysign(np.linalg.norm(mirror), mirror[-1])
         mirror[-1] += norm
         reflected = (influence + norm * root[:, -1]) * (2 / (mirror @ mirror))
-        rows = np.flatnonzero(np.abs(reflected) > 1e-14)
-        root[rows] -= np.outer(reflected[rows], mirror)
+        for first in range(0, size, _ROWS_AT_ONCE):
+            rows = slice(first, first + _ROWS_AT_ONCE)
+            root[rows] -= reflected[rows, None] * mirror
         for values in (root, self.members, self.repeats, optimum):
             values[place] = values[-1]
         self.members, self.repeats = self.members[:-1], self.repeats[:-1]
