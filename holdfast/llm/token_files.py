@@ -6,6 +6,7 @@ writes under names of its own and the catalog is committed last, so what a lost
 behind is never read. Shards go through ``pyarrow.fs``, which must be able to reach the folder.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -78,10 +79,15 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def arrow_uri(hadoop_uri: str) -> str:
+    """The same location for ``pyarrow.fs``, which does not know Hadoop's own schemes for S3."""
+    return re.sub("^s3[an]:", "s3:", hadoop_uri)
+
+
 def _write_shards(
     encoder: Encoder, uri: str, layout: Layout, shard_ids: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    system, folder = FileSystem.from_uri(uri)
+    system, folder = FileSystem.from_uri(arrow_uri(uri))
     task, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
     for number, (ids, documents) in enumerate(_encode_shards(encoder, shard_ids, batches)):
         file = f"shards/{task:06}-{number:04}-{attempt}.tokens"
@@ -113,7 +119,7 @@ def _encode_shards(
 
 
 def _read_shards(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    system, folder = FileSystem.from_uri(uri)
+    system, folder = FileSystem.from_uri(arrow_uri(uri))
     for shard in (row for batch in batches for row in batch.to_pylist()):
         with system.open_input_file(f"{folder}/{shard['file']}") as file:
             reader = ShardReader(file)

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from holdfast.llm import tasks
 from holdfast.llm.ragged import Ragged
-from holdfast.llm.token_files import read_tokens, write_tokens
+from holdfast.llm.token_files import arrow_uri, read_tokens, write_tokens
 from holdfast.llm.token_format import DOCUMENT, Layout, ShardReader, write_shard
 from holdfast.llm.tokens import Encoder, vocabulary_path
 from tests.llm import brute_force
@@ -115,3 +115,9 @@ def test_many_shards_read_back_in_id_order_and_leftovers_are_ignored(spark, tmp_
         start += row.n_tokens
     with pytest.raises(FileExistsError):
         write_tokens(docs, encoder, path)
+
+
+@pytest.mark.parametrize("hadoop, arrow", [("s3a", "s3"), ("s3n", "s3"), ("hdfs", "hdfs")])
+def test_hadoop_schemes_are_restated_for_arrow(hadoop, arrow):
+    # The location is made up for the test.
+    assert arrow_uri(f"{hadoop}://example/s3a:x") == f"{arrow}://example/s3a:x"
