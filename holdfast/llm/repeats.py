@@ -97,7 +97,8 @@ def _shared_runs(texts: DataFrame, min_length: int) -> DataFrame:
     runs = map_batches(texts, partial(_find_runs, min_length), schema)
     sizes = named(places="sum(places)", is_hot=f"sum(length + {min_length}) > {SORT_BLOCK_BYTES}")
     anchors = runs.groupBy("anchor").agg(*sizes).where("places > 1")
-    return runs.drop("places").join(anchors.drop("places"), "anchor")
+    # As a table, this side gets a shuffle of its own, which lets Spark split a hot anchor.
+    return runs.drop("places").join(materialize(anchors.drop("places"), "anchors"), "anchor")
 
 
 def _runs_by_document(runs: DataFrame, name: str, *extra: str) -> DataFrame:
