@@ -78,11 +78,11 @@ def near_duplicate_groups(
     linked = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint")
     linked = materialize(linked, "linked")
     leaders = linked.groupBy("component").agg(*named(leader="min(first)"))
-    led = linked.join(leaders, "component").select("fingerprint", "leader")
+    # As a table, a side gets a shuffle of its own, without which Spark cannot split a hot key.
+    led = linked.join(materialize(leaders, "leaders"), "component").select("fingerprint", "leader")
     firsts = distinct.join(led, "fingerprint", "left").selectExpr(
         "fingerprint", "coalesce(leader, first) AS first"
     )
-    # As a table, this side gets a shuffle of its own, which lets Spark split a hot fingerprint.
     return prints.join(materialize(firsts, "firsts"), "fingerprint").selectExpr(
         *ROW_KEY,
         "fingerprint",
@@ -160,7 +160,9 @@ def fingerprint_components(distinct: DataFrame, max_distance: int) -> DataFrame:
 
 def _slices(members: DataFrame, number: str, carried: str) -> DataFrame:
     """A table with the ``members`` of each bucket's numbered ``slice``."""
-    groups = members.groupBy("bucket", carried, *named(slice=number))
+    # Rows that come from a join on the bucket would otherwise be grouped in that bucket's one task.
+    dealt = with_sql(members, slice=number).repartition("bucket", "slice")
+    groups = dealt.groupBy("bucket", carried, "slice")
     return materialize(groups.agg(*named(members="collect_list(node)")), "slices")
 
 
