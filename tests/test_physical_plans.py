@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from holdfast.operators import cleaning
+from holdfast.operators import cleaning, joins
 from holdfast.operators.joins import lookup_join
 from holdfast.plans import customers, deliveries, extracts, reports
+from holdfast.reports.correlations import CORRELATED, correlations
 from holdfast.schema import EXPORT_ORDER
 
 
@@ -68,3 +69,32 @@ def test_a_lookup_beyond_the_size_limit_is_salted(spark, plan_of):
     facts = spark.range(100).selectExpr("id", "id % 2 AS key")
     lookup = spark.range(2).selectExpr("id AS key", "'x' AS name")
     assert "_salt" in plan_of(lookup_join(facts, lookup, ["key"], spread_by=["id"]))
+
+
+@pytest.fixture
+def hot_key_plans(as_if_huge, plan_of, monkeypatch):
+    def recording(frame, name, store=joins.materialize):
+        if name == "hot-keys":
+            plans.append(plan_of(frame))
+        return store(frame, name)
+
+    plans = []
+    monkeypatch.setattr(joins, "materialize", recording)
+    return plans
+
+
+def test_the_correlations_find_hot_values_without_repeating_their_joins(
+    spark, small_tables, hot_key_plans
+):
+    correlations(customers.customer_features(spark, small_tables), CORRELATED[:3])
+    assert len(hot_key_plans) == 3 and not any("Join" in plan for plan in hot_key_plans)
+
+
+def test_delivered_lines_are_parsed_once_and_after_their_shuffles(
+    spark, small_tables, plan_of, hot_key_plans
+):
+    plan = plan_of(deliveries.csv_scan(spark, small_tables))
+    steps = [step for each in (*hot_key_plans, plan) for step in each.split("\n\n")]
+    assert sum("regexp_extract_all" in step for step in steps) == 1
+    shuffles = [step for step in steps if re.match(r"\(\d+\) Exchange", step)]
+    assert shuffles and not any("fields#" in step for step in shuffles)
