@@ -4,8 +4,9 @@ import string
 
 from holdfast.functions.sql import literal
 
-# Digits, ASCII letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Digits, ASCII letters and everything beyond ASCII. The JVM tries the parts of a class one by one,
+# so a class that lists the separators instead would put every letter through all of its ranges.
+WORD = r"[\p{Alnum}\P{ASCII}]+"
 
 
 def let(body: str, /, **values: str) -> str:
