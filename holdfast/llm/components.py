@@ -10,17 +10,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for each end of the non-null edges ``(a, b)``.
 
     A component is named after one of its nodes. In every step each node joins whichever of itself
-    and its neighbours has the least hash. That shrinks any graph, long chains included, by a
-    constant factor on average, so the steps are logarithmic in number and ever smaller. A node of
-    high degree meets only partial aggregates and plain joins, which Spark splits when skewed.
+    and its neighbours comes first, by value and by a new hash in turn. Going by value collapses a
+    star around its least node at once, where a hash would only halve it. Going by hash shrinks any
+    graph, sorted chains included, by a constant factor on average, so the steps are logarithmic in
+    number and ever smaller. A node of high degree meets only partial aggregates and plain joins,
+    which Spark splits when skewed.
     """
     steps = []
     edges = materialize(edges.select("a", "b"), "edges")
     while not steps or not edges.isEmpty():
         neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-        joined = neighbours.groupBy("node").agg(
-            *named(component=f"min_by(other, xxhash64({len(steps)}, other))")
-        )
+        order = f"xxhash64({len(steps)}, other)" if len(steps) % 2 else "other"
+        joined = neighbours.groupBy("node").agg(*named(component=f"min_by(other, {order})"))
         steps.append(materialize(joined, "contraction"))
         contracted = (
             edges.join(steps[-1].toDF("a", "x"), "a")
