@@ -39,6 +39,8 @@ _MAX_KEYS = 512
 _WHITE_SPACE = b" \t\n\v\f\r"
 _SHINGLES_AT_ONCE = 2**16
 _PAIRS_AT_ONCE = 2**20
+_VOTES_PER_BYTE = 255
+_LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 
 
 def simhash_fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
@@ -197,11 +199,24 @@ def _fingerprint_block(shingle_words: int, block: pa.RecordBatch, texts: Ragged)
         digests = map(xxhash.xxh64_intdigest, words.phrases(first[some], stop[some]), repeat(42))
         hashes[some] = np.fromiter(digests, np.uint64)
 
-    fingerprints, firsts = np.zeros(len(block), np.uint64), offsets_of(counts)[:-1]
-    for bit in map(np.uint64, range(_BITS)):
-        votes = np.add.reduceat(hashes >> bit & np.uint64(1), firsts)
-        fingerprints[worded] |= (2 * votes > counts).astype(np.uint64) << bit
-    return [block["doc_id"], block["text_hash"], fingerprints.view(np.int64)]
+    fingerprints = np.zeros(len(block), np.int64)
+    fingerprints[worded] = _majority_bits(hashes, counts)
+    return [block["doc_id"], block["text_hash"], fingerprints]
+
+
+def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each run of ``counts`` hashes, none of them empty, the bits set in over half of it.
+
+    One sum counts eight bits, each in a byte of its own, over parts too short to overflow a byte.
+    """
+    parts = -(-counts // _VOTES_PER_BYTE)
+    starts = np.repeat(offsets_of(counts)[:-1], parts) + ranges(0, parts) * _VOTES_PER_BYTE
+    votes = np.empty((len(starts), _BITS), np.uint8)
+    for bit in range(8):
+        sums = np.add.reduceat(hashes >> np.uint64(bit) & _LOW_BIT_OF_EACH_BYTE, starts)
+        votes[:, bit::8] = sums.view(np.uint8).reshape(-1, 8)
+    totals = np.add.reduceat(votes, offsets_of(parts)[:-1], dtype=np.int64)
+    return np.packbits(2 * totals > counts[:, None], bitorder="little").view(np.int64)
 
 
 def _verify_tiles(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

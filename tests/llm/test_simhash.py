@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -33,6 +34,26 @@ def test_keys_grow_so_that_buckets_stay_small(size):
     assert size / 2 ** min((mask % 2**64).bit_count() for mask in simhash.key_masks(size, 4)) < 4
 
 
+@settings(deadline=None, database=None)
+@given(
+    st.lists(
+        st.dictionaries(
+            st.integers(0, 2**64 - 1), st.sampled_from([1, 2, 255, 256]), min_size=1, max_size=3
+        ),
+        max_size=3,
+    )
+)
+def test_votes_are_exact_at_ties_and_beyond_the_range_of_a_byte(texts):
+    runs = [[bits for bits, times in text.items() for _ in range(times)] for text in texts]
+    expected = [
+        sum(1 << bit for bit in range(64) if 2 * sum(bits >> bit & 1 for bits in run) > len(run))
+        for run in runs
+    ]
+    hashes = np.array([bits for run in runs for bits in run], np.uint64)
+    found = simhash._majority_bits(hashes, np.array(list(map(len, runs)), np.int64))
+    assert found.view(np.uint64).tolist() == expected
+
+
 def test_split_buckets_lose_no_link_of_dense_groups_or_long_chains(spark, monkeypatch):
     def flip(bits, count, among=64):
         return bits ^ sum(1 << bit for bit in rng.sample(range(among), count))
