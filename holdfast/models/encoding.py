@@ -1,5 +1,6 @@
 """Turning customer columns into the numeric vectors that Spark ML trains on."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -19,6 +20,9 @@ VECTOR = "features"
 MIN_LABEL_SHARE = Fraction(1, 200)
 KNOT_FRACTIONS = (0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 
+# The most bytes of vectors that one task caches and reads in each pass of a fit.
+TASK_VECTOR_BYTES = 64 * 2**20
+
 
 class Indicators(NamedTuple):
     """A label as one 0/1 term for each of its common values. Other values give all zeros."""
@@ -120,7 +124,18 @@ class Encoding:
     ) -> DataFrame:
         """Training rows: the vector, ``label``, ``weight`` and the columns to ``keep``."""
         target = named(label=f"DOUBLE({outcome})", weight=f"DOUBLE({weight})")
-        return self.apply(customers).select(VECTOR, *target, *keep)
+        return self.apply(self._spread(customers)).select(VECTOR, *target, *keep)
+
+    def _spread(self, customers: DataFrame) -> DataFrame:
+        """Deal the customers to tasks by the size of their vectors, before these are built.
+
+        A vector is many times larger than the stored row, so input splits are too coarse for it.
+        """
+        tasks = math.ceil(customers.count() * 8 * self.width / TASK_VECTOR_BYTES)
+        if tasks <= 1:
+            return customers
+        cores = customers.sparkSession.sparkContext.defaultParallelism
+        return customers.repartition(math.ceil(tasks / cores) * cores)
 
 
 def distinct_quantiles(
