@@ -7,12 +7,16 @@ from pyspark.sql.streaming import DataStreamReader
 
 from holdfast.functions.sql import case, literal, named, with_sql
 from holdfast.operators.joins import lookup_join
+from holdfast.session import set_default
 from holdfast.storage.scratch import materialize
 
 # A file's id is the number of its "file_id=12" folder, or else the last number in its name.
 _ID_FOLDER = r"/file_id=(-?\d+)/[^/]*\z"
 _ID_IN_NAME = r"(\d+)[^\d/]*\z"
 
+LISTING_TASKS_PER_CORE = 2
+_LISTING_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class NumberedFiles(NamedTuple):
     """Delivered files, of which only those with an id of their own have lines."""
@@ -54,6 +58,7 @@ class CountedLines:
 
 def read_folder(spark: SparkSession, folder: str) -> NumberedFiles:
     """Every file below the folder, with its lines."""
+    _list_in_few_tasks(spark)
     return number_files(scan_text(spark.read.option("recursiveFileLookup", True), folder))
 
 
@@ -61,6 +66,7 @@ def watch_folder_text(
     spark: SparkSession, folder: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """The lines of arriving files as a stream. Pass each micro-batch to :func:`number_files`."""
+    _list_in_few_tasks(spark)
     reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -93,6 +99,12 @@ def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFr
     )
 
 
+def _list_in_few_tasks(spark: SparkSession) -> None:
+    """Spark would start a task per subfolder, whose report outweighs the few names that it lists."""
+    tasks = LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    set_default(spark, _LISTING_SETTING, tasks)
+
+
 def _file_id(path: str) -> str:
     numbers = (
         f"try_cast(regexp_extract(url_decode({path}), {literal(pattern)}, 1) AS BIGINT)"
