@@ -3,8 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType
 
-from holdfast.functions.sql import named, quoted
+from holdfast.functions.sql import literal, named, quoted, with_sql
+
+# A row spends about twelve bytes on each text besides its content. From this many on, they are
+# sorted and shuffled as one.
+_MIN_JOINED_TEXTS = 6
+_SEPARATOR = literal("\x1f")
+_NULL_MARK = literal("\x1e")
 
 
 def keep_last(
@@ -24,7 +31,13 @@ def keep_last(
     shuffled, so select the needed ones first.
     """
     overall = {name: f"sum({name})" for name in summed} | {name: f"min({name})" for name in least}
-    values = [quoted(name) for name in frame.columns if name not in (*keys, *order, *overall)]
+    fields = [field for field in frame.schema if field.name not in (*keys, *order, *overall)]
+    texts = [quoted(field.name) for field in fields if field.dataType == StringType()]
+    if len(texts) >= _MIN_JOINED_TEXTS:
+        last = keep_last(_join_texts(frame, texts), keys, order, summed, least)
+        return _split_texts(last, texts).selectExpr(*map(quoted, frame.columns))
+
+    values = [quoted(field.name) for field in fields]
     # Rows are packed beforehand, so that the aggregate copies one block instead of every field.
     # Account ids share their first characters; the hash lets the sort tell them apart at a glance.
     packed = frame.selectExpr(
@@ -40,3 +53,28 @@ def keep_last(
     )
     flat = last.selectExpr(*keys, "_values.*", "_position.*", *overall)
     return flat.selectExpr(*map(quoted, frame.columns))
+
+
+def _join_texts(frame: DataFrame, texts: Sequence[str]) -> DataFrame:
+    """Replace the texts by ``_joined``, or by the array ``_apart`` if they would not split back."""
+    listed = ", ".join(texts)
+    marked = ", ".join(f"coalesce({text}, {_NULL_MARK})" for text in texts)
+    has_marks = f"contains(_all, {_SEPARATOR}) OR contains(_all, {_NULL_MARK})"
+    judged = with_sql(frame, _all=f"concat_ws(' ', {listed})").selectExpr(
+        "*", f"{has_marks} OR NOT is_valid_utf8(_all) AS _is_odd"
+    )
+    return judged.selectExpr(
+        *(column for column in map(quoted, frame.columns) if column not in texts),
+        f"IF(_is_odd, NULL, concat_ws({_SEPARATOR}, {marked})) AS _joined",
+        f"IF(_is_odd, array({listed}), NULL) AS _apart",
+    )
+
+
+def _split_texts(frame: DataFrame, texts: Sequence[str]) -> DataFrame:
+    """Add the texts that :func:`_join_texts` replaced."""
+    pieces = with_sql(frame, _pieces=f"coalesce(_apart, split(_joined, {_SEPARATOR}))")
+    restored = (
+        f"IF(_apart IS NULL AND _pieces[{place}] = {_NULL_MARK}, NULL, _pieces[{place}]) AS {text}"
+        for place, text in enumerate(texts)
+    )
+    return pieces.selectExpr("*", *restored)
