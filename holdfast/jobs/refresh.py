@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.actions import run_together
 from holdfast.config import DEFAULTS, Settings
-from holdfast.functions.sql import constant_table, literals, named
+from holdfast.functions.sql import constant_table, literals, named, with_sql
 from holdfast.jobs.extract import PUBLISHED_INPUTS, publish
 from holdfast.jobs.reports import RunLog
-from holdfast.operators.cleaning import clean_current
+from holdfast.operators.cleaning import Cleaning, parse
 from holdfast.operators.coercion import null_missing_ids
 from holdfast.operators.dedup import keep_last
 from holdfast.operators.features import source_fields
@@ -21,10 +21,12 @@ from holdfast.sinks.extracts import Releases
 from holdfast.sources.tables import batch_sizes
 from holdfast.storage.commits import Entry
 from holdfast.storage.kept_table import KeptTable
-from holdfast.storage.scratch import scratch_path, scratch_scope
+from holdfast.storage.scratch import materialize, scratch_path, scratch_scope
 
 # When several exports are waiting, the releases of this many are prepared side by side.
 EXPORTS_AT_ONCE = 4
+# The customers as each of this many loads left them are found in one shuffle.
+LOADS_PER_MERGE = 16
 
 _LOAD_COUNTS = ("batch_id", "inserted", "updated")
 
@@ -62,11 +64,8 @@ class BatchRefresh:
         self._load(records)
         released = self.releases.latest_notes().get("load", -1)
         pending = [notes for notes in self.customers.all_notes() if notes["load"] > released]
-        for start in range(0, len(pending), EXPORTS_AT_ONCE):
-            drafting = (partial(self._draft, n) for n in pending[start : start + EXPORTS_AT_ONCE])
-            for draft, notes in run_together(self._spark, *drafting):
-                self.releases.release(draft, notes)
-                self._report(notes)
+        for start in range(0, len(pending), LOADS_PER_MERGE):
+            self._release(pending[start : start + LOADS_PER_MERGE])
         return [notes["batch_id"] for notes in pending]
 
     def load_log(self) -> DataFrame:
@@ -110,13 +109,46 @@ class BatchRefresh:
         reduced.write.partitionBy("batch_id").parquet(path)
         return self._spark.read.schema(reduced.schema).parquet(path).select(*reduced.columns)
 
-    def _draft(self, load: Entry) -> tuple[str, Entry]:
+    def _release(self, loads: list[Entry]) -> None:
+        """Publish and log one release for each of these consecutive loads."""
+        with scratch_scope(self._spark):
+            states = self._states([notes["load"] for notes in loads])
+            drafting = [partial(self._draft, states, notes) for notes in loads]
+            for start in range(0, len(loads), EXPORTS_AT_ONCE):
+                some = drafting[start : start + EXPORTS_AT_ONCE]
+                for draft, notes in run_together(self._spark, *some):
+                    self.releases.release(draft, notes)
+                    self._report(notes)
+
+    def _states(self, loads: list[int]) -> DataFrame:
+        """The kept table's rows, parsed, each in force from its ``load`` until ``next_load``.
+
+        A customer has at most one row per load, so no window is large.
+        """
+        fields = source_fields(PUBLISHED_INPUTS, self._settings)
+        values = ", ".join(["batch_id", *(field for field in fields if field != "customer_id")])
+        by_load = "PARTITION BY _hash, customer_id ORDER BY load"
+        so_far = f"OVER ({by_load} ROWS UNBOUNDED PRECEDING)"
+        rows = with_sql(self.customers.read_loads(loads), _hash="xxhash64(customer_id)")
+        if len(loads) == 1:
+            states = with_sql(rows, next_load="load + 1")
+        else:
+            states = with_sql(
+                rows,
+                kept=f"max_by(struct({values}), struct({', '.join(EXPORT_ORDER)})) {so_far}",
+                first_batch=f"min(first_batch) {so_far}",
+                next_load=f"lead(load, 1, {loads[-1] + 1}) OVER ({by_load})",
+            ).select("customer_id", "kept.*", "first_batch", "load", "next_load")
+        states = states.select("load", "next_load", "batch_id", "first_batch", *fields)
+        return materialize(parse(states), "states")
+
+    def _draft(self, states: DataFrame, load: Entry) -> tuple[str, Entry]:
         """Clean the customers afresh as one load left them; return their draft and its notes."""
         draft, batch = self.releases.new_draft(), load["batch_id"]
-        fields = source_fields(PUBLISHED_INPUTS, self._settings)
+        in_force = states.where(f"load <= {load['load']} AND next_load > {load['load']}")
         with scratch_scope(self._spark):
-            current = self.customers.read(load["load"]).select("batch_id", "first_batch", *fields)
-            cleaning = clean_current(current, self._settings, records_read=load["raw_rows"])
+            current = materialize(in_force.drop("load", "next_load"), "customers")
+            cleaning = Cleaning(current, self._settings, records_read=load["raw_rows"])
             # The newest export holds the last record of each customer that it lists.
             counts = named(
                 inserted=f"count_if(first_batch = {batch})",

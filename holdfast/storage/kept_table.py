@@ -1,6 +1,7 @@
 """A table that is kept current by numbered loads, each applied exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,20 +69,39 @@ class KeptTable:
         entry = self._log.require_latest()
         return self._reduce(choose(self._scan(_parts(entry), StructType.fromJson(entry["schema"]))))
 
+    def read_loads(self, loads: Sequence[int]) -> DataFrame:
+        """The table after the first of these consecutive loads, and what the others brought.
+
+        Each row has its ``load``. Reducing the rows up to a load gives the table as it was then.
+        """
+        entries = {entry["load"]: entry for entry in self._log.history()}
+
+        def brought(load: int) -> DataFrame:
+            entry = entries[load]
+            is_whole = load == loads[0] or "incoming" not in entry
+            parts = _parts(entry) if is_whole else [_Part(*entry["incoming"])]
+            rows = self._merged(parts, StructType.fromJson(entry["schema"]))
+            return rows.withColumn("load", F.lit(load))
+
+        return reduce(DataFrame.unionByName, map(brought, loads))
+
     def upsert(self, rows: DataFrame, load: int, notes: Entry | None = None) -> None:
         """Merge rows into the table, which readers see all at once or not at all."""
         if self.holds(load):
             return
         entry = self._log.latest()
         incoming = self._reduce(rows)
-        parts = [*(_parts(entry) if entry else ()), self._write(incoming)]
+        added = self._write(incoming)
+        parts = [*(_parts(entry) if entry else ()), added]
         sizes = [part.rows for part in parts]
         outgrown = [place for place, size in enumerate(sizes) if sum(sizes[place + 1 :]) > size]
         if 0 in outgrown or len(parts) > MAX_PARTS:
             first = min(outgrown, default=len(parts) - 2)
             parts[first:] = [self._write(self._merged(parts[first:], incoming.schema))]
         schema = incoming.schema.jsonValue()
-        self._log.commit({"load": load, "parts": parts, "schema": schema, "notes": notes})
+        self._log.commit(
+            {"load": load, "parts": parts, "incoming": added, "schema": schema, "notes": notes}
+        )
 
     def _write(self, rows: DataFrame) -> _Part:
         folder = self._log.new_folder()

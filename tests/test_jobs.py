@@ -236,6 +236,26 @@ def test_the_refresh_takes_late_slices_and_reads_its_input_twice(spark, tmp_path
     assert reported(job.releases.current())["raw_rows"] == len(rows)
 
 
+def test_waiting_loads_are_merged_once_and_equal_full_runs(spark, tmp_path, monkeypatch):
+    def counting(records, parse=refresh.parse):
+        merges.append(records)
+        return parse(records)
+
+    job, merges = refresh.BatchRefresh(spark, str(tmp_path)), []
+    early = [record("A", 1), record("B", 2, monthly_charges=70)]
+    late = [*early, record("B", 1, monthly_charges=10), record("A", 3, **RISKY), record(None, 3)]
+    with monkeypatch.context() as patch:
+        patch.setattr(job, "_release", lambda loads: None)
+        job.run(records_frame(spark, early))
+    monkeypatch.setattr(refresh, "parse", counting)
+    assert job.run(records_frame(spark, late)) == [1, 2, 3] and len(merges) == 1
+    expected = [
+        (*counts, *overview(clean_records(records_frame(spark, rows)).features).first())
+        for counts, rows in {(1, 1, 0): early[:1], (2, 1, 0): early, (3, 1, 1): late}.items()
+    ]
+    assert_same_rows(job.load_log().collect(), expected, ordered=True)
+
+
 def test_a_purge_removes_every_record_of_deleted_accounts_and_no_other(spark, tmp_path):
     records = [record(key, batch, **RISKY) for key in ("gone", "back", "NA") for batch in (1, 2)]
     changes = [change(n, key, 1, "delete") for n, key in enumerate(("gone", "back", "NA"))]
