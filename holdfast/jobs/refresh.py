@@ -88,7 +88,7 @@ class BatchRefresh:
         if not new and not grown:
             return
         with scratch_scope(self._spark):
-            exports = self._reduce_exports(records, grown + new)
+            exports = self._split_exports(records, grown + new)
             for load, batches in enumerate([grown + new[:1], *zip(new[1:])], start=len(history)):
                 known |= {batch: sizes[batch] for batch in batches}
                 notes = {
@@ -101,13 +101,12 @@ class BatchRefresh:
                 rows = exports.where(f"batch_id IN ({literals(batches)})")
                 self.customers.upsert(rows.selectExpr("*", "batch_id AS first_batch"), load, notes)
 
-    def _reduce_exports(self, records: DataFrame, batches: list[int]) -> DataFrame:
-        """Each customer's last record within each export, stored so that one can be read alone."""
+    def _split_exports(self, records: DataFrame, batches: list[int]) -> DataFrame:
+        """The records of these exports, stored so that one can be read alone."""
         chosen = records.where(f"batch_id IN ({literals(batches)})").select(*EXPORT_ORDER, *FIELDS)
-        reduced = keep_last(null_missing_ids(chosen), ["batch_id", "customer_id"], ["record_id"])
         path = scratch_path(self._spark, "exports")
-        reduced.write.partitionBy("batch_id").parquet(path)
-        return self._spark.read.schema(reduced.schema).parquet(path).select(*reduced.columns)
+        null_missing_ids(chosen).write.partitionBy("batch_id").parquet(path)
+        return self._spark.read.schema(chosen.schema).parquet(path).select(*chosen.columns)
 
     def _release(self, loads: list[Entry]) -> None:
         """Publish and log one release for each of these consecutive loads."""

@@ -256,6 +256,18 @@ def test_waiting_loads_are_merged_once_and_equal_full_runs(spark, tmp_path, monk
     assert_same_rows(job.load_log().collect(), expected, ordered=True)
 
 
+def test_an_export_is_reduced_by_its_upsert_alone(spark, tmp_path, monkeypatch):
+    def counting(rows, *arguments):
+        upserted.append(rows.count())
+        upsert(rows, *arguments)
+
+    job, upserted = refresh.BatchRefresh(spark, str(tmp_path)), []
+    upsert = job.customers.upsert
+    monkeypatch.setattr(job.customers, "upsert", counting)
+    job._load(records_frame(spark, [record("A"), record("A"), record("NA"), record(None)]))
+    assert upserted == [4] and by_customer(job.customers.read(), "record_id") == {"A": 1, None: 3}
+
+
 def test_a_purge_removes_every_record_of_deleted_accounts_and_no_other(spark, tmp_path):
     records = [record(key, batch, **RISKY) for key in ("gone", "back", "NA") for batch in (1, 2)]
     changes = [change(n, key, 1, "delete") for n, key in enumerate(("gone", "back", "NA"))]
