@@ -8,6 +8,7 @@ their anchor, so suffixes travel as *runs*, each with a single copy of the text
 1. Count the anchors. A bucket that holds a single run needs no sorting, and most are of that kind.
 2. Send the other runs to their buckets, sort the suffixes block by block with a difference cover
    (:mod:`holdfast.llm.suffix_sort`), and report the earliest of each group of equal windows.
+   A bucket that is too large for one block is first divided by longer anchors.
 3. Every other window of those runs is a repeat. Cut what the repeats cover.
 
 Hashes only route suffixes. Whether two windows are equal is always decided on their bytes.
@@ -33,6 +34,7 @@ from holdfast.llm.ragged import (
 )
 from holdfast.llm.suffix_sort import SuffixSorter, prefixes
 from holdfast.llm.tasks import Columns, map_batches, map_texts, text_blocks
+from holdfast.operators.joins import lookup_join
 from holdfast.storage.scratch import materialize, shuffles_released
 
 # The most text that a task sorts at once. A bucket with more is hot, and is split.
@@ -42,6 +44,8 @@ RUN_WINDOWS = 1024
 # Hashing makes many passes over eight bytes for each byte of text, which should fit the cache.
 _HASH_BLOCK_BYTES = 2**16
 
+_SEGMENTS = "bucket BIGINT, doc_id BIGINT, start INT, text BINARY"
+
 
 def remove_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
     """Cut every byte that lies in a ``min_length``-byte string which also starts earlier.
@@ -62,14 +66,16 @@ def remove_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
 
     def segments(condition: str) -> DataFrame:
         runs = _runs_by_document(shared.where(condition), "runs", "anchor")
-        schema = "bucket BIGINT, doc_id BIGINT, start INT, text BINARY"
-        return map_texts(texts.join(runs, "doc_id"), partial(_cut_segments, min_length), schema)
+        return map_texts(texts.join(runs, "doc_id"), partial(_cut_segments, min_length), _SEGMENTS)
 
+    with shuffles_released(docs.sparkSession):
+        divided = _divide_buckets(segments("is_hot"), min_length)
+    sortable = segments("NOT is_hot").unionByName(divided.where("is_hot IS NULL").drop("is_hot"))
     firsts = map_batches(
-        segments("NOT is_hot").repartition("bucket").sortWithinPartitions("bucket"),
+        sortable.repartition("bucket").sortWithinPartitions("bucket"),
         partial(_sort_buckets, min_length),
         "doc_id BIGINT, start INT, length INT",
-    ).unionByName(_split_buckets(segments("is_hot"), min_length))
+    ).unionByName(_split_buckets(divided.where("is_hot"), min_length))
     marks = _runs_by_document(shared, "shared").join(
         _runs_by_document(firsts, "firsts"), "doc_id", "left"
     )
@@ -106,25 +112,36 @@ def _runs_by_document(runs: DataFrame, name: str, *extra: str) -> DataFrame:
     return runs.groupBy("doc_id").agg(*named(**{name: f"collect_list(struct({fields}))"}))
 
 
-def _split_buckets(segments: DataFrame, min_length: int) -> DataFrame:
-    """The first occurrences in hot buckets, which are split by the suffixes' whole windows.
+def _earliest(frame: DataFrame, *keys: str) -> DataFrame:
+    """The first place of each text. No task gets more than one copy of a text from another."""
+    merged = frame.groupBy(*keys, "text").agg(*named(place="min(struct(doc_id, start))"))
+    return merged.select(*keys, "text", "place.*")
+
 
-    Such a part holds only equal windows, so it is in order as it is. Equal segments and equal
-    windows are merged before each shuffle, and no task gets more than one of them from another.
+def _divide_buckets(segments: DataFrame, min_length: int) -> DataFrame:
+    """The distinct segments of hot buckets, cut and bucketed anew by longer anchors.
+
+    Copies and a common phrase make a bucket hot. The former are merged, and a longer anchor takes
+    in the phrase's surroundings. ``is_hot`` is true where that does not suffice, and else null.
     """
+    pieces = map_texts(
+        _earliest(segments), partial(_recut_segments, min_length), _SEGMENTS, _HASH_BLOCK_BYTES
+    )
+    pieces = materialize(_earliest(pieces, "bucket"), "pieces")
+    sizes = pieces.groupBy("bucket").agg(*named(is_hot=f"sum(length(text)) > {SORT_BLOCK_BYTES}"))
+    return lookup_join(pieces, sizes.where("is_hot"), ["bucket"], ["doc_id", "start"], "left")
 
-    def earliest(frame: DataFrame) -> DataFrame:
-        merged = frame.groupBy("text").agg(*named(place="min(struct(doc_id, start))"))
-        return merged.select("text", "place.*")
 
-    windows = (
-        earliest(segments)
-        .selectExpr("*", f"explode(sequence(0, length(text) - {min_length})) AS shift")
-        .selectExpr(
-            "doc_id", "start + shift AS start", f"substring(text, shift + 1, {min_length}) AS text"
-        )
+def _split_buckets(segments: DataFrame, min_length: int) -> DataFrame:
+    """The first occurrences in buckets that stay hot, which are split by whole windows.
+
+    Such a part holds only equal windows, so it is in order as it is.
+    """
+    shifts = f"explode(sequence(0, length(text) - {min_length})) AS shift"
+    windows = segments.selectExpr("*", shifts).selectExpr(
+        "doc_id", "start + shift AS start", f"substring(text, shift + 1, {min_length}) AS text"
     )
-    return earliest(windows).selectExpr("doc_id", "start", "1 AS length")
+    return _earliest(windows).selectExpr("doc_id", "start", "1 AS length")
 
 
 def _find_runs(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -133,12 +150,11 @@ def _find_runs(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[C
         for origin in range(0, len(texts.values), _HASH_BLOCK_BYTES):
             values = texts.values[origin : origin + _HASH_BLOCK_BYTES + min_length - 1]
             part = Ragged(values, np.clip(texts.offsets - origin, 0, len(values)))
-            yield _cut_runs(part, block["doc_id"], origin, min_length)
+            yield _cut_runs(part, block["doc_id"], origin, min_length, max(1, min_length // 4))
 
 
-def _cut_runs(texts: Ragged, doc_ids: pa.Array, origin: int, min_length: int) -> Columns:
+def _cut_runs(texts: Ragged, doc_ids: pa.Array, origin: int, min_length: int, gram: int) -> Columns:
     """Cut the windows into runs of one anchor. ``places`` is 2 if the run holds it repeatedly."""
-    gram = max(1, min_length // 4)
     hashes = sliding_hash(texts.values, gram)
     anchors = sliding_min(hashes, min_length - gram + 1)
     changes = anchors[1:] != anchors[:-1]
@@ -185,6 +201,20 @@ def _cut_segments(min_length: int, block: pa.RecordBatch, texts: Ragged) -> Colu
     ]
 
 
+def _recut_segments(min_length: int, block: pa.RecordBatch, texts: Ragged) -> Columns:
+    """Cut segments into the runs of an anchor that spans most of a window."""
+    numbers, gram = pa.array(np.arange(len(block))), min_length - min_length // 5
+    anchors, rows, shifts, lengths, _ = _cut_runs(texts, numbers, 0, min_length, gram)
+    starts = texts.offsets[rows.to_numpy()] + shifts
+    data, ends = texts.values.tobytes(), starts + lengths + min_length - 1
+    return [
+        anchors,
+        block["doc_id"].take(rows),
+        block["start"].take(rows).to_numpy() + shifts,
+        [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())],
+    ]
+
+
 def _sort_buckets(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Go through segments that arrive by bucket, in blocks that never split a bucket."""
     unfinished = []

@@ -49,6 +49,22 @@ def test_cuts_equal_brute_force_with_and_without_hot_buckets(
     assert_same_rows(found.collect(), brute_force.repeated_passages(dict(enumerate(texts)), length))
 
 
+@pytest.mark.parametrize("phrase_length", [40, 60])
+def test_a_common_phrase_in_many_settings_is_sorted_in_runs(spark, monkeypatch, phrase_length):
+    def counting(segments, min_length, split=repeats._split_buckets):
+        split_by_window.append(segments.count())
+        return split(segments, min_length)
+
+    rng, split_by_window = random.Random(0), []
+    phrase = rng.randbytes(phrase_length // 2).hex()
+    texts = [rng.randbytes(50).hex() + phrase + rng.randbytes(50).hex() for _ in range(300)] * 2
+    monkeypatch.setattr(repeats, "SORT_BLOCK_BYTES", 2_000)
+    monkeypatch.setattr(repeats, "_split_buckets", counting)
+    result = repeats.remove_repeats(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.kept.decode() for row in result] == texts[:300] + [""] * 300
+    assert split_by_window == [0]
+
+
 def test_ids_define_the_order_and_matches_never_cross_documents(spark):
     texts = ["abcd-efgh", "xxab", "cdxx", "efgh", "efgh", "aaaa", "abcd", "zzzzz", None]
     docs = documents(spark, texts, ids=[9, 1, 2, 3, 3, 3, None, 4, 5])
