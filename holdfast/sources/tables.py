@@ -4,9 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.actions import collect_small
 from holdfast.schema import FIELDS
+from holdfast.session import set_default
 
 MAX_EXPORTS = 10_000
 
+# Records of short labels are about ten times larger in a task's sort than in Parquet.
+SPLIT_BYTES = 24 * 2**20
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+
 # The billing database's column types; the other fields are text there too.
 _DATABASE_TYPES = {
     "churn_flag": "INT",
@@ -34,7 +39,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def subscriber_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly customer exports, as text."""
+    """The monthly customer exports, as text.
+
+    If the session sets no size for input splits, it is given one that a task can sort in memory.
+    """
+    set_default(spark, SPLIT_SETTING, SPLIT_BYTES)
     return read_table(spark, data_dir, "subscriber_records")
 
 
