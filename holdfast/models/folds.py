@@ -17,11 +17,16 @@ def with_folds(customers: DataFrame, folds: int = FOLDS) -> DataFrame:
     return with_sql(customers, fold=f"INT(pmod(xxhash64(customer_id), {folds}))")
 
 
+def without_each_fold(examples: DataFrame, folds: int = FOLDS) -> list[DataFrame]:
+    """For each fold, the examples of the other folds."""
+    return [examples.where(f"fold != {fold}") for fold in range(folds)]
+
+
 def fit_without_each_fold(
     examples: DataFrame, fit: Callable[[DataFrame], Model], folds: int = FOLDS
 ) -> list[Model]:
     """For each fold, a model fitted on the examples of the other folds. They train side by side."""
-    fits = (partial(fit, examples.where(f"fold != {fold}")) for fold in range(folds))
+    fits = (partial(fit, others) for others in without_each_fold(examples, folds))
     return run_together(examples.sparkSession, *fits)
 
 

@@ -1,10 +1,10 @@
 """Choosing a kind of churn model and its settings by cross-validation."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, Row
 
@@ -12,12 +12,20 @@ from holdfast.actions import cached, run_together
 from holdfast.config import MAX_SCORE
 from holdfast.functions.sql import constant_table, literal, named, rows_of, with_sql
 from holdfast.models.churn import ChurnModel, encode_predictors, fit_with_prior, logistic_regression
-from holdfast.models.folds import fit_without_each_fold, predict_out_of_fold, with_folds
+from holdfast.models.folds import (
+    fit_without_each_fold,
+    predict_out_of_fold,
+    with_folds,
+    without_each_fold,
+)
 from holdfast.operators.ordering import Ordering, running_sum
 from holdfast.storage.scratch import materialize
 
 TUNING_FOLDS = 3
 
+# Each fit of a tree caches its own copy of the examples. With more than these, fits take turns.
+SIDE_BY_SIDE_EXAMPLES = 1_000_000
+
 _LEADERBOARD = (
     "model_kind STRING, settings STRING, mean_auc DOUBLE, auc_spread DOUBLE, "
     "gain_over_rules DOUBLE, model_rank INT, is_kept BOOLEAN"
@@ -63,9 +71,8 @@ def tune(
     customers = with_folds(customers, TUNING_FOLDS)
 
     with cached(encoding.examples(customers, "churn_flag", keep=["fold", "rules"])) as examples:
-        trials = (partial(fit_without_each_fold, examples, f, TUNING_FOLDS) for f in fits.values())
         held_out = examples
-        for name, models in zip(fits, run_together(spark, *trials)):
+        for name, models in zip(fits, _fit_candidates(examples, fits.values())):
             held_out = predict_out_of_fold(held_out, models, name)
         aucs = auc_over_folds(held_out, ["rules", *entries])
         ranking = sorted(entries, key=lambda name: -aucs[name].mean)
@@ -80,6 +87,16 @@ def tune(
     return constant_table(spark, rows, _LEADERBOARD)
 
 
+def _fit_candidates(
+    examples: DataFrame, fits: Iterable[Callable[[DataFrame], Model]]
+) -> list[list[Model]]:
+    """For each candidate, its model without each fold."""
+    if examples.count() > SIDE_BY_SIDE_EXAMPLES:
+        return [list(map(fit, without_each_fold(examples, TUNING_FOLDS))) for fit in fits]
+    trials = (partial(fit_without_each_fold, examples, fit, TUNING_FOLDS) for fit in fits)
+    return run_together(examples.sparkSession, *trials)
+
+
 def auc_over_folds(held_out: DataFrame, scores: Sequence[str]) -> dict[str, Row]:
     """The mean and spread of each score column's AUC. A fold with one outcome counts as chance."""
     cells = rows_of({"score": literal(score), "value": score} for score in scores)

@@ -1,5 +1,7 @@
 """The models: held-out accuracy on the landed exports, and brute-force checks on odd rows."""
 
+import threading
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -85,6 +87,20 @@ def test_tuning_keeps_the_best_model_ready_for_scoring(spark, medium_tables, cus
     assert rules == pytest.approx(best.mean_auc - best.gain_over_rules, abs=0.005)
 
 
+def test_fits_on_many_examples_take_turns_and_see_the_same_folds(spark, monkeypatch):
+    def fit(rows):
+        threads.add(threading.get_ident())
+        return sorted(row.id for row in rows.collect())
+
+    examples, threads = spark.range(6).selectExpr("id", "id % 3 AS fold"), set()
+    side_by_side = tuning._fit_candidates(examples, [fit, fit])
+    threads.clear()
+    monkeypatch.setattr(tuning, "SIDE_BY_SIDE_EXAMPLES", 5)
+    assert tuning._fit_candidates(examples, [fit, fit]) == side_by_side
+    assert side_by_side == [[[1, 2, 4, 5], [0, 2, 3, 5], [0, 1, 3, 4]]] * 2
+    assert threads == {threading.get_ident()}
+
+
 def test_explanations_add_up_to_the_model_s_probability(odd_customers):
     model = churn.ChurnModel.train(odd_customers, churn.encode_predictors(odd_customers))
     predicted = by_customer(model.predict(odd_customers).fillna("no id"), "churn_probability")
