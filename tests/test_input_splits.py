@@ -2,6 +2,9 @@
 
 import pytest
 
+from holdfast.jobs.restartable import RestartableExtract
+from holdfast.operators import cleaning
+from holdfast.plans import customers, deliveries, quality, reports
 from holdfast.sources import tables
 from tests.builders import record, records_frame
 
@@ -24,6 +27,29 @@ def test_splits_of_the_exports_are_bounded(spark, exports, monkeypatch):
     assert records.count() == 500
 
 
+def restartable_extract(spark, folder):
+    RestartableExtract(spark, f"{folder}/runs", "one").run(tables.subscriber_records(spark, folder))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        customers.clean_customers,
+        deliveries.merge_delivered_files,
+    ],
+)
+def test_deduplication_gets_the_bounded_splits(spark, exports, monkeypatch, query):
+    def measure(records, *arguments, **options):
+        raise InterruptedError(records.rdd.getNumPartitions())
+
+    monkeypatch.setattr(tables, "SPLIT_BYTES", SPLIT_BYTES)
+    monkeypatch.setattr(cleaning, "keep_last", measure)
+    with pytest.raises(InterruptedError) as reached:
+        query(spark.newSession(), str(exports))
+    (file,) = exports.glob("subscriber_records.parquet/*.parquet")
+    assert reached.value.args[0] >= file.stat().st_size / SPLIT_BYTES > 1
+
+
 def test_a_split_size_that_the_session_names_is_kept(spark, exports):
     session = spark.newSession()
     session.conf.set(tables.SPLIT_SETTING, "1g")
