@@ -36,6 +36,7 @@ def restartable_extract(spark, folder):
     [
         customers.clean_customers,
         deliveries.merge_delivered_files,
+        quality.repair_log,
     ],
 )
 def test_deduplication_gets_the_bounded_splits(spark, exports, monkeypatch, query):
