@@ -39,6 +39,7 @@ def restartable_extract(spark, folder):
         quality.repair_log,
         reports.rescore_with_rules,
         customers.customer_features,
+        customers.dedup_keep_last,
     ],
 )
 def test_deduplication_gets_the_bounded_splits(spark, exports, monkeypatch, query):
