@@ -40,6 +40,7 @@ def restartable_extract(spark, folder):
         reports.rescore_with_rules,
         customers.customer_features,
         customers.dedup_keep_last,
+        restartable_extract,
     ],
 )
 def test_deduplication_gets_the_bounded_splits(spark, exports, monkeypatch, query):
