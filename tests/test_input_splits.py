@@ -41,6 +41,7 @@ def restartable_extract(spark, folder):
         customers.customer_features,
         customers.dedup_keep_last,
         restartable_extract,
+        reports.churn_by_attribute,
     ],
 )
 def test_deduplication_gets_the_bounded_splits(spark, exports, monkeypatch, query):
