@@ -38,13 +38,15 @@ class CountedLines:
         # Deliveries mix thousands of tiny files with a few huge ones, so the table is evened out.
         counters = with_sql(text, counter="monotonically_increasing_id()")
         self._lines = materialize(counters.hint("rebalance", "counter"), "lines")
-        self._splits = self._lines.groupBy("path", "split_start").agg(
+        splits = self._lines.groupBy("path", "split_start").agg(
             *named(first_counter="min(counter)", lines="count(*)")
         )
+        # Stored, or Spark would fold this aggregate into later ones and sort a path for every line.
+        self._splits = materialize(splits, "splits")
 
     def paths(self) -> DataFrame:
         """The ``path`` of every file that has lines."""
-        return self._lines.select("path").distinct()
+        return self._splits.select("path").distinct()
 
     def numbered(self, file_ids: DataFrame) -> DataFrame:
         """``(file_id, line_no, line_text)``, from 1, for the files in ``(path, file_id)``."""
