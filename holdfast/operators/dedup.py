@@ -1,11 +1,17 @@
 """Keeping the last row of each key."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
 from holdfast.functions.sql import literal, named, quoted, with_sql
+from holdfast.session import given_bytes
+from holdfast.sources.tables import SPLIT_BYTES, SPLIT_SETTING
+
+# This many customer records take about 150 MB in a task's sort.
+TASK_ROWS = 500_000
 
 # A row spends about twelve bytes on each text besides its content. From this many on, they are
 # sorted and shuffled as one.
@@ -29,6 +35,9 @@ def keep_last(
     It is an aggregate, so each task reduces its rows to one per key before the shuffle, and a key
     with a third of the table costs its reducer one row per task. Every column of the frame is
     shuffled, so select the needed ones first.
+
+    To reduce its rows, a task sorts them. So if the session asks for large input splits, the rows
+    are counted, and a large table is first dealt to more tasks, at the cost of another shuffle.
     """
     overall = {name: f"sum({name})" for name in summed} | {name: f"min({name})" for name in least}
     fields = [field for field in frame.schema if field.name not in (*keys, *order, *overall)]
@@ -47,7 +56,7 @@ def keep_last(
         f"struct({', '.join(order)}) AS _position",
         f"struct({', '.join(values)}) AS _values",
     )
-    last = packed.groupBy("_hash", *keys).agg(
+    last = _in_sortable_parts(packed).groupBy("_hash", *keys).agg(
         *named(_position="max(_position)", _values="max_by(_values, _position)"),
         *named(**overall),
     )
@@ -55,6 +64,18 @@ def keep_last(
     return flat.selectExpr(*map(quoted, frame.columns))
 
 
+def _in_sortable_parts(packed: DataFrame) -> DataFrame:
+    """Deal the rows of large splits by key and position, which also spreads a hot key."""
+    spark = packed.sparkSession
+    if given_bytes(spark, SPLIT_SETTING) <= SPLIT_BYTES or packed.isStreaming:
+        return packed
+    tasks = math.ceil(packed.count() / TASK_ROWS)
+    # Spark cuts a small table into a split per core anyway.
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return packed
+    return packed.repartition(tasks, "_hash", "_position")
+
+
 def _join_texts(frame: DataFrame, texts: Sequence[str]) -> DataFrame:
     """Replace the texts by ``_joined``, or by the array ``_apart`` if they would not split back."""
     listed = ", ".join(texts)

@@ -1,5 +1,7 @@
 """Spark settings whose stock values do not suit this library's inputs."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -7,3 +9,9 @@ def set_default(spark: SparkSession, setting: str, value: int) -> None:
     """Give the session a value for a setting, unless it has been given one already."""
     if spark.conf.get(setting, None) is None:
         spark.conf.set(setting, value)
+
+
+def given_bytes(spark: SparkSession, setting: str) -> int:
+    """The bytes of a size such as ``128m`` that the session has been given, or else 0."""
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(setting, "0").lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
