@@ -42,6 +42,7 @@ def restartable_extract(spark, folder):
     "query",
     [
         deliveries.merge_delivered_files,
+        quality.repair_log,
     ],
 )
 def test_no_task_sorts_a_whole_large_split(session, exports, monkeypatch, query):
