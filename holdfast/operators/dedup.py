@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
 from holdfast.functions.sql import literal, named, quoted, with_sql
-from holdfast.session import given_bytes
+from holdfast.session import given_bytes, widen_shuffles
 from holdfast.sources.tables import SPLIT_BYTES, SPLIT_SETTING
 
 # This many customer records take about 150 MB in a task's sort.
@@ -19,6 +19,9 @@ _MIN_JOINED_TEXTS = 6
 _SEPARATOR = literal("\x1f")
 _NULL_MARK = literal("\x1e")
 
+# What Spark reports for a source that cannot tell its size, such as a database.
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def keep_last(
     frame: DataFrame,
@@ -38,6 +41,8 @@ def keep_last(
 
     To reduce its rows, a task sorts them. So if the session asks for large input splits, the rows
     are counted, and a large table is first dealt to more tasks, at the cost of another shuffle.
+    The tasks after the shuffle sort too. If the session's shuffles have less than one partition
+    for every ``SPLIT_BYTES`` of the frame's files, it is given that many, and keeps them.
     """
     overall = {name: f"sum({name})" for name in summed} | {name: f"min({name})" for name in least}
     fields = [field for field in frame.schema if field.name not in (*keys, *order, *overall)]
@@ -56,6 +61,7 @@ def keep_last(
         f"struct({', '.join(order)}) AS _position",
         f"struct({', '.join(values)}) AS _values",
     )
+    widen_shuffles(frame.sparkSession, math.ceil(_stored_bytes(frame) / SPLIT_BYTES))
     last = _in_sortable_parts(packed).groupBy("_hash", *keys).agg(
         *named(_position="max(_position)", _values="max_by(_values, _position)"),
         *named(**overall),
@@ -64,6 +70,14 @@ def keep_last(
     return flat.selectExpr(*map(quoted, frame.columns))
 
 
+def _stored_bytes(frame: DataFrame) -> int:
+    """The size of the files behind the frame. Spark has listed them already, so nothing is read."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(place) for place in range(leaves.size()))
+    tables = (source.relation() for source in sources if source.nodeName() == "LogicalRelation")
+    return sum(size for table in tables if (size := table.sizeInBytes()) != _UNKNOWN_BYTES)
+
+
 def _in_sortable_parts(packed: DataFrame) -> DataFrame:
     """Deal the rows of large splits by key and position, which also spreads a hot key."""
     spark = packed.sparkSession

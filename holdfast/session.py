@@ -4,6 +4,8 @@ import re
 
 from pyspark.sql import SparkSession
 
+PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def set_default(spark: SparkSession, setting: str, value: int) -> None:
     """Give the session a value for a setting, unless it has been given one already."""
@@ -11,6 +13,16 @@ def set_default(spark: SparkSession, setting: str, value: int) -> None:
         spark.conf.set(setting, value)
 
 
+def widen_shuffles(spark: SparkSession, partitions: int) -> None:
+    """Have the session's shuffles start from at least this many partitions.
+
+    Adaptive execution merges those that turn out small. Without it, the setting has no effect.
+    """
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    if partitions > int(spark.conf.get(PARTITIONS_SETTING, None) or usual):
+        spark.conf.set(PARTITIONS_SETTING, partitions)
+
+
 def given_bytes(spark: SparkSession, setting: str) -> int:
     """The bytes of a size such as ``128m`` that the session has been given, or else 0."""
     number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(setting, "0").lower()).groups()
