@@ -3,7 +3,9 @@
 import math
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from holdfast.functions.sql import literal, named, quoted, with_sql
@@ -12,6 +14,8 @@ from holdfast.sources.tables import SPLIT_BYTES, SPLIT_SETTING
 
 # This many customer records take about 150 MB in a task's sort.
 TASK_ROWS = 500_000
+# Up to this many times as much is still cheaper to sort in place than to shuffle again.
+_MAX_OVERLOAD = 3
 
 # A row spends about twelve bytes on each text besides its content. From this many on, they are
 # sorted and shuffled as one.
@@ -39,8 +43,9 @@ def keep_last(
     with a third of the table costs its reducer one row per task. Every column of the frame is
     shuffled, so select the needed ones first.
 
-    To reduce its rows, a task sorts them. So if the session asks for large input splits, the rows
-    are counted, and a large table is first dealt to more tasks, at the cost of another shuffle.
+    To reduce its rows, a task sorts them. So if the session asks for large input splits, or the
+    frame's Parquet files have large row groups, which no split size divides, the rows are counted,
+    and a large table is first dealt to more tasks, at the cost of another shuffle.
     The tasks after the shuffle sort too. If the session's shuffles have less than one partition
     for every ``SPLIT_BYTES`` of the frame's files, it is given that many, and keeps them.
     """
@@ -70,24 +75,44 @@ def keep_last(
     return flat.selectExpr(*map(quoted, frame.columns))
 
 
-def _stored_bytes(frame: DataFrame) -> int:
-    """The size of the files behind the frame. Spark has listed them already, so nothing is read."""
+def _stored_tables(frame: DataFrame) -> list[JavaObject]:
+    """The tables behind the frame. Spark has listed their files already, so nothing is read."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
     sources = (leaves.apply(place) for place in range(leaves.size()))
-    tables = (source.relation() for source in sources if source.nodeName() == "LogicalRelation")
-    return sum(size for table in tables if (size := table.sizeInBytes()) != _UNKNOWN_BYTES)
+    return [source.relation() for source in sources if source.nodeName() == "LogicalRelation"]
+
+
+def _stored_bytes(frame: DataFrame) -> int:
+    """The size of the files behind the frame."""
+    sizes = (table.sizeInBytes() for table in _stored_tables(frame))
+    return sum(size for size in sizes if size != _UNKNOWN_BYTES)
+
+
+def _overloads_a_task(frame: DataFrame) -> bool:
+    """Whether one task gets too many rows of a Parquet table. Only the files' footers are read."""
+    spark = frame.sparkSession
+    for table in _stored_tables(frame):
+        if table.toString() == "parquet" and table.sizeInBytes() > SPLIT_BYTES:
+            stored = DataFrame(spark._jsparkSession.baseRelationToDataFrame(table), spark)
+            per_task = stored.select().groupBy(F.spark_partition_id()).count()
+            if not per_task.where(f"count > {_MAX_OVERLOAD * TASK_ROWS}").isEmpty():
+                return True
+    return False
 
 
 def _in_sortable_parts(packed: DataFrame) -> DataFrame:
     """Deal the rows of large splits by key and position, which also spreads a hot key."""
     spark = packed.sparkSession
-    if given_bytes(spark, SPLIT_SETTING) <= SPLIT_BYTES or packed.isStreaming:
+    if packed.isStreaming:
+        return packed
+    overloaded = _overloads_a_task(packed)
+    if not overloaded and given_bytes(spark, SPLIT_SETTING) <= SPLIT_BYTES:
         return packed
-    tasks = math.ceil(packed.count() / TASK_ROWS)
-    # Spark cuts a small table into a split per core anyway.
-    if tasks <= spark.sparkContext.defaultParallelism:
+    tasks, cores = math.ceil(packed.count() / TASK_ROWS), spark.sparkContext.defaultParallelism
+    # Spark cuts a small table into a split per core anyway, as far as its row groups allow.
+    if tasks <= (_MAX_OVERLOAD if overloaded else cores):
         return packed
-    return packed.repartition(tasks, "_hash", "_position")
+    return packed.repartition(max(tasks, cores), "_hash", "_position")
 
 
 def _join_texts(frame: DataFrame, texts: Sequence[str]) -> DataFrame:
