@@ -36,16 +36,18 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def word_edges(texts: Ragged) -> np.ndarray:
+def word_edges(texts: Ragged, openers: tuple[int, ...] = ()) -> np.ndarray:
     """Places that no token of a byte-level BPE crosses, among them the edges of all texts.
 
     They lie before a space or line feed that leads a word, and between an ASCII letter and a comma
-    or full stop.
+    or full stop. Added tokens are taken out first, so white space before one leads no word;
+    ``openers`` are their first bytes.
     """
+    opens_word = ~_MAY_OPEN_SPACE & ~np.isin(np.arange(256), openers)
     data = texts.values
     is_edge = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    is_edge[spaces] = ~_MAY_OPEN_SPACE[data[spaces + 1]]
+    is_edge[spaces] = opens_word[data[spaces + 1]]
     # The last byte of a text leads no word, whatever the next text starts with.
     is_edge[texts.offsets - 1] = False
     stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
@@ -76,19 +78,25 @@ class Encoder:
         largest = max(end_id, *ids, *(token["id"] for token in parts["added_tokens"]))
         return cls(definition, end_id, "<u2" if largest < 2**16 else "<u4")
 
+    @cached_property
+    def openers(self) -> tuple[int, ...]:
+        """The first bytes of the tokenizer's added tokens."""
+        added = json.loads(self.definition)["added_tokens"]
+        return tuple({byte for token in added for byte in token["content"].encode()[:1]})
+
     @cached_property
     def by_word(self) -> bool:
         """False if tokens are seen to cross :func:`word_edges`; texts are then encoded whole."""
         probe = Ragged.of_bytes(pa.array([_PROBE]))
         whole, in_words = (
             b"".join(_encode_each(self, texts.to_binary()).to_pylist())
-            for texts in (probe, Ragged(probe.values, word_edges(probe)))
+            for texts in (probe, Ragged(probe.values, word_edges(probe, self.openers)))
         )
         return whole == in_words
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each text, without added special tokens, and then the end id."""
-        edges = word_edges(texts) if self.by_word else np.unique(texts.offsets)
+        edges = word_edges(texts, self.openers) if self.by_word else np.unique(texts.offsets)
         distinct, places = _memo(self).look_up(Ragged(texts.values, edges).to_binary())
         by_text = pa.ListArray.from_arrays(edges.searchsorted(texts.offsets), distinct.take(places))
         joined = Ragged.of_bytes(pc.binary_join(by_text, b""))

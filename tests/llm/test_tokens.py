@@ -38,6 +38,7 @@ def test_encoding_by_words_equals_encoding_whole_texts(name):
     @settings(max_examples=300, deadline=None, database=None)
     @given(TEXTS)
     @example(["ends with a blank line\n\n", "next"])
+    @example(["\n\n<|endoftext|>"])
     def compare(texts):
         whole = [[*tokenizer.encode(text, add_special_tokens=False).ids, 7] for text in texts]
         assert encoded(encoder, texts) == whole
